@@ -7,15 +7,27 @@ live in `brewscope.plans` and take DataFrames.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from brewscope.operators import keys
+from brewscope.operators import merge as mg
+from brewscope.operators import quality as q
 from brewscope.operators.curate import current_purchases
 from brewscope.plans import baskets as bk
 from brewscope.plans import markets as mk
 from brewscope.plans import model
+from brewscope.plans import reports as rp
 from brewscope.plans import scorecard as sc
 from brewscope.plans import shoppers as sh
-from brewscope.sources.tables import read_table
+from brewscope.session import checkpoint_dir
+from brewscope.sources import feed as fd
+from brewscope.sources import store as st
+from brewscope.sources.store import VersionedRoot
+from brewscope.sources.tables import read_table, read_tables
+from brewscope.streaming.feed_stream import IncrementalPurchaseRefresh, PurchaseFeedStream
 
 
 def _enriched(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,8 +46,11 @@ def _profile(spark: SparkSession, folder: str) -> DataFrame:
 # Curated and enriched data -------------------------------------------------------
 
 
-def curate_purchases(spark: SparkSession, folder: str) -> DataFrame:
-    return current_purchases(read_table(spark, folder, "purchases"))
+def curate_purchases(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Writes the current purchase table under `out` and returns it."""
+    root = VersionedRoot(spark, _out(spark, "curate_purchases", out))
+    root.write({"purchases": current_purchases(read_table(spark, folder, "purchases"))})
+    return root.read("purchases")
 
 
 def sales_enriched(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,3 +206,262 @@ def sampled_basket_affinity(spark: SparkSession, folder: str) -> DataFrame:
     return bk.sampled_basket_affinity(
         _enriched(spark, folder), read_table(spark, folder, "product_catalog")
     )
+
+
+def approx_cltv_decile_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    return sh.approx_cltv_decile_bounds(_profile(spark, folder))
+
+
+# Purchase quality ------------------------------------------------------------------
+
+
+def _tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return read_tables(spark, folder, "markets", "shoppers", "product_catalog", "purchases")
+
+
+def duplicate_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    return q.duplicate_purchases(read_table(spark, folder, "purchases"))
+
+
+def null_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return q.null_revenue(read_table(spark, folder, "purchases"))
+
+
+def null_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    return q.null_ratings(read_table(spark, folder, "purchases"))
+
+
+def price_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return q.price_mismatch(read_table(spark, folder, "purchases"), read_table(spark, folder, "product_catalog"))
+
+
+def purchase_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return q.purchase_audit(read_table(spark, folder, "purchases"), read_table(spark, folder, "product_catalog"))
+
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    return q.check_not_null(_tables(spark, folder))
+
+
+def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return q.check_unique_keys(_tables(spark, folder))
+
+
+def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return q.check_foreign_keys(_tables(spark, folder))
+
+
+def check_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    return q.check_ranges(_tables(spark, folder))
+
+
+def check_name_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    return q.check_name_lengths(_tables(spark, folder))
+
+
+def integrity_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every rule in one report, written as a table under `out`."""
+    report = rp.integrity_report(_tables(spark, folder), read_table(spark, folder, "purchase_feed"))
+    root = VersionedRoot(spark, _out(spark, "integrity_report", out))
+    root.write({"integrity_report": report})
+    return root.read("integrity_report")
+
+
+def enrichment_dropouts(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return rp.enrichment_dropouts(t["purchases"], t["shoppers"], t["markets"], t["product_catalog"])
+
+
+def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    enriched = _enriched(spark, folder)
+    profile = model.shopper_profile_full(enriched)
+    return rp.revenue_reconciliation(
+        enriched,
+        mk.market_baseline(profile, read_table(spark, folder, "markets")),
+        mk.hero_product_ranking(enriched),
+        sh.cltv_deciles(profile),
+    )
+
+
+# Keys ------------------------------------------------------------------------------
+
+
+def rekey_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    return keys.rekey_outcomes(read_table(spark, folder, "shopper_rekeys"), read_table(spark, folder, "shoppers"))
+
+
+def cascade_shopper_rekeys(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Apply the id changes: writes shoppers under new ids, purchases with rewritten
+    shopper ids and the outcome of every change, then reports per shopper."""
+    rekeys = read_table(spark, folder, "shopper_rekeys")
+    shoppers = read_table(spark, folder, "shoppers")
+    purchases = read_table(spark, folder, "purchases")
+    replayed = keys.replay_rekeys(rekeys, shoppers).checkpoint()
+    mapping = keys.shopper_id_map(replayed)
+    root = VersionedRoot(spark, _out(spark, "cascade_shopper_rekeys", out))
+    root.write(
+        {
+            "shoppers": keys.rekeyed_shoppers(shoppers, mapping),
+            "purchases": keys.rekeyed_purchases(purchases, mapping),
+            "rekey_outcomes": replayed.select(*keys.OUTCOME_COLUMNS),
+        }
+    )
+    return keys.cascade_shopper_rekeys(rekeys, shoppers, purchases)
+
+
+def restrict_delete(spark: SparkSession, folder: str) -> DataFrame:
+    return keys.restrict_delete(
+        read_table(spark, folder, "deletion_requests"),
+        read_table(spark, folder, "shoppers"),
+        read_table(spark, folder, "purchases"),
+    )
+
+
+def apply_shopper_deletions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Writes the new shopper table and the outcome of every request; returns the
+    shoppers that remain."""
+    requests = read_table(spark, folder, "deletion_requests")
+    shoppers = read_table(spark, folder, "shoppers")
+    purchases = read_table(spark, folder, "purchases")
+    root = VersionedRoot(spark, _out(spark, "apply_shopper_deletions", out))
+    root.write(
+        {
+            "shoppers": keys.apply_shopper_deletions(requests, shoppers, purchases),
+            "deletion_outcomes": keys.deletion_outcomes(requests, shoppers, purchases),
+        }
+    )
+    return root.read("shoppers")
+
+
+# Purchase drops --------------------------------------------------------------------
+
+
+def load_purchase_drops(spark: SparkSession, folder: str) -> DataFrame:
+    return fd.load_purchase_drops(read_table(spark, folder, "purchase_feed"))
+
+
+def feed_type_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return fd.feed_type_violations(read_table(spark, folder, "purchase_feed"))
+
+
+def feed_load_report(spark: SparkSession, folder: str) -> DataFrame:
+    return fd.feed_load_report(read_table(spark, folder, "purchase_feed"))
+
+
+def feed_quarantine(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Writes accepted lines and the quarantine beside them; returns the quarantine."""
+    feed = read_table(spark, folder, "purchase_feed")
+    root = VersionedRoot(spark, _out(spark, "feed_quarantine", out))
+    root.write({"accepted": fd.accepted_purchases(feed), "quarantine": fd.feed_quarantine(feed)})
+    return root.read("quarantine")
+
+
+def merge_purchase_feed(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Upserts accepted feed lines into the current purchases; writes the merged table
+    and the quarantine as one committed version under `out`."""
+    purchases = read_table(spark, folder, "purchases")
+    feed = read_table(spark, folder, "purchase_feed")
+    merged = mg.merge_purchase_feed(current_purchases(purchases), fd.accepted_purchases(feed))
+    root = VersionedRoot(spark, _out(spark, "merge_purchase_feed", out))
+    root.write({"purchases": merged, "quarantine": fd.feed_quarantine(feed)})
+    return root.read("purchases")
+
+
+def stream_purchase_feed(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Streams the feed into the purchase table under `out` until every delivered file
+    is processed, then returns the table."""
+    stream = PurchaseFeedStream(
+        spark, _out(spark, "stream_purchase_feed", out), read_table(spark, folder, "purchases")
+    )
+    query = stream.start(folder, file_glob="purchase_feed.parquet")
+    query.awaitTermination()
+    return stream.table()
+
+
+INCREMENTAL_WINDOW = dt.timedelta(days=90)
+
+
+def incremental_purchase_refresh(
+    spark: SparkSession, folder: str, out: str | None = None, window: dt.timedelta = INCREMENTAL_WINDOW
+) -> DataFrame:
+    """Brings the current purchase table under `out` up to date in loaded_at windows,
+    resuming from the progress recorded there."""
+    refresh = IncrementalPurchaseRefresh(spark, _out(spark, "incremental_purchase_refresh", out))
+    refresh.run(read_table(spark, folder, "purchases"), window)
+    return refresh.table()
+
+
+# Storage and publishing ------------------------------------------------------------
+
+
+def store_tables(spark: SparkSession, folder: str, out: str | None = None, database: str = "brewscope") -> DataFrame:
+    t = _tables(spark, folder)
+    t["purchases"] = current_purchases(t["purchases"])
+    return st.store_tables(spark, t, _out(spark, "store_tables", out), database)
+
+
+VIEW_NAMES = [
+    "sales_enriched",
+    "market_baseline",
+    "market_momentum",
+    "market_retention",
+    "market_rfm_mix",
+    "market_concentration",
+    "market_portfolio",
+    "time_to_second_purchase",
+    "attachment_rate",
+    "cltv_deciles",
+]
+
+
+def analysis_views(spark: SparkSession, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The ten analysis views over a set of stored tables."""
+    enriched = model.sales_enriched(tables["purchases"], tables["shoppers"], tables["markets"], tables["product_catalog"])
+    profile = model.shopper_profile_full(enriched)
+    return {
+        "sales_enriched": enriched,
+        "market_baseline": mk.market_baseline(profile, tables["markets"]),
+        "market_momentum": mk.market_momentum(profile),
+        "market_retention": mk.market_retention(profile),
+        "market_rfm_mix": mk.market_rfm_mix(sh.shopper_rfm(profile)),
+        "market_concentration": mk.market_concentration(sh.shopper_concentration_ranks(profile)),
+        "market_portfolio": mk.market_portfolio(profile),
+        "time_to_second_purchase": sh.time_to_second_purchase(tables["purchases"]),
+        "attachment_rate": bk.attachment_rate(enriched, tables["product_catalog"]),
+        "cltv_deciles": sh.cltv_deciles(profile),
+    }
+
+
+def register_views(spark: SparkSession, folder: str) -> DataFrame:
+    return st.register_views(spark, analysis_views(spark, _tables(spark, folder)))
+
+
+def scorecard_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Writes the scorecard as one headed CSV under `out`; returns the file's rows."""
+    return st.export_csv(expansion_scorecard(spark, folder), _out(spark, "scorecard_export", out), "expansion_scorecard")
+
+
+def refresh_market_metrics(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Writes every market measure and the assembled table as one committed version."""
+    tables = market_metric_tables(spark, folder)
+    assembled = mk.market_metrics(*[tables[n] for n in MARKET_TABLES])
+    root = VersionedRoot(spark, _out(spark, "refresh_market_metrics", out))
+    root.write({**tables, "market_metrics": assembled})
+    return root.read("market_metrics")
+
+
+MARKET_TABLES = [
+    "market_baseline",
+    "market_momentum",
+    "market_retention",
+    "market_rfm_mix",
+    "market_concentration",
+    "market_portfolio",
+]
+
+
+def _out(spark: SparkSession, name: str, out: str | None) -> str:
+    """`out`, or a new folder for this run under the session's checkpoint folder."""
+    if out is not None:
+        return out
+    return f"{checkpoint_dir(spark).rstrip('/')}/results/{name}-{uuid.uuid4().hex[:12]}"

@@ -7,8 +7,6 @@ enriched purchases, which is a fixed small table; windows over it are cheap.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -188,8 +186,3 @@ def market_metrics(
         .join(portfolio, "market_id", "left")
     )
 
-
-def premium_patterns(patterns: Sequence[str] | None) -> Sequence[str]:
-    from brewscope.plans.model import DEFAULT_PREMIUM_PATTERNS
-
-    return DEFAULT_PREMIUM_PATTERNS if patterns is None else patterns

@@ -206,3 +206,20 @@ def median_time_to_second_purchase(purchases: DataFrame) -> DataFrame:
         F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("repeat_shoppers"),
         ((F.col("g_lo") + F.col("g_hi")) / 2).cast("double").alias("median_days"),
     )
+
+
+def approx_cltv_decile_bounds(profile: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Values at the nine boundaries between lifetime-value deciles, from a mergeable
+    quantile sketch.
+
+    Bound k sits at descending position k n / 10, the ascending quantile 1 - k/10; the
+    sketch's rank error is at most n / accuracy (n / 10000), far inside 0.01 n.
+    Shoppers with no valued purchase are left out.
+    """
+    values = profile.where(F.col("spend").isNotNull()).select(F.col("spend").cast("decimal(20,2)").alias("v"))
+    qs = [round(1 - k / 10, 1) for k in range(1, 10)]
+    agg = values.agg(F.percentile_approx("v", qs, accuracy).alias("b"))
+    return agg.select(F.posexplode("b").alias("i", "approx_value")).select(
+        (F.col("i") + 1).cast("int").alias("decile_bound"),
+        F.col("approx_value").cast("decimal(20,2)"),
+    )
