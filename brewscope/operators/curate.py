@@ -31,3 +31,17 @@ def current_purchases(purchases: DataFrame) -> DataFrame:
     return latest.select("purchase_id", *[F.col(f"_v.{c}").alias(c) for c in VERSION_ORDER]).select(
         *PURCHASE_COLUMNS
     )
+
+
+# Reference SQL over the stored table, as a check of the grouped max.
+CURATE_PURCHASES_SQL = """
+SELECT purchase_id, purchase_date, product_id, shopper_id, total, rating, loaded_at
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY purchase_id
+        ORDER BY loaded_at DESC NULLS LAST, total DESC NULLS LAST, rating DESC NULLS LAST,
+                 product_id DESC NULLS LAST, shopper_id DESC NULLS LAST,
+                 purchase_date DESC NULLS LAST) AS rn
+    FROM purchases)
+WHERE rn = 1
+"""

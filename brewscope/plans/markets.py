@@ -10,6 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from brewscope.functions.sqltext import ENRICHED_CTE, PROFILE_CTE, cents
+from brewscope.plans.shoppers import CONCENTRATION_CTE, RFM_CTE
+from brewscope.functions.sqltext import exact_quotient as exact_sql
+from brewscope.functions.sqltext import round_ratio as round_sql
 from brewscope.functions.numeric import (
     COUNT_TYPE,
     exact_ratio,
@@ -186,3 +190,88 @@ def market_metrics(
         .join(portfolio, "market_id", "left")
     )
 
+
+
+# Reference SQL (DuckDB) for the queries of this module.
+_MARKET_SUMS = f"""
+WITH {PROFILE_CTE},
+per_market AS (
+    SELECT e.market_id, count(DISTINCT e.shopper_id) AS total_shoppers,
+           sum(e.total) AS total_revenue, count(e.total) AS n_total,
+           sum(e.rating) AS rating_sum, count(e.rating) AS n_rating,
+           sum(CASE WHEN e.purchase_date BETWEEN (SELECT d FROM anchor) - INTERVAL 3 MONTH
+                    AND (SELECT d FROM anchor) THEN e.total END) AS recent,
+           sum(CASE WHEN e.purchase_date >= (SELECT d FROM anchor) - INTERVAL 6 MONTH
+                     AND e.purchase_date < (SELECT d FROM anchor) - INTERVAL 3 MONTH
+                    THEN e.total END) AS prior,
+           sum(CASE WHEN contains(lower(e.product_name), 'premium')
+                      OR contains(lower(e.product_name), 'beans') THEN e.total END) AS premium
+    FROM enriched e GROUP BY e.market_id
+)"""
+
+MARKET_BASELINE_SQL = f"""{_MARKET_SUMS}
+SELECT p.market_id, m.market_name, m.population, m.estimated_rent,
+       p.total_shoppers, CAST(p.total_revenue AS DECIMAL(20,2)) AS total_revenue,
+       {exact_sql(cents("p.total_revenue"), "p.n_total * 100")} AS avg_order_value,
+       {exact_sql(cents("p.total_revenue"), "p.total_shoppers * 100")} AS revenue_per_shopper,
+       {exact_sql(cents("p.total_revenue"), cents("m.estimated_rent"))} AS revenue_to_rent_ratio,
+       {exact_sql(cents("p.rating_sum"), "p.n_rating * 100")} AS avg_rating,
+       {exact_sql("p.total_shoppers * 100000", "m.population")} AS shoppers_per_100k_residents
+FROM per_market p JOIN markets m USING (market_id)
+"""
+
+MARKET_MOMENTUM_SQL = f"""{_MARKET_SUMS}
+SELECT market_id,
+       CAST(coalesce(recent, 0) AS DECIMAL(20,2)) AS recent_3m_revenue,
+       CAST(coalesce(prior, 0) AS DECIMAL(20,2)) AS prior_3m_revenue,
+       {round_sql("100 * (" + cents("coalesce(recent, 0)") + " - " + cents("coalesce(prior, 0)") + ")",
+                  cents("coalesce(prior, 0)"), 2)} AS recent_vs_prior_3m_revenue_pct
+FROM per_market
+"""
+
+MARKET_RETENTION_SQL = f"""WITH {PROFILE_CTE}
+SELECT market_id, {round_sql("100 * count_if(retained_30d)", "count(*)", 2)} AS m1_retention_pct
+FROM profile GROUP BY market_id
+"""
+
+MARKET_PORTFOLIO_SQL = f"""{_MARKET_SUMS}
+SELECT market_id,
+       {round_sql("100 * " + cents("coalesce(premium, 0)"), cents("total_revenue"), 2)} AS premium_mix_pct
+FROM per_market
+"""
+
+HERO_PRODUCT_RANKING_SQL = f"""WITH {ENRICHED_CTE},
+per AS (
+    SELECT market_id, market_name, product_id, product_name,
+           CAST(sum(total) AS DECIMAL(20,2)) AS revenue
+    FROM enriched GROUP BY market_id, market_name, product_id, product_name
+)
+SELECT *, CAST(rank() OVER (PARTITION BY market_id ORDER BY revenue DESC NULLS LAST) AS INTEGER) AS sku_rank
+FROM per
+"""
+
+WHITESPACE_SCAN_SQL = f"""WITH base AS ({MARKET_BASELINE_SQL})
+SELECT market_id, market_name, population, total_shoppers, shoppers_per_100k_residents
+FROM base
+WHERE population > 10000000 AND total_shoppers * 100000 * 2 < population
+ORDER BY population DESC, market_id
+"""
+
+APPROX_MARKET_BUYERS_EXACT_SQL = f"""WITH {ENRICHED_CTE}
+SELECT market_id, CAST(count(DISTINCT shopper_id) AS DOUBLE) AS exact_shoppers
+FROM enriched GROUP BY market_id
+"""
+
+MARKET_RFM_MIX_SQL = f"""WITH {RFM_CTE}
+SELECT market_id,
+       {round_sql("100 * count_if(rfm_segment = 'Champion')", "count(*)", 2)} AS champion_pct,
+       {round_sql("100 * count_if(rfm_segment = 'At Risk')", "count(*)", 2)} AS at_risk_pct
+FROM segments GROUP BY market_id
+"""
+
+MARKET_CONCENTRATION_SQL = f"""WITH {CONCENTRATION_CTE}
+SELECT market_id,
+       {round_sql("100 * " + cents("coalesce(sum(CASE WHEN is_top THEN spend END), 0)"), cents("sum(spend)"), 2)}
+           AS top_10pct_shopper_revenue_share
+FROM ranks GROUP BY market_id
+"""

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from brewscope.functions.sqltext import ENRICHED_CTE, PROFILE_CTE
 from brewscope.operators.curate import current_purchases
 from brewscope.operators.joins import bounded_broadcast
 
@@ -154,3 +155,9 @@ PROFILE_COLUMNS = [
 
 def shopper_profile(enriched: DataFrame) -> DataFrame:
     return shopper_profile_full(enriched).select(*PROFILE_COLUMNS)
+
+
+# Reference SQL (DuckDB) for the queries of this module.
+SALES_ENRICHED_SQL = f"WITH {ENRICHED_CTE} SELECT * FROM enriched"
+ANCHOR_DATE_SQL = f"WITH {ENRICHED_CTE} SELECT max(purchase_date) AS anchor_date FROM enriched"
+SHOPPER_PROFILE_SQL = f"WITH {PROFILE_CTE} SELECT * FROM profile"

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewscope.functions.numeric import money_per_count, pct_of_counts, pct_of_money
+from brewscope.functions.sqltext import CURRENT_PURCHASES_CTE, PROFILE_CTE, cents
+from brewscope.functions.sqltext import round_ratio as round_sql
 from brewscope.operators.curate import current_purchases
 from brewscope.operators.ranking import global_tiles, rank_within_groups
 
@@ -223,3 +225,117 @@ def approx_cltv_decile_bounds(profile: DataFrame, accuracy: int = 10_000) -> Dat
         (F.col("i") + 1).cast("int").alias("decile_bound"),
         F.col("approx_value").cast("decimal(20,2)"),
     )
+
+
+# Reference SQL (DuckDB) for the queries of this module, with plain global windows.
+RFM_CTE = f"""{PROFILE_CTE},
+rfm AS (
+    SELECT shopper_id, market_id, recency_days, purchase_rows AS frequency, spend AS monetary,
+           CAST(6 - ntile(5) OVER (ORDER BY recency_days ASC NULLS FIRST, shopper_id) AS INTEGER) AS r_score,
+           CAST(ntile(5) OVER (ORDER BY purchase_rows ASC NULLS FIRST, shopper_id) AS INTEGER) AS f_score,
+           CAST(ntile(5) OVER (ORDER BY spend ASC NULLS FIRST, shopper_id) AS INTEGER) AS m_score
+    FROM profile
+),
+segments AS (
+    SELECT *, CASE WHEN r_score >= 4 AND f_score >= 4 AND m_score >= 4 THEN 'Champion'
+                   WHEN r_score <= 2 AND m_score >= 4 THEN 'At Risk'
+                   ELSE 'Other' END AS rfm_segment
+    FROM rfm
+)"""
+
+SHOPPER_RFM_SQL = f"WITH {RFM_CTE} SELECT * FROM segments"
+
+CONCENTRATION_CTE = f"""{PROFILE_CTE},
+ranked AS (
+    SELECT market_id, shopper_id, spend,
+           rank() OVER (PARTITION BY market_id ORDER BY spend ASC NULLS FIRST) AS r,
+           count(*) OVER (PARTITION BY market_id) AS n
+    FROM profile
+),
+ranks AS (
+    SELECT market_id, shopper_id, spend,
+           CASE WHEN n = 1 THEN 0.0 ELSE CAST(r - 1 AS DOUBLE) / CAST(n - 1 AS DOUBLE) END
+               AS spend_percent_rank,
+           CASE WHEN n = 1 THEN false ELSE (r - 1) * 10 >= 9 * (n - 1) END AS is_top
+    FROM ranked
+)"""
+
+SHOPPER_CONCENTRATION_RANKS_SQL = f"WITH {CONCENTRATION_CTE} SELECT * FROM ranks"
+
+_DECILE_CTE = f"""{PROFILE_CTE},
+members AS (
+    SELECT shopper_id, spend AS v,
+           CAST(ntile(10) OVER (ORDER BY spend DESC NULLS LAST, shopper_id) AS INTEGER) AS cltv_decile
+    FROM profile
+),
+deciles AS (
+    SELECT cltv_decile, count(*) AS customers_in_decile,
+           CAST(min(v) AS DECIMAL(20,2)) AS min_value, CAST(max(v) AS DECIMAL(20,2)) AS max_value,
+           {round_sql(cents("sum(v)"), "count(v) * 100", 2)} AS avg_cltv,
+           CAST(sum(v) AS DECIMAL(20,2)) AS total_segment_revenue
+    FROM members GROUP BY cltv_decile
+)"""
+
+CLTV_DECILES_SQL = f"""WITH {_DECILE_CTE}
+SELECT *, {round_sql("100 * " + cents("total_segment_revenue"), cents("sum(total_segment_revenue) OVER ()"), 2)}
+          AS revenue_share_pct
+FROM deciles
+"""
+
+TOP_DECILE_VS_BOTTOM_HALF_SQL = f"""WITH {_DECILE_CTE},
+parts AS (
+    SELECT sum(CASE WHEN cltv_decile = 1 THEN total_segment_revenue END) AS top,
+           coalesce(sum(CASE WHEN cltv_decile >= 6 THEN total_segment_revenue END), 0) AS bottom,
+           sum(total_segment_revenue) AS whole
+    FROM deciles
+)
+SELECT CAST(top AS DECIMAL(20,2)) AS top_decile_revenue,
+       CAST(bottom AS DECIMAL(20,2)) AS bottom_half_revenue,
+       {round_sql(cents("top"), cents("bottom"), 2)} AS top_to_bottom_ratio,
+       {round_sql("100 * " + cents("top"), cents("whole"), 2)} AS top_decile_share_pct,
+       {round_sql("100 * " + cents("bottom"), cents("whole"), 2)} AS bottom_half_share_pct
+FROM parts
+"""
+
+_GAPS_CTE = f"""{CURRENT_PURCHASES_CTE},
+sequenced AS (
+    SELECT shopper_id, purchase_date,
+           row_number() OVER (PARTITION BY shopper_id ORDER BY purchase_date) AS rn
+    FROM current_purchases WHERE shopper_id IS NOT NULL
+),
+row_gaps AS (
+    SELECT shopper_id,
+           max(CASE WHEN rn = 2 THEN purchase_date END) - max(CASE WHEN rn = 1 THEN purchase_date END) AS gap
+    FROM sequenced GROUP BY shopper_id HAVING count(*) >= 2
+),
+day_seq AS (
+    SELECT shopper_id, purchase_date,
+           dense_rank() OVER (PARTITION BY shopper_id ORDER BY purchase_date) AS dn
+    FROM current_purchases WHERE shopper_id IS NOT NULL
+),
+day_gaps AS (
+    SELECT shopper_id,
+           max(CASE WHEN dn = 2 THEN purchase_date END) - max(CASE WHEN dn = 1 THEN purchase_date END) AS gap
+    FROM day_seq GROUP BY shopper_id HAVING max(dn) >= 2
+)"""
+
+
+def _t2sp_sql(gaps: str) -> str:
+    return f"""WITH {_GAPS_CTE},
+buckets AS (
+    SELECT CASE WHEN gap <= 7 THEN '1. Within 1 Week' WHEN gap <= 14 THEN '2. 1-2 Weeks'
+                WHEN gap <= 30 THEN '3. 2-4 Weeks' ELSE '4. 30+ Days' END AS t2sp_bucket,
+           count(*) AS shopper_count
+    FROM {gaps} GROUP BY 1
+)
+SELECT t2sp_bucket, shopper_count,
+       {round_sql("100 * shopper_count", "sum(shopper_count) OVER ()", 2)} AS pct_of_repeat_shoppers
+FROM buckets ORDER BY t2sp_bucket
+"""
+
+
+TIME_TO_SECOND_PURCHASE_SQL = _t2sp_sql("row_gaps")
+TIME_TO_SECOND_PURCHASE_DAYS_SQL = _t2sp_sql("day_gaps")
+MEDIAN_TIME_TO_SECOND_PURCHASE_SQL = f"""WITH {_GAPS_CTE}
+SELECT count(*) AS repeat_shoppers, CAST(quantile_cont(gap, 0.5) AS DOUBLE) AS median_days FROM row_gaps
+"""
