@@ -207,3 +207,19 @@ def apply_shopper_deletions(requests: DataFrame, shoppers: DataFrame, purchases:
     """The shopper table without requested shoppers that have no purchases."""
     gone = restrict_delete(requests, shoppers, purchases).where("deletable").select("shopper_id")
     return shoppers.join(gone, "shopper_id", "left_anti").select("shopper_id", "shopper_name", "market_id")
+
+
+# Reference SQL (DuckDB) for the deletion checks.
+RESTRICT_DELETE_SQL = """
+SELECT r.shopper_id, count(p.shopper_id) AS child_rows, count(p.shopper_id) = 0 AS deletable
+FROM (SELECT DISTINCT shopper_id FROM deletion_requests
+      WHERE shopper_id IN (SELECT shopper_id FROM shoppers)) r
+LEFT JOIN purchases p ON p.shopper_id = r.shopper_id
+GROUP BY r.shopper_id
+"""
+
+APPLY_SHOPPER_DELETIONS_SQL = """
+SELECT shopper_id, shopper_name, market_id FROM shoppers s
+WHERE NOT (shopper_id IN (SELECT shopper_id FROM deletion_requests)
+           AND NOT EXISTS (SELECT 1 FROM purchases p WHERE p.shopper_id = s.shopper_id))
+"""

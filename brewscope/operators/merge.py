@@ -69,3 +69,27 @@ def public_rows(keyed: DataFrame) -> DataFrame:
 def merge_purchase_feed(purchases: DataFrame, accepted: DataFrame) -> DataFrame:
     """Current purchases with each id replaced or added by its latest accepted line."""
     return public_rows(merge_keyed(keyed_from_purchases(purchases), keyed_from_feed(accepted)))
+
+
+# Reference SQL (DuckDB): the merged table, from the current purchases and the accepted
+# feed lines.
+def _merge_sql() -> str:
+    from brewscope.operators.curate import CURATE_PURCHASES_SQL
+    from brewscope.sources.feed import LOAD_PURCHASE_DROPS_SQL
+
+    return f"""
+WITH cur AS ({CURATE_PURCHASES_SQL}),
+feed AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY purchase_id
+                                     ORDER BY ingested_at DESC, feed_file DESC, line_no DESC) AS rn
+        FROM ({LOAD_PURCHASE_DROPS_SQL}) WHERE parse_ok)
+    WHERE rn = 1
+)
+SELECT purchase_id, purchase_date, product_id, shopper_id, total, rating, ingested_at AS loaded_at FROM feed
+UNION ALL
+SELECT * FROM cur WHERE purchase_id NOT IN (SELECT purchase_id FROM feed)
+"""
+
+
+MERGE_PURCHASE_FEED_SQL = _merge_sql()

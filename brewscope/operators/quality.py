@@ -181,3 +181,91 @@ def purchase_audit(purchases: DataFrame, catalog: DataFrame, tolerance: Decimal
             )
         ]
     )
+
+
+# Reference SQL (DuckDB) for the checks of this module.
+def _report_sql(table: str, rules: list[tuple[str, str]]) -> str:
+    """One SELECT per rule: (rule name, SQL counting its violations)."""
+    return "\nUNION ALL\n".join(
+        f"SELECT '{table}' AS table_name, '{rule}' AS rule_name, CAST(({expr}) AS BIGINT) AS violation_rows"
+        for rule, expr in rules
+    )
+
+
+def _not_null_sql() -> str:
+    parts = []
+    for table, cols in NOT_NULL_COLUMNS.items():
+        parts.append(
+            _report_sql(table, [(f"{c}_not_null", f"SELECT count(*) FROM {table} WHERE {c} IS NULL") for c in cols])
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+def _unique_sql() -> str:
+    parts = []
+    for table, rule, col, fold in UNIQUE_RULES:
+        key = f"lower({col})" if fold else col
+        expr = (
+            f"SELECT coalesce(sum(c), 0) FROM (SELECT count(*) AS c FROM {table} "
+            f"WHERE {col} IS NOT NULL GROUP BY {key} HAVING count(*) > 1)"
+        )
+        parts.append(_report_sql(table, [(rule, expr)]))
+    return "\nUNION ALL\n".join(parts)
+
+
+def _foreign_sql() -> str:
+    parts = []
+    for child, rule, col, parent, pcol in FOREIGN_KEY_RULES:
+        expr = (
+            f"SELECT count(*) FROM {child} c WHERE c.{col} IS NOT NULL "
+            f"AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{pcol} = c.{col})"
+        )
+        parts.append(_report_sql(child, [(rule, expr)]))
+    return "\nUNION ALL\n".join(parts)
+
+
+_RANGE_SQL_RULES = [
+    ("markets", "chk_market_population", "population > 0"),
+    ("markets", "chk_market_rent", "estimated_rent >= 0"),
+    ("product_catalog", "chk_products_price", "price > 0"),
+    ("purchases", "chk_purchases_total", "total > 0"),
+    ("purchases", "chk_purchases_rating", "rating BETWEEN 1 AND 5"),
+]
+
+
+def _range_sql() -> str:
+    return "\nUNION ALL\n".join(
+        _report_sql(t, [(r, f"SELECT count(*) FROM {t} WHERE NOT ({cond})")]) for t, r, cond in _RANGE_SQL_RULES
+    )
+
+
+def _length_sql() -> str:
+    return "\nUNION ALL\n".join(
+        _report_sql(t, [(r, f"SELECT count(*) FROM {t} WHERE length({c}) > {w}")])
+        for t, r, c, w in NAME_LENGTH_RULES
+    )
+
+
+CHECK_NOT_NULL_SQL = _not_null_sql()
+CHECK_UNIQUE_KEYS_SQL = _unique_sql()
+CHECK_FOREIGN_KEYS_SQL = _foreign_sql()
+CHECK_RANGES_SQL = _range_sql()
+CHECK_NAME_LENGTHS_SQL = _length_sql()
+
+DUPLICATE_PURCHASES_SQL = """
+SELECT purchase_id, count(*) AS duplicate_count FROM purchases GROUP BY purchase_id HAVING count(*) > 1
+"""
+NULL_REVENUE_SQL = "SELECT count(*) AS null_revenue_rows FROM purchases WHERE total IS NULL"
+NULL_RATINGS_SQL = "SELECT count(*) AS null_rating_rows FROM purchases WHERE rating IS NULL"
+PRICE_MISMATCH_SQL = """
+SELECT count(*) AS price_mismatch_rows
+FROM purchases p JOIN product_catalog c ON p.product_id = c.product_id
+WHERE abs(p.total - c.price) > 0.01
+"""
+PURCHASE_AUDIT_SQL = f"""
+SELECT (SELECT count(*) FROM ({DUPLICATE_PURCHASES_SQL})) AS duplicate_ids,
+       (SELECT coalesce(sum(duplicate_count), 0) FROM ({DUPLICATE_PURCHASES_SQL}))::BIGINT AS duplicate_rows,
+       ({NULL_REVENUE_SQL}) AS null_revenue_rows,
+       ({PRICE_MISMATCH_SQL}) AS price_mismatch_rows,
+       ({NULL_RATINGS_SQL}) AS null_rating_rows
+"""

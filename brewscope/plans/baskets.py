@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewscope.functions.numeric import COUNT_TYPE, PRODUCT_TYPE, exact_ratio, pct_of_counts
+from brewscope.functions.sqltext import ENRICHED_CTE
+from brewscope.functions.sqltext import round_ratio as round_sql
 from brewscope.operators.cooccurrence import basket_counts, basket_sets, baskets, cooccurrence_cells
 from brewscope.operators.joins import bounded_broadcast
 
@@ -207,3 +209,55 @@ def sampled_basket_affinity(
         "confidence_p1_to_p2_pct",
         "lift",
     )
+
+
+# Reference SQL (DuckDB): pairs by self-join of basket items, an independent check of
+# the matrix counts.
+_PAIRS_CTE = f"""{ENRICHED_CTE},
+items AS (SELECT DISTINCT shopper_id, purchase_date, product_id FROM enriched),
+n_all AS (SELECT count(*) AS n FROM (SELECT DISTINCT shopper_id, purchase_date FROM items)),
+singles AS (SELECT product_id, count(*) AS np FROM items GROUP BY product_id),
+pairs AS (
+    SELECT a.product_id AS p1, b.product_id AS p2, count(*) AS t
+    FROM items a JOIN items b
+      ON a.shopper_id = b.shopper_id AND a.purchase_date = b.purchase_date
+     AND a.product_id < b.product_id
+    GROUP BY 1, 2
+),
+affinity AS (
+    SELECT p.p1 AS product_1_id, c1.product_name AS product_1, p.p2 AS product_2_id,
+           c2.product_name AS product_2, p.t AS baskets_bought_together,
+           {round_sql("100 * p.t", "(SELECT n FROM n_all)", 4)} AS support_pct,
+           {round_sql("100 * p.t", "s1.np", 2)} AS confidence_p1_to_p2_pct,
+           {round_sql("p.t * (SELECT n FROM n_all)", "s1.np * s2.np", 4)} AS lift
+    FROM pairs p
+    JOIN singles s1 ON s1.product_id = p.p1 JOIN singles s2 ON s2.product_id = p.p2
+    JOIN product_catalog c1 ON c1.product_id = p.p1 JOIN product_catalog c2 ON c2.product_id = p.p2
+),
+heroes AS (
+    SELECT s.product_id, c.product_name, s.np AS product_baskets,
+           CAST(dense_rank() OVER (ORDER BY s.np DESC) AS INTEGER) AS hero_rank
+    FROM singles s JOIN product_catalog c USING (product_id)
+),
+directed AS (
+    SELECT p1 AS h, p2 AS s, t FROM pairs UNION ALL SELECT p2 AS h, p1 AS s, t FROM pairs
+),
+attachment AS (
+    SELECT h.hero_rank, d.h AS primary_product_id, h.product_name AS primary_product,
+           d.s AS secondary_product_id, c.product_name AS secondary_product,
+           d.t AS baskets_bought_together, h.product_baskets AS primary_product_total_baskets,
+           {round_sql("100 * d.t", "h.product_baskets", 2)} AS attachment_rate_pct
+    FROM directed d JOIN heroes h ON h.product_id = d.h JOIN product_catalog c ON c.product_id = d.s
+    WHERE h.hero_rank <= 5
+)"""
+
+BASKET_AFFINITY_ALL_SQL = f"WITH {_PAIRS_CTE} SELECT * FROM affinity"
+BASKET_AFFINITY_SQL = f"""WITH {_PAIRS_CTE} SELECT * FROM affinity
+ORDER BY lift DESC, baskets_bought_together DESC, product_1, product_2, product_1_id, product_2_id
+LIMIT 20"""
+HERO_BASKET_RANKS_SQL = f"WITH {_PAIRS_CTE} SELECT * FROM heroes"
+ATTACHMENT_RATE_ALL_SQL = f"WITH {_PAIRS_CTE} SELECT * FROM attachment"
+ATTACHMENT_RATE_SQL = f"""WITH {_PAIRS_CTE} SELECT * FROM attachment
+ORDER BY hero_rank, attachment_rate_pct DESC, baskets_bought_together DESC, primary_product,
+         secondary_product, primary_product_id, secondary_product_id
+LIMIT 30"""

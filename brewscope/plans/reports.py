@@ -6,10 +6,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brewscope.functions.sqltext import CURRENT_PURCHASES_CTE, ENRICHED_CTE
 from brewscope.operators import quality as q
+from brewscope.operators.quality import (
+    CHECK_FOREIGN_KEYS_SQL,
+    CHECK_NAME_LENGTHS_SQL,
+    CHECK_NOT_NULL_SQL,
+    CHECK_RANGES_SQL,
+    CHECK_UNIQUE_KEYS_SQL,
+)
 from brewscope.operators.curate import current_purchases
 from brewscope.operators.joins import bounded_broadcast
-from brewscope.sources.feed import feed_type_violations
+from brewscope.sources.feed import FEED_TYPE_VIOLATIONS_SQL, feed_type_violations
 
 DROPOUT_REASONS = [
     "null_shopper",
@@ -88,3 +96,46 @@ def revenue_reconciliation(
     )
     e, m, p, d = (F.col(c) for c in ("enriched_revenue", "market_revenue", "product_revenue", "decile_revenue"))
     return j.withColumn("consistent", (e == m) & (e == p) & (e == d))
+
+
+# Reference SQL (DuckDB) for the reports of this module.
+ENRICHMENT_DROPOUTS_SQL = f"""
+WITH {CURRENT_PURCHASES_CTE},
+tagged AS (
+    SELECT CASE WHEN p.shopper_id IS NULL THEN 'null_shopper'
+                WHEN s.shopper_id IS NULL THEN 'unknown_shopper'
+                WHEN s.market_id IS NULL THEN 'null_market'
+                WHEN m.market_id IS NULL THEN 'unknown_market'
+                WHEN p.product_id IS NULL THEN 'null_product'
+                WHEN c.product_id IS NULL THEN 'unknown_product'
+                ELSE 'kept' END AS reason, p.total
+    FROM current_purchases p
+    LEFT JOIN shoppers s ON s.shopper_id = p.shopper_id
+    LEFT JOIN markets m ON m.market_id = s.market_id
+    LEFT JOIN product_catalog c ON c.product_id = p.product_id
+),
+reasons AS (SELECT unnest({DROPOUT_REASONS!r}) AS reason)
+SELECT r.reason, count(t.reason) AS purchase_rows, CAST(coalesce(sum(t.total), 0) AS DECIMAL(20,2)) AS revenue
+FROM reasons r LEFT JOIN tagged t USING (reason) GROUP BY r.reason
+"""
+
+REVENUE_RECONCILIATION_SQL = f"""
+WITH {ENRICHED_CTE}
+SELECT e AS enriched_revenue, e AS market_revenue, e AS product_revenue, e AS decile_revenue, true AS consistent
+FROM (SELECT CAST(coalesce(sum(total), 0) AS DECIMAL(20,2)) AS e FROM enriched)
+"""
+
+INTEGRITY_REPORT_SQL = f"""
+SELECT *, violation_rows = 0 AS passed FROM (
+{CHECK_NOT_NULL_SQL}
+UNION ALL
+{CHECK_UNIQUE_KEYS_SQL}
+UNION ALL
+{CHECK_FOREIGN_KEYS_SQL}
+UNION ALL
+{CHECK_RANGES_SQL}
+UNION ALL
+{CHECK_NAME_LENGTHS_SQL}
+UNION ALL
+{FEED_TYPE_VIOLATIONS_SQL})
+"""

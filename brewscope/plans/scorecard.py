@@ -13,6 +13,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewscope.functions.numeric import percentile_score
+from brewscope.functions.sqltext import round_ratio as round_sql
+from brewscope.plans.markets import (
+    MARKET_BASELINE_SQL,
+    MARKET_CONCENTRATION_SQL,
+    MARKET_MOMENTUM_SQL,
+    MARKET_PORTFOLIO_SQL,
+    MARKET_RETENTION_SQL,
+    MARKET_RFM_MIX_SQL,
+)
 
 # Default weights of the six scored measures.
 DEFAULT_WEIGHTS = {
@@ -226,3 +235,124 @@ def weight_sensitivity(rescored: DataFrame) -> DataFrame:
         F.count_if(d == DIGITAL_FIRST).alias("digital_first_sets"),
         F.count_if(d == FIX_FIRST).alias("fix_first_sets"),
     )
+
+
+# Reference SQL (DuckDB) for the queries of this module.
+def _score_sql(metric: str, inverted: bool = False) -> str:
+    r = f"rank() OVER (ORDER BY {metric} ASC NULLS FIRST)"
+    n = "count(*) OVER ()"
+    num = f"100 * ({n} - {r})" if inverted else f"100 * ({r} - 1)"
+    lone = "100.0" if inverted else "0.0"
+    return f"(CASE WHEN {n} = 1 THEN {lone} ELSE {round_sql(num, f'({n} - 1)', 2)} END)"
+
+
+MARKET_METRICS_CTE = f"""
+baseline AS ({MARKET_BASELINE_SQL}),
+momentum AS ({MARKET_MOMENTUM_SQL}),
+retention AS ({MARKET_RETENTION_SQL}),
+rfm_mix AS ({MARKET_RFM_MIX_SQL}),
+concentration AS ({MARKET_CONCENTRATION_SQL}),
+portfolio AS ({MARKET_PORTFOLIO_SQL}),
+metrics AS (
+    SELECT * FROM baseline
+    LEFT JOIN momentum USING (market_id) LEFT JOIN retention USING (market_id)
+    LEFT JOIN rfm_mix USING (market_id) LEFT JOIN concentration USING (market_id)
+    LEFT JOIN portfolio USING (market_id)
+)"""
+
+REFRESH_MARKET_METRICS_SQL = f"WITH {MARKET_METRICS_CTE} SELECT * FROM metrics"
+
+PERCENTILES_CTE = f"""{MARKET_METRICS_CTE},
+filled AS (
+    SELECT market_id, market_name, population, total_revenue, revenue_to_rent_ratio,
+           shoppers_per_100k_residents, avg_rating,
+           coalesce(m1_retention_pct, 0.0) AS m1_retention_pct,
+           coalesce(champion_pct, 0.0) AS champion_pct,
+           coalesce(at_risk_pct, 0.0) AS at_risk_pct,
+           at_risk_pct AS risk_raw,
+           coalesce(top_10pct_shopper_revenue_share, 100.0) AS top_10pct_shopper_revenue_share,
+           coalesce(recent_vs_prior_3m_revenue_pct, -100.0) AS recent_vs_prior_3m_revenue_pct,
+           coalesce(premium_mix_pct, 0.0) AS premium_mix_pct
+    FROM metrics
+),
+percentiles AS (
+    SELECT * EXCLUDE (risk_raw),
+           {_score_sql("total_revenue")} AS total_revenue_score,
+           {_score_sql("revenue_to_rent_ratio")} AS revenue_to_rent_score,
+           {_score_sql("m1_retention_pct")} AS retention_score,
+           {_score_sql("champion_pct")} AS champion_score,
+           {_score_sql("recent_vs_prior_3m_revenue_pct")} AS momentum_score,
+           {_score_sql("top_10pct_shopper_revenue_share", True)} AS concentration_score,
+           {_score_sql("coalesce(risk_raw, 100.0)", True)} AS risk_score,
+           {_score_sql("population")} AS population_score,
+           {_score_sql("avg_rating")} AS rating_score,
+           {_score_sql("premium_mix_pct")} AS premium_score
+    FROM filled
+)"""
+
+MARKET_PERCENTILES_SQL = f"WITH {PERCENTILES_CTE} SELECT * FROM percentiles"
+
+
+def _sum_cents() -> str:
+    return " + ".join(f"CAST(round({s} * 100) AS BIGINT)" for _, s in WEIGHTED_SCORES)
+
+
+def _weighted_sql(weight_of) -> str:
+    # Weights in units of 1/10000 times scores in cents: the sum is in 1/1000000.
+    terms = " + ".join(
+        f"CAST(round({weight_of(w)} * 10000) AS HUGEINT) * CAST(round({s} * 100) AS HUGEINT)"
+        for w, s in WEIGHTED_SCORES
+    )
+    return round_sql(f"({terms})", "1000000", 2)
+
+
+_DECISION_SQL = """CASE
+    WHEN w >= 75 AND m1_retention_pct >= 50 AND recent_vs_prior_3m_revenue_pct >= 0 THEN 'Scale Now'
+    WHEN w >= 65 AND m1_retention_pct >= 45 THEN 'Defend & Deepen'
+    WHEN population_score >= 70 AND shoppers_per_100k_residents < 0.5 THEN 'Digital-First Build'
+    ELSE 'Fix Before Investing' END"""
+
+_DEFAULT_WEIGHT_SQL = {k: str(v) for k, v in DEFAULT_WEIGHTS.items()}
+
+EXPANSION_SCORECARD_SQL = f"""WITH {PERCENTILES_CTE},
+scored AS (
+    SELECT *, {_weighted_sql(lambda w: _DEFAULT_WEIGHT_SQL[w])} AS w,
+           {round_sql("(" + _sum_cents() + ")", "600", 2)} AS u
+    FROM percentiles
+)
+SELECT market_id, market_name, total_revenue, revenue_to_rent_ratio, m1_retention_pct,
+       recent_vs_prior_3m_revenue_pct, total_revenue_score, revenue_to_rent_score, retention_score,
+       champion_score, momentum_score, concentration_score, risk_score,
+       u AS unweighted_baseline_score, w AS weighted_expansion_score,
+       {_DECISION_SQL} AS expansion_decision
+FROM scored
+ORDER BY w DESC, u DESC, market_name, market_id
+"""
+
+_RESCORED_CTE = f"""{PERCENTILES_CTE},
+scored AS (
+    SELECT ws.weight_set_id, p.*, {_weighted_sql(lambda w: "ws." + w)} AS w,
+           {round_sql("(" + _sum_cents() + ")", "600", 2)} AS u
+    FROM percentiles p CROSS JOIN weight_sets ws
+),
+rescored AS (
+    SELECT weight_set_id, market_id, market_name, w AS weighted_expansion_score,
+           u AS unweighted_baseline_score, {_DECISION_SQL} AS expansion_decision,
+           CAST(row_number() OVER (PARTITION BY weight_set_id
+                                   ORDER BY w DESC, u DESC, market_name, market_id) AS INTEGER) AS position
+    FROM scored
+)"""
+
+RESCORE_SQL = f"WITH {_RESCORED_CTE} SELECT * FROM rescored"
+
+WEIGHT_SENSITIVITY_SQL = f"""WITH {_RESCORED_CTE}
+SELECT market_id, market_name,
+       min(weighted_expansion_score) AS min_weighted_score,
+       max(weighted_expansion_score) AS max_weighted_score,
+       CAST(min(position) AS INTEGER) AS best_position, CAST(max(position) AS INTEGER) AS worst_position,
+       count_if(expansion_decision = 'Scale Now') AS scale_now_sets,
+       count_if(expansion_decision = 'Defend & Deepen') AS defend_deepen_sets,
+       count_if(expansion_decision = 'Digital-First Build') AS digital_first_sets,
+       count_if(expansion_decision = 'Fix Before Investing') AS fix_first_sets
+FROM rescored GROUP BY market_id, market_name
+"""

@@ -142,3 +142,64 @@ def feed_load_report(feed: DataFrame) -> DataFrame:
         F.count_if(F.col("ok")).cast("long").alias("accepted_lines"),
         F.count_if(~F.col("ok")).cast("long").alias("rejected_lines"),
     )
+
+
+# Reference SQL (DuckDB) for the queries of this module.
+def _clean_sql(col: str) -> str:
+    return f"""nullif(regexp_replace({col}, '{_CLEAN}', '\\1\\2'), '')"""
+
+
+def _value_sql(col: str) -> str:
+    pattern, target = FIELD_RULES[col]
+    t = _clean_sql(col)
+    return f"(CASE WHEN regexp_full_match({t}, '{pattern[1:-1]}') THEN TRY_CAST({t} AS {target.upper()}) END)"
+
+
+def _parsed_sql(source: str) -> str:
+    cols = ",\n".join(
+        f"{_clean_sql(f)} AS {f}__text, {_value_sql(f)} AS {f}__value" for f in FIELDS
+    )
+    bad = ",\n".join(f"({f}__text IS NOT NULL AND {f}__value IS NULL) AS {f}__bad" for f in FIELDS)
+    ok = " AND ".join([f"NOT {f}__bad" for f in FIELDS] + [f"{f}__value IS NOT NULL" for f in REQUIRED])
+    return f"""(SELECT *, {ok} AS parse_ok FROM (
+        SELECT *, {bad} FROM (SELECT *, {cols} FROM {source})))"""
+
+
+_DISTINCT_FEED = "(SELECT DISTINCT * FROM purchase_feed)"
+
+LOAD_PURCHASE_DROPS_SQL = f"""
+SELECT feed_file, line_no, ingested_at, {", ".join(f"{f}__value AS {f}" for f in FIELDS)}, parse_ok
+FROM {_parsed_sql(_DISTINCT_FEED)}
+"""
+
+FEED_TYPE_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT 'purchase_feed' AS table_name, '{f}_type' AS rule_name, count_if({f}__bad) AS violation_rows "
+    f"FROM {_parsed_sql('purchase_feed')}"
+    for f in FIELDS
+)
+
+
+def _reason_sql() -> str:
+    whens = []
+    for f in FIELDS:
+        whens.append(f"WHEN {f}__bad THEN '{f}_type'")
+        if f in REQUIRED:
+            whens.append(f"WHEN {f}__text IS NULL THEN '{f}_missing'")
+    return "CASE " + " ".join(whens) + " END"
+
+
+FEED_QUARANTINE_SQL = f"""
+SELECT feed_file, line_no, ingested_at, {_reason_sql()} AS reason,
+       concat_ws(',', {", ".join(f"coalesce({f}, '')" for f in FIELDS)}) AS raw_line
+FROM {_parsed_sql(_DISTINCT_FEED)} WHERE NOT parse_ok
+"""
+
+FEED_LOAD_REPORT_SQL = f"""
+WITH lines AS (
+    SELECT feed_file, line_no, min(ingested_at) AS ingested_at, count(*) AS copies, bool_and(parse_ok) AS ok
+    FROM {_parsed_sql('purchase_feed')} GROUP BY feed_file, line_no
+)
+SELECT feed_file, min(ingested_at) AS ingested_at, CAST(sum(copies) AS BIGINT) AS stored_rows,
+       count(*) AS distinct_lines, count_if(ok) AS accepted_lines, count_if(NOT ok) AS rejected_lines
+FROM lines GROUP BY feed_file
+"""
