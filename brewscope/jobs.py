@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from brewscope.operators import keys
 from brewscope.operators import merge as mg
 from brewscope.operators import quality as q
-from brewscope.operators.curate import current_purchases
+from brewscope.operators.curate import CURATE_PURCHASES_SQL, current_purchases
 from brewscope.plans import baskets as bk
 from brewscope.plans import markets as mk
 from brewscope.plans import model
@@ -465,3 +465,33 @@ def _out(spark: SparkSession, name: str, out: str | None) -> str:
     if out is not None:
         return out
     return f"{checkpoint_dir(spark).rstrip('/')}/results/{name}-{uuid.uuid4().hex[:12]}"
+
+
+# Reference SQL (DuckDB) for the storage and publishing jobs.
+STORE_TABLES_SQL = f"""
+SELECT 'markets' AS table_name, count(*) AS row_count FROM markets
+UNION ALL SELECT 'shoppers', count(*) FROM shoppers
+UNION ALL SELECT 'product_catalog', count(*) FROM product_catalog
+UNION ALL SELECT 'purchases', count(*) FROM ({CURATE_PURCHASES_SQL})
+"""
+
+
+def _register_views_sql() -> str:
+    sources = {
+        "sales_enriched": model.SALES_ENRICHED_SQL,
+        "market_baseline": mk.MARKET_BASELINE_SQL,
+        "market_momentum": mk.MARKET_MOMENTUM_SQL,
+        "market_retention": mk.MARKET_RETENTION_SQL,
+        "market_rfm_mix": mk.MARKET_RFM_MIX_SQL,
+        "market_concentration": mk.MARKET_CONCENTRATION_SQL,
+        "market_portfolio": mk.MARKET_PORTFOLIO_SQL,
+        "time_to_second_purchase": sh.TIME_TO_SECOND_PURCHASE_SQL,
+        "attachment_rate": bk.ATTACHMENT_RATE_SQL,
+        "cltv_deciles": sh.CLTV_DECILES_SQL,
+    }
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS view_name, count(*) AS row_count FROM ({sql})" for name, sql in sources.items()
+    )
+
+
+REGISTER_VIEWS_SQL = _register_views_sql()

@@ -6,37 +6,69 @@ columns are selected by name so that a reordered file still lines up.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    DecimalType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+_TYPES: dict[str, DataType] = {
+    "long": LongType(),
+    "int": IntegerType(),
+    "string": StringType(),
+    "date": DateType(),
+    "timestamp": TimestampType(),
+}
+
+
+def _schema(ddl: str) -> StructType:
+    """A StructType from "name type, ..." text, without needing a running session."""
+    fields = []
+    for part in re.split(r",\s*(?![^()]*\))", ddl):
+        name, typ = part.strip().split(" ", 1)
+        m = re.fullmatch(r"decimal\((\d+),(\d+)\)", typ)
+        dtype = DecimalType(int(m.group(1)), int(m.group(2))) if m else _TYPES[typ]
+        fields.append(StructField(name, dtype, True))
+    return StructType(fields)
+
 
 SCHEMAS: dict[str, StructType] = {
-    "markets": StructType.fromDDL(
+    "markets": _schema(
         "market_id long, market_name string, population long, "
         "estimated_rent decimal(12,2), market_rank int"
     ),
-    "product_catalog": StructType.fromDDL(
+    "product_catalog": _schema(
         "product_id long, product_name string, price decimal(10,2)"
     ),
-    "weight_sets": StructType.fromDDL(
+    "weight_sets": _schema(
         "weight_set_id long, label string, w_revenue decimal(5,4), "
         "w_rent_ratio decimal(5,4), w_retention decimal(5,4), w_champion decimal(5,4), "
         "w_momentum decimal(5,4), w_concentration decimal(5,4)"
     ),
-    "shoppers": StructType.fromDDL("shopper_id long, shopper_name string, market_id long"),
-    "purchases": StructType.fromDDL(
+    "shoppers": _schema("shopper_id long, shopper_name string, market_id long"),
+    "purchases": _schema(
         "purchase_id long, purchase_date date, product_id long, shopper_id long, "
         "total decimal(10,2), rating decimal(3,2), loaded_at timestamp"
     ),
-    "purchase_feed": StructType.fromDDL(
+    "purchase_feed": _schema(
         "feed_file string, line_no long, ingested_at timestamp, purchase_id string, "
         "purchase_date string, product_id string, shopper_id string, total string, "
         "rating string"
     ),
-    "shopper_rekeys": StructType.fromDDL(
+    "shopper_rekeys": _schema(
         "old_shopper_id long, new_shopper_id long, changed_at timestamp"
     ),
-    "deletion_requests": StructType.fromDDL(
+    "deletion_requests": _schema(
         "request_id long, shopper_id long, requested_at timestamp"
     ),
 }
