@@ -39,8 +39,27 @@ def _enriched(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _profile(spark: SparkSession, folder: str) -> DataFrame:
-    return model.shopper_profile_full(_enriched(spark, folder))
+def _days(spark: SparkSession, folder: str, reused: bool = False) -> DataFrame:
+    """The per-(shopper, day) table: one pass over the fact. Checkpointed when more
+    than one stage reads it, so the fact table is scanned and shuffled only once."""
+    days = model.shopper_days(_enriched(spark, folder))
+    if reused:
+        checkpoint_dir(spark)
+        return days.checkpoint()
+    return days
+
+
+def _profile(spark: SparkSession, folder: str, reused: bool = False, dated: bool = False) -> DataFrame:
+    """The per-shopper profile.
+
+    `dated` results use the analysis date, which is a second read of the day table;
+    `reused` profiles feed several stages (global tiles and ranks each take their own
+    pass), so the profile itself is checkpointed too.
+    """
+    profile = model.profile_from_days(_days(spark, folder, reused or dated))
+    if reused:
+        return profile.checkpoint()
+    return profile
 
 
 # Curated and enriched data -------------------------------------------------------
@@ -62,7 +81,7 @@ def anchor_date(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shopper_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return model.shopper_profile(_enriched(spark, folder))
+    return _profile(spark, folder, dated=True).select(*model.PROFILE_COLUMNS)
 
 
 # Market measures -------------------------------------------------------------------
@@ -73,7 +92,7 @@ def market_baseline(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def market_momentum(spark: SparkSession, folder: str) -> DataFrame:
-    return mk.market_momentum(_profile(spark, folder))
+    return mk.market_momentum(_profile(spark, folder, dated=True))
 
 
 def market_retention(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,19 +100,19 @@ def market_retention(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shopper_rfm(spark: SparkSession, folder: str) -> DataFrame:
-    return sh.shopper_rfm(_profile(spark, folder))
+    return sh.shopper_rfm(_profile(spark, folder, reused=True))
 
 
 def market_rfm_mix(spark: SparkSession, folder: str) -> DataFrame:
-    return mk.market_rfm_mix(sh.shopper_rfm(_profile(spark, folder)))
+    return mk.market_rfm_mix(sh.shopper_rfm(_profile(spark, folder, reused=True)))
 
 
 def shopper_concentration_ranks(spark: SparkSession, folder: str) -> DataFrame:
-    return sh.shopper_concentration_ranks(_profile(spark, folder))
+    return sh.shopper_concentration_ranks(_profile(spark, folder, reused=True))
 
 
 def market_concentration(spark: SparkSession, folder: str) -> DataFrame:
-    return mk.market_concentration(sh.shopper_concentration_ranks(_profile(spark, folder)))
+    return mk.market_concentration(sh.shopper_concentration_ranks(_profile(spark, folder, reused=True)))
 
 
 def market_portfolio(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,7 +133,7 @@ def approx_market_buyers(spark: SparkSession, folder: str) -> DataFrame:
 
 def market_metric_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Each market measure, all from one shared profile."""
-    profile = _profile(spark, folder)
+    profile = _profile(spark, folder, reused=True)
     return {
         "market_baseline": mk.market_baseline(profile, read_table(spark, folder, "markets")),
         "market_momentum": mk.market_momentum(profile),
@@ -160,7 +179,7 @@ def weight_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cltv_deciles(spark: SparkSession, folder: str) -> DataFrame:
-    return sh.cltv_deciles(_profile(spark, folder))
+    return sh.cltv_deciles(_profile(spark, folder, reused=True))
 
 
 def top_decile_vs_bottom_half(spark: SparkSession, folder: str) -> DataFrame:
@@ -274,7 +293,8 @@ def enrichment_dropouts(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     enriched = _enriched(spark, folder)
-    profile = model.shopper_profile_full(enriched)
+    checkpoint_dir(spark)
+    profile = model.profile_from_days(model.shopper_days(enriched).checkpoint()).checkpoint()
     return rp.revenue_reconciliation(
         enriched,
         mk.market_baseline(profile, read_table(spark, folder, "markets")),
@@ -417,7 +437,8 @@ VIEW_NAMES = [
 def analysis_views(spark: SparkSession, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The ten analysis views over a set of stored tables."""
     enriched = model.sales_enriched(tables["purchases"], tables["shoppers"], tables["markets"], tables["product_catalog"])
-    profile = model.shopper_profile_full(enriched)
+    checkpoint_dir(spark)
+    profile = model.profile_from_days(model.shopper_days(enriched).checkpoint()).checkpoint()
     return {
         "sales_enriched": enriched,
         "market_baseline": mk.market_baseline(profile, tables["markets"]),

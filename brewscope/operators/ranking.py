@@ -100,3 +100,43 @@ def rank_within_groups(
     return ranked.withColumn(
         rank_col, (F.col("_tie_start") - F.col("_group_start") + 1).cast("int")
     ).drop("_pos", "_n", "_tie_start", "_group_start")
+
+
+def global_tiles_many(
+    df: DataFrame,
+    id_col: str,
+    measures: dict[str, tuple[str, bool, bool]],
+    k: int,
+) -> DataFrame:
+    """NTILE(k) of several measures at once: `measures` maps an output column to
+    (value column, ascending, nulls first). Ties break by `id_col` ascending.
+
+    The measures are stacked into one frame keyed by measure, so a single global
+    ordering serves all of them; each measure's positions start after the rows of
+    the measures before it.
+    """
+    parts = []
+    for i, (out, (col, ascending, nulls_first)) in enumerate(measures.items()):
+        v = F.col(col).cast("decimal(38,2)")
+        parts.append(
+            df.select(
+                F.lit(i).alias("_m"),
+                F.col(id_col),
+                F.when(v.isNull(), F.lit(0 if nulls_first else 2)).otherwise(F.lit(1)).alias("_null"),
+                (v if ascending else -v).alias("_v"),
+            )
+        )
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p)
+    order = [F.col("_m"), F.col("_null"), F.col("_v"), F.col(id_col)]
+    pos = global_positions(stacked, order)
+    # One row per measure: where its positions start and how many rows it has.
+    starts = pos.groupBy("_m").agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_cnt"))
+    tiled = pos.join(F.broadcast(starts), "_m").withColumn(
+        "_tile", tile_of_position(F.col("_pos") - F.col("_start") + 1, F.col("_cnt"), k)
+    )
+    names = list(measures)
+    return tiled.groupBy(id_col).agg(
+        *[F.max(F.when(F.col("_m") == i, F.col("_tile"))).alias(name) for i, name in enumerate(names)]
+    )

@@ -101,40 +101,43 @@ def shopper_profile_full(
     retention_days: int = RETENTION_DAYS,
 ) -> DataFrame:
     """Everything the market measures need, one row per buying shopper."""
-    days = shopper_days(enriched, patterns)
-    anchor = F.broadcast(anchor_date(enriched))
+    return profile_from_days(shopper_days(enriched, patterns), months, retention_days)
+
+
+def profile_from_days(
+    days: DataFrame, months: int = 3, retention_days: int = RETENTION_DAYS
+) -> DataFrame:
+    """The shopper profile from the per-(shopper, day) table.
+
+    The analysis date is a scalar subquery over the same day table, so a result that
+    does not use it (buyers and revenue, say) does not compute it at all.
+    """
+    anchor = days.agg(F.max("purchase_date").alias("anchor_date")).scalar()
     seq = Window.partitionBy("shopper_id").orderBy("purchase_date")
     first_two = days.withColumn("_day_no", F.row_number().over(seq))
     d = F.col("purchase_date")
-    a = F.col("anchor_date")
-    recent = d.between(F.add_months(a, -months), a)
-    prior = (d >= F.add_months(a, -2 * months)) & (d < F.add_months(a, -months))
-    prof = (
-        first_two.crossJoin(anchor)
-        .groupBy("shopper_id", "market_id")
-        .agg(
-            F.min("purchase_date").alias("first_purchase_date"),
-            F.max("purchase_date").alias("last_purchase_date"),
-            F.sum("rows").alias("purchase_rows"),
-            F.count(F.lit(1)).alias("purchase_days"),
-            F.sum("spend").alias("spend"),
-            F.sum("n_total").alias("n_total"),
-            F.sum("rating_sum").alias("rating_sum"),
-            F.sum("n_rating").alias("n_rating"),
-            F.sum("premium_spend").alias("premium_spend"),
-            F.sum(F.when(recent, F.col("spend"))).alias("recent_spend"),
-            F.sum(F.when(prior, F.col("spend"))).alias("prior_spend"),
-            F.max(F.when(F.col("_day_no") == 1, F.col("rows"))).alias("first_day_rows"),
-            F.max(F.when(F.col("_day_no") == 2, F.col("purchase_date"))).alias("second_day"),
-            F.max("anchor_date").alias("anchor_date"),
-        )
+    recent = d.between(F.add_months(anchor, -months), anchor)
+    prior = (d >= F.add_months(anchor, -2 * months)) & (d < F.add_months(anchor, -months))
+    prof = first_two.groupBy("shopper_id", "market_id").agg(
+        F.min("purchase_date").alias("first_purchase_date"),
+        F.max("purchase_date").alias("last_purchase_date"),
+        F.sum("rows").alias("purchase_rows"),
+        F.count(F.lit(1)).alias("purchase_days"),
+        F.sum("spend").alias("spend"),
+        F.sum("n_total").alias("n_total"),
+        F.sum("rating_sum").alias("rating_sum"),
+        F.sum("n_rating").alias("n_rating"),
+        F.sum("premium_spend").alias("premium_spend"),
+        F.sum(F.when(recent, F.col("spend"))).alias("recent_spend"),
+        F.sum(F.when(prior, F.col("spend"))).alias("prior_spend"),
+        F.max(F.when(F.col("_day_no") == 2, F.col("purchase_date"))).alias("second_day"),
     )
     return prof.withColumns(
         {
             "retained_30d": F.coalesce(
                 F.datediff("second_day", "first_purchase_date") <= retention_days, F.lit(False)
             ),
-            "recency_days": F.datediff("anchor_date", "last_purchase_date").cast("int"),
+            "recency_days": F.datediff(anchor, F.col("last_purchase_date")).cast("int"),
             "spend": F.col("spend").cast("decimal(20,2)"),
         }
     )

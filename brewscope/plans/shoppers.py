@@ -14,7 +14,7 @@ from brewscope.functions.numeric import money_per_count, pct_of_counts, pct_of_m
 from brewscope.functions.sqltext import CURRENT_PURCHASES_CTE, PROFILE_CTE, cents
 from brewscope.functions.sqltext import round_ratio as round_sql
 from brewscope.operators.curate import current_purchases
-from brewscope.operators.ranking import global_tiles, rank_within_groups
+from brewscope.operators.ranking import global_tiles, global_tiles_many, rank_within_groups
 
 RFM_TILES = 5
 CLTV_TILES = 10
@@ -34,15 +34,17 @@ def shopper_rfm(profile: DataFrame) -> DataFrame:
         F.col("purchase_rows").cast("long").alias("frequency"),
         F.col("spend").cast("decimal(20,2)").alias("monetary"),
     )
-    tiles = {}
-    for measure, name in (("recency_days", "_r"), ("frequency", "_f"), ("monetary", "_m")):
-        order = [F.col(measure).asc_nulls_first(), F.col("shopper_id").asc()]
-        tiles[name] = global_tiles(base.select("shopper_id", measure), order, RFM_TILES, name).select(
-            "shopper_id", name
-        )
-    scored = base.join(tiles["_r"], "shopper_id").join(tiles["_f"], "shopper_id").join(
-        tiles["_m"], "shopper_id"
+    tiles = global_tiles_many(
+        base,
+        "shopper_id",
+        {
+            "_r": ("recency_days", True, True),
+            "_f": ("frequency", True, True),
+            "_m": ("monetary", True, True),
+        },
+        RFM_TILES,
     )
+    scored = base.join(tiles, "shopper_id")
     r = (F.lit(6) - F.col("_r")).cast("int")
     f = F.col("_f").cast("int")
     m = F.col("_m").cast("int")

@@ -36,3 +36,17 @@ def test_rank_within_groups_equals_rank(spark, n, parts):
         for r in df.select("id", F.rank().over(w).alias("r"), F.count("*").over(Window.partitionBy("g")).alias("n")).collect()
     }
     assert got == want
+
+
+def test_stacked_tiles_equal_ntile(spark):
+    from brewscope.operators.ranking import global_tiles_many
+
+    df = _data(spark, 777, 15, 5, 4).withColumn("w", F.col("v") * 3 - F.col("g"))
+    got = {
+        r["id"]: (r["a"], r["b"])
+        for r in global_tiles_many(df, "id", {"a": ("v", True, True), "b": ("w", False, False)}, 5).collect()
+    }
+    wa = Window.orderBy(F.col("v").asc_nulls_first(), "id")
+    wb = Window.orderBy(F.col("w").desc_nulls_last(), "id")
+    want = {r["id"]: (r["a"], r["b"]) for r in df.select("id", F.ntile(5).over(wa).alias("a"), F.ntile(5).over(wb).alias("b")).collect()}
+    assert got == want
