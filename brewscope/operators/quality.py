@@ -169,7 +169,13 @@ def purchase_audit(purchases: DataFrame, catalog: DataFrame, tolerance: Decimal
         ),
         F.count_if(F.col("rating").isNull()).alias("null_rating_rows"),
     )
-    return dup.crossJoin(rows).select(
+    # The row counts are one aggregate row, attached as scalar subqueries.
+    counted = dup.select(
+        "duplicate_ids",
+        "duplicate_rows",
+        *[rows.select(c).scalar().alias(c) for c in ("null_revenue_rows", "price_mismatch_rows", "null_rating_rows")],
+    )
+    return counted.select(
         *[
             F.col(c).cast("long").alias(c)
             for c in (

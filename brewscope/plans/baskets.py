@@ -43,7 +43,7 @@ def _affinity_from_counts(
     j = (
         pairs.join(s1, "product_1_id")
         .join(s2, "product_2_id")
-        .crossJoin(F.broadcast(total))
+        .withColumn("all_baskets", total.select("all_baskets").scalar())
         .join(n1, "product_1_id")
         .join(n2, "product_2_id")
     )

@@ -85,14 +85,15 @@ def revenue_reconciliation(
 ) -> DataFrame:
     """Total revenue from four results, and whether they agree."""
 
-    def total(df: DataFrame, col: str, alias: str) -> DataFrame:
-        return df.agg(F.coalesce(F.sum(col), F.lit(0)).cast("decimal(20,2)").alias(alias))
-
-    j = (
-        total(enriched, "total", "enriched_revenue")
-        .crossJoin(total(baseline, "total_revenue", "market_revenue"))
-        .crossJoin(total(products, "revenue", "product_revenue"))
-        .crossJoin(total(deciles, "total_segment_revenue", "decile_revenue"))
+    def total(df: DataFrame, col: str) -> DataFrame:
+        return df.agg(F.coalesce(F.sum(col), F.lit(0)).cast("decimal(20,2)"))
+
+    # Each total is a scalar subquery over its own result, evaluated once.
+    j = total(enriched, "total").toDF("enriched_revenue").select(
+        "enriched_revenue",
+        total(baseline, "total_revenue").scalar().alias("market_revenue"),
+        total(products, "revenue").scalar().alias("product_revenue"),
+        total(deciles, "total_segment_revenue").scalar().alias("decile_revenue"),
     )
     e, m, p, d = (F.col(c) for c in ("enriched_revenue", "market_revenue", "product_revenue", "decile_revenue"))
     return j.withColumn("consistent", (e == m) & (e == p) & (e == d))

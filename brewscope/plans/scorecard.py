@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from brewscope.functions.numeric import percentile_score
 from brewscope.functions.sqltext import round_ratio as round_sql
+from brewscope.operators.joins import bounded_broadcast
 from brewscope.plans.markets import (
     MARKET_BASELINE_SQL,
     MARKET_CONCENTRATION_SQL,
@@ -201,12 +202,13 @@ def expansion_scorecard(percentiles: DataFrame, weights: dict[str, Decimal] | No
 def rescore(percentiles: DataFrame, weight_sets: DataFrame) -> DataFrame:
     """The scorecard under every stored weight set, with each market's position.
 
-    Weight sets times markets is two fixed small tables; the weight sets are
-    broadcast to the market rows.
+    Every market is scored under every weight set, so the output is markets times
+    weight sets by definition. Weight sets are a small configuration table; they are
+    broadcast after a size check, else the product is planned by shuffle.
     """
     w = {k: F.col(k).cast("decimal(5,4)") for k, _ in WEIGHTED_SCORES}
     weighted, unweighted = _weighted(w)
-    combos = percentiles.crossJoin(F.broadcast(weight_sets.select("weight_set_id", *w)))
+    combos = percentiles.crossJoin(bounded_broadcast(weight_sets.select("weight_set_id", *w)))
     out = combos.withColumns({"_weighted": weighted, "_unweighted": unweighted})
     order = Window.partitionBy("weight_set_id").orderBy(
         F.col("_weighted").desc(), F.col("_unweighted").desc(), "market_name", "market_id"
