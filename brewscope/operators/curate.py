@@ -3,8 +3,12 @@
 The raw table restates some ids with later values and repeats others. The current
 version of an id is its greatest stored row by (loaded_at, total, rating, product_id,
 shopper_id, purchase_date), nulls lowest. A grouped max of a struct does this in one
-shuffle, with a partial max on the map side, and struct ordering already puts nulls
-lowest.
+shuffle, and struct ordering already puts nulls lowest.
+
+Almost every id is stored once, so a map-side partial max would shrink nothing and
+only add a sort before the shuffle (a struct max is a sort-based aggregate). The rows
+are therefore hash-partitioned by id first; the grouped max then runs after the
+shuffle, in parallel, with no second exchange.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ VERSION_ORDER = ["loaded_at", "total", "rating", "product_id", "shopper_id", "pu
 
 
 def current_purchases(purchases: DataFrame) -> DataFrame:
-    latest = purchases.groupBy("purchase_id").agg(
+    latest = purchases.repartition("purchase_id").groupBy("purchase_id").agg(
         F.max(F.struct(*VERSION_ORDER)).alias("_v")
     )
     return latest.select("purchase_id", *[F.col(f"_v.{c}").alias(c) for c in VERSION_ORDER]).select(
