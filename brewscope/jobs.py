@@ -368,11 +368,18 @@ def feed_load_report(spark: SparkSession, folder: str) -> DataFrame:
     return fd.feed_load_report(read_table(spark, folder, "purchase_feed"))
 
 
+def _parsed_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct feed lines, parsed once and checkpointed for the jobs that split
+    them into accepted and rejected lines."""
+    checkpoint_dir(spark)
+    return fd.parse_lines(read_table(spark, folder, "purchase_feed")).checkpoint()
+
+
 def feed_quarantine(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Writes accepted lines and the quarantine beside them; returns the quarantine."""
-    feed = read_table(spark, folder, "purchase_feed")
+    lines = _parsed_feed_lines(spark, folder)
     root = VersionedRoot(spark, _out(spark, "feed_quarantine", out))
-    root.write({"accepted": fd.accepted_purchases(feed), "quarantine": fd.feed_quarantine(feed)})
+    root.write({"accepted": fd.accepted_from_lines(lines), "quarantine": fd.quarantine_from_lines(lines)})
     return root.read("quarantine")
 
 
@@ -380,10 +387,10 @@ def merge_purchase_feed(spark: SparkSession, folder: str, out: str | None = None
     """Upserts accepted feed lines into the current purchases; writes the merged table
     and the quarantine as one committed version under `out`."""
     purchases = read_table(spark, folder, "purchases")
-    feed = read_table(spark, folder, "purchase_feed")
-    merged = mg.merge_purchase_feed(current_purchases(purchases), fd.accepted_purchases(feed))
+    lines = _parsed_feed_lines(spark, folder)
+    merged = mg.merge_purchase_feed(current_purchases(purchases), fd.accepted_from_lines(lines))
     root = VersionedRoot(spark, _out(spark, "merge_purchase_feed", out))
-    root.write({"purchases": merged, "quarantine": fd.feed_quarantine(feed)})
+    root.write({"purchases": merged, "quarantine": fd.quarantine_from_lines(lines)})
     return root.read("purchases")
 
 

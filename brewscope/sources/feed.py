@@ -29,13 +29,20 @@ FIELD_RULES = {
 LINE_KEY = ["feed_file", "line_no"]
 
 
-# Text inside one pair of enclosing quotes, or the whole text, without outer white space.
-_CLEAN = r'(?s)^\s*"(.*)"\s*$|^\s*(.*?)\s*$'
+# The white space trimmed around a field: the ASCII space, tab, line feed, vertical tab,
+# form feed and carriage return.
+_WHITE_SPACE = " \t\n\x0b\f\r"
 
 
 def clean_text(c: Column) -> Column:
-    """Trim white space and one pair of enclosing quotes; empty text becomes NULL."""
-    return F.nullif(F.regexp_replace(c, _CLEAN, "$1$2"), F.lit(""))
+    """Trim white space and one pair of enclosing quotes; empty text becomes NULL.
+
+    Built from string functions rather than a regular expression: the optimizer
+    inlines this expression wherever a parsed field is used, so it must be cheap.
+    """
+    t = F.btrim(c, F.lit(_WHITE_SPACE))
+    quoted = t.startswith('"') & t.endswith('"') & (F.length(t) >= 2)
+    return F.nullif(F.when(quoted, t.substr(F.lit(2), F.length(t) - 2)).otherwise(t), F.lit(""))
 
 
 def parsed_value(text: Column, field: str) -> Column:
@@ -67,13 +74,28 @@ def with_parsed_fields(feed: DataFrame) -> DataFrame:
 
 
 def distinct_lines(feed: DataFrame) -> DataFrame:
-    """One row per delivered (feed_file, line_no); copies of a line are identical."""
-    return feed.dropDuplicates(LINE_KEY)
+    """One row per delivered (feed_file, line_no).
 
+    Rows that share a (feed_file, line_no) are copies of one delivered line, so a
+    distinct over whole rows keeps one per line. It groups on the row itself with a
+    hash aggregate, partial on the map side, where keeping one row per key would need
+    a sort-based aggregate over the string fields.
+    """
+    return feed.distinct()
 
-def load_purchase_drops(feed: DataFrame) -> DataFrame:
-    """Typed purchase rows with a parse verdict, one per distinct feed line."""
-    parsed = with_parsed_fields(distinct_lines(feed))
+
+def parse_lines(feed: DataFrame) -> DataFrame:
+    """Distinct feed lines with every field parsed (see `with_parsed_fields`).
+
+    A job that takes both the accepted and the rejected lines should materialise
+    this once (checkpoint it) and split the stored columns: a filter on `parse_ok`
+    over the lazy frame is pushed below the parsing and inlines every field's
+    cleaning into one very large predicate.
+    """
+    return with_parsed_fields(distinct_lines(feed))
+
+
+def drops_from_lines(parsed: DataFrame) -> DataFrame:
     return parsed.select(
         "feed_file",
         "line_no",
@@ -83,10 +105,28 @@ def load_purchase_drops(feed: DataFrame) -> DataFrame:
     )
 
 
+def accepted_from_lines(parsed: DataFrame) -> DataFrame:
+    return drops_from_lines(parsed).where("parse_ok").drop("parse_ok")
+
+
+def quarantine_from_lines(parsed: DataFrame) -> DataFrame:
+    return parsed.where(~F.col("parse_ok")).select(
+        "feed_file",
+        "line_no",
+        "ingested_at",
+        rejection_reason().alias("reason"),
+        raw_line().alias("raw_line"),
+    )
+
+
+def load_purchase_drops(feed: DataFrame) -> DataFrame:
+    """Typed purchase rows with a parse verdict, one per distinct feed line."""
+    return drops_from_lines(parse_lines(feed))
+
+
 def accepted_purchases(feed: DataFrame) -> DataFrame:
     """Accepted distinct lines as purchase rows, keeping their source line."""
-    drops = load_purchase_drops(feed)
-    return drops.where("parse_ok").drop("parse_ok")
+    return accepted_from_lines(parse_lines(feed))
 
 
 def feed_type_violations(feed: DataFrame) -> DataFrame:
@@ -117,14 +157,7 @@ def raw_line(feed_cols: list[str] = FIELDS) -> Column:
 
 def feed_quarantine(feed: DataFrame) -> DataFrame:
     """Distinct lines that cannot become purchases, with the first reason."""
-    parsed = with_parsed_fields(distinct_lines(feed))
-    return parsed.where(~F.col("parse_ok")).select(
-        "feed_file",
-        "line_no",
-        "ingested_at",
-        rejection_reason().alias("reason"),
-        raw_line().alias("raw_line"),
-    )
+    return quarantine_from_lines(parse_lines(feed))
 
 
 def feed_load_report(feed: DataFrame) -> DataFrame:
@@ -144,7 +177,12 @@ def feed_load_report(feed: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the queries of this module.
+# Reference SQL (DuckDB) for the queries of this module. The SQL cleans text with a
+# regular expression: the text inside one pair of enclosing quotes, or the whole text,
+# without outer white space.
+_CLEAN = r'(?s)^\s*"(.*)"\s*$|^\s*(.*?)\s*$'
+
+
 def _clean_sql(col: str) -> str:
     return f"""nullif(regexp_replace({col}, '{_CLEAN}', '\\1\\2'), '')"""
 

@@ -25,6 +25,7 @@ from brewscope.operators.merge import (
     merge_keyed,
     public_rows,
 )
+from brewscope.session import checkpoint_dir
 from brewscope.sources import feed as fd
 from brewscope.sources.store import VersionedRoot
 from brewscope.sources.tables import SCHEMAS
@@ -65,20 +66,11 @@ class PurchaseFeedStream:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id <= _committed_batch(self.root):
             return  # committed before a restart; the source replays it once
-        parsed = fd.with_parsed_fields(fd.distinct_lines(batch))
-        accepted = parsed.where("parse_ok").select(
-            "feed_file",
-            "line_no",
-            "ingested_at",
-            *[F.col(f"{f}__value").alias(f) for f in fd.FIELDS],
-        )
-        rejected = parsed.where(~F.col("parse_ok")).select(
-            "feed_file",
-            "line_no",
-            "ingested_at",
-            fd.rejection_reason().alias("reason"),
-            fd.raw_line().alias("raw_line"),
-        )
+        # Parsed once and stored: the accepted and the rejected lines both read it.
+        checkpoint_dir(self.spark)
+        parsed = fd.parse_lines(batch).checkpoint()
+        accepted = fd.accepted_from_lines(parsed)
+        rejected = fd.quarantine_from_lines(parsed)
         merged = merge_keyed(self._current_keyed(), keyed_from_feed(accepted))
         self.root.write({TABLE: merged, QUARANTINE: rejected}, tag=_batch_tag(batch_id))
 
