@@ -17,6 +17,7 @@ from brewscope.operators import merge as mg
 from brewscope.operators import quality as q
 from brewscope.operators.curate import CURATE_PURCHASES_SQL, current_purchases
 from brewscope.plans import baskets as bk
+from brewscope.plans import cohorts as ch
 from brewscope.plans import markets as mk
 from brewscope.plans import model
 from brewscope.plans import reports as rp
@@ -186,6 +187,11 @@ def top_decile_vs_bottom_half(spark: SparkSession, folder: str) -> DataFrame:
     return sh.top_decile_vs_bottom_half(cltv_deciles(spark, folder))
 
 
+def cohort_revenue_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Active buyers and revenue per first-purchase month cohort and month since."""
+    return ch.cohort_revenue_retention(_days(spark, folder))
+
+
 def time_to_second_purchase(spark: SparkSession, folder: str) -> DataFrame:
     return sh.time_to_second_purchase(read_table(spark, folder, "purchases"))
 

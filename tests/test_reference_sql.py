@@ -31,6 +31,7 @@ CASES = [
     ("refresh_market_metrics", "brewscope.plans.scorecard", "REFRESH_MARKET_METRICS_SQL", False),
     ("cltv_deciles", "brewscope.plans.shoppers", "CLTV_DECILES_SQL", False),
     ("top_decile_vs_bottom_half", "brewscope.plans.shoppers", "TOP_DECILE_VS_BOTTOM_HALF_SQL", False),
+    ("cohort_revenue_retention", "brewscope.plans.cohorts", "COHORT_REVENUE_RETENTION_SQL", False),
     ("time_to_second_purchase", "brewscope.plans.shoppers", "TIME_TO_SECOND_PURCHASE_SQL", False),
     ("time_to_second_purchase_days", "brewscope.plans.shoppers", "TIME_TO_SECOND_PURCHASE_DAYS_SQL", False),
     ("median_time_to_second_purchase", "brewscope.plans.shoppers", "MEDIAN_TIME_TO_SECOND_PURCHASE_SQL", False),
