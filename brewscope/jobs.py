@@ -22,6 +22,7 @@ from brewscope.plans import markets as mk
 from brewscope.plans import model
 from brewscope.plans import reports as rp
 from brewscope.plans import scorecard as sc
+from brewscope.plans import seasonality as ss
 from brewscope.plans import shoppers as sh
 from brewscope.session import checkpoint_dir
 from brewscope.sources import feed as fd
@@ -187,6 +188,11 @@ def top_decile_vs_bottom_half(spark: SparkSession, folder: str) -> DataFrame:
     return sh.top_decile_vs_bottom_half(cltv_deciles(spark, folder))
 
 
+def market_seasonality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each market's revenue index by calendar month against its own monthly mean."""
+    return ss.market_seasonality(_days(spark, folder), read_table(spark, folder, "markets"))
+
+
 def cohort_revenue_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Active buyers and revenue per first-purchase month cohort and month since."""
     return ch.cohort_revenue_retention(_days(spark, folder))
