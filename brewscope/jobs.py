@@ -20,6 +20,7 @@ from brewscope.plans import baskets as bk
 from brewscope.plans import cohorts as ch
 from brewscope.plans import markets as mk
 from brewscope.plans import model
+from brewscope.plans import pricing as pr
 from brewscope.plans import reports as rp
 from brewscope.plans import scorecard as sc
 from brewscope.plans import seasonality as ss
@@ -188,6 +189,11 @@ def top_decile_vs_bottom_half(spark: SparkSession, folder: str) -> DataFrame:
     return sh.top_decile_vs_bottom_half(cltv_deciles(spark, folder))
 
 
+def price_realisation(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue against list price per market and product, with refund and off-list rows."""
+    return pr.price_realisation(_enriched(spark, folder))
+
+
 def market_seasonality(spark: SparkSession, folder: str) -> DataFrame:
     """Each market's revenue index by calendar month against its own monthly mean."""
     return ss.market_seasonality(_days(spark, folder), read_table(spark, folder, "markets"))

@@ -33,6 +33,7 @@ CASES = [
     ("top_decile_vs_bottom_half", "brewscope.plans.shoppers", "TOP_DECILE_VS_BOTTOM_HALF_SQL", False),
     ("cohort_revenue_retention", "brewscope.plans.cohorts", "COHORT_REVENUE_RETENTION_SQL", False),
     ("market_seasonality", "brewscope.plans.seasonality", "MARKET_SEASONALITY_SQL", False),
+    ("price_realisation", "brewscope.plans.pricing", "PRICE_REALISATION_SQL", False),
     ("time_to_second_purchase", "brewscope.plans.shoppers", "TIME_TO_SECOND_PURCHASE_SQL", False),
     ("time_to_second_purchase_days", "brewscope.plans.shoppers", "TIME_TO_SECOND_PURCHASE_DAYS_SQL", False),
     ("median_time_to_second_purchase", "brewscope.plans.shoppers", "MEDIAN_TIME_TO_SECOND_PURCHASE_SQL", False),
