@@ -11,13 +11,20 @@ square of the products seen, never by the number or the size of baskets.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The per-task functions of this module run in Python workers. Shipping them by value
+# lets executors run them without this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CELL_SCHEMA = "product_1_id long, product_2_id long, baskets long"
 # Product sets per matrix block; bounds task memory at block x products cells.
 _BLOCK = 4096

@@ -10,13 +10,20 @@ in Spark), and each component is replayed in order in its own task.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewscope.operators.joins import bounded_broadcast
 from brewscope.session import checkpoint_dir
 
+# The per-task functions of this module run in Python workers. Shipping them by value
+# lets executors run them without this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 APPLIED = "applied"
 COLLISION = "collision"
 NO_SUCH_ID = "no_such_id"
