@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings for large runs: adaptive execution re-plans joins at run time, splits
 # skewed shuffle partitions and coalesces small ones.
@@ -34,3 +35,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
         configured = tempfile.mkdtemp(prefix="brewscope-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc._jsc.sc().getCheckpointDir().get()
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """Write `df` once as Parquet under the checkpoint folder and return it read back.
+
+    Cuts the lineage like a checkpoint, but columnar and compressed, so later stages
+    read only the columns they need, and a lost executor loses nothing.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
