@@ -35,7 +35,7 @@ SHARD_SLOTS = 4096
 # The plan has one row per source and is held by every task, so their number is checked.
 MAX_SOURCES = 100_000
 # Documents per strip of a source; strips are laid out side by side in parallel.
-_STRIP_DOCS = 20_000
+_STRIP_DOCS = 2_000
 
 
 def source_targets(sizes: np.ndarray, weights: np.ndarray, max_passes: int = MAX_PASSES) -> np.ndarray:
