@@ -105,10 +105,11 @@ def _runs(pieces: list[tuple[int, int, np.ndarray]], kind: Windows) -> dict[str,
     whole = first + kind.length <= ends[piece]
     first, last, piece = first[whole], last[whole], piece[whole]
     n = last - first + 1
-    context = gram_hashes(np.stack([windows[first], windows[last] + n.astype(np.uint64)]), 1)
+    # The first and the last window overlap and so give the whole stretch.
+    context = gram_hashes(np.stack([windows[first], windows[last] + n.astype(np.uint64)], axis=1).ravel(), 2)[::2]
     return {
         "anchor": grams[at[first]].view(np.int64),
-        "context": ((context[0] ^ (context[0] >> np.uint64(31))) * np.uint64(0x94D049BB133111EB) + context[1]).view(np.int64),
+        "context": context.copy().view(np.int64),
         "row": np.array([p[0] for p in pieces])[piece],
         "start": first - (ends - sizes)[piece] + np.array([p[1] for p in pieces])[piece],
         "n": n.astype(np.int32),
@@ -190,18 +191,14 @@ def _judge(batches: Iterator[pd.DataFrame], inside: bool) -> Iterator[pd.DataFra
 def _cut(batches: Iterator[pd.DataFrame], kind: Windows) -> Iterator[pd.DataFrame]:
     """The codes of every wanted run."""
     for pdf in batches:
-        for doc_id, tag, data, anchors, starts, ns, crowded in pdf.itertuples(index=False, name=None):
+        found = []
+        for data, starts, ns in zip(pdf["data"], pdf["start"], pdf["n"]):
             codes = kind.codes(data)
-            yield pd.DataFrame(
-                {
-                    "anchor": anchors,
-                    "doc_id": doc_id,
-                    "tag": tag,
-                    "start": starts,
-                    "passage": [codes[s : s + n + kind.length - 1].tobytes() for s, n in zip(starts.tolist(), ns.tolist())],
-                    "crowded": crowded,
-                }
-            )
+            found += [codes[s : s + n + kind.length - 1].tobytes() for s, n in zip(starts.tolist(), ns.tolist())]
+        if found:
+            each = pdf["start"].map(len).to_numpy()
+            listed = {c: np.concatenate(pdf[c].to_list()) for c in ("anchor", "start", "crowded")}
+            yield pd.DataFrame({"passage": found, **listed, **{c: np.repeat(pdf[c].to_numpy(), each) for c in ("doc_id", "tag")}})
 
 
 def _single_windows(batches: Iterator[pd.DataFrame], kind: Windows) -> Iterator[pd.DataFrame]:

@@ -23,7 +23,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewscope.llm.passages import MAX_SHARED, Windows, covered, earlier_windows, with_identity, with_spans
+from brewscope.llm.passages import MAX_SHARED, Windows, covered, earlier_windows, gram_hashes, with_identity, with_spans
 from brewscope.llm.tables import read_documents
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -109,22 +109,41 @@ def maximal_repeats(texts: list[bytes], min_bytes: int) -> Iterator[tuple[int, n
             stack[-1][2] = various
 
 
+def _repeated_parts(texts: list[bytes], min_bytes: int) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """Each text from its first to its last window that comes again anywhere, with the
+    number of the text and where the part begins in it. Texts without any are left out."""
+    sizes = np.array([len(t) for t in texts])
+    begins, windows = np.cumsum(sizes) - sizes, sizes - min_bytes + 1
+    text = np.repeat(np.arange(len(texts)), windows)
+    inside = np.arange(len(text)) - np.repeat(np.cumsum(windows) - windows, windows)
+    hashes = gram_hashes(byte_codes(b"".join(texts)), min_bytes)[begins[text] + inside]
+    order = np.argsort(hashes)
+    same = np.flatnonzero(hashes[order[1:]] == hashes[order[:-1]])
+    again = np.zeros(len(text), dtype=bool)
+    again[order[same]] = again[order[same + 1]] = True
+    text, inside = text[again], inside[again]
+    first = np.flatnonzero(np.diff(text, prepend=-1))
+    last = np.append(first[1:], len(text))[: len(first)] - 1
+    parts = [texts[t][a : b + min_bytes] for t, a, b in zip(text[first].tolist(), inside[first].tolist(), inside[last].tolist())]
+    return parts, text[first], inside[first]
+
+
 def _later_occurrences(shard: pd.DataFrame, min_bytes: int) -> pd.DataFrame:
     """The windows of a shard's passages that occur earlier in it."""
-    texts = shard["passage"].tolist()
-    begins = np.cumsum([0, *(len(t) + 1 for t in texts[:-1])])
-    doc, tag, start = (shard[c].to_numpy() for c in ("doc_id", "tag", "start"))
-    found = []
-    for length, places in maximal_repeats(texts, min_bytes):
-        passage = np.searchsorted(begins, places, side="right") - 1
-        at = start[passage] + places - begins[passage]
-        first = np.lexsort([at, doc[passage]])[0]
-        later = (doc[passage] != doc[passage][first]) | (at != at[first])
-        found.append((passage[later], at[later], np.full(later.sum(), length - min_bytes + 1)))
-    if not found:
-        return pd.DataFrame({"doc_id": [], "tag": [], "start": [], "n": []})
-    passage, at, n = (np.concatenate(x) for x in zip(*found))
-    return pd.DataFrame({"doc_id": doc[passage], "tag": tag[passage], "start": at, "n": n}).drop_duplicates()
+    parts, row, cut = _repeated_parts(shard["passage"].tolist(), min_bytes)
+    doc, tag, start = (shard[c].to_numpy()[row] for c in ("doc_id", "tag", "start"))
+    sizes = np.array([len(p) + 1 for p in parts], dtype=np.int64)
+    part = np.repeat(np.arange(len(parts)), sizes)
+    at = np.arange(len(part)) - (np.cumsum(sizes) - sizes - start - cut)[part]
+    when = (np.unique(doc, return_inverse=True)[1][part] << 40) | at
+    steps = np.zeros(len(part) + 1, dtype=np.int64)
+    for length, places in maximal_repeats(parts, min_bytes):
+        later = places[when[places] > when[places].min()]
+        steps[later] += 1
+        steps[later + (length - min_bytes + 1)] -= 1
+    edges = np.flatnonzero(np.diff(np.cumsum(steps) > 0, prepend=False))
+    first, end = edges[::2], edges[1::2]
+    return pd.DataFrame({"doc_id": doc[part[first]], "tag": tag[part[first]], "start": at[first], "n": end - first})
 
 
 def _compare(batches: Iterator[pd.DataFrame], min_bytes: int) -> Iterator[pd.DataFrame]:
