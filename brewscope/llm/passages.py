@@ -11,15 +11,19 @@ about one for every 40 codes, and never single windows.
 - A run whose anchor occurs nowhere else is new.
 - What is left are stretches that share an anchor and differ around it: the edges of
   repeated passages. Their text is fetched, grouped by anchor and compared in full by a
-  function that the caller gives. Anchors with very many different surroundings are not
-  gathered; their windows are compared one by one in a grouped minimum.
+  function that the caller gives.
+
+Stretches around an anchor with very many different surroundings are not gathered. They
+go through the same steps once more with anchors nearly as long as a window, which few
+of them share, and at last with whole windows as anchors, which leave nothing open.
 """
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -36,7 +40,7 @@ MAX_SHARED = 1_000
 # Codes that are hashed at once; longer texts are cut into overlapping pieces.
 _PIECE = 1 << 18
 _PLACE = (1 << 24) - 1
-_RUN = "anchor long, context long, doc_id long, tag int, start long, n int"
+_RUN = "anchor long, context long, doc_id long, tag int, part long, start long, n int"
 _BY_PLACE = ["anchor", "context", "doc_id", "start", "tag"]
 
 
@@ -140,7 +144,9 @@ def _list_runs(batches: Iterator[pd.DataFrame], kind: Windows) -> Iterator[pd.Da
             continue
         runs = pd.DataFrame({c: np.concatenate([f[c] for f in found]) for c in found[0]})
         row = runs.pop("row").to_numpy()
-        runs["doc_id"], runs["tag"] = pdf["doc_id"].to_numpy()[row], pdf["tag"].to_numpy()[row]
+        for c in ("doc_id", "tag", "part"):
+            runs[c] = pdf[c].to_numpy()[row]
+        runs["start"] += runs["part"]
         runs = runs.iloc[np.lexsort([runs[c] for c in ("tag", "start", "doc_id", "context")])]
         earlier, again, _ = _compare_places(runs, kind.inside)
         columns = [c.split()[0] for c in _RUN.split(", ")]
@@ -155,7 +161,7 @@ def _list_runs(batches: Iterator[pd.DataFrame], kind: Windows) -> Iterator[pd.Da
             last = np.append(at[1:], len(known)) - 1
             spread = gram_hashes(np.stack([doc[at], start[at]]).astype(np.uint64).T.ravel(), 2)[::2]
             yield pd.DataFrame(
-                {"anchor": spread.view(np.int64), "context": 0, "doc_id": doc[at], "tag": tag[at], "start": start[at], "n": end[last] - start[at]}
+                {"anchor": spread.copy().view(np.int64), "context": 0, "doc_id": doc[at], "tag": tag[at], "part": 0, "start": start[at], "n": end[last] - start[at]}
             )
 
 
@@ -192,36 +198,36 @@ def _cut(batches: Iterator[pd.DataFrame], kind: Windows) -> Iterator[pd.DataFram
     """The codes of every wanted run."""
     for pdf in batches:
         found = []
-        for data, starts, ns in zip(pdf["data"], pdf["start"], pdf["n"]):
+        for data, part, starts, ns in zip(pdf["data"], pdf["part"], pdf["start"], pdf["n"]):
             codes = kind.codes(data)
-            found += [codes[s : s + n + kind.length - 1].tobytes() for s, n in zip(starts.tolist(), ns.tolist())]
+            found += [codes[s : s + n + kind.length - 1].tobytes() for s, n in zip((starts - part).tolist(), ns.tolist())]
         if found:
             each = pdf["start"].map(len).to_numpy()
             listed = {c: np.concatenate(pdf[c].to_list()) for c in ("anchor", "start", "crowded")}
             yield pd.DataFrame({"passage": found, **listed, **{c: np.repeat(pdf[c].to_numpy(), each) for c in ("doc_id", "tag")}})
 
 
-def _single_windows(batches: Iterator[pd.DataFrame], kind: Windows) -> Iterator[pd.DataFrame]:
-    dtype = kind.codes(b"").dtype
-    for pdf in batches:
-        hashes = [gram_hashes(np.frombuffer(p, dtype=dtype), kind.length) for p in pdf["passage"]]
-        n = [len(h) for h in hashes]
-        if n:
-            yield pd.DataFrame(
-                {
-                    "window": np.concatenate(hashes).view(np.int64),
-                    "doc_id": np.repeat(pdf["doc_id"].to_numpy(), n),
-                    "tag": np.repeat(pdf["tag"].to_numpy(), n),
-                    "start": np.concatenate([np.arange(s, s + k) for s, k in zip(pdf["start"].tolist(), n)]),
-                }
-            )
-
-
 def with_identity(docs: DataFrame) -> DataFrame:
     """(doc_id, tag, data): the text as bytes, and a tag that tells texts of one id apart."""
     return docs.select("doc_id", F.hash("text").alias("tag"), F.coalesce("text", F.lit("")).cast("binary").alias("data"))
 
 
+def _open_passages(judged: DataFrame, texts: DataFrame, kind: Windows, max_shared: int) -> DataFrame:
+    """The codes of all runs that are not known, `crowded` where more than `max_shared`
+    of them have the same anchor."""
+    rest, key = judged.where("not known"), ["doc_id", "tag", "part"]
+    many = rest.groupBy("anchor").count().where(F.col("count") > max_shared)
+    wanted = (
+        rest.join(many, "anchor", "left")
+        .groupBy(*key)
+        .agg(F.collect_list(F.struct("anchor", "start", "n", F.col("count").isNotNull().alias("crowded"))).alias("w"))
+        .select(*key, "w.anchor", "w.start", "w.n", "w.crowded")
+    )
+    return texts.join(wanted, key).mapInPandas(
+        lambda b: _cut(b, kind), "anchor long, doc_id long, tag int, start long, passage binary, crowded boolean"
+    )
+
+
 def earlier_windows(
     texts: DataFrame,
     kind: Windows,
@@ -236,41 +242,35 @@ def earlier_windows(
     are compared with nothing. If only other documents count, a window that a document
     has more than once may be listed at its first place alone.
     """
-    runs = texts.where("doc_id is not null").mapInPandas(lambda b: _list_runs(b, kind), _RUN)
-    judged = materialise(
-        runs.repartition("anchor")
-        .sortWithinPartitions(*_BY_PLACE)
-        .mapInPandas(lambda b: _judge(b, kind.inside), f"{_RUN}, known boolean")
-        .drop("context")
-    )
-    rest = judged.where("not known")
-    many = rest.groupBy("anchor").count().where(F.col("count") > max_shared)
-    wanted = (
-        rest.join(many, "anchor", "left")
-        .groupBy("doc_id", "tag")
-        .agg(F.collect_list(F.struct("anchor", "start", "n", F.col("count").isNotNull().alias("crowded"))).alias("w"))
-        .select("doc_id", "tag", "w.anchor", "w.start", "w.n", "w.crowded")
-    )
-    passages = materialise(
-        texts.join(wanted, ["doc_id", "tag"])
-        .select("doc_id", "tag", "data", "anchor", "start", "n", "crowded")
-        .mapInPandas(lambda b: _cut(b, kind), "anchor long, doc_id long, tag int, start long, passage binary, crowded boolean")
-    )
-    span = "doc_id long, tag int, start long, n int"
-    compared = (
-        passages.where("not crowded")
-        .drop("crowded")
-        .repartition("anchor")
-        .sortWithinPartitions("anchor", "doc_id", "start")
-        .mapInPandas(compare, span)
-    )
-    single = passages.where("crowded").mapInPandas(
-        lambda b: _single_windows(b, kind), "window long, doc_id long, tag int, start long"
-    )
-    place = F.struct("doc_id", "start") if kind.inside else F.struct("doc_id")
-    first = single.groupBy("window").agg(F.min(place).alias("first"))
-    repeated = single.join(first, "window").where(place > F.col("first")).select("doc_id", "tag", "start", F.lit(1).alias("n"))
-    return judged.where("known").select("doc_id", "tag", "start", "n").unionByName(compared).unionByName(repeated)
+    texts = texts.where("doc_id is not null").withColumn("part", F.lit(0).cast("long"))
+    stored = kind.codes(b"").dtype
+    found = []
+    for anchor in (kind.anchor, kind.length - kind.length // 10, kind.length):
+        level = replace(kind, anchor=anchor)
+        if found:
+            level = replace(level, codes=lambda data: np.frombuffer(data, dtype=stored))
+        judged = materialise(
+            texts.mapInPandas(lambda b, level=level: _list_runs(b, level), _RUN)
+            .repartition("anchor")
+            .sortWithinPartitions(*_BY_PLACE)
+            .mapInPandas(lambda b: _judge(b, kind.inside), f"{_RUN}, known boolean")
+            .drop("context")
+        )
+        found.append(judged.where("known").select("doc_id", "tag", "start", "n"))
+        if anchor == kind.length:
+            break
+        passages = materialise(_open_passages(judged, texts, level, max_shared))
+        found.append(
+            passages.where("not crowded")
+            .drop("crowded")
+            .repartition("anchor")
+            .sortWithinPartitions("anchor", "doc_id", "start")
+            .mapInPandas(compare, "doc_id long, tag int, start long, n int")
+        )
+        texts = passages.where("crowded").select("doc_id", "tag", F.col("start").alias("part"), F.col("passage").alias("data"))
+        if texts.isEmpty():
+            break
+    return reduce(DataFrame.unionByName, found)
 
 
 def with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
