@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 COUNT_TYPE = "decimal(20,0)"
 MONEY_TYPE = "decimal(22,2)"
 SCALED_MONEY_TYPE = "decimal(24,2)"
-PRODUCT_TYPE = "decimal(30,0)"
+# Factors of products whose ratio is rounded in whole numbers.
+FACTOR_TYPE = "decimal(15,0)"
 
 
 def _as_col(x) -> Column:
@@ -52,6 +53,17 @@ def money_per_count(num, den, places: int | None) -> Column:
     return exact_ratio(num, den, places, MONEY_TYPE, COUNT_TYPE)
 
 
+def ratio_of_products(num: tuple, den: tuple, places: int) -> Column:
+    """(a x b) / (c x d) of counts below 10^15, rounded half away from zero.
+
+    A quotient of such products may need more digits than a decimal keeps, and rounding
+    it twice can be wrong, so it is rounded once, by whole-number division.
+    """
+    a, b, c, d = (_as_col(x).cast(FACTOR_TYPE) for x in (*num, *den))
+    part, whole = a * b * F.lit(2 * 10**places) + c * d, c * d * F.lit(2)
+    return ((part - part % whole) / whole).cast("long") / F.lit(float(10**places))
+
+
 def percentile_score(rank, n, inverted: bool = False) -> Column:
     """100 (r-1)/(n-1), or 100 (1 - (r-1)/(n-1)) when inverted, as decimal(.,2).
 

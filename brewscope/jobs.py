@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from brewscope.operators import keys
 from brewscope.operators import merge as mg
 from brewscope.operators import quality as q
+from brewscope.operators.cooccurrence import baskets
 from brewscope.operators.curate import CURATE_PURCHASES_SQL, current_purchases
 from brewscope.plans import baskets as bk
 from brewscope.plans import cohorts as ch
@@ -42,10 +43,17 @@ def _enriched(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _sold_and_buyers(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return (
+        model.sold_items(read_table(spark, folder, "purchases"), read_table(spark, folder, "product_catalog")),
+        model.known_shoppers(read_table(spark, folder, "shoppers"), read_table(spark, folder, "markets")),
+    )
+
+
 def _days(spark: SparkSession, folder: str, reused: bool = False) -> DataFrame:
     """The per-(shopper, day) table: one pass over the fact. Checkpointed when more
     than one stage reads it, so the fact table is scanned and shuffled only once."""
-    days = model.shopper_days(_enriched(spark, folder))
+    days = model.shopper_days(*_sold_and_buyers(spark, folder))
     if reused:
         checkpoint_dir(spark)
         return days.checkpoint()
@@ -219,29 +227,33 @@ def median_time_to_second_purchase(spark: SparkSession, folder: str) -> DataFram
 # Baskets ---------------------------------------------------------------------------
 
 
+def _baskets(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets(*_sold_and_buyers(spark, folder))
+
+
 def basket_affinity(spark: SparkSession, folder: str) -> DataFrame:
-    return bk.basket_affinity(_enriched(spark, folder), read_table(spark, folder, "product_catalog"))
+    return bk.basket_affinity(_baskets(spark, folder), read_table(spark, folder, "product_catalog"))
 
 
 def basket_affinity_all(spark: SparkSession, folder: str) -> DataFrame:
-    return bk.basket_affinity_all(_enriched(spark, folder), read_table(spark, folder, "product_catalog"))
+    return bk.basket_affinity_all(_baskets(spark, folder), read_table(spark, folder, "product_catalog"))
 
 
 def hero_basket_ranks(spark: SparkSession, folder: str) -> DataFrame:
-    return bk.hero_basket_ranks(_enriched(spark, folder), read_table(spark, folder, "product_catalog"))
+    return bk.hero_basket_ranks(_baskets(spark, folder), read_table(spark, folder, "product_catalog"))
 
 
 def attachment_rate(spark: SparkSession, folder: str) -> DataFrame:
-    return bk.attachment_rate(_enriched(spark, folder), read_table(spark, folder, "product_catalog"))
+    return bk.attachment_rate(_baskets(spark, folder), read_table(spark, folder, "product_catalog"))
 
 
 def attachment_rate_all(spark: SparkSession, folder: str) -> DataFrame:
-    return bk.attachment_rate_all(_enriched(spark, folder), read_table(spark, folder, "product_catalog"))
+    return bk.attachment_rate_all(_baskets(spark, folder), read_table(spark, folder, "product_catalog"))
 
 
 def sampled_basket_affinity(spark: SparkSession, folder: str) -> DataFrame:
     return bk.sampled_basket_affinity(
-        _enriched(spark, folder), read_table(spark, folder, "product_catalog")
+        _baskets(spark, folder), read_table(spark, folder, "product_catalog")
     )
 
 
@@ -311,8 +323,7 @@ def enrichment_dropouts(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     enriched = _enriched(spark, folder)
-    checkpoint_dir(spark)
-    profile = model.profile_from_days(model.shopper_days(enriched).checkpoint()).checkpoint()
+    profile = _profile(spark, folder, reused=True)
     return rp.revenue_reconciliation(
         enriched,
         mk.market_baseline(profile, read_table(spark, folder, "markets")),
@@ -344,7 +355,7 @@ def cascade_shopper_rekeys(spark: SparkSession, folder: str, out: str | None = N
             "rekey_outcomes": replayed.select(*keys.OUTCOME_COLUMNS),
         }
     )
-    return keys.cascade_shopper_rekeys(rekeys, shoppers, purchases)
+    return keys.cascade_shopper_rekeys(mapping, shoppers, purchases)
 
 
 def restrict_delete(spark: SparkSession, folder: str) -> DataFrame:
@@ -406,7 +417,7 @@ def merge_purchase_feed(spark: SparkSession, folder: str, out: str | None = None
     and the quarantine as one committed version under `out`."""
     purchases = read_table(spark, folder, "purchases")
     lines = _parsed_feed_lines(spark, folder)
-    merged = mg.merge_purchase_feed(current_purchases(purchases), fd.accepted_from_lines(lines))
+    merged = mg.merge_purchase_feed(purchases, fd.accepted_from_lines(lines))
     root = VersionedRoot(spark, _out(spark, "merge_purchase_feed", out))
     root.write({"purchases": merged, "quarantine": fd.quarantine_from_lines(lines)})
     return root.read("purchases")
@@ -418,7 +429,9 @@ def stream_purchase_feed(spark: SparkSession, folder: str, out: str | None = Non
     stream = PurchaseFeedStream(
         spark, _out(spark, "stream_purchase_feed", out), read_table(spark, folder, "purchases")
     )
-    query = stream.start(folder, file_glob="purchase_feed.parquet")
+    # The table is one file or a folder of files; a stream reads folders only.
+    table = f"{folder.rstrip('/')}/purchase_feed.parquet"
+    query = stream.start(table, "*") if st.is_folder(spark, table) else stream.start(folder, "purchase_feed.parquet")
     query.awaitTermination()
     return stream.table()
 
@@ -463,7 +476,9 @@ def analysis_views(spark: SparkSession, tables: dict[str, DataFrame]) -> dict[st
     """The ten analysis views over a set of stored tables."""
     enriched = model.sales_enriched(tables["purchases"], tables["shoppers"], tables["markets"], tables["product_catalog"])
     checkpoint_dir(spark)
-    profile = model.profile_from_days(model.shopper_days(enriched).checkpoint()).checkpoint()
+    sold = model.sold_items(tables["purchases"], tables["product_catalog"])
+    buyers = model.known_shoppers(tables["shoppers"], tables["markets"])
+    profile = model.profile_from_days(model.shopper_days(sold, buyers).checkpoint()).checkpoint()
     return {
         "sales_enriched": enriched,
         "market_baseline": mk.market_baseline(profile, tables["markets"]),
@@ -473,7 +488,7 @@ def analysis_views(spark: SparkSession, tables: dict[str, DataFrame]) -> dict[st
         "market_concentration": mk.market_concentration(sh.shopper_concentration_ranks(profile)),
         "market_portfolio": mk.market_portfolio(profile),
         "time_to_second_purchase": sh.time_to_second_purchase(tables["purchases"]),
-        "attachment_rate": bk.attachment_rate(enriched, tables["product_catalog"]),
+        "attachment_rate": bk.attachment_rate(baskets(sold, buyers), tables["product_catalog"]),
         "cltv_deciles": sh.cltv_deciles(profile),
     }
 
@@ -483,7 +498,7 @@ def register_views(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scorecard_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Writes the scorecard as one headed CSV under `out`; returns the file's rows."""
+    """Writes the scorecard as `expansion_scorecard.csv` in `out`; returns the file's rows."""
     return st.export_csv(expansion_scorecard(spark, folder), _out(spark, "scorecard_export", out), "expansion_scorecard")
 
 

@@ -30,11 +30,16 @@ CELL_SCHEMA = "product_1_id long, product_2_id long, baskets long"
 _BLOCK = 4096
 
 
-def baskets(enriched: DataFrame) -> DataFrame:
-    """One row per basket: shopper, day and the sorted array of its distinct products."""
-    return enriched.where(F.col("product_id").isNotNull()).groupBy("shopper_id", "purchase_date").agg(
+def baskets(sold: DataFrame, buyers: DataFrame) -> DataFrame:
+    """One row per basket: shopper, day and the sorted array of its distinct products.
+
+    Baskets are packed before they are matched with `buyers`, so that a very active
+    shopper sends one product set per day and task to the shuffle, not every line.
+    """
+    packed = sold.where(F.col("product_id").isNotNull()).groupBy("shopper_id", "purchase_date").agg(
         F.array_sort(F.collect_set("product_id")).alias("items")
     )
+    return packed.join(buyers.select("shopper_id"), "shopper_id", "left_semi")
 
 
 def basket_sets(basket_rows: DataFrame) -> DataFrame:
@@ -77,9 +82,9 @@ def cooccurrence_cells(sets: DataFrame) -> DataFrame:
     return cells.groupBy("product_1_id", "product_2_id").agg(F.sum("baskets").alias("baskets"))
 
 
-def basket_counts(enriched: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(pair counts t, product counts n_p, one-row total N) for the enriched rows."""
-    sets = basket_sets(baskets(enriched))
+def basket_counts(basket_rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(pair counts t, product counts n_p, one-row total N) over baskets."""
+    sets = basket_sets(basket_rows)
     cells = cooccurrence_cells(sets)
     pairs = cells.where(F.col("product_1_id") < F.col("product_2_id")).select(
         "product_1_id", "product_2_id", F.col("baskets").alias("together")

@@ -4,8 +4,9 @@ while purchases still reference the shopper.
 Id changes are applied one at a time in order of (changed_at, old, new), and each
 one's outcome depends on which ids are live at that moment. Only changes that share
 an id can affect each other, so the changes are split into the connected components
-of the graph whose edges join old and new ids (found by iterative label propagation
-in Spark), and each component is replayed in order in its own task.
+of the graph whose edges join old and new ids, and each component is replayed in order
+in its own task. Instants are compared as such, not as local clock times, which repeat
+when clocks are set back.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brewscope.operators.components import connected_components
 from brewscope.operators.joins import bounded_broadcast
-from brewscope.session import checkpoint_dir
 
 # The per-task functions of this module run in Python workers. Shipping them by value
 # lets executors run them without this package installed.
@@ -27,43 +28,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 APPLIED = "applied"
 COLLISION = "collision"
 NO_SUCH_ID = "no_such_id"
-# Label propagation stops when no label changes; a chain of changes longer than this
-# many steps is reported rather than silently cut.
-MAX_PROPAGATION_ROUNDS = 200
 
 OUTCOME_COLUMNS = ["old_shopper_id", "new_shopper_id", "changed_at", "outcome", "final_shopper_id"]
 _REPLAY_SCHEMA = (
-    "old_shopper_id long, new_shopper_id long, changed_at timestamp, outcome string, "
+    "old_shopper_id long, new_shopper_id long, changed_at long, outcome string, "
     "final_shopper_id long, owner long"
 )
 
 
-def id_components(edges: DataFrame) -> DataFrame:
-    """(id, component) for every id in `edges` (columns a, b); the component is the
-    smallest id connected to it."""
-    checkpoint_dir(edges.sparkSession)
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = both.where(F.col("a") != F.col("b")).distinct().checkpoint()
-    labels = both.select(F.col("a").alias("id")).distinct().withColumn("comp", F.col("id")).checkpoint()
-    for _ in range(MAX_PROPAGATION_ROUNDS):
-        # Each id takes the smallest label among itself and its neighbours.
-        pulled = both.join(labels.withColumnRenamed("id", "b"), "b").groupBy("a").agg(
-            F.min("comp").alias("nb")
-        )
-        updated = (
-            labels.join(pulled.withColumnRenamed("a", "id"), "id", "left")
-            .select("id", F.least("comp", F.coalesce("nb", "comp")).alias("comp"))
-            .checkpoint()
-        )
-        changed = updated.join(labels.withColumnRenamed("comp", "old"), "id").where(
-            F.col("comp") != F.col("old")
-        )
-        labels = updated
-        if changed.isEmpty():
-            return labels
-    raise RuntimeError("id chains longer than the propagation limit")
-
-
 def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
     """Apply one component's changes in order; `live0` marks ids live at the start."""
     pdf = pdf.sort_values(["changed_at", "old_shopper_id", "new_shopper_id"], kind="stable")
@@ -102,8 +74,8 @@ def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
 def replay_rekeys(rekeys: DataFrame, shoppers: DataFrame) -> DataFrame:
     """Every distinct id change with its outcome, final id and the stored shopper id
     (`owner`) it moved."""
-    changes = rekeys.select("old_shopper_id", "new_shopper_id", "changed_at").distinct()
-    comps = id_components(
+    changes = rekeys.select("old_shopper_id", "new_shopper_id", F.unix_micros("changed_at").alias("changed_at")).distinct()
+    comps = connected_components(
         changes.select(F.col("old_shopper_id").alias("a"), F.col("new_shopper_id").alias("b"))
     )
     ids = changes.select(F.col("old_shopper_id").alias("id")).unionByName(
@@ -115,11 +87,12 @@ def replay_rekeys(rekeys: DataFrame, shoppers: DataFrame) -> DataFrame:
     flags = ids.join(live0, "id", "left").select("id", F.coalesce("live0", F.lit(False)).alias("live0"))
     staged = (
         changes.join(comps.withColumnRenamed("id", "old_shopper_id"), "old_shopper_id", "left")
-        .withColumn("comp", F.coalesce("comp", "old_shopper_id"))
+        .withColumn("component", F.coalesce("component", "old_shopper_id"))
         .join(flags.select(F.col("id").alias("old_shopper_id"), F.col("live0").alias("old_live0")), "old_shopper_id")
         .join(flags.select(F.col("id").alias("new_shopper_id"), F.col("live0").alias("new_live0")), "new_shopper_id")
     )
-    return staged.groupBy("comp").applyInPandas(_replay, _REPLAY_SCHEMA)
+    replayed = staged.groupBy("component").applyInPandas(_replay, _REPLAY_SCHEMA)
+    return replayed.withColumn("changed_at", F.timestamp_micros("changed_at"))
 
 
 def rekey_outcomes(rekeys: DataFrame, shoppers: DataFrame) -> DataFrame:
@@ -138,10 +111,9 @@ def shopper_id_map(replayed: DataFrame) -> DataFrame:
     )
 
 
-def cascade_shopper_rekeys(rekeys: DataFrame, shoppers: DataFrame, purchases: DataFrame) -> DataFrame:
-    """One row per stored shopper: its id after all applied changes and the number of
-    purchase rows that reference it."""
-    mapping = shopper_id_map(replay_rekeys(rekeys, shoppers))
+def cascade_shopper_rekeys(mapping: DataFrame, shoppers: DataFrame, purchases: DataFrame) -> DataFrame:
+    """One row per stored shopper: its id after all applied changes, from
+    shopper_id_map(), and the number of purchase rows that reference it."""
     refs = purchases.groupBy("shopper_id").agg(F.count(F.lit(1)).alias("purchase_rows"))
     return (
         shoppers.select("shopper_id")

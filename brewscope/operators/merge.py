@@ -47,14 +47,18 @@ def keyed_from_feed(accepted: DataFrame) -> DataFrame:
 
 
 def merge_keyed(*frames: DataFrame) -> DataFrame:
-    """One row per purchase_id: the greatest by version key, key columns kept."""
+    """One row per purchase_id: the greatest by version key, key columns kept.
+
+    Rows are partitioned by id first: few ids repeat, so a partial maximum before the
+    shuffle would only add a sort.
+    """
     rows = frames[0]
     for f in frames[1:]:
         rows = rows.unionByName(f)
     key = F.struct(
         "_source", "loaded_at", "_source_file", "_source_line", *_VALUE_ORDER
     )
-    best = rows.groupBy("purchase_id").agg(F.max(key).alias("_v"))
+    best = rows.repartition("purchase_id").groupBy("purchase_id").agg(F.max(key).alias("_v"))
     return best.select(
         "purchase_id",
         *[F.col(f"_v.{c}").alias(c) for c in ["purchase_date", "product_id", "shopper_id", "total", "rating", "loaded_at"]],
@@ -67,7 +71,10 @@ def public_rows(keyed: DataFrame) -> DataFrame:
 
 
 def merge_purchase_feed(purchases: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Current purchases with each id replaced or added by its latest accepted line."""
+    """Current purchases with each id replaced or added by its latest accepted line.
+
+    `purchases` may hold several versions of an id; the merge picks the current one.
+    """
     return public_rows(merge_keyed(keyed_from_purchases(purchases), keyed_from_feed(accepted)))
 
 

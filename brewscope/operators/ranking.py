@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewscope.functions.numeric import tile_of_position
+from brewscope.operators.joins import bounded_broadcast
 from brewscope.session import checkpoint_dir
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
@@ -95,7 +96,7 @@ def rank_within_groups(
             & (F.col(f"p.{value_col}").eqNullSafe(F.col(f"t.{value_col}"))),
         )
         .select("p.*", "t._tie_start")
-        .join(groups, group_col)
+        .join(bounded_broadcast(groups), group_col)
     )
     return ranked.withColumn(
         rank_col, (F.col("_tie_start") - F.col("_group_start") + 1).cast("int")

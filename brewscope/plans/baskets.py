@@ -1,7 +1,7 @@
 """Basket affinity, product basket ranks and attachment rates.
 
 All pair statistics come from the co-occurrence counts of
-`brewscope.operators.cooccurrence`; the results are bounded by the square of the
+`brewscope.operators.cooccurrence`, over the baskets that it packs; the results are bounded by the square of the
 catalogue, so their windows and top-k cuts run on small tables.
 """
 
@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from brewscope.functions.numeric import COUNT_TYPE, PRODUCT_TYPE, exact_ratio, pct_of_counts
+from brewscope.functions.numeric import pct_of_counts, ratio_of_products
 from brewscope.functions.sqltext import ENRICHED_CTE
 from brewscope.functions.sqltext import round_ratio as round_sql
-from brewscope.operators.cooccurrence import basket_counts, basket_sets, baskets, cooccurrence_cells
+from brewscope.operators.cooccurrence import basket_counts, basket_sets, cooccurrence_cells
 from brewscope.operators.joins import bounded_broadcast
 
 AFFINITY_LIMIT = 20
@@ -48,13 +48,7 @@ def _affinity_from_counts(
         .join(n2, "product_2_id")
     )
     t, n = F.col("together"), F.col("all_baskets")
-    lift = exact_ratio(
-        t.cast(COUNT_TYPE) * n.cast(COUNT_TYPE),
-        F.col("n1").cast(COUNT_TYPE) * F.col("n2").cast(COUNT_TYPE),
-        4,
-        PRODUCT_TYPE,
-        PRODUCT_TYPE,
-    )
+    lift = ratio_of_products((t, n), ("n1", "n2"), 4)
     return j.select(
         "product_1_id",
         "product_1",
@@ -67,9 +61,9 @@ def _affinity_from_counts(
     )
 
 
-def basket_affinity_all(enriched: DataFrame, catalog: DataFrame) -> DataFrame:
+def basket_affinity_all(basket_rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Support, confidence and lift of every pair bought together at least once."""
-    pairs, singles, total = basket_counts(enriched)
+    pairs, singles, total = basket_counts(basket_rows)
     return _affinity_from_counts(pairs, singles, total, catalog)
 
 
@@ -85,9 +79,9 @@ def top_affinity(all_pairs: DataFrame, limit: int | None = AFFINITY_LIMIT) -> Da
     return ordered if limit is None else ordered.limit(limit)
 
 
-def basket_affinity(enriched: DataFrame, catalog: DataFrame, limit: int | None = AFFINITY_LIMIT) -> DataFrame:
+def basket_affinity(basket_rows: DataFrame, catalog: DataFrame, limit: int | None = AFFINITY_LIMIT) -> DataFrame:
     """The `limit` pairs with the highest rounded lift, then most shared baskets."""
-    return top_affinity(basket_affinity_all(enriched, catalog), limit)
+    return top_affinity(basket_affinity_all(basket_rows, catalog), limit)
 
 
 def _hero_ranks(singles: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -101,15 +95,15 @@ def _hero_ranks(singles: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def hero_basket_ranks(enriched: DataFrame, catalog: DataFrame) -> DataFrame:
+def hero_basket_ranks(basket_rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Products ranked densely by the number of baskets holding them."""
-    _, singles, _ = basket_counts(enriched)
+    _, singles, _ = basket_counts(basket_rows)
     return _hero_ranks(singles, catalog)
 
 
-def attachment_rate_all(enriched: DataFrame, catalog: DataFrame, hero_ranks: int = HERO_RANKS) -> DataFrame:
+def attachment_rate_all(basket_rows: DataFrame, catalog: DataFrame, hero_ranks: int = HERO_RANKS) -> DataFrame:
     """For each top product, the share of its baskets that also hold each other product."""
-    pairs, singles, _ = basket_counts(enriched)
+    pairs, singles, _ = basket_counts(basket_rows)
     heroes = _hero_ranks(singles, catalog).where(F.col("hero_rank") <= hero_ranks)
     directed = pairs.select(
         F.col("product_1_id").alias("primary_product_id"),
@@ -147,13 +141,13 @@ def attachment_rate_all(enriched: DataFrame, catalog: DataFrame, hero_ranks: int
 
 
 def attachment_rate(
-    enriched: DataFrame,
+    basket_rows: DataFrame,
     catalog: DataFrame,
     hero_ranks: int = HERO_RANKS,
     limit: int | None = ATTACHMENT_LIMIT,
 ) -> DataFrame:
     """The first `limit` rows overall by hero rank, rate and shared baskets."""
-    ordered = attachment_rate_all(enriched, catalog, hero_ranks).orderBy(
+    ordered = attachment_rate_all(basket_rows, catalog, hero_ranks).orderBy(
         "hero_rank",
         F.col("attachment_rate_pct").desc(),
         F.col("baskets_bought_together").desc(),
@@ -170,7 +164,7 @@ SAMPLE_SEED = 17
 
 
 def sampled_basket_affinity(
-    enriched: DataFrame,
+    basket_rows: DataFrame,
     catalog: DataFrame,
     fraction: float = SAMPLE_FRACTION,
     seed: int = SAMPLE_SEED,
@@ -183,7 +177,6 @@ def sampled_basket_affinity(
     from the sample; baskets_bought_together is scaled back up by 1 / fraction and
     sampled_baskets_bought_together keeps the raw sample count.
     """
-    basket_rows = baskets(enriched)
     bucket = F.pmod(F.xxhash64("shopper_id", "purchase_date", F.lit(seed)), F.lit(1_000_000))
     sampled = basket_rows.where(bucket < F.lit(int(round(fraction * 1_000_000))))
     sets = basket_sets(sampled)

@@ -2,9 +2,10 @@
 
 Every market measure rolls up from one per-shopper profile, so the fact table is
 scanned for the analysis date and for the profile and nothing else. The profile is
-built in two aggregation steps: first per (shopper, day), which the map-side partial
-aggregate shrinks before any shuffle (a shopper who buys thousands of lines a day
-still sends one row per day and task), then per shopper. A shopper's day rows are
+built in two aggregation steps: first per (shopper, day), before the purchases meet the
+shoppers. The map-side partial aggregate shrinks them before any shuffle by shopper, so
+one who buys thousands of lines a day still sends one row per day and task. Then the
+days are summed per shopper. A shopper's day rows are
 bounded by the calendar, so the small window that finds the first two purchase days
 never holds more than the number of distinct days.
 """
@@ -40,6 +41,19 @@ DEFAULT_PREMIUM_PATTERNS = ("Premium", "Beans")
 RETENTION_DAYS = 30
 
 
+def sold_items(purchases: DataFrame, product_catalog: DataFrame) -> DataFrame:
+    """Current purchases of known products, with the product's name and list price."""
+    products = bounded_broadcast(product_catalog.select("product_id", "product_name", "price"))
+    return current_purchases(purchases).join(products, "product_id")
+
+
+def known_shoppers(shoppers: DataFrame, markets: DataFrame) -> DataFrame:
+    """Shoppers whose home market is known, with that market's columns."""
+    return shoppers.select("shopper_id", "shopper_name", "market_id").join(
+        bounded_broadcast(markets.select("market_id", "market_name", "population", "estimated_rent")), "market_id"
+    )
+
+
 def sales_enriched(
     purchases: DataFrame,
     shoppers: DataFrame,
@@ -53,19 +67,8 @@ def sales_enriched(
     grow with the data and join by shuffle (adaptive execution splits the partition
     of a very active shopper).
     """
-    current = current_purchases(purchases)
-    shopper_market = shoppers.select("shopper_id", "shopper_name", "market_id").join(
-        bounded_broadcast(
-            markets.select("market_id", "market_name", "population", "estimated_rent")
-        ),
-        "market_id",
-    )
-    products = bounded_broadcast(product_catalog.select("product_id", "product_name", "price"))
-    return (
-        current.join(shopper_market, "shopper_id")
-        .join(products, "product_id")
-        .select(*ENRICHED_COLUMNS)
-    )
+    sold = sold_items(purchases, product_catalog)
+    return sold.join(known_shoppers(shoppers, markets), "shopper_id").select(*ENRICHED_COLUMNS)
 
 
 def anchor_date(enriched: DataFrame) -> DataFrame:
@@ -81,10 +84,13 @@ def is_premium(name: Column, patterns: Sequence[str]) -> Column:
     return cond
 
 
-def shopper_days(enriched: DataFrame, patterns: Sequence[str] = DEFAULT_PREMIUM_PATTERNS) -> DataFrame:
-    """One row per (shopper, purchase day) with the day's sums and counts."""
+def shopper_days(
+    sold: DataFrame, buyers: DataFrame, patterns: Sequence[str] = DEFAULT_PREMIUM_PATTERNS
+) -> DataFrame:
+    """One row per (shopper, purchase day) with the day's sums and counts, from
+    sold_items() and known_shoppers()."""
     premium = is_premium(F.col("product_name"), patterns)
-    return enriched.groupBy("shopper_id", "market_id", "purchase_date").agg(
+    per_day = sold.groupBy("shopper_id", "purchase_date").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum("total").alias("spend"),
         F.count("total").alias("n_total"),
@@ -92,16 +98,24 @@ def shopper_days(enriched: DataFrame, patterns: Sequence[str] = DEFAULT_PREMIUM_
         F.count("rating").alias("n_rating"),
         F.sum(F.when(premium, F.col("total"))).alias("premium_spend"),
     )
+    # A shopper stored twice counts twice, as in the enriched view.
+    sums = {f.name: f.dataType for f in per_day.schema.fields[2:]}
+    return (
+        per_day.join(buyers.select("shopper_id", "market_id"), "shopper_id")
+        .groupBy("shopper_id", "market_id", "purchase_date")
+        .agg(*(F.sum(c).cast(kind).alias(c) for c, kind in sums.items()))
+    )
 
 
 def shopper_profile_full(
-    enriched: DataFrame,
+    sold: DataFrame,
+    buyers: DataFrame,
     patterns: Sequence[str] = DEFAULT_PREMIUM_PATTERNS,
     months: int = 3,
     retention_days: int = RETENTION_DAYS,
 ) -> DataFrame:
     """Everything the market measures need, one row per buying shopper."""
-    return profile_from_days(shopper_days(enriched, patterns), months, retention_days)
+    return profile_from_days(shopper_days(sold, buyers, patterns), months, retention_days)
 
 
 def profile_from_days(
@@ -156,10 +170,6 @@ PROFILE_COLUMNS = [
 ]
 
 
-def shopper_profile(enriched: DataFrame) -> DataFrame:
-    return shopper_profile_full(enriched).select(*PROFILE_COLUMNS)
-
-
 # Reference SQL (DuckDB) for the queries of this module.
 SALES_ENRICHED_SQL = f"WITH {ENRICHED_CTE} SELECT * FROM enriched"
 ANCHOR_DATE_SQL = f"WITH {ENRICHED_CTE} SELECT max(purchase_date) AS anchor_date FROM enriched"

@@ -108,12 +108,13 @@ def store_tables(
 ) -> DataFrame:
     """Write the typed tables into a new version under `location` and point the
     catalog tables `<database>.<name>` at it. purchases is laid out in one folder
-    per purchase month. Returns (table_name, row_count) per written table."""
+    per purchase month, whose rows are brought together first so that it gets few files;
+    a large month is split over several tasks. Returns (table_name, row_count) per written table."""
     frames = dict(tables)
     if "purchases" in frames:
         frames["purchases"] = frames["purchases"].withColumn(
             "purchase_month", F.date_format("purchase_date", "yyyy-MM")
-        )
+        ).hint("rebalance", "purchase_month")
     root = VersionedRoot(spark, location)
     version = root.write(frames, partition_by={"purchases": ["purchase_month"]})
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
@@ -162,11 +163,25 @@ CSV_OPTIONS = {
 }
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _hadoop(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def export_csv(df: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write `df`, in its order, as one headed CSV file in a new committed version
-    under `folder`; returns the rows read back from that file."""
-    spark = df.sparkSession
-    root = VersionedRoot(spark, folder)
+    """Write `df`, in its order, as the headed file `<folder>/<name>.csv` and return the
+    rows read back from it. An earlier export is replaced in one step, so readers see
+    either the old file or the new one."""
+    spark, jvm = df.sparkSession, df.sparkSession.sparkContext._jvm
+    target, staging = f"{folder.rstrip('/')}/{name}.csv", f"{folder.rstrip('/')}/_{name}-{uuid.uuid4().hex}"
     # coalesce(1) concatenates the sorted partitions in order: one file, same order.
-    root.write({name: df.coalesce(1)}, fmt="csv", options=CSV_OPTIONS)
-    return root.read(name, schema=df.schema, fmt="csv", options=CSV_OPTIONS)
+    df.coalesce(1).write.options(**CSV_OPTIONS).csv(staging)
+    fs, written = _hadoop(spark, staging)
+    part = next(s.getPath() for s in fs.listStatus(written) if s.getPath().getName().startswith("part-"))
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    how = spark.sparkContext._gateway.new_array(rename, 1)
+    how[0] = rename.OVERWRITE
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), fs.getConf())
+    files.rename(part, jvm.org.apache.hadoop.fs.Path(target), how)
+    fs.delete(written, True)
+    return spark.read.schema(df.schema).options(**CSV_OPTIONS).csv(target)

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from brewscope.operators.curate import current_purchases
 from brewscope.operators.merge import (
     keyed_from_feed,
     keyed_from_purchases,
@@ -60,7 +59,7 @@ class PurchaseFeedStream:
 
     def _current_keyed(self) -> DataFrame:
         if self.root.current() is None:
-            return keyed_from_purchases(current_purchases(self.purchases))
+            return merge_keyed(keyed_from_purchases(self.purchases))
         return self.root.read(TABLE)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -78,17 +77,18 @@ class PurchaseFeedStream:
         self,
         source_dir: str,
         file_glob: str = "*.parquet",
-        files_per_batch: int = 1,
+        files_per_batch: int | None = None,
         available_now: bool = True,
     ) -> StreamingQuery:
-        """Stream the drop files in `source_dir` whose names match `file_glob`."""
-        stream = (
-            self.spark.readStream.schema(SCHEMAS["purchase_feed"])
-            .option("maxFilesPerTrigger", files_per_batch)
-            .option("pathGlobFilter", file_glob)
-            .parquet(source_dir)
-        )
-        writer = stream.writeStream.foreachBatch(self.process_batch).option(
+        """Stream the drop files in `source_dir` whose names match `file_glob`.
+
+        Every batch writes the purchase table once, so by default a batch takes all
+        files that wait; `files_per_batch` bounds it where a backlog is too large.
+        """
+        reader = self.spark.readStream.schema(SCHEMAS["purchase_feed"]).option("pathGlobFilter", file_glob)
+        if files_per_batch is not None:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        writer = reader.parquet(source_dir).writeStream.foreachBatch(self.process_batch).option(
             "checkpointLocation", self.checkpoint
         )
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -113,24 +113,26 @@ _EPOCH = dt.datetime(1970, 1, 1)
 _MICRO = dt.timedelta(microseconds=1)
 
 
-def _hwm_tag(hwm: dt.datetime) -> str:
-    # The session's wall-clock value, in whole microseconds.
-    return f"hwm={(hwm - _EPOCH) // _MICRO}"
+def _hwm_tag(hwm: dt.datetime, rows: int) -> str:
+    # The session's wall-clock value, in whole microseconds, and the rows loaded at it.
+    return f"hwm={(hwm - _EPOCH) // _MICRO}_{rows}"
 
 
-def _committed_hwm(root: VersionedRoot) -> dt.datetime | None:
+def _committed_hwm(root: VersionedRoot) -> tuple[dt.datetime | None, int]:
     tag = root.tag_of(root.current())
     if not tag.startswith("hwm="):
-        return None
-    return _EPOCH + int(tag.split("=", 1)[1]) * _MICRO
+        return None, 0
+    mark, _, rows = tag.split("=", 1)[1].partition("_")
+    return _EPOCH + int(mark) * _MICRO, int(rows or -1)
 
 
 class IncrementalPurchaseRefresh:
     """Keeps the current purchase table under `root` up to date from stored rows,
     consumed in windows of loaded_at.
 
-    The committed version's tag records the latest loaded_at merged; a rerun merges
-    only rows loaded after it. Rows dated long before they were loaded are merged like
+    The committed version's tag records the latest loaded_at merged and how many rows had
+    it. A rerun merges the rows loaded from that moment on; those of the moment itself are
+    read again if their number has changed, which the merge allows. Rows dated long before they were loaded are merged like
     any other, since only loaded_at decides the batch.
     """
 
@@ -139,7 +141,7 @@ class IncrementalPurchaseRefresh:
         self.root = VersionedRoot(spark, root)
 
     def progress(self) -> dt.datetime | None:
-        return _committed_hwm(self.root)
+        return _committed_hwm(self.root)[0]
 
     def run(self, purchases: DataFrame, window: dt.timedelta, max_batches: int | None = None) -> int:
         """Merge pending rows in loaded_at windows of `window`; returns batches run."""
@@ -147,8 +149,8 @@ class IncrementalPurchaseRefresh:
         hi = purchases.agg(F.max("loaded_at").alias("hi")).first()["hi"]
         done = 0
         while hi is not None and (max_batches is None or done < max_batches):
-            hwm = self.progress()
-            if hwm is not None and hwm >= hi:
+            hwm, rows = _committed_hwm(self.root)
+            if hwm is not None and hwm >= hi and purchases.where(F.col("loaded_at") == F.lit(hwm)).count() == rows:
                 break
             if hwm is None:
                 lo_row = purchases.agg(F.min("loaded_at").alias("lo")).first()["lo"]
@@ -158,13 +160,14 @@ class IncrementalPurchaseRefresh:
             else:
                 upper = hwm + window
                 batch = purchases.where(
-                    (F.col("loaded_at") > F.lit(hwm)) & (F.col("loaded_at") <= F.lit(upper))
+                    (F.col("loaded_at") >= F.lit(hwm)) & (F.col("loaded_at") <= F.lit(upper))
                 )
                 base = self.root.read(TABLE)
             upper = min(upper, hi)
             keyed = keyed_from_purchases(batch)
             merged = merge_keyed(keyed) if base is None else merge_keyed(base, keyed)
-            self.root.write({TABLE: merged}, tag=_hwm_tag(upper))
+            at_mark = purchases.where(F.col("loaded_at") == F.lit(upper)).count()
+            self.root.write({TABLE: merged}, tag=_hwm_tag(upper, at_mark))
             done += 1
         return done
 

@@ -7,6 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from brewscope.operators.cooccurrence import basket_counts
+from brewscope.operators.cooccurrence import baskets as packed_baskets
 
 
 def test_counts_equal_brute_force(spark):
@@ -21,7 +22,7 @@ def test_counts_equal_brute_force(spark):
     df = spark.createDataFrame(rows, "shopper_id long, d int, product_id long").withColumn(
         "purchase_date", F.date_add(F.lit("2024-01-01").cast("date"), F.col("d"))
     )
-    pairs, singles, total = basket_counts(df.repartition(5))
+    pairs, singles, total = basket_counts(packed_baskets(df.repartition(5), df))
     baskets = {}
     for s, d, p in rows:
         baskets.setdefault((s, d), set()).add(p)

@@ -7,6 +7,7 @@ import pytest
 
 import golden
 from brewscope.operators import quality as q
+from brewscope.operators.cooccurrence import baskets
 from brewscope.plans import baskets as bk
 from brewscope.plans import markets as mk
 from brewscope.plans import model
@@ -18,8 +19,10 @@ from brewscope.plans import shoppers as sh
 def t(spark):
     tables = golden.frames(spark)
     enriched = model.sales_enriched(tables["purchases"], tables["shoppers"], tables["markets"], tables["product_catalog"])
-    profile = model.shopper_profile_full(enriched)
-    return {**tables, "enriched": enriched, "profile": profile}
+    sold = model.sold_items(tables["purchases"], tables["product_catalog"])
+    buyers = model.known_shoppers(tables["shoppers"], tables["markets"])
+    profile = model.shopper_profile_full(sold, buyers)
+    return {**tables, "enriched": enriched, "baskets": baskets(sold, buyers), "profile": profile}
 
 
 def by_market(df, *cols):
@@ -95,16 +98,16 @@ def test_scorecard(t):
 
 
 def test_baskets(t):
-    top = bk.basket_affinity(t["enriched"], t["product_catalog"]).collect()
+    top = bk.basket_affinity(t["baskets"], t["product_catalog"]).collect()
     assert [tuple(r)[1:] for r in top[:2]] == [
         ("Premium Roast", 2, "house beans", 2, 18.1818, 50.0, 1.8333),
         ("Premium Roast", 3, "Bean Jar", 1, 9.0909, 25.0, 0.9167),
     ]
-    att = bk.attachment_rate(t["enriched"], t["product_catalog"], limit=None).collect()
+    att = bk.attachment_rate(t["baskets"], t["product_catalog"], limit=None).collect()
     got = [(r["hero_rank"], r["primary_product"], r["secondary_product"], r["attachment_rate_pct"]) for r in att]
     assert got[:2] == [(1, "Premium Roast", "house beans", 50.0), (1, "Premium Roast", "Bean Jar", 25.0)]
     assert (2, "house beans", "Premium Roast", 66.67) in got and (2, "Bean Jar", "Premium Roast", 33.33) in got
-    heroes = {r["product_name"]: r["hero_rank"] for r in bk.hero_basket_ranks(t["enriched"], t["product_catalog"]).collect()}
+    heroes = {r["product_name"]: r["hero_rank"] for r in bk.hero_basket_ranks(t["baskets"], t["product_catalog"]).collect()}
     assert heroes["Mug"] == 1 and all(r[1] != "Mug" for r in got)
 
 

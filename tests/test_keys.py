@@ -50,11 +50,33 @@ def test_rekey_outcomes_match_replay(spark):
         for r in keys.rekey_outcomes(rekeys, shoppers).collect()
     }
     assert got == expected
+    mapping = keys.shopper_id_map(keys.replay_rekeys(rekeys, shoppers))
     cascade = {r["shopper_id"]: (r["new_shopper_id"], r["changed"]) for r in
-               keys.cascade_shopper_rekeys(rekeys, shoppers, spark.createDataFrame([], SCHEMAS["purchases"])).collect()}
+               keys.cascade_shopper_rekeys(mapping, shoppers, spark.createDataFrame([], SCHEMAS["purchases"])).collect()}
     assert cascade == {s: (final.get(s, s), final.get(s, s) != s) for s, _, _ in SHOPPERS}
 
 
+def test_long_chain_and_clock_change(spark):
+    chain = [(i, i + 1, t(i)) for i in range(10, 270)]
+    rekeys = spark.createDataFrame(chain, SCHEMAS["shopper_rekeys"])
+    shoppers = spark.createDataFrame([(10, "a", 1)], SCHEMAS["shoppers"])
+    got = keys.rekey_outcomes(rekeys, shoppers).select("outcome", "final_shopper_id").distinct().collect()
+    assert [tuple(r) for r in got] == [("applied", 270)]
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # The clocks go back at 06:00 UTC: 01:45 comes before 01:15.
+        rekeys = spark.sql(
+            "SELECT old AS old_shopper_id, new AS new_shopper_id, timestamp(at) AS changed_at FROM VALUES "
+            "(10L, 11L, '2024-11-03T05:45:00Z'), (11L, 12L, '2024-11-03T06:15:00Z') AS c(old, new, at)"
+        )
+        got = keys.rekey_outcomes(rekeys, shoppers).selectExpr("old_shopper_id", "outcome", "unix_seconds(changed_at) AS at")
+        assert sorted(map(tuple, got.collect())) == [(10, "applied", 1730612700), (11, "applied", 1730614500)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_rekeyed_purchases_follow_their_shopper(spark):
     rekeys = spark.createDataFrame(CHANGES, SCHEMAS["shopper_rekeys"])
     shoppers = spark.createDataFrame(SHOPPERS, SCHEMAS["shoppers"])

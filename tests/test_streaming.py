@@ -5,8 +5,10 @@ import datetime as dt
 import os
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 import compare
+from brewscope import jobs
 from brewscope.operators.curate import current_purchases
 from brewscope.operators.merge import merge_purchase_feed
 from brewscope.sources import feed as fd
@@ -59,3 +61,21 @@ def test_incremental_refresh_resumes(spark, scratch):
     second.run(purchases, dt.timedelta(days=60))
     assert _rows(second.table()) == _rows(current_purchases(purchases))
     assert second.run(purchases, dt.timedelta(days=60)) == 0
+    # Rows that arrive later with the latest loaded_at are picked up once.
+    last = purchases.agg(F.max("loaded_at")).first()[0]
+    late = purchases.limit(3).withColumns({"purchase_id": F.col("purchase_id") + 10**12, "loaded_at": F.lit(last)})
+    grown = purchases.unionByName(late)
+    assert second.run(grown, dt.timedelta(days=60)) == 1
+    assert _rows(second.table()) == _rows(current_purchases(grown))
+    assert second.run(grown, dt.timedelta(days=60)) == 0
+
+
+def test_feed_may_be_a_file_or_a_folder(spark, scratch):
+    folder = compare.data_dir("sf0.001")
+    for name in os.listdir(folder):
+        if name != "purchase_feed.parquet":
+            os.symlink(os.path.join(folder, name), os.path.join(scratch, name))
+    read_table(spark, folder, "purchase_feed").repartition(5).write.parquet(os.path.join(scratch, "purchase_feed.parquet"))
+    expected = _rows(jobs.merge_purchase_feed(spark, folder))
+    assert _rows(jobs.stream_purchase_feed(spark, folder)) == expected
+    assert _rows(jobs.stream_purchase_feed(spark, scratch)) == expected
