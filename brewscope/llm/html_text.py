@@ -50,6 +50,8 @@ _BOILERPLATE = re.compile(
     re.IGNORECASE,
 )
 _MAX_PATH = 400
+# Join keys that the pages of one host are spread over.
+_HOST_PARTS = 64
 
 
 class _Container:
@@ -173,7 +175,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("votes"), F.sum(F.round("score").cast("long")).alias("score"))
     )
     winners = votes.groupBy("host").agg(F.min(F.struct(-F.col("votes"), -F.col("score"), "path"))["path"].alias("path"))
-    return pages.join(winners, "host", "left").select("page_id", "url", "html", "path").mapInPandas(
+    # A host may have a large share of all pages: its path is copied to several join keys.
+    winners = winners.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(_HOST_PARTS - 1))))
+    pages = pages.withColumn("part", F.pmod(F.xxhash64("page_id"), F.lit(_HOST_PARTS)).cast("int"))
+    return pages.join(winners, ["host", "part"], "left").select("page_id", "url", "html", "path").mapInPandas(
         _extract, "page_id long, url string, text string, n_chars long"
     )
 
