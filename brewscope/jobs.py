@@ -22,6 +22,7 @@ from brewscope.plans import cohorts as ch
 from brewscope.plans import markets as mk
 from brewscope.plans import model
 from brewscope.plans import pricing as pr
+from brewscope.plans import repeat_buyers as rb
 from brewscope.plans import reports as rp
 from brewscope.plans import scorecard as sc
 from brewscope.plans import seasonality as ss
@@ -142,11 +143,10 @@ def approx_market_buyers(spark: SparkSession, folder: str) -> DataFrame:
     return mk.approx_market_buyers(_enriched(spark, folder))
 
 
-def market_metric_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def _metric_tables(profile: DataFrame, markets: DataFrame) -> dict[str, DataFrame]:
     """Each market measure, all from one shared profile."""
-    profile = _profile(spark, folder, reused=True)
     return {
-        "market_baseline": mk.market_baseline(profile, read_table(spark, folder, "markets")),
+        "market_baseline": mk.market_baseline(profile, markets),
         "market_momentum": mk.market_momentum(profile),
         "market_retention": mk.market_retention(profile),
         "market_rfm_mix": mk.market_rfm_mix(sh.shopper_rfm(profile)),
@@ -155,16 +155,12 @@ def market_metric_tables(spark: SparkSession, folder: str) -> dict[str, DataFram
     }
 
 
+def market_metric_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return _metric_tables(_profile(spark, folder, reused=True), read_table(spark, folder, "markets"))
+
+
 def market_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    t = market_metric_tables(spark, folder)
-    return mk.market_metrics(
-        t["market_baseline"],
-        t["market_momentum"],
-        t["market_retention"],
-        t["market_rfm_mix"],
-        t["market_concentration"],
-        t["market_portfolio"],
-    )
+    return mk.market_metrics(**market_metric_tables(spark, folder))
 
 
 # Scorecard -------------------------------------------------------------------------
@@ -182,6 +178,26 @@ def rescore(spark: SparkSession, folder: str) -> DataFrame:
     return sc.rescore(market_percentiles(spark, folder), read_table(spark, folder, "weight_sets"))
 
 
+def _scorecard_of(tables: dict[str, DataFrame]) -> DataFrame:
+    sold = model.sold_items(tables["purchases"], tables["product_catalog"])
+    buyers = model.known_shoppers(tables["shoppers"], tables["markets"])
+    profile = model.profile_from_days(model.shopper_days(sold, buyers).checkpoint()).checkpoint()
+    metrics = mk.market_metrics(**_metric_tables(profile, tables["markets"]))
+    return sc.expansion_scorecard(sc.market_percentiles(metrics))
+
+
+def scorecard_feed_impact(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Merges the waiting feed lines into the purchases and shows what that changes in the
+    scorecard. Writes the merged purchases, the quarantine and the new scorecard."""
+    out = _out(spark, "scorecard_feed_impact", out)
+    tables, lines = _tables(spark, folder), _parsed_feed_lines(spark, folder)
+    merged = mg.merge_purchase_feed(tables["purchases"], fd.accepted_from_lines(lines))
+    purchases, scorecard = VersionedRoot(spark, out), VersionedRoot(spark, f"{out}/scorecard")
+    purchases.write({"purchases": merged, "quarantine": fd.quarantine_from_lines(lines)})
+    scorecard.write({"expansion_scorecard": _scorecard_of({**tables, "purchases": purchases.read("purchases")})})
+    return sc.scorecard_change(_scorecard_of(tables), scorecard.read("expansion_scorecard"))
+
+
 def weight_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     return sc.weight_sensitivity(rescore(spark, folder))
 
@@ -224,6 +240,21 @@ def median_time_to_second_purchase(spark: SparkSession, folder: str) -> DataFram
     return sh.median_time_to_second_purchase(read_table(spark, folder, "purchases"))
 
 
+def repeat_interval_by_market(spark: SparkSession, folder: str) -> DataFrame:
+    return rb.repeat_interval_by_market(_days(spark, folder))
+
+
+def momentum_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    return rb.momentum_drivers(_days(spark, folder, reused=True))
+
+
+def second_purchase_offers(spark: SparkSession, folder: str) -> DataFrame:
+    checkpoint_dir(spark)
+    return rb.second_purchase_offers(
+        _days(spark, folder, reused=True), _baskets(spark, folder).checkpoint(), read_table(spark, folder, "product_catalog")
+    )
+
+
 # Baskets ---------------------------------------------------------------------------
 
 
@@ -481,12 +512,7 @@ def analysis_views(spark: SparkSession, tables: dict[str, DataFrame]) -> dict[st
     profile = model.profile_from_days(model.shopper_days(sold, buyers).checkpoint()).checkpoint()
     return {
         "sales_enriched": enriched,
-        "market_baseline": mk.market_baseline(profile, tables["markets"]),
-        "market_momentum": mk.market_momentum(profile),
-        "market_retention": mk.market_retention(profile),
-        "market_rfm_mix": mk.market_rfm_mix(sh.shopper_rfm(profile)),
-        "market_concentration": mk.market_concentration(sh.shopper_concentration_ranks(profile)),
-        "market_portfolio": mk.market_portfolio(profile),
+        **_metric_tables(profile, tables["markets"]),
         "time_to_second_purchase": sh.time_to_second_purchase(tables["purchases"]),
         "attachment_rate": bk.attachment_rate(baskets(sold, buyers), tables["product_catalog"]),
         "cltv_deciles": sh.cltv_deciles(profile),
@@ -505,22 +531,12 @@ def scorecard_export(spark: SparkSession, folder: str, out: str | None = None) -
 def refresh_market_metrics(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Writes every market measure and the assembled table as one committed version."""
     tables = market_metric_tables(spark, folder)
-    assembled = mk.market_metrics(*[tables[n] for n in MARKET_TABLES])
+    assembled = mk.market_metrics(**tables)
     root = VersionedRoot(spark, _out(spark, "refresh_market_metrics", out))
     root.write({**tables, "market_metrics": assembled})
     return root.read("market_metrics")
 
 
-MARKET_TABLES = [
-    "market_baseline",
-    "market_momentum",
-    "market_retention",
-    "market_rfm_mix",
-    "market_concentration",
-    "market_portfolio",
-]
-
-
 def _out(spark: SparkSession, name: str, out: str | None) -> str:
     """`out`, or a new folder for this run under the session's checkpoint folder."""
     if out is not None:

@@ -206,7 +206,7 @@ def sampled_basket_affinity(
 
 # Reference SQL (DuckDB): pairs by self-join of basket items, an independent check of
 # the matrix counts.
-_PAIRS_CTE = f"""{ENRICHED_CTE},
+PAIRS_CTE = f"""{ENRICHED_CTE},
 items AS (SELECT DISTINCT shopper_id, purchase_date, product_id FROM enriched),
 n_all AS (SELECT count(*) AS n FROM (SELECT DISTINCT shopper_id, purchase_date FROM items)),
 singles AS (SELECT product_id, count(*) AS np FROM items GROUP BY product_id),
@@ -244,13 +244,13 @@ attachment AS (
     WHERE h.hero_rank <= 5
 )"""
 
-BASKET_AFFINITY_ALL_SQL = f"WITH {_PAIRS_CTE} SELECT * FROM affinity"
-BASKET_AFFINITY_SQL = f"""WITH {_PAIRS_CTE} SELECT * FROM affinity
+BASKET_AFFINITY_ALL_SQL = f"WITH {PAIRS_CTE} SELECT * FROM affinity"
+BASKET_AFFINITY_SQL = f"""WITH {PAIRS_CTE} SELECT * FROM affinity
 ORDER BY lift DESC, baskets_bought_together DESC, product_1, product_2, product_1_id, product_2_id
 LIMIT 20"""
-HERO_BASKET_RANKS_SQL = f"WITH {_PAIRS_CTE} SELECT * FROM heroes"
-ATTACHMENT_RATE_ALL_SQL = f"WITH {_PAIRS_CTE} SELECT * FROM attachment"
-ATTACHMENT_RATE_SQL = f"""WITH {_PAIRS_CTE} SELECT * FROM attachment
+HERO_BASKET_RANKS_SQL = f"WITH {PAIRS_CTE} SELECT * FROM heroes"
+ATTACHMENT_RATE_ALL_SQL = f"WITH {PAIRS_CTE} SELECT * FROM attachment"
+ATTACHMENT_RATE_SQL = f"""WITH {PAIRS_CTE} SELECT * FROM attachment
 ORDER BY hero_rank, attachment_rate_pct DESC, baskets_bought_together DESC, primary_product,
          secondary_product, primary_product_id, secondary_product_id
 LIMIT 30"""

@@ -174,20 +174,20 @@ def approx_market_buyers(enriched: DataFrame, rsd: float = 0.004) -> DataFrame:
 
 
 def market_metrics(
-    baseline: DataFrame,
-    momentum: DataFrame,
-    retention: DataFrame,
-    rfm_mix: DataFrame,
-    concentration: DataFrame,
-    portfolio: DataFrame,
+    market_baseline: DataFrame,
+    market_momentum: DataFrame,
+    market_retention: DataFrame,
+    market_rfm_mix: DataFrame,
+    market_concentration: DataFrame,
+    market_portfolio: DataFrame,
 ) -> DataFrame:
     """All market measures side by side, missing values left NULL."""
     return (
-        baseline.join(momentum, "market_id", "left")
-        .join(retention, "market_id", "left")
-        .join(rfm_mix, "market_id", "left")
-        .join(concentration, "market_id", "left")
-        .join(portfolio, "market_id", "left")
+        market_baseline.join(market_momentum, "market_id", "left")
+        .join(market_retention, "market_id", "left")
+        .join(market_rfm_mix, "market_id", "left")
+        .join(market_concentration, "market_id", "left")
+        .join(market_portfolio, "market_id", "left")
     )
 
 

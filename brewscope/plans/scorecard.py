@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from brewscope.functions.numeric import percentile_score
 from brewscope.functions.sqltext import round_ratio as round_sql
 from brewscope.operators.joins import bounded_broadcast
+from brewscope.operators.merge import MERGE_PURCHASE_FEED_SQL
 from brewscope.plans.markets import (
     MARKET_BASELINE_SQL,
     MARKET_CONCENTRATION_SQL,
@@ -175,6 +176,32 @@ SCORECARD_COLUMNS = [
 ]
 
 
+def scorecard_change(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Two scorecards side by side: one row for each market in either, with nulls where it
+    is missing. Markets are few, so positions come from one small window."""
+    order = Window.orderBy(
+        F.col("weighted_expansion_score").desc(), F.col("unweighted_baseline_score").desc(), "market_name", "market_id"
+    )
+
+    def side(card: DataFrame, when: str) -> DataFrame:
+        return card.select(
+            "market_id",
+            F.col("market_name").alias(f"name_{when}"),
+            F.col("total_revenue").alias(f"revenue_{when}"),
+            F.col("weighted_expansion_score").alias(f"weighted_score_{when}"),
+            F.row_number().over(order).alias(f"position_{when}"),
+            F.col("expansion_decision").alias(f"decision_{when}"),
+        )
+
+    values = [f"{c}_{when}" for c in ("revenue", "weighted_score", "position", "decision") for when in ("before", "after")]
+    return side(before, "before").join(side(after, "after"), "market_id", "full").select(
+        "market_id",
+        F.coalesce("name_before", "name_after").alias("market_name"),
+        *values,
+        (~F.col("decision_before").eqNullSafe(F.col("decision_after"))).alias("decision_changed"),
+    )
+
+
 def expansion_scorecard(percentiles: DataFrame, weights: dict[str, Decimal] | None = None) -> DataFrame:
     """Weighted expansion score, unweighted mean and an action per market."""
     w = {k: F.lit(v).cast("decimal(5,4)") for k, v in (weights or DEFAULT_WEIGHTS).items()}
@@ -358,3 +385,18 @@ SELECT market_id, market_name,
        count_if(expansion_decision = 'Fix Before Investing') AS fix_first_sets
 FROM rescored GROUP BY market_id, market_name
 """
+
+# The scorecard over the stored purchases, and over those merged with the feed.
+_PLACED = """SELECT *, CAST(row_number() OVER (ORDER BY weighted_expansion_score DESC, unweighted_baseline_score DESC,
+                                       market_name, market_id) AS INTEGER) AS position"""
+SCORECARD_FEED_IMPACT_SQL = f"""WITH merged AS MATERIALIZED ({MERGE_PURCHASE_FEED_SQL}),
+b AS ({_PLACED} FROM ({EXPANSION_SCORECARD_SQL})),
+a AS ({_PLACED} FROM (WITH purchases AS (SELECT * FROM merged) SELECT * FROM ({EXPANSION_SCORECARD_SQL})))
+SELECT market_id, coalesce(b.market_name, a.market_name) AS market_name,
+       b.total_revenue AS revenue_before, a.total_revenue AS revenue_after,
+       b.weighted_expansion_score AS weighted_score_before, a.weighted_expansion_score AS weighted_score_after,
+       b.position AS position_before, a.position AS position_after,
+       b.expansion_decision AS decision_before, a.expansion_decision AS decision_after,
+       b.expansion_decision IS DISTINCT FROM a.expansion_decision AS decision_changed
+FROM b FULL JOIN a USING (market_id)
+"""

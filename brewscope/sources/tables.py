@@ -93,7 +93,9 @@ def read_tables(spark: SparkSession, folder: str, *tables: str) -> dict[str, Dat
 def load_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read headed CSV files into the table's fixed schema.
 
-    Numbers may be quoted; a value that does not fit the declared type fails the read.
+    Any field may be quoted, with quotes inside doubled, and quoted text may hold line
+    breaks. An empty field is null and a quoted empty one is empty text. A value that does
+    not fit the declared type fails the read.
     """
     reader = (
         spark.read.schema(SCHEMAS[table])
@@ -101,5 +103,9 @@ def load_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
         .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", True)
+        # Any text that no field has: the default would turn quoted empty text into null.
+        .option("nullValue", "\u0000")
     )
     return reader.csv(path)

@@ -27,6 +27,7 @@ CASES = [
     ("expansion_scorecard", "brewscope.plans.scorecard", "EXPANSION_SCORECARD_SQL", True),
     ("rescore", "brewscope.plans.scorecard", "RESCORE_SQL", False),
     ("weight_sensitivity", "brewscope.plans.scorecard", "WEIGHT_SENSITIVITY_SQL", False),
+    ("scorecard_feed_impact", "brewscope.plans.scorecard", "SCORECARD_FEED_IMPACT_SQL", False),
     ("scorecard_export", "brewscope.plans.scorecard", "EXPANSION_SCORECARD_SQL", True),
     ("refresh_market_metrics", "brewscope.plans.scorecard", "REFRESH_MARKET_METRICS_SQL", False),
     ("cltv_deciles", "brewscope.plans.shoppers", "CLTV_DECILES_SQL", False),
@@ -64,6 +65,9 @@ CASES = [
     ("merge_purchase_feed", "brewscope.operators.merge", "MERGE_PURCHASE_FEED_SQL", False),
     ("stream_purchase_feed", "brewscope.operators.merge", "MERGE_PURCHASE_FEED_SQL", False),
     ("incremental_purchase_refresh", "brewscope.operators.curate", "CURATE_PURCHASES_SQL", False),
+    ("repeat_interval_by_market", "brewscope.plans.repeat_buyers", "REPEAT_INTERVAL_BY_MARKET_SQL", False),
+    ("momentum_drivers", "brewscope.plans.repeat_buyers", "MOMENTUM_DRIVERS_SQL", False),
+    ("second_purchase_offers", "brewscope.plans.repeat_buyers", "SECOND_PURCHASE_OFFERS_SQL", False),
     ("store_tables", "brewscope.jobs", "STORE_TABLES_SQL", False),
     ("register_views", "brewscope.jobs", "REGISTER_VIEWS_SQL", False),
 ]
