@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,7 @@ from brewscope.operators import merge as mg
 from brewscope.operators import quality as q
 from brewscope.operators.cooccurrence import baskets
 from brewscope.operators.curate import CURATE_PURCHASES_SQL, current_purchases
+from brewscope.plans import backtest as bt
 from brewscope.plans import baskets as bk
 from brewscope.plans import cohorts as ch
 from brewscope.plans import markets as mk
@@ -143,15 +145,15 @@ def approx_market_buyers(spark: SparkSession, folder: str) -> DataFrame:
     return mk.approx_market_buyers(_enriched(spark, folder))
 
 
-def _metric_tables(profile: DataFrame, markets: DataFrame) -> dict[str, DataFrame]:
-    """Each market measure, all from one shared profile."""
+def _metric_tables(profile: DataFrame, markets: DataFrame, period: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """Each market measure, all from one shared profile; apart for each `period`."""
     return {
-        "market_baseline": mk.market_baseline(profile, markets),
-        "market_momentum": mk.market_momentum(profile),
-        "market_retention": mk.market_retention(profile),
-        "market_rfm_mix": mk.market_rfm_mix(sh.shopper_rfm(profile)),
-        "market_concentration": mk.market_concentration(sh.shopper_concentration_ranks(profile)),
-        "market_portfolio": mk.market_portfolio(profile),
+        "market_baseline": mk.market_baseline(profile, markets, period),
+        "market_momentum": mk.market_momentum(profile, period),
+        "market_retention": mk.market_retention(profile, period),
+        "market_rfm_mix": mk.market_rfm_mix(sh.shopper_rfm(profile, period), period),
+        "market_concentration": mk.market_concentration(sh.shopper_concentration_ranks(profile, period=period), period),
+        "market_portfolio": mk.market_portfolio(profile, period),
     }
 
 
@@ -198,6 +200,16 @@ def scorecard_feed_impact(spark: SparkSession, folder: str, out: str | None = No
     return sc.scorecard_change(_scorecard_of(tables), scorecard.read("expansion_scorecard"))
 
 
+def scorecard_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The scorecard as it stood at each past month end, and what revenue did next."""
+    days = _days(spark, folder, reused=True)
+    dates, period = bt.month_ends(days).checkpoint(), ["month_end"]
+    profile = model.profile_at(days, dates).checkpoint()
+    metrics = mk.market_metrics(**_metric_tables(profile, read_table(spark, folder, "markets"), period), period=period)
+    scorecards = sc.expansion_scorecard(sc.market_percentiles(metrics, period), period=period)
+    return bt.scorecard_backtest(scorecards, bt.revenue_around(days))
+
+
 def weight_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     return sc.weight_sensitivity(rescore(spark, folder))
 

@@ -10,6 +10,8 @@ per-partition counts are one small aggregate.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,7 +68,7 @@ def global_tiles(df: DataFrame, order: list[Column], k: int, tile_col: str) -> D
 
 def rank_within_groups(
     df: DataFrame,
-    group_col: str,
+    group_cols: Sequence[str],
     value_col: str,
     id_col: str,
     rank_col: str = "_rank",
@@ -79,24 +81,23 @@ def rank_within_groups(
     the rank of a tie is the first position of its tie group, found by aggregation.
     """
     order = [
-        F.col(group_col).asc_nulls_first(),
+        *(F.col(c).asc_nulls_first() for c in group_cols),
         F.col(value_col).asc_nulls_first(),
         F.col(id_col).asc(),
     ]
     pos = global_positions(df, order)
-    groups = pos.groupBy(group_col).agg(
+    groups = pos.groupBy(*group_cols).agg(
         F.min("_pos").alias("_group_start"), F.count(F.lit(1)).alias(size_col)
     )
-    ties = pos.groupBy(group_col, value_col).agg(F.min("_pos").alias("_tie_start"))
+    ties = pos.groupBy(*group_cols, value_col).agg(F.min("_pos").alias("_tie_start"))
     ranked = (
         pos.alias("p")
         .join(
             ties.alias("t"),
-            (F.col(f"p.{group_col}").eqNullSafe(F.col(f"t.{group_col}")))
-            & (F.col(f"p.{value_col}").eqNullSafe(F.col(f"t.{value_col}"))),
+            [F.col(f"p.{c}").eqNullSafe(F.col(f"t.{c}")) for c in (*group_cols, value_col)],
         )
         .select("p.*", "t._tie_start")
-        .join(bounded_broadcast(groups), group_col)
+        .join(bounded_broadcast(groups), list(group_cols))
     )
     return ranked.withColumn(
         rank_col, (F.col("_tie_start") - F.col("_group_start") + 1).cast("int")
@@ -108,9 +109,11 @@ def global_tiles_many(
     id_col: str,
     measures: dict[str, tuple[str, bool, bool]],
     k: int,
+    period: Sequence[str] = (),
 ) -> DataFrame:
     """NTILE(k) of several measures at once: `measures` maps an output column to
-    (value column, ascending, nulls first). Ties break by `id_col` ascending.
+    (value column, ascending, nulls first). Ties break by `id_col` ascending. Rows that
+    differ in the `period` columns are tiled apart.
 
     The measures are stacked into one frame keyed by measure, so a single global
     ordering serves all of them; each measure's positions start after the rows of
@@ -122,6 +125,7 @@ def global_tiles_many(
         parts.append(
             df.select(
                 F.lit(i).alias("_m"),
+                *period,
                 F.col(id_col),
                 F.when(v.isNull(), F.lit(0 if nulls_first else 2)).otherwise(F.lit(1)).alias("_null"),
                 (v if ascending else -v).alias("_v"),
@@ -130,14 +134,14 @@ def global_tiles_many(
     stacked = parts[0]
     for p in parts[1:]:
         stacked = stacked.unionByName(p)
-    order = [F.col("_m"), F.col("_null"), F.col("_v"), F.col(id_col)]
+    order = [F.col("_m"), *map(F.col, period), F.col("_null"), F.col("_v"), F.col(id_col)]
     pos = global_positions(stacked, order)
-    # One row per measure: where its positions start and how many rows it has.
-    starts = pos.groupBy("_m").agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_cnt"))
-    tiled = pos.join(F.broadcast(starts), "_m").withColumn(
+    # One row per measure and period: where its positions start and how many rows it has.
+    starts = pos.groupBy("_m", *period).agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_cnt"))
+    tiled = pos.join(F.broadcast(starts), ["_m", *period]).withColumn(
         "_tile", tile_of_position(F.col("_pos") - F.col("_start") + 1, F.col("_cnt"), k)
     )
     names = list(measures)
-    return tiled.groupBy(id_col).agg(
+    return tiled.groupBy(*period, id_col).agg(
         *[F.max(F.when(F.col("_m") == i, F.col("_tile"))).alias(name) for i, name in enumerate(names)]
     )

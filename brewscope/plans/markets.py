@@ -2,11 +2,14 @@
 
 A shopper has exactly one market, so summing shoppers per market counts distinct
 buyers without a distinct aggregate. Every result has one row per market that has
-enriched purchases, which is a fixed small table; windows over it are cheap.
+enriched purchases, which is a fixed small table; windows over it are cheap. Measures of
+profiles taken at several dates name the columns that tell those apart as `period`.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,12 +30,12 @@ MIN_POPULATION = 10_000_000
 MAX_DENSITY = 0.50
 
 
-def market_baseline(profile: DataFrame, markets: DataFrame) -> DataFrame:
+def market_baseline(profile: DataFrame, markets: DataFrame, period: Sequence[str] = ()) -> DataFrame:
     """Buyers, revenue, order value, rent ratio, rating and buyer density per market.
 
     Doubles are the exact quotients, unrounded.
     """
-    per = profile.groupBy("market_id").agg(
+    per = profile.groupBy(*period, "market_id").agg(
         F.count(F.lit(1)).alias("total_shoppers"),
         F.sum("spend").alias("total_revenue"),
         F.sum("n_total").alias("_n_total"),
@@ -42,6 +45,7 @@ def market_baseline(profile: DataFrame, markets: DataFrame) -> DataFrame:
     m = markets.select("market_id", "market_name", "population", "estimated_rent")
     j = per.join(m, "market_id")
     return j.select(
+        *period,
         "market_id",
         "market_name",
         "population",
@@ -58,14 +62,15 @@ def market_baseline(profile: DataFrame, markets: DataFrame) -> DataFrame:
     )
 
 
-def market_momentum(profile: DataFrame) -> DataFrame:
+def market_momentum(profile: DataFrame, period: Sequence[str] = ()) -> DataFrame:
     """Revenue of the latest three months against the three before, per market."""
-    per = profile.groupBy("market_id").agg(
+    per = profile.groupBy(*period, "market_id").agg(
         F.coalesce(F.sum("recent_spend"), F.lit(0)).cast("decimal(20,2)").alias("recent_3m_revenue"),
         F.coalesce(F.sum("prior_spend"), F.lit(0)).cast("decimal(20,2)").alias("prior_3m_revenue"),
     )
     growth = pct_of_money(F.col("recent_3m_revenue") - F.col("prior_3m_revenue"), "prior_3m_revenue")
     return per.select(
+        *period,
         "market_id",
         "recent_3m_revenue",
         "prior_3m_revenue",
@@ -73,48 +78,50 @@ def market_momentum(profile: DataFrame) -> DataFrame:
     )
 
 
-def market_retention(profile: DataFrame) -> DataFrame:
+def market_retention(profile: DataFrame, period: Sequence[str] = ()) -> DataFrame:
     """Share of a market's buyers who buy again 1-30 days after their first day."""
-    per = profile.groupBy("market_id").agg(
+    per = profile.groupBy(*period, "market_id").agg(
         F.count(F.lit(1)).alias("_buyers"),
         F.count_if(F.col("retained_30d")).alias("_retained"),
     )
-    return per.select("market_id", pct_of_counts("_retained", "_buyers").alias("m1_retention_pct"))
+    return per.select(*period, "market_id", pct_of_counts("_retained", "_buyers").alias("m1_retention_pct"))
 
 
-def market_rfm_mix(rfm: DataFrame) -> DataFrame:
+def market_rfm_mix(rfm: DataFrame, period: Sequence[str] = ()) -> DataFrame:
     """Share of champion and at-risk buyers per market, from the global RFM scores."""
-    per = rfm.groupBy("market_id").agg(
+    per = rfm.groupBy(*period, "market_id").agg(
         F.count(F.lit(1)).alias("_buyers"),
         F.count_if(F.col("rfm_segment") == "Champion").alias("_champions"),
         F.count_if(F.col("rfm_segment") == "At Risk").alias("_at_risk"),
     )
     return per.select(
+        *period,
         "market_id",
         pct_of_counts("_champions", "_buyers").alias("champion_pct"),
         pct_of_counts("_at_risk", "_buyers").alias("at_risk_pct"),
     )
 
 
-def market_concentration(ranks: DataFrame) -> DataFrame:
+def market_concentration(ranks: DataFrame, period: Sequence[str] = ()) -> DataFrame:
     """Revenue share of each market's top spenders by percent rank."""
-    per = ranks.groupBy("market_id").agg(
+    per = ranks.groupBy(*period, "market_id").agg(
         F.sum(F.when(F.col("is_top"), F.col("spend"))).alias("_top"),
         F.sum("spend").alias("_all"),
     )
     top = F.coalesce(F.col("_top"), F.lit(0))
     return per.select(
+        *period,
         "market_id", pct_of_money(top, "_all").alias("top_10pct_shopper_revenue_share")
     )
 
 
-def market_portfolio(profile: DataFrame) -> DataFrame:
+def market_portfolio(profile: DataFrame, period: Sequence[str] = ()) -> DataFrame:
     """Share of a market's revenue from products whose name marks them premium."""
-    per = profile.groupBy("market_id").agg(
+    per = profile.groupBy(*period, "market_id").agg(
         F.sum("premium_spend").alias("_premium"), F.sum("spend").alias("_all")
     )
     premium = F.coalesce(F.col("_premium"), F.lit(0))
-    return per.select("market_id", pct_of_money(premium, "_all").alias("premium_mix_pct"))
+    return per.select(*period, "market_id", pct_of_money(premium, "_all").alias("premium_mix_pct"))
 
 
 def hero_product_ranking(enriched: DataFrame) -> DataFrame:
@@ -180,14 +187,16 @@ def market_metrics(
     market_rfm_mix: DataFrame,
     market_concentration: DataFrame,
     market_portfolio: DataFrame,
+    period: Sequence[str] = (),
 ) -> DataFrame:
     """All market measures side by side, missing values left NULL."""
+    keys = [*period, "market_id"]
     return (
-        market_baseline.join(market_momentum, "market_id", "left")
-        .join(market_retention, "market_id", "left")
-        .join(market_rfm_mix, "market_id", "left")
-        .join(market_concentration, "market_id", "left")
-        .join(market_portfolio, "market_id", "left")
+        market_baseline.join(market_momentum, keys, "left")
+        .join(market_retention, keys, "left")
+        .join(market_rfm_mix, keys, "left")
+        .join(market_concentration, keys, "left")
+        .join(market_portfolio, keys, "left")
     )
 
 

@@ -127,12 +127,41 @@ def profile_from_days(
     does not use it (buyers and revenue, say) does not compute it at all.
     """
     anchor = days.agg(F.max("purchase_date").alias("anchor_date")).scalar()
+    return _profile(number_days(days), anchor, months, retention_days)
+
+
+def number_days(days: DataFrame) -> DataFrame:
+    """The day table with `_day_no`, each shopper's purchase days counted from 1."""
     seq = Window.partitionBy("shopper_id").orderBy("purchase_date")
-    first_two = days.withColumn("_day_no", F.row_number().over(seq))
+    return days.withColumn("_day_no", F.row_number().over(seq))
+
+
+def profile_at(days: DataFrame, dates: DataFrame, months: int = 3, retention_days: int = RETENTION_DAYS) -> DataFrame:
+    """The shopper profile as it stood at several month ends: one row per month end and
+    shopper who had bought by then.
+
+    `dates` has (month_end, anchor_date), one row per month without gaps. Each day counts for every month
+    end from its own month on. A shopper's days already lie together, so the copies
+    are summed in place, without a shuffle.
+    """
+    last = dates.agg(F.max("month_end").alias("month_end")).scalar()
+    copies = (
+        number_days(days)
+        .where(F.col("purchase_date") <= last)
+        .withColumn("_month", F.explode(F.sequence(F.trunc("purchase_date", "month"), last, F.expr("interval 1 month"))))
+        .withColumn("month_end", F.last_day("_month"))
+        .join(F.broadcast(dates), "month_end")
+    )
+    return _profile(copies, F.col("anchor_date"), months, retention_days, ["month_end", "anchor_date"])
+
+
+def _profile(
+    numbered: DataFrame, anchor: Column, months: int, retention_days: int, period: Sequence[str] = ()
+) -> DataFrame:
     d = F.col("purchase_date")
     recent = d.between(F.add_months(anchor, -months), anchor)
     prior = (d >= F.add_months(anchor, -2 * months)) & (d < F.add_months(anchor, -months))
-    prof = first_two.groupBy("shopper_id", "market_id").agg(
+    prof = numbered.groupBy(*period, "shopper_id", "market_id").agg(
         F.min("purchase_date").alias("first_purchase_date"),
         F.max("purchase_date").alias("last_purchase_date"),
         F.sum("rows").alias("purchase_rows"),

@@ -7,6 +7,7 @@ weighted sums are taken from the rounded scores, as published.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -76,21 +77,22 @@ PERCENTILE_COLUMNS = [
 ]
 
 
-def _score(metric: Column, inverted: bool = False) -> Column:
+def _score(metric: Column, period: Sequence[str], inverted: bool = False) -> Column:
     # RANK() with nulls first is 1 + the number of markets with a smaller value.
-    w = Window.orderBy(metric.asc_nulls_first())
-    n = F.count(F.lit(1)).over(Window.partitionBy())
+    w = Window.partitionBy(*period).orderBy(metric.asc_nulls_first())
+    n = F.count(F.lit(1)).over(Window.partitionBy(*period))
     return percentile_score(F.rank().over(w), n, inverted).cast("double")
 
 
-def market_percentiles(metrics: DataFrame) -> DataFrame:
+def market_percentiles(metrics: DataFrame, period: Sequence[str] = ()) -> DataFrame:
     """Each market's measures as 0-100 percentile scores across markets.
 
     Missing measures are substituted (retention, champion and at-risk 0, top share
     100, growth -100, premium 0) and shown substituted; the at-risk share ranks as
-    100 when missing.
+    100 when missing. Measures of several `period`s are scored apart.
     """
     filled = metrics.select(
+        *period,
         "market_id",
         "market_name",
         "population",
@@ -112,19 +114,19 @@ def market_percentiles(metrics: DataFrame) -> DataFrame:
     )
     scored = filled.withColumns(
         {
-            "total_revenue_score": _score(F.col("total_revenue")),
-            "revenue_to_rent_score": _score(F.col("revenue_to_rent_ratio")),
-            "retention_score": _score(F.col("m1_retention_pct")),
-            "champion_score": _score(F.col("champion_pct")),
-            "momentum_score": _score(F.col("recent_vs_prior_3m_revenue_pct")),
-            "concentration_score": _score(F.col("top_10pct_shopper_revenue_share"), True),
-            "risk_score": _score(F.coalesce(F.col("_risk_raw"), F.lit(100.0)), True),
-            "population_score": _score(F.col("population")),
-            "rating_score": _score(F.col("avg_rating")),
-            "premium_score": _score(F.col("premium_mix_pct")),
+            "total_revenue_score": _score(F.col("total_revenue"), period),
+            "revenue_to_rent_score": _score(F.col("revenue_to_rent_ratio"), period),
+            "retention_score": _score(F.col("m1_retention_pct"), period),
+            "champion_score": _score(F.col("champion_pct"), period),
+            "momentum_score": _score(F.col("recent_vs_prior_3m_revenue_pct"), period),
+            "concentration_score": _score(F.col("top_10pct_shopper_revenue_share"), period, True),
+            "risk_score": _score(F.coalesce(F.col("_risk_raw"), F.lit(100.0)), period, True),
+            "population_score": _score(F.col("population"), period),
+            "rating_score": _score(F.col("avg_rating"), period),
+            "premium_score": _score(F.col("premium_mix_pct"), period),
         }
     )
-    return scored.select(*PERCENTILE_COLUMNS)
+    return scored.select(*period, *PERCENTILE_COLUMNS)
 
 
 def _dec(c: str) -> Column:
@@ -176,12 +178,17 @@ SCORECARD_COLUMNS = [
 ]
 
 
+def scorecard_position(period: Sequence[str] = ()) -> Column:
+    """A market's place in its scorecard, from 1."""
+    order = Window.partitionBy(*period).orderBy(
+        F.col("weighted_expansion_score").desc(), F.col("unweighted_baseline_score").desc(), "market_name", "market_id"
+    )
+    return F.row_number().over(order)
+
+
 def scorecard_change(before: DataFrame, after: DataFrame) -> DataFrame:
     """Two scorecards side by side: one row for each market in either, with nulls where it
     is missing. Markets are few, so positions come from one small window."""
-    order = Window.orderBy(
-        F.col("weighted_expansion_score").desc(), F.col("unweighted_baseline_score").desc(), "market_name", "market_id"
-    )
 
     def side(card: DataFrame, when: str) -> DataFrame:
         return card.select(
@@ -189,7 +196,7 @@ def scorecard_change(before: DataFrame, after: DataFrame) -> DataFrame:
             F.col("market_name").alias(f"name_{when}"),
             F.col("total_revenue").alias(f"revenue_{when}"),
             F.col("weighted_expansion_score").alias(f"weighted_score_{when}"),
-            F.row_number().over(order).alias(f"position_{when}"),
+            scorecard_position().alias(f"position_{when}"),
             F.col("expansion_decision").alias(f"decision_{when}"),
         )
 
@@ -202,7 +209,9 @@ def scorecard_change(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def expansion_scorecard(percentiles: DataFrame, weights: dict[str, Decimal] | None = None) -> DataFrame:
+def expansion_scorecard(
+    percentiles: DataFrame, weights: dict[str, Decimal] | None = None, period: Sequence[str] = ()
+) -> DataFrame:
     """Weighted expansion score, unweighted mean and an action per market."""
     w = {k: F.lit(v).cast("decimal(5,4)") for k, v in (weights or DEFAULT_WEIGHTS).items()}
     weighted, unweighted = _weighted(w)
@@ -216,8 +225,9 @@ def expansion_scorecard(percentiles: DataFrame, weights: dict[str, Decimal] | No
                 "unweighted_baseline_score": F.col("_unweighted").cast("double"),
             }
         )
-        .select(*SCORECARD_COLUMNS)
+        .select(*period, *SCORECARD_COLUMNS)
         .orderBy(
+            *period,
             F.col("weighted_expansion_score").desc(),
             F.col("unweighted_baseline_score").desc(),
             F.col("market_name"),

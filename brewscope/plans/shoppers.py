@@ -7,6 +7,8 @@ Global quintiles and deciles use the distributed ordering of
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,13 +23,15 @@ CLTV_TILES = 10
 TOP_SHARE_CUTOFF = 0.90
 
 
-def shopper_rfm(profile: DataFrame) -> DataFrame:
+def shopper_rfm(profile: DataFrame, period: Sequence[str] = ()) -> DataFrame:
     """Recency, frequency and monetary quintiles over all buyers, and a segment.
 
     Each measure sorts ascending, nulls first, ties by shopper_id. r_score is 6 minus
-    the recency tile, so a recent buyer scores high.
+    the recency tile, so a recent buyer scores high. Profiles of several `period`s are
+    scored apart.
     """
     base = profile.select(
+        *period,
         "shopper_id",
         "market_id",
         F.col("recency_days").cast("int").alias("recency_days"),
@@ -43,8 +47,9 @@ def shopper_rfm(profile: DataFrame) -> DataFrame:
             "_m": ("monetary", True, True),
         },
         RFM_TILES,
+        period,
     )
-    scored = base.join(tiles, "shopper_id")
+    scored = base.join(tiles, [*period, "shopper_id"])
     r = (F.lit(6) - F.col("_r")).cast("int")
     f = F.col("_f").cast("int")
     m = F.col("_m").cast("int")
@@ -54,6 +59,7 @@ def shopper_rfm(profile: DataFrame) -> DataFrame:
         .otherwise("Other")
     )
     return scored.select(
+        *period,
         "shopper_id",
         "market_id",
         "recency_days",
@@ -66,10 +72,12 @@ def shopper_rfm(profile: DataFrame) -> DataFrame:
     )
 
 
-def shopper_concentration_ranks(profile: DataFrame, cutoff: float = TOP_SHARE_CUTOFF) -> DataFrame:
+def shopper_concentration_ranks(
+    profile: DataFrame, cutoff: float = TOP_SHARE_CUTOFF, period: Sequence[str] = ()
+) -> DataFrame:
     """Percent rank of each buyer's spend within the market; top buyers flagged."""
-    base = profile.select("market_id", "shopper_id", F.col("spend").cast("decimal(20,2)").alias("spend"))
-    ranked = rank_within_groups(base, "market_id", "spend", "shopper_id", "_rank", "_group_n")
+    base = profile.select(*period, "market_id", "shopper_id", F.col("spend").cast("decimal(20,2)").alias("spend"))
+    ranked = rank_within_groups(base, [*period, "market_id"], "spend", "shopper_id", "_rank", "_group_n")
     # (r-1)/(n-1) is compared exactly: (r-1) >= cutoff (n-1) in decimals.
     pr = F.when(
         F.col("_group_n") == 1, F.lit(0.0)
@@ -81,6 +89,7 @@ def shopper_concentration_ranks(profile: DataFrame, cutoff: float = TOP_SHARE_CU
         >= F.lit(str(cutoff)).cast("decimal(10,4)") * (F.col("_group_n") - 1).cast("decimal(20,0)")
     )
     return ranked.select(
+        *period,
         "market_id",
         "shopper_id",
         "spend",

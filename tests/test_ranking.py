@@ -29,7 +29,7 @@ def test_tiles_equal_ntile(spark, n, k, parts):
 @pytest.mark.parametrize("n,parts", [(1, 1), (50, 3), (800, 6)])
 def test_rank_within_groups_equals_rank(spark, n, parts):
     df = _data(spark, n, 10, n + 1, parts)
-    got = {r["id"]: (r["_rank"], r["_group_n"]) for r in rank_within_groups(df, "g", "v", "id").collect()}
+    got = {r["id"]: (r["_rank"], r["_group_n"]) for r in rank_within_groups(df, ["g"], "v", "id").collect()}
     w = Window.partitionBy("g").orderBy(F.col("v").asc_nulls_first())
     want = {
         r["id"]: (r["r"], r["n"])
