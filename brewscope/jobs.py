@@ -32,6 +32,7 @@ from brewscope.plans import shoppers as sh
 from brewscope.session import checkpoint_dir
 from brewscope.sources import feed as fd
 from brewscope.sources import store as st
+from brewscope.sources.lasting_views import LastingViews
 from brewscope.sources.store import VersionedRoot
 from brewscope.sources.tables import read_table, read_tables
 from brewscope.streaming.feed_stream import IncrementalPurchaseRefresh, PurchaseFeedStream
@@ -501,20 +502,6 @@ def store_tables(spark: SparkSession, folder: str, out: str | None = None, datab
     return st.store_tables(spark, t, _out(spark, "store_tables", out), database)
 
 
-VIEW_NAMES = [
-    "sales_enriched",
-    "market_baseline",
-    "market_momentum",
-    "market_retention",
-    "market_rfm_mix",
-    "market_concentration",
-    "market_portfolio",
-    "time_to_second_purchase",
-    "attachment_rate",
-    "cltv_deciles",
-]
-
-
 def analysis_views(spark: SparkSession, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The ten analysis views over a set of stored tables."""
     enriched = model.sales_enriched(tables["purchases"], tables["shoppers"], tables["markets"], tables["product_catalog"])
@@ -535,6 +522,55 @@ def register_views(spark: SparkSession, folder: str) -> DataFrame:
     return st.register_views(spark, analysis_views(spark, _tables(spark, folder)))
 
 
+# The column of each view that sums up its content.
+VIEW_TOTALS = {
+    "sales_enriched": "total",
+    "market_baseline": "total_revenue",
+    "market_momentum": "recent_3m_revenue",
+    "market_retention": "m1_retention_pct",
+    "market_rfm_mix": "champion_pct",
+    "market_concentration": "top_10pct_shopper_revenue_share",
+    "market_portfolio": "premium_mix_pct",
+    "time_to_second_purchase": "shopper_count",
+    "attachment_rate": "baskets_bought_together",
+    "cltv_deciles": "total_segment_revenue",
+}
+
+
+def _store_with_views(views: LastingViews, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Stores the tables and the measures of the analysis views as the current version."""
+    version = st.new_version()
+    stored = views.write(version, tables)
+    measures = {k: v for k, v in analysis_views(views.spark, stored).items() if k != "sales_enriched"}
+    written = {**stored, **views.write(version, measures)}
+    views.make_current(version)
+    return written
+
+
+def lasting_views(
+    spark: SparkSession, folder: str, out: str | None = None, database: str = "brewscope_views"
+) -> DataFrame:
+    """Publishes the ten analysis views for all sessions, merges the waiting feed lines into
+    the stored purchases, and returns one total per view from before and after that."""
+    tables = _tables(spark, folder)
+    merged = mg.merge_purchase_feed(tables["purchases"], fd.accepted_from_lines(_parsed_feed_lines(spark, folder)))
+    views = LastingViews(spark, _out(spark, "lasting_views", out), database)
+    stored = _store_with_views(views, {**tables, "purchases": current_purchases(tables["purchases"])})
+    views.create(stored, {"sales_enriched": model.sales_enriched_view(database)})
+    before = _view_totals(spark.newSession(), database)
+    _store_with_views(views, {**tables, "purchases": merged})
+    after = _view_totals(spark.newSession(), database)
+    rows = [(name, before[name], after[name]) for name in VIEW_TOTALS]
+    return spark.createDataFrame(rows, "view_name string, total_before double, total_after double")
+
+
+def _view_totals(session: SparkSession, database: str) -> dict[str, float]:
+    """One number for each view, read by name."""
+    session.catalog.setCurrentDatabase(database)
+    total = "SELECT CAST(coalesce(sum({}), 0) AS DOUBLE) AS total FROM {}"
+    return {name: session.sql(total.format(column, name)).first()["total"] for name, column in VIEW_TOTALS.items()}
+
+
 def scorecard_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Writes the scorecard as `expansion_scorecard.csv` in `out`; returns the file's rows."""
     return st.export_csv(expansion_scorecard(spark, folder), _out(spark, "scorecard_export", out), "expansion_scorecard")
@@ -565,22 +601,29 @@ UNION ALL SELECT 'purchases', count(*) FROM ({CURATE_PURCHASES_SQL})
 """
 
 
-def _register_views_sql() -> str:
-    sources = {
-        "sales_enriched": model.SALES_ENRICHED_SQL,
-        "market_baseline": mk.MARKET_BASELINE_SQL,
-        "market_momentum": mk.MARKET_MOMENTUM_SQL,
-        "market_retention": mk.MARKET_RETENTION_SQL,
-        "market_rfm_mix": mk.MARKET_RFM_MIX_SQL,
-        "market_concentration": mk.MARKET_CONCENTRATION_SQL,
-        "market_portfolio": mk.MARKET_PORTFOLIO_SQL,
-        "time_to_second_purchase": sh.TIME_TO_SECOND_PURCHASE_SQL,
-        "attachment_rate": bk.ATTACHMENT_RATE_SQL,
-        "cltv_deciles": sh.CLTV_DECILES_SQL,
-    }
-    return "\nUNION ALL\n".join(
-        f"SELECT '{name}' AS view_name, count(*) AS row_count FROM ({sql})" for name, sql in sources.items()
-    )
-
-
-REGISTER_VIEWS_SQL = _register_views_sql()
+_VIEW_SQL = {
+    "sales_enriched": model.SALES_ENRICHED_SQL,
+    "market_baseline": mk.MARKET_BASELINE_SQL,
+    "market_momentum": mk.MARKET_MOMENTUM_SQL,
+    "market_retention": mk.MARKET_RETENTION_SQL,
+    "market_rfm_mix": mk.MARKET_RFM_MIX_SQL,
+    "market_concentration": mk.MARKET_CONCENTRATION_SQL,
+    "market_portfolio": mk.MARKET_PORTFOLIO_SQL,
+    "time_to_second_purchase": sh.TIME_TO_SECOND_PURCHASE_SQL,
+    "attachment_rate": bk.ATTACHMENT_RATE_SQL,
+    "cltv_deciles": sh.CLTV_DECILES_SQL,
+}
+
+REGISTER_VIEWS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS view_name, count(*) AS row_count FROM ({sql})" for name, sql in _VIEW_SQL.items()
+)
+
+_VIEW_TOTALS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS view_name, CAST(coalesce(sum({VIEW_TOTALS[name]}), 0) AS DOUBLE) AS total FROM ({sql})"
+    for name, sql in _VIEW_SQL.items()
+)
+LASTING_VIEWS_SQL = f"""WITH merged AS MATERIALIZED ({mg.MERGE_PURCHASE_FEED_SQL}),
+b AS ({_VIEW_TOTALS_SQL}),
+a AS (WITH purchases AS (SELECT * FROM merged) SELECT * FROM ({_VIEW_TOTALS_SQL}))
+SELECT view_name, b.total AS total_before, a.total AS total_after FROM b JOIN a USING (view_name)
+"""

@@ -71,6 +71,14 @@ def sales_enriched(
     return sold.join(known_shoppers(shoppers, markets), "shopper_id").select(*ENRICHED_COLUMNS)
 
 
+def sales_enriched_view(database: str) -> str:
+    """The text of sales_enriched() as a view over the current purchases and the dimension
+    tables that `database` holds."""
+    return f"""SELECT {", ".join(ENRICHED_COLUMNS)}
+    FROM {database}.purchases JOIN {database}.shoppers USING (shopper_id)
+    JOIN {database}.markets USING (market_id) JOIN {database}.product_catalog USING (product_id)"""
+
+
 def anchor_date(enriched: DataFrame) -> DataFrame:
     """One row: the latest purchase date of the enriched rows (NULL when empty)."""
     return enriched.agg(F.max("purchase_date").alias("anchor_date"))

@@ -100,6 +100,14 @@ class VersionedRoot:
         return r.load(self.path(version, name))
 
 
+def by_month(purchases: DataFrame) -> DataFrame:
+    """`purchases` with `purchase_month` to lay them out by. The rows of a month are brought
+    together so that it gets few files; a large month is split over several tasks."""
+    return purchases.withColumn("purchase_month", F.date_format("purchase_date", "yyyy-MM")).hint(
+        "rebalance", "purchase_month"
+    )
+
+
 def store_tables(
     spark: SparkSession,
     tables: dict[str, DataFrame],
@@ -108,13 +116,10 @@ def store_tables(
 ) -> DataFrame:
     """Write the typed tables into a new version under `location` and point the
     catalog tables `<database>.<name>` at it. purchases is laid out in one folder
-    per purchase month, whose rows are brought together first so that it gets few files;
-    a large month is split over several tasks. Returns (table_name, row_count) per written table."""
+    per purchase month. Returns (table_name, row_count) per written table."""
     frames = dict(tables)
     if "purchases" in frames:
-        frames["purchases"] = frames["purchases"].withColumn(
-            "purchase_month", F.date_format("purchase_date", "yyyy-MM")
-        ).hint("rebalance", "purchase_month")
+        frames["purchases"] = by_month(frames["purchases"])
     root = VersionedRoot(spark, location)
     version = root.write(frames, partition_by={"purchases": ["purchase_month"]})
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")

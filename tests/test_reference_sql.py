@@ -70,6 +70,7 @@ CASES = [
     ("second_purchase_offers", "brewscope.plans.repeat_buyers", "SECOND_PURCHASE_OFFERS_SQL", False),
     ("store_tables", "brewscope.jobs", "STORE_TABLES_SQL", False),
     ("register_views", "brewscope.jobs", "REGISTER_VIEWS_SQL", False),
+    ("lasting_views", "brewscope.jobs", "LASTING_VIEWS_SQL", False),
 ]
 
 # The sample with nulls, repeated rows and repeated keys exercises the same queries.
