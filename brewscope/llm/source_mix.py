@@ -34,6 +34,8 @@ BLOCK_WORDS = 128
 SHARD_SLOTS = 4096
 # The plan has one row per source and is held by every task, so their number is checked.
 MAX_SOURCES = 100_000
+# Slots that one task numbers, at most.
+_TASK_SLOTS = 1 << 20
 # Documents per strip of a source; strips are laid out side by side in parallel.
 _STRIP_DOCS = 2_000
 
@@ -182,8 +184,12 @@ class Mix:
         shards = self.spark.range(-(-total // slots))
         dealt = shards.mapInPandas(deal, "shard long, source_no long, taken long, slot_start long")
         before = Window.partitionBy("source_no").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+        tasks = max(self.spark.sparkContext.defaultParallelism, -(-total // _TASK_SLOTS))
         return (
             dealt.withColumn("first_draw", F.coalesce(F.sum("taken").over(before), F.lit(0)))
+            # The window brought each source's shards together; spread them before they
+            # become single slots, of which one source may hold a third.
+            .repartition(tasks, "shard", "source_no")
             .join(F.broadcast(self.plan.select("source_no", "blocks")), "source_no")
             .select("shard", "source_no", "blocks", "first_draw", "slot_start", F.explode(F.sequence(F.lit(0).cast("long"), F.col("taken") - 1)).alias("n"))
             .select("shard", "source_no", "blocks", (F.col("first_draw") + F.col("n")).alias("draw"), (F.col("slot_start") + F.col("n")).alias("slot"))
