@@ -55,10 +55,10 @@ _HOST_PARTS = 64
 
 
 class _Container:
-    __slots__ = ("tag", "path", "skipped", "score", "blocks")
+    __slots__ = ("above", "tag", "path", "skipped", "score", "blocks")
 
-    def __init__(self, tag: str, path: str, skipped: bool) -> None:
-        self.tag, self.path, self.skipped, self.score, self.blocks = tag, path, skipped, 0.0, []
+    def __init__(self, above: _Container | None, tag: str, path: str, skipped: bool) -> None:
+        self.above, self.tag, self.path, self.skipped, self.score, self.blocks = above, tag, path, skipped, 0.0, []
 
 
 def _step(path: str, tag: str, names: dict[str, str]) -> str:
@@ -71,7 +71,7 @@ def containers(html: str | None) -> list[_Container]:
     """All containers of a page in page order; each text block is listed, with its
     position, under the innermost one."""
     html = html or ""
-    root = _Container("", "", False)
+    root = _Container(None, "", "", False)
     stack, found = [root], [root]
     text: list[str] = []
     linked = at = number = 0
@@ -118,7 +118,7 @@ def containers(html: str | None) -> list[_Container]:
                     above = stack[-1]
                     skipped = above.skipped or tag in _NOT_TEXT or (tag == "header" and len(stack) < 3)
                     skipped = skipped or tag not in ("body", "main", "article") and any(_BOILERPLATE.search(v) for v in names.values())
-                    stack.append(_Container(tag, _step(above.path, tag, names), skipped))
+                    stack.append(_Container(above, tag, _step(above.path, tag, names), skipped))
                     found.append(stack[-1])
     text.append(html[at:])
     close_block()
@@ -136,9 +136,11 @@ def main_text(html: str | None, path: str | None) -> str:
     found = containers(html)
     if path is None or not any(c.path == path and not c.skipped for c in found):
         path = max(found, key=lambda c: c.score).path
-    blocks = []
+    blocks, inside = [], set()
     for c in found:
-        if c.path == path or c.path.startswith(path + "/"):
+        # A long path is a hash and does not tell what lies above; the link does.
+        if c.path == path or c.above in inside:
+            inside.add(c)
             blocks += c.blocks
     return "\n".join(block for _, block in sorted(blocks))
 

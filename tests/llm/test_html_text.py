@@ -35,5 +35,12 @@ def test_deep_and_long_pages():
     assert html_text.main_text("<p>" + "word " * 200_000, None) == ("word " * 200_000).strip()
 
 
+def test_parts_with_long_paths_stay_in_the_article():
+    inner = "<div class='" + " ".join(f"utility-{c}" for c in "abcdefghijklmnopqrstuvwxyz" * 3) + "'>"
+    page = f"<body><article><p>{'Long text. ' * 30}</p>{inner}<p>Inner text.</p><div><p>Innermost text.</p></div></div></article></body>"
+    text = html_text.main_text(page, "/body/article")
+    assert text.endswith("Long text.\nInner text.\nInnermost text.")
+
+
 def test_empty_table(spark):
     assert html_text.extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
