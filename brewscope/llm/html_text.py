@@ -42,23 +42,35 @@ _BLOCKS = _CONTAINERS | _NOT_TEXT | frozenset(
     "html head p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr th caption blockquote pre figure figcaption hr address fieldset details summary hgroup".split()
 )
 # Words in class and id names of parts that are not the article.
-_BOILERPLATE = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|sidebar|side|widget|footer|masthead"
+_WORDS = (
+    r"(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|sidebar|side|widget|footer|masthead"
     r"|cookies?|consent|notice|popup|modal|newsletter|subscribe|signup|login|search|share|sharing|social|related|recommend\w*"
-    r"|comments?|respond|replies|disqus|pagination|pager|toolbar)(?:$|[\s_-])"
-    r"|(?:^|\s)(?:navigation|complementary|contentinfo|search|dialog)(?:$|\s)",
-    re.IGNORECASE,
+    r"|comments?|respond|replies|disqus|pagination|pager|toolbar)"
+)
+_BOILERPLATE = re.compile(
+    rf"(?:^|[\s_-]){_WORDS}(?:$|[\s_-])|(?:^|\s)(?:navigation|complementary|contentinfo|search|dialog)(?:$|\s)", re.IGNORECASE
 )
+# An id is often the slug of a heading, such as `related-work`: each of its words must
+# be one of these or say only where the part is.
+_PLACE = r"(?:main|left|right|top|bottom|site|page|area|section|wrapper|container|box|block|list|thread|header|primary|secondary|\d+)"
+_ID_WORD = re.compile(rf"(?P<other>{_WORDS})|{_PLACE}", re.IGNORECASE)
+# Parts that are long running text and still not the article, wherever they are.
+_OTHER_TEXT = re.compile(rf"(?:^|\s)(?:comments?|respond|replies|disqus|sidebar)(?:[_-]{_PLACE})*(?:$|\s)", re.IGNORECASE)
+# So many characters outside links are running text.
+_RUNNING = 80
 _MAX_PATH = 400
 # Join keys that the pages of one host are spread over.
 _HOST_PARTS = 64
 
 
 class _Container:
-    __slots__ = ("above", "tag", "path", "skipped", "score", "blocks")
+    __slots__ = ("above", "tag", "path", "skipped", "in_article", "doubtful", "balance", "worth", "score", "blocks")
 
-    def __init__(self, above: _Container | None, tag: str, path: str, skipped: bool) -> None:
-        self.above, self.tag, self.path, self.skipped, self.score, self.blocks = above, tag, path, skipped, 0.0, []
+    def __init__(self, above: _Container | None, tag: str, path: str, skipped: bool, in_article: bool = False, doubtful: bool = False) -> None:
+        self.above, self.tag, self.path, self.skipped, self.in_article, self.doubtful = above, tag, path, skipped, in_article, doubtful
+        # Characters outside links less those in links, with all parts; running text of its own.
+        self.balance = self.worth = 0
+        self.score, self.blocks = 0.0, []
 
 
 def _step(path: str, tag: str, names: dict[str, str]) -> str:
@@ -67,6 +79,37 @@ def _step(path: str, tag: str, names: dict[str, str]) -> str:
     return longer if len(longer) <= _MAX_PATH else "#" + hashlib.md5(longer.encode("utf-8", "replace")).hexdigest()
 
 
+def _slug_of_other_part(slug: str) -> bool:
+    words = [_ID_WORD.fullmatch(w) for w in re.split(r"[\s_-]+", slug) if w]
+    return all(words) and any(w["other"] for w in words)
+
+
+def _by_name(tag: str, names: dict[str, str], in_article: bool) -> tuple[bool, bool]:
+    """Whether the names of a part say that it is not the article, and whether they may
+    be wrong, so that its content decides."""
+    classes, slug = names.get("class", ""), names.get("id", "")
+    if not (_BOILERPLATE.search(classes) or _BOILERPLATE.search(names.get("role", "")) or _slug_of_other_part(slug)):
+        return False, False
+    titled = tag == "section" or "section" in classes.split()
+    certain = _OTHER_TEXT.search(classes) or not titled and _OTHER_TEXT.search(slug)
+    doubtful = not certain and (in_article or titled)
+    return not doubtful, doubtful
+
+
+def _settle(found: list[_Container]) -> None:
+    """Skip doubtful parts that are short or mostly links, and score the others."""
+    for c in reversed(found[1:]):
+        c.above.balance += c.balance
+    for c in found:
+        c.skipped = c.skipped or (c.doubtful and c.balance < _RUNNING) or (c.above is not None and c.above.skipped)
+        if c.skipped:
+            c.blocks.clear()
+            continue
+        c.score += c.worth
+        if c.above is not None:
+            c.above.score += c.worth / 2
+
+
 def containers(html: str | None) -> list[_Container]:
     """All containers of a page in page order; each text block is listed, with its
     position, under the innermost one."""
@@ -85,10 +128,8 @@ def containers(html: str | None) -> list[_Container]:
             if not top.skipped:
                 number += 1
                 top.blocks.append((number, block))
-                worth = max(0, len(block) - 2 * linked)
-                top.score += worth
-                if len(stack) > 1:
-                    stack[-2].score += worth / 2
+                top.balance += len(block) - 2 * linked
+                top.worth += max(0, len(block) - 2 * linked)
         text.clear()
         linked = 0
 
@@ -117,11 +158,16 @@ def containers(html: str | None) -> list[_Container]:
                     names = {k.lower(): a or b or c for k, a, b, c in _NAMES.findall(m["attributes"])} if m["attributes"] else {}
                     above = stack[-1]
                     skipped = above.skipped or tag in _NOT_TEXT or (tag == "header" and len(stack) < 3)
-                    skipped = skipped or tag not in ("body", "main", "article") and any(_BOILERPLATE.search(v) for v in names.values())
-                    stack.append(_Container(above, tag, _step(above.path, tag, names), skipped))
+                    in_article, doubtful = above.in_article, False
+                    if tag in ("main", "article") or names.get("role", "").lower() == "main":
+                        in_article = True
+                    elif tag != "body" and not skipped:
+                        skipped, doubtful = _by_name(tag, names, in_article)
+                    stack.append(_Container(above, tag, _step(above.path, tag, names), skipped, in_article, doubtful))
                     found.append(stack[-1])
     text.append(html[at:])
     close_block()
+    _settle(found)
     return found
 
 

@@ -42,5 +42,17 @@ def test_parts_with_long_paths_stay_in_the_article():
     assert text.endswith("Long text.\nInner text.\nInnermost text.")
 
 
+def test_sections_named_after_their_heading_stay():
+    told = "This part explains the matter in full sentences, as any other part of the article does. "
+    names = ["side-effects", "related-work", "search-algorithms", "login-flow", "search"]
+    parts = "".join(f'<section id="{n}"><h2>{n}</h2><p>{told}</p></section>' for n in names)
+    other = '<div class="share"><a href="x">Share this</a></div><div id="related"><a href="x">Another article</a></div>'
+    other += f'<div id="comments" class="comments-area"><p>{told * 3}</p></div>'
+    for open_, close in (("<article>", "</article>"), ("<div class=document>", "</div>")):
+        page = f"<body>{open_}<p>{told * 9}</p>{parts}{other}{close}<div id=main-sidebar><p>{told}</p></div></body>"
+        text = html_text.main_text(page, None)
+        assert text.split("\n")[1:] == [line for n in names for line in (n, told.strip())]
+
+
 def test_empty_table(spark):
     assert html_text.extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
