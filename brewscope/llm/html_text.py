@@ -1,10 +1,12 @@
 """Extract the main text of web pages by the layout that a host's pages share.
 
-Every page names the container that holds most of its running text, as a generalised
+Every page names the container that holds all of its running text, as a generalised
 path of tags and classes such as `body/div.main/article.post-9`. Spark counts the paths
 per host, and the winning path is where the text is taken from on all pages of the
 host, so that a page with a short article and a long comment section is read like its
-neighbours. A page without that path uses its own container.
+neighbours. A page without that path uses its own container. On every page the text
+reaches out to what belongs to the container: the rest of its article, text directly
+beside it, and the headline.
 """
 
 from __future__ import annotations
@@ -64,13 +66,14 @@ _HOST_PARTS = 64
 
 
 class _Container:
-    __slots__ = ("above", "tag", "path", "skipped", "in_article", "doubtful", "balance", "worth", "score", "blocks")
+    __slots__ = ("above", "tag", "path", "skipped", "in_article", "doubtful", "balance", "worth", "longest", "headline", "score", "wide", "blocks")
 
     def __init__(self, above: _Container | None, tag: str, path: str, skipped: bool, in_article: bool = False, doubtful: bool = False) -> None:
         self.above, self.tag, self.path, self.skipped, self.in_article, self.doubtful = above, tag, path, skipped, in_article, doubtful
         # Characters outside links less those in links, with all parts; running text of its own.
-        self.balance = self.worth = 0
-        self.score, self.blocks = 0.0, []
+        self.balance = self.worth = self.longest = 0
+        # Running text with all parts, and the container of the article that this is a part of.
+        self.headline, self.score, self.wide, self.blocks = False, 0, self, []
 
 
 def _step(path: str, tag: str, names: dict[str, str]) -> str:
@@ -97,17 +100,32 @@ def _by_name(tag: str, names: dict[str, str], in_article: bool) -> tuple[bool, b
 
 
 def _settle(found: list[_Container]) -> None:
-    """Skip doubtful parts that are short or mostly links, and score the others."""
+    """Skip doubtful parts that are short or mostly links; score and widen the others."""
     for c in reversed(found[1:]):
         c.above.balance += c.balance
     for c in found:
         c.skipped = c.skipped or (c.doubtful and c.balance < _RUNNING) or (c.above is not None and c.above.skipped)
         if c.skipped:
             c.blocks.clear()
-            continue
+            c.worth, c.longest, c.headline = 0, 0, False
+        elif c.above is not None and (c.above.worth or (c.above.in_article and c.tag != "article")):
+            c.wide = c.above.wide
+    for c in reversed(found):
         c.score += c.worth
         if c.above is not None:
-            c.above.score += c.worth / 2
+            c.above.score += c.score
+
+
+def _best(found: list[_Container]) -> _Container:
+    """The smallest container around all running text and the headline. If most of the
+    running text is in articles, the rest does not count."""
+    least = max(1, min(_RUNNING, max(c.longest for c in found)))
+    articles = 2 * sum(c.worth for c in found if c.in_article) > found[0].score
+    held = {c: int((c.longest >= least or c.headline) and (c.in_article or not articles)) for c in found}
+    for c in reversed(found[1:]):
+        held[c.above] += held[c]
+    # Those that hold everything lie in each other; the last one is the innermost.
+    return [c for c in found if held[c] == held[found[0]]][-1].wide if held[found[0]] else found[0]
 
 
 def containers(html: str | None) -> list[_Container]:
@@ -118,7 +136,7 @@ def containers(html: str | None) -> list[_Container]:
     stack, found = [root], [root]
     text: list[str] = []
     linked = at = number = 0
-    in_link = False
+    in_link = in_headline = False
 
     def close_block() -> None:
         nonlocal linked, number
@@ -129,7 +147,10 @@ def containers(html: str | None) -> list[_Container]:
                 number += 1
                 top.blocks.append((number, block))
                 top.balance += len(block) - 2 * linked
-                top.worth += max(0, len(block) - 2 * linked)
+                worth = max(0, len(block) - 2 * linked)
+                top.worth += worth
+                top.longest = max(top.longest, worth)
+                top.headline = top.headline or (in_headline and worth > 0)
         text.clear()
         linked = 0
 
@@ -148,7 +169,7 @@ def containers(html: str | None) -> list[_Container]:
             text.append(" ")
         elif tag in _BLOCKS:
             close_block()
-            in_link = False
+            in_link, in_headline = False, tag == "h1" and not m["end"]
             if tag in _CONTAINERS or tag in _NOT_TEXT:
                 if m["end"]:
                     depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
@@ -172,21 +193,22 @@ def containers(html: str | None) -> list[_Container]:
 
 
 def best_path(html: str | None) -> tuple[str | None, float]:
-    """The path of the container with most running text, and how much it has."""
-    best = max(containers(html), key=lambda c: c.score)
+    """The path of the container with the running text, and how much it has."""
+    best = _best(containers(html))
     return (best.path, best.score) if best.score > 0 else (None, 0.0)
 
 
 def main_text(html: str | None, path: str | None) -> str:
-    """The text blocks under `path`, or under the page's own best container without it."""
+    """The text blocks of the article at `path`, or in the page's own best container
+    without it, and the headline with what stands directly beside it."""
     found = containers(html)
-    if path is None or not any(c.path == path and not c.skipped for c in found):
-        path = max(found, key=lambda c: c.score).path
-    blocks, inside = [], set()
+    inside = {c.wide for c in found if c.path == path and not c.skipped} or {_best(found)}
+    blocks = []
     for c in found:
         # A long path is a hash and does not tell what lies above; the link does.
-        if c.path == path or c.above in inside:
+        if c.above in inside:
             inside.add(c)
+        if c in inside or c.headline:
             blocks += c.blocks
     return "\n".join(block for _, block in sorted(blocks))
 

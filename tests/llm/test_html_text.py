@@ -54,5 +54,20 @@ def test_sections_named_after_their_heading_stay():
         assert text.split("\n")[1:] == [line for n in names for line in (n, told.strip())]
 
 
+def test_headline_lead_and_smaller_sections_stay():
+    long, short = "A long text goes on and on. " * 40, "A smaller section has its own say, which is also a part of the whole article here."
+    head = "<h1>Headline</h1><p>Lead.</p>"
+    pages = [
+        f"<article>{head}<div class=entry-content><p>{long}</p></div><div class=b><p>{short}</p></div></article>",
+        f"<div class=post>{head}<div class=entry-content><p>{long}</p></div><div class=b><p>{short}</p></div></div>",
+        f"<div class=top>{head}</div><article><section class=a><p>{long}</p></section><section class=b><p>{short}</p></section></article>",
+        f"<main><div class=top>{head}</div><div class=a><p>{long}</p></div><div class=b><p>{short}</p></div></main>",
+    ]
+    for page in pages:
+        page = f"<body><nav><a href=x>Menu</a></nav>{page}<div class=end><a href=x>More pages</a></div></body>"
+        for path in (None, html_text.best_path(page)[0]):
+            assert html_text.main_text(page, path) == f"Headline\nLead.\n{long.strip()}\n{short}"
+
+
 def test_empty_table(spark):
     assert html_text.extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
