@@ -1,6 +1,8 @@
 """Find licence notices in documents with DataFrame operations only.
 
-Every line is a paragraph. Its features are the word pairs it has, the marks for its
+Every line is a paragraph, together with the lines after it that a notice runs on to:
+lines are joined where the words around the break follow each other in a known notice.
+Its features are the word pairs it has, the marks for its
 start and end included, as far as a known notice has them too. A multinomial logistic
 regression, fitted on notices of each licence family and on text that is none, gives
 each paragraph's family or `none`. A prediction counts only above a probability that is
@@ -16,6 +18,8 @@ from __future__ import annotations
 
 import json
 import random
+import re
+from collections import defaultdict
 from functools import cache
 
 import numpy as np
@@ -55,6 +59,8 @@ NOTICES = [
 NONE, UNKNOWN = "none", "unknown"
 MIN_SHARE = 0.8
 MIN_PRECISION = 0.99
+# Stands for a line break within a notice; no character has this code.
+_JOINED = "\ufdd0"
 # Harmless sentences that use the words of notices.
 _PROSE = [
     "the driver lost his license under the bridge", "a new version of the work is in the library", "all of the people have rights",
@@ -73,6 +79,32 @@ def word_pairs(text: Column) -> Column:
     )
 
 
+@cache
+def _wrapped() -> str:
+    """A pattern for the line breaks within known notices, the words before them as group 1.
+
+    Three words in a row have to be those of a notice, two of them on one side of the break.
+    """
+    word, gap = r"[\p{L}\p{N}]", r"[^\p{L}\p{N}\n]"
+    after = defaultdict(set)
+    for _, notice in NOTICES:
+        words = re.findall(r"[a-z0-9]+", notice.lower())
+        for a, b, c in zip(words, words[1:], words[2:]):
+            after[f"{a}{gap}++{b}"].add(c)
+            after[a].add(rf"{b}{gap}*+\n?{gap}*+(?<!{word}){c}")
+    ways = "|".join(rf"{a}(?={gap}*+\n{gap}*+(?:{'|'.join(sorted(b))})(?!{word}))" for a, b in sorted(after.items()))
+    # Only the last two words of a line are compared.
+    return rf"(?i)(?<!{word})(?={word}++{gap}*+(?:{word}++{gap}*+)?\n)((?:{ways}){gap}*+)\n"
+
+
+def _lines(text: Column) -> Column:
+    """The lines of a text. A notice that runs over several is in the first of them, and
+    null stands for the others."""
+    lines = F.split(F.regexp_replace(text, _wrapped(), f"$1{_JOINED}"), "\n")
+    others = lambda line: F.array_repeat(F.lit(None).cast("string"), F.regexp_count(line, F.lit(_JOINED)))
+    return F.flatten(F.transform(lines, lambda line: F.concat(F.array(F.translate(line, _JOINED, "\n")), others(line))))
+
+
 def made_up_paragraphs(seed: int = 3, copies: int = 40) -> list[tuple[str, str]]:
     """(family, paragraph) for the fit: notices in varied surroundings, and text that is none."""
     rng = random.Random(seed)
@@ -145,11 +177,12 @@ def _constant(value: object, kind: str) -> Column:
 def find_notices(docs: DataFrame) -> DataFrame:
     """(doc_id, line_no, license, probability, notice) for every licence notice.
 
-    line_no counts the lines of a text from 1. Texts that are null or have no notice
+    line_no counts the lines of a text from 1; a notice over several lines has the number
+    of the first. Texts that are null or have no notice
     give no row; repeated rows give repeated results.
     """
     known, classes, weights, least, notices = _model(docs.sparkSession)
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "notice"))
+    lines = docs.select("doc_id", F.posexplode(_lines(F.col("text"))).alias("line", "notice")).where("notice is not null")
     seen = lines.withColumn("pairs", F.array_intersect(_constant(known, "array<bigint>"), word_pairs(F.col("notice"))))
     seen = seen.where(F.size("pairs") > 0)
     table = F.map_from_arrays(_constant(known, "array<bigint>"), _constant(weights[:-1].round(6).tolist(), "array<array<double>>"))

@@ -24,3 +24,22 @@ def test_notices_are_found_and_prose_is_not(spark):
         (9, 1, "cc-by-sa"), (10, 1, "cc-by"),
     ]
     assert license_scan.find_notices(docs.limit(0)).count() == 0
+
+
+def test_notices_over_several_lines(spark):
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal"""
+    bsd = """# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions are met:"""
+    gpl = """ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by"""
+    mpl = """// This Source Code Form is subject to the terms of the Mozilla Public
+// License, v. 2.0. If a copy of the MPL was not distributed with this"""
+    narrow = "\n".join(mit.split()[:20])
+    texts = [f"Title\n\n{n}\nwords\nReleased under the MIT License" for n in (mit, bsd, gpl, mpl, narrow)]
+    found = license_scan.find_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    kinds = ["mit", "bsd", "gpl", "mpl-2.0", "mit"]
+    assert sorted((r.doc_id, r.line_no, r.license) for r in found) == sorted(
+        x for i, kind in enumerate(kinds) for x in [(i, 3, kind), (i, texts[i].count("\n") + 1, "mit")]
+    )
+    assert {r.notice for r in found if r.doc_id == 0} == {mit, "Released under the MIT License"}
