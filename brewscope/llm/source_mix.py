@@ -26,7 +26,8 @@ from brewscope.session import materialise
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 WORD = r"[^\x20\x09-\x0D]+"
-WHITE = r"[\x20\x09-\x0D]+"
+# A word with the white space after it; the first one has that before it as well.
+SPACED_WORD = r"(?:\A[\x20\x09-\x0D]++)?[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+"
 # Weights of the sources in code point order, repeated as often as needed.
 WEIGHTS = (5, 2, 1)
 MAX_PASSES = 3
@@ -228,17 +229,21 @@ class Mix:
         )
 
     def blocks(self) -> DataFrame:
-        """The mix itself: shard, slot, source, doc_ids and text of every slot."""
+        """The mix itself: shard, slot, source, doc_ids and text of every slot.
+
+        Texts keep their white space, so a document's pieces put together are the document.
+        A blank parts two documents if there is no white space between them.
+        """
         sized = self.docs.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
         length = self.block_words
-        words = F.filter(F.split("text", WHITE), lambda w: w != "")
+        words = F.regexp_extract_all("text", F.lit(SPACED_WORD), F.lit(0))
         first, last = F.expr(f"start div {length}"), F.expr(f"(start + size - 1) div {length}")
 
         def piece(block):
             begin = F.greatest(F.col("start"), block * length) - F.col("start")
             end = F.least(F.col("size"), (block + 1) * length - F.col("start"))
             part = F.slice("words", (begin + 1).cast("int"), (end - begin).cast("int"))
-            return F.struct(block.alias("block"), F.array_join(part, " ").alias("part"))
+            return F.struct(block.alias("block"), F.array_join(part, "").alias("part"))
 
         pieces = (
             self._placed(sized)
@@ -250,9 +255,11 @@ class Mix:
         packed = pieces.groupBy("source_no", "block").agg(
             F.first("source").alias("source"), F.sort_array(F.collect_list(F.struct("start", "doc_id", "part"))).alias("parts")
         )
-        return self.draws().join(packed, ["source_no", "block"]).select(
-            "shard", "slot", "source", F.col("parts.doc_id").alias("doc_ids"), F.array_join("parts.part", " ").alias("text")
+        parted = lambda part, i: F.when((i < F.size("parts") - 1) & ~part.rlike(r"[\x20\x09-\x0D]\z"), F.concat(part, F.lit(" "))).otherwise(part)
+        packed = packed.select(
+            "source_no", "block", "source", F.col("parts.doc_id").alias("doc_ids"), F.array_join(F.transform("parts.part", parted), "").alias("text")
         )
+        return self.draws().join(packed, ["source_no", "block"]).select("shard", "slot", "source", "doc_ids", "text")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,12 +43,22 @@ def test_words_taken_are_near_targets_and_match_the_blocks(spark):
     assert sorted(map(tuple, out), key=str) == sorted(map(tuple, source_mix.Mix(docs, block_words=16, shard_slots=100).documents().collect()), key=str)
     written = Counter()
     for b in mix.blocks().collect():
-        words = b.text.split(" ")
+        words = b.text.split()
         assert 0 < len(words) <= 16
         written[b.source] += len(words)
     assert written == +taken
 
 
+def test_pieces_rebuild_the_document(spark):
+    text = "  Title\n\n- one\n- two\n\n    if x:\n\treturn  y\n" * 9 + "end"
+    mix = source_mix.Mix(spark.createDataFrame([(1, text, "s")], "doc_id long, text string, source string"), block_words=7, shard_slots=100)
+    pieces = {b.text for b in mix.blocks().collect()}
+    rest = text
+    while rest:
+        piece = next(p for p in sorted(pieces, key=len, reverse=True) if rest.startswith(p))
+        rest = rest[len(piece) :]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert source_mix.Mix(docs).documents().count() == 0
