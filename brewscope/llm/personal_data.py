@@ -32,10 +32,21 @@ _CARD = r"[0-9](?:[\x20-]?[0-9])++"
 _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 _TOKEN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{8,}+"
 _ASSIGNED = r"(?<=[=:])[\x20]?[\"']?[^\x20\x09-\x0D\"']{6,}+"
-_PATTERNS = [(0, _EMAIL), (1, _IP), (2, _CARD), (3, _PHONE), (4, _TOKEN), (5, _ASSIGNED)]
+# Account and identity numbers in groups, as they are printed.
+_GROUPS = (
+    r"(?<![A-Za-z0-9])(?:[A-Z]{2}[0-9]{2}(?:\x20[A-Z0-9]{4}(?![A-Za-z0-9])){2,7}+(?:\x20(?=[A-Z]{0,2}[0-9])[A-Z0-9]{1,3}(?![A-Za-z0-9]))?"
+    r"|[0-9]{3}\x20[0-9]{2}\x20[0-9]{4}(?![A-Za-z0-9])|[0-9]{2,6}(?:\x20[0-9]{2,6}(?![A-Za-z0-9]))++)"
+)
+# Phone numbers without a country code.
+_NATIONAL = r"(?<![A-Za-z0-9+.-])(?:\([0-9]{2,5}\)[\x20-]?|0[0-9]{1,4}[\x20/-]|[0-9]{3}[\x20.-](?=[0-9]{3}[\x20.-][0-9]{4}))[0-9]{3,8}(?:[\x20.-][0-9]{2,5}){0,3}(?![A-Za-z0-9])"
+_SAYS = r"(?i:password|passwd|pwd|passphrase|passcode|pin|secret|token|key)\x20(?i:is|was):?\x20"
+_SAID = rf"(?<={_SAYS})[\"']?[^\x20\x09-\x0D\"']{{3,}}[^\x20\x09-\x0D\"'.,;:!?)]"
+_PATTERNS = [(0, _EMAIL), (1, _IP), (2, _CARD), (3, _PHONE), (4, _TOKEN), (5, _ASSIGNED), (6, _GROUPS), (7, _NATIONAL), (8, _SAID)]
+# Generators whose hits may start with a blank or quote that is not part of the value.
+_QUOTED = (5, 8)
 _KEYWORD = r"(?i)(?:pass|pwd|token|secret|key|ssn|social|iban|account|passport|tax)[A-Za-z_ ]{0,12}[\"'\x20:=#]{1,5}$"
 _CONTEXT = 32
-FEATURES = ["f_length", "f_digits", "f_upper", "f_lower", "f_marks", "f_distinct", "f_switches", "f_keyword", "f_assigned"]
+FEATURES = ["f_length", "f_digits", "f_upper", "f_lower", "f_marks", "f_distinct", "f_switches", "f_keyword", "f_assigned", "f_blanks", "f_area"]
 MIN_PRECISION = 0.99
 
 
@@ -55,18 +66,21 @@ def with_features(candidates: DataFrame) -> DataFrame:
             "f_distinct": F.size(F.array_distinct(F.split("hit", ""))).cast("double"),
             "f_switches": _count("hit", "[0-9][A-Za-z]|[A-Za-z](?=[0-9])"),
             "f_keyword": F.col("before").rlike(_KEYWORD).cast("double"),
+            "f_blanks": _count("hit", "\\x20"),
+            "f_area": F.col("hit").rlike(r"^(?:\([0-9]+\)|0[0-9]+[\x20/-]|[0-9]{3}[\x20.-][0-9]{3}[\x20.-][0-9]{4}$)").cast("double"),
             "f_assigned": F.col("before").rlike("[=:]\\s?[\"']?$").cast("double"),
         }
     )
 
 
-def made_up_examples(rows: int = 3000, seed: int = 11) -> list[tuple[str, str, bool]]:
+def made_up_examples(rows: int = 4500, seed: int = 11) -> list[tuple[str, str, bool]]:
     """(text before, candidate, whether to redact it): invented for the fit, none is real."""
     rng = random.Random(seed)
     pick = lambda letters, n: "".join(rng.choice(letters) for _ in range(n))
     upper, lower, digit, hexa = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789", "0123456789abcdef"
     word = lambda: pick(lower, rng.randint(3, 9))
     prose = lambda: f"{word()} {word()} "
+    says = lambda: prose() + rng.choice(["my password is ", "the password was ", "pwd is ", "secret key is "])
     secret = [
         lambda: (prose() + rng.choice(["password=", "passwd: ", "pwd=", "my password is "]), pick(lower + upper + digit, rng.randint(8, 20)) + pick(digit, 1)),
         lambda: (prose() + rng.choice(["password=", "secret="]), pick(hexa, 18)),
@@ -75,6 +89,15 @@ def made_up_examples(rows: int = 3000, seed: int = 11) -> list[tuple[str, str, b
         lambda: (prose(), pick(lower + upper + digit, rng.randint(28, 44)) + pick(digit, 2)),
         lambda: (prose() + rng.choice(["ssn ", "SSN: ", "social security number "]), f"{pick(digit, 3)}-{pick(digit, 2)}-{pick(digit, 4)}"),
         lambda: (prose() + rng.choice(["", "IBAN ", "account "]), pick(upper, 2) + pick(digit, rng.randint(16, 22))),
+        lambda: (
+            prose() + rng.choice(["", "IBAN ", "account "]),
+            f"{pick(upper, 2)}{pick(digit, 2)} {pick(rng.choice([upper, digit]), 4)} " + " ".join(pick(digit, 4) for _ in range(rng.randint(2, 5))) + rng.choice(["", " " + pick(digit, 2)]),
+        ),
+        lambda: (prose() + rng.choice(["ssn ", "SSN: ", "social security number "]), f"{pick(digit, 3)} {pick(digit, 2)} {pick(digit, 4)}"),
+        lambda: (says(), word() + pick(digit, rng.randint(1, 4))),
+        lambda: (prose() + rng.choice(["", "call ", "phone: "]), f"({pick(digit, 3)}) {pick(digit, 3)}-{pick(digit, 4)}"),
+        lambda: (prose() + rng.choice(["", "call ", "phone: "]), rng.choice(["-", ".", " "]).join([pick(digit, 3), pick(digit, 3), pick(digit, 4)])),
+        lambda: (prose() + rng.choice(["", "call ", "phone: "]), f"0{pick(digit, rng.randint(2, 3))}{rng.choice(' /-')}{pick(digit, rng.randint(6, 8))}"),
     ]
     harmless = [
         lambda: (prose(), f"20{pick(digit, 2)}-{rng.randint(10, 12)}-{rng.randint(10, 28)}"),
@@ -89,6 +112,10 @@ def made_up_examples(rows: int = 3000, seed: int = 11) -> list[tuple[str, str, b
         lambda: (prose() + "https:", f"//{word()}.example/{word()}{pick(digit, 2)}"),
         lambda: (prose(), f"{pick(digit, 4)}-{pick(digit, 4)}"),
         lambda: (prose(), pick(upper, 6) + pick(digit, 2) + "--"),
+        lambda: (says(), word() + rng.choice(["", word()])),
+        lambda: (prose(), " ".join([pick("123456789", 2)] + [pick(digit, 3) for _ in range(rng.randint(1, 3))])),
+        lambda: (prose(), " ".join(pick(digit, rng.choice([2, 4])) for _ in range(rng.randint(2, 6)))),
+        lambda: (prose(), f"({rng.choice(['19', '20'])}{pick(digit, 2)}) {pick(digit, 3)}"),
     ]
     out = []
     for i in range(rows):
@@ -150,7 +177,8 @@ def find_spans(docs: DataFrame) -> DataFrame:
     )
     digit, at = F.col("body").rlike("[0-9]"), F.contains("body", F.lit("@"))
     assigned = F.col("body").rlike("[=:]")
-    worth = {0: at, 1: digit, 2: digit, 3: digit & F.contains("body", F.lit("+")), 4: digit, 5: assigned}
+    worth = {0: at, 1: digit, 2: digit, 3: digit & F.contains("body", F.lit("+")), 4: digit, 5: assigned, 6: digit, 7: digit}
+    worth[8] = F.col("body").rlike(_SAYS)
     hits = F.concat(*(_hits(n, p, worth[n]) for n, p in _PATTERNS))
     rows = (
         body.select("row", "doc_id", F.xxhash64("body").alias("text_key"), F.explode_outer(hits).alias("h"))
@@ -162,7 +190,7 @@ def find_spans(docs: DataFrame) -> DataFrame:
         "start", F.col("end") - F.length("hit")
     )
     # An assigned value is proposed with the blank and quote before it; they are not part of it.
-    lead = F.when(F.col("generator") == 5, F.length("hit") - F.length(F.regexp_replace("hit", "^\\x20?[\"']?", ""))).otherwise(0)
+    lead = F.when(F.col("generator").isin(*_QUOTED), F.length("hit") - F.length(F.regexp_replace("hit", "^\\x20?[\"']?", ""))).otherwise(0)
     placed = placed.withColumn("lead", lead).withColumns(
         {
             "before": F.right(F.concat("before", F.expr("substring(hit, 1, lead)")), F.lit(_CONTEXT)),
@@ -222,8 +250,8 @@ def redact(docs: DataFrame) -> DataFrame:
     Where spans overlap, each leaves its mark and none of their text stays. n_chars, if
     there, is counted anew; all other columns and rows stay as they are.
     """
-    # Every pattern needs one of these characters; texts without them are not shuffled.
-    likely = F.coalesce(F.col("text").rlike("[0-9@=:]"), F.lit(False))
+    # Every pattern needs one of these characters or words; texts without them are not shuffled.
+    likely = F.coalesce(F.col("text").rlike(f"[0-9@=:]|{_SAYS}"), F.lit(False))
     some = docs.where(likely)
     spans = find_spans(some).where(F.size("spans") > 0).dropDuplicates(["doc_id", "text_key"])
     spans = spans.select(F.col("doc_id").alias("span_doc"), "text_key", F.col("spans").alias("found_spans"))

@@ -74,3 +74,16 @@ def test_credentials_are_redacted_and_prose_is_not(spark):
     assert out[6].text == "mail <EMAIL> now, <PHONE>" and out[6].n_chars == len(out[6].text)
     assert p.redact(docs).columns == docs.columns
     assert p.redact(docs.limit(0)).count() == p.find_spans(docs.limit(0)).count() == 0
+
+
+def test_printed_numbers_and_told_passwords_are_redacted(spark):
+    # All numbers and passwords are made up for the test.
+    texts = {
+        "pay to DE89 3704 0044 0532 0130 00 today": "pay to <SECRET> today",
+        "his social security number 123 45 6789 was seen": "his social security number <SECRET> was seen",
+        "well, my password is hunter2.": "well, my password is <SECRET>.",
+        "call (212) 555-0100 now": "call <SECRET> now",
+        "the password is required, and 12 500 000 people came in 2019 2020 2021": None,
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in p.redact(docs).collect()} == {i: new or old for i, (old, new) in enumerate(texts.items())}
