@@ -23,3 +23,8 @@ def read_benchmark(spark: SparkSession, folder: str) -> DataFrame:
 def read_labels(spark: SparkSession, folder: str) -> DataFrame:
     """doc_id, quality, toxic."""
     return spark.read.parquet(f"{folder}/labels.parquet")
+
+
+def read_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """vec_id, embedding, label."""
+    return spark.read.parquet(f"{folder}/embeddings.parquet")
