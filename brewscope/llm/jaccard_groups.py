@@ -7,10 +7,10 @@ known rules out pairs: two documents within `reach` of each other differ by at m
 Nearly all pairs of documents share nothing and are 1 apart, where pivots tell nothing.
 A pivot's region therefore holds the documents that share one of their key shingles with
 it. Key shingles are those that come first in a fixed order, with common ones last; as
-many are taken as it needs for any two similar documents to have one in common. The
-first document that has a key shingle is its pivot, so similar documents always meet in
-the region of some pivot. A document is copied to every region that it can have a
-partner in.
+many are taken as it needs for any two similar documents to have one in common. Of the
+documents of about one size that have a key shingle, the first is the pivot, so similar
+documents always meet in the region of some pivot. A document is copied to every region
+that it can have a partner in.
 
 1. Each region compares its documents with its pivot. Those in reach are linked to it,
    which joins a crowd of near copies without comparing them pair by pair.
@@ -24,6 +24,7 @@ and no task holds more than a bounded number of sets.
 from __future__ import annotations
 
 import hashlib
+import math
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -44,13 +45,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SHINGLE_WORDS = 4
 MIN_PERCENT = 85
-# Shingles in more documents than this come last in the order.
-COMMON_FROM = 50
+# Shingles that come last in the order, at most: the most frequent of those in over two documents.
+MAX_COMMON = 1 << 21
 # Documents of a region that one task holds, and that it compares with them.
 HELD = 200
 READ = 2_000
-# Shingles are counted if their hash is in the lowest quarter; keys seldom reach further.
-_COUNTED = np.uint64(1 << 62)
+# Shingles are counted if their hash is in the lowest fifth; keys seldom reach further.
+_COUNTED = np.uint64((1 << 64) // 5)
 _MARKS = 24
 _PIECE = 1 << 22
 
@@ -61,7 +62,7 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
     return np.unique(gram_hashes(codes, min(words, len(codes)))) if len(codes) else codes
 
 
-def _marks_of_common(docs: DataFrame, words: int, common_from: int) -> np.ndarray:
+def _marks_of_common(docs: DataFrame, words: int, max_common: int) -> np.ndarray:
     """One mark for each value of a shingle's last bits, set if a common shingle has it.
 
     The table has a fixed size. A rare shingle may share the mark of a common one: the
@@ -81,14 +82,24 @@ def _marks_of_common(docs: DataFrame, words: int, common_from: int) -> np.ndarra
             if held:
                 yield pd.DataFrame({"shingle": np.concatenate(held).view(np.int64)})
 
-    place = F.col("shingle").bitwiseAND(F.lit((1 << _MARKS) - 1))
-    rows = (
+    counts = materialise(
         docs.select("text")
         .mapInPandas(low, "shingle long")
         .groupBy("shingle")
         .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > common_from)
-        .select(F.shiftright(place, 3).alias("byte"), F.expr(f"shiftleft(1, cast(shingle & 7 as int))").alias("bit"))
+        .where("n > 2")
+        .select("shingle", F.floor(F.log2("n")).alias("doublings"))
+    )
+    least, room = 64, max_common
+    for row in counts.groupBy("doublings").count().orderBy(F.desc("doublings")).collect():
+        room -= row["count"]
+        if room < 0:
+            break
+        least = row["doublings"]
+    place = F.col("shingle").bitwiseAND(F.lit((1 << _MARKS) - 1))
+    rows = (
+        counts.where(F.col("doublings") >= least)
+        .select(F.shiftright(place, 3).alias("byte"), F.expr("shiftleft(1, cast(shingle & 7 as int))").alias("bit"))
         .groupBy("byte")
         .agg(F.bit_or("bit").alias("bits"))
         .toPandas()
@@ -128,11 +139,30 @@ class Similarity:
 
     words: int = SHINGLE_WORDS
     min_percent: int = MIN_PERCENT
-    common_from: int = COMMON_FROM
+    max_common: int = MAX_COMMON
     held: int = HELD
     read: int = READ
 
 
+def _regions(facts: DataFrame, sets: DataFrame, kind: Similarity) -> DataFrame:
+    """(region, node): the pivots, by number, of each of `sets` that has one; `facts` has
+    the keys and the number of shingles of every row."""
+    several = facts.select(F.explode("keys").alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    # Similar sets have sizes of the same class or of neighbouring ones.
+    size = F.floor(F.log("n") / -math.log(kind.min_percent / 100 - 0.001)).cast("int")
+    shared = (
+        facts.select("node", size.alias("size"), "keys")
+        .join(sets.select("node"), "node", "left_semi")
+        .select("node", "size", F.explode("keys").alias("key"))
+        .join(several, "key")
+        .select("key", "node", F.explode(F.array("size", F.col("size") + 1)).alias("size"))
+    )
+    pivots = shared.groupBy("key", "size").agg(F.min("node").alias("region"), F.count(F.lit(1)).alias("nodes"))
+    return (
+        shared.join(pivots.where("nodes > 1"), ["key", "size"]).where("node != region").select("region", "node").distinct()
+    )
+
+
 _CELL = ["region", "held_part", "read_part"]
 
 
@@ -249,7 +279,7 @@ def similar_groups(docs: DataFrame, kind: Similarity = Similarity()) -> DataFram
     repeated. A row without doc_id is linked like others but names no group; a group of
     such rows has a null component_id. Other columns are ignored.
     """
-    marks = _marks_of_common(docs, kind.words, kind.common_from)
+    marks = _marks_of_common(docs, kind.words, kind.max_common)
 
     @F.pandas_udf("n long, digest binary, keys array<long>")
     def describe(texts: pd.Series) -> pd.DataFrame:
@@ -260,21 +290,26 @@ def similar_groups(docs: DataFrame, kind: Similarity = Similarity()) -> DataFram
             rows.append((len(found), digest, key_shingles(found, marks, kind.min_percent).view(np.int64) if len(found) else []))
         return pd.DataFrame(rows, columns=["n", "digest", "keys"])
 
+    identified = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     facts = materialise(
-        docs.select("doc_id", "text", F.monotonically_increasing_id().alias("node"), describe("text").alias("set")).select(
-            "doc_id", "text", "node", "set.*"
-        )
+        identified.select(
+            "doc_id", "text_hash", F.monotonically_increasing_id().alias("node"), describe("text").alias("set")
+        ).select("doc_id", "text_hash", "node", "set.*")
     )
     # Each different set is one node, named by one of its rows.
     sets = materialise(
         facts.where("n > 0").groupBy("digest").agg(F.min("node").alias("node"), F.min("doc_id").alias("first_id"))
     )
-    keys = facts.select("node", "keys").join(sets.select("node"), "node", "left_semi").select("node", F.explode("keys").alias("key"))
-    pivots = keys.groupBy("key").agg(F.min("node").alias("region"), F.max("node").alias("last")).where("region < last")
-    members = materialise(
-        keys.join(pivots.select("key", "region"), "key").where("node != region").select("region", "node").distinct()
+    members = materialise(_regions(facts, sets, kind))
+    # Documents are read again, as only some of them are in a region.
+    wanted = facts.join(
+        members.select("node").union(members.select("region")).distinct(), "node", "left_semi"
+    ).select(F.col("doc_id").alias("wanted_id"), F.col("text_hash").alias("wanted_hash"), "node")
+    texts = materialise(
+        identified.join(
+            wanted, F.col("doc_id").eqNullSafe(F.col("wanted_id")) & (F.col("text_hash") == F.col("wanted_hash"))
+        ).select("node", "text")
     )
-    texts = facts.select("node", "text")
     measured = materialise(_pivot_distances(members, texts, kind))
     linked = F.col("shared") * 100 >= F.col("whole") * kind.min_percent
     stars = materialise(

@@ -43,7 +43,7 @@ def _edited(rng, words, edits):
     return " ".join(words)
 
 
-@pytest.mark.parametrize("kind", [Similarity(), Similarity(common_from=3, held=2, read=5), Similarity(words=2, min_percent=60, held=3)])
+@pytest.mark.parametrize("kind", [Similarity(), Similarity(max_common=100, held=2, read=5), Similarity(words=2, min_percent=60, held=3)])
 def test_groups_match_plain_version(spark, kind):
     rng = random.Random(kind.held)
     texts = [None, "", " \n", "one", "ONE", "two words", "É é", "a b c d", "a b c d e", "a " * 3000]
