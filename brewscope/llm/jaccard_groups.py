@@ -49,7 +49,7 @@ MIN_PERCENT = 85
 MAX_COMMON = 1 << 21
 # Documents of a region that one task holds, and that it compares with them.
 HELD = 200
-READ = 2_000
+READ = 500
 # Shingles are counted if their hash is in the lowest fifth; keys seldom reach further.
 _COUNTED = np.uint64((1 << 64) // 5)
 _MARKS = 24
