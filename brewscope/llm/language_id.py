@@ -94,21 +94,21 @@ def predict(docs: DataFrame, languages: list[str], table: np.ndarray) -> DataFra
     """
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            found = []
-            for text in pdf["text"]:
-                counts = bucket_counts(text) if languages else None
-                if counts is None:
-                    found.append((UNKNOWN, 0.0))
-                    continue
-                some = np.flatnonzero(counts)
-                total = counts[some] @ shared.value[some].astype(np.float64)
-                best = int(total.argmax())
-                found.append((languages[best], float(1 / np.exp(total - total[best]).sum())))
-            yield pd.DataFrame({"doc_id": pdf["doc_id"], "lang_pred": [x[0] for x in found], "score": [x[1] for x in found]})
-
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double")
+    def score(texts: pd.Series) -> pd.DataFrame:
+        found = []
+        for text in texts:
+            counts = bucket_counts(text) if languages else None
+            if counts is None:
+                found.append((UNKNOWN, 0.0))
+                continue
+            some = np.flatnonzero(counts)
+            total = counts[some] @ shared.value[some].astype(np.float64)
+            best = int(total.argmax())
+            found.append((languages[best], float(1 / np.exp(total - total[best]).sum())))
+        return pd.DataFrame(found, columns=["lang_pred", "score"])
+
+    return docs.select("doc_id", score("text").alias("found")).select("doc_id", "found.*")
 
 
 def held_out() -> Column:

@@ -11,7 +11,6 @@ one conditional Spark expression, so judging documents needs no model at run tim
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,13 +20,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewscope.llm.tables import read_documents, read_labels
-from brewscope.session import materialise
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-# Labelled documents that the rules are learned from, at most.
+# Labelled documents that the rules are learned from, at most (in expectation).
 MAX_TRAINING_ROWS = 20_000
 SHARES = ["symbol_share", "upper_share", "repeat_share", "dup_line_share", "word_length"]
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_lower"]
@@ -71,17 +69,15 @@ def text_statistics(text: str | None) -> tuple[int, ...]:
     )
 
 
-def _statistics(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        rows = np.array([text_statistics(t) for t in pdf["text"]], dtype=np.int64).reshape(-1, len(_COUNTS))
-        yield pd.DataFrame({"doc_id": pdf["doc_id"].to_numpy(), **{c: rows[:, i] for i, c in enumerate(_COUNTS)}})
+def with_statistics(docs: DataFrame) -> DataFrame:
+    """Every row of `docs` as the struct `doc`, with the counts and shares of its text and `base_failed`."""
 
+    @F.pandas_udf(", ".join(f"{c} long" for c in _COUNTS))
+    def count(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([text_statistics(t) for t in texts], columns=_COUNTS, dtype="int64")
 
-def document_statistics(docs: DataFrame) -> DataFrame:
-    """Counts and shares for every row of `docs` (doc_id, text), and `base_failed`."""
-    schema = ", ".join(f"{c} long" for c in ["doc_id", *_COUNTS])
     share = lambda part, whole: F.when(whole > 0, part / whole).otherwise(0.0)
-    return docs.select("doc_id", "text").mapInPandas(_statistics, schema).select(
+    return docs.select(F.struct("*").alias("doc"), count("text").alias("counts")).select("doc", "counts.*").select(
         "*",
         share(F.col("n_symbols"), F.col("word_chars")).alias("symbol_share"),
         share(F.col("n_upper"), F.col("n_upper") + F.col("n_lower")).alias("upper_share"),
@@ -180,32 +176,49 @@ def rules_column(rules: list[list[Threshold]]) -> Column:
     return out
 
 
-def judge_documents(docs: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
-    """Statistics and verdict for every row of `docs` (doc_id, text).
+def training_rows(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> pd.DataFrame:
+    """Shares and quality of labelled documents, `max_rows` in expectation.
 
-    `labels` (doc_id, quality) marks known documents: 0 poor, else good; rows with a
-    null are ignored, and a document labelled twice counts as poor if any label says so.
-    At most `max_training_rows` labelled documents, chosen by a hash of their id, teach
-    the rules. `kept` is false where `base_failed`, or where a rule covers the document;
-    `rule` is that rule's number. A null text counts as empty and fails the base rule.
-    Without labels of both kinds there are no rules, and the base rule decides alone.
+    They are chosen by a hash of their id before any text is read, so no more than those
+    reach the driver. Of rows with one doc_id one counts.
     """
-    stats = materialise(document_statistics(docs))
     known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    sample = (
-        stats.where(~F.col("base_failed"))
-        .join(known, "doc_id")
-        .select("doc_id", *SHARES, "quality")
-        .orderBy(F.xxhash64("doc_id"), "doc_id", *SHARES)
-        .limit(max_training_rows)
+    scale = 1 << 30
+    cut = min(scale, scale * max_rows // max(1, known.count()))
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(scale)) < cut)
+    return (
+        with_statistics(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
+        .where(~F.col("base_failed"))
+        .groupBy(F.col("doc.doc_id").alias("doc_id"))
+        .agg(F.min(F.struct(*SHARES, "doc.quality")).alias("r"))
+        .orderBy(F.xxhash64("doc_id"))
+        .select("r.*")
         .toPandas()
     )
+
+
+def judged(docs: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
+    """Every row of `docs` as the struct `doc`, with statistics and verdict.
+
+    `labels` (doc_id, quality) marks known documents: 0 poor, else good; rows with a
+    null are ignored, and a document labelled twice counts as poor if any label says so.
+    `kept` is false where `base_failed`, or where a rule covers the document; `rule` is
+    that rule's number. A null text counts as empty and fails the base rule. Without
+    labels of both kinds there are no rules, and the base rule decides alone. The verdict
+    belongs to the row: ids may be null or repeated.
+    """
+    sample = training_rows(docs, labels, max_training_rows)
     rules = learn_rules(sample, (sample["quality"] == 0).to_numpy())
-    return stats.withColumn("rule", rules_column(rules)).withColumn(
+    return with_statistics(docs).withColumn("rule", rules_column(rules)).withColumn(
         "kept", ~F.col("base_failed") & F.col("rule").isNull()
     )
 
 
+def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """doc_id, statistics and verdict of every row of `docs` (doc_id, text), as in judged()."""
+    return judged(docs, labels).select("doc.doc_id", *_COUNTS, *SHARES, "base_failed", "kept", "rule")
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, base verdict and final verdict of every document."""
     return judge_documents(read_documents(spark, folder), read_labels(spark, folder)).select(
@@ -215,5 +228,4 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of `docs` that the rules keep, all columns unchanged."""
-    kept = judge_documents(docs, labels).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    return judged(docs, labels).where("kept").select("doc.*")

@@ -179,21 +179,19 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, max_shared: int
     texts = with_identity(docs)
     spans = earlier_windows(texts, kind, lambda b: _compare(b, min_bytes), max_shared)
 
-    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            rows = []
-            for data, starts, ns in zip(pdf["data"], pdf["starts"], pdf["ns"]):
-                if starts is None:
-                    rows.append((len(data), 0, 0, data))
-                    continue
-                gone = covered(len(data), starts, ns, min_bytes)
-                edges = np.count_nonzero(gone[1:] & ~gone[:-1]) + int(gone[0])
-                rows.append((len(data), int(gone.sum()), edges, byte_codes(data)[~gone].tobytes()))
-            yield pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"]).assign(doc_id=pdf["doc_id"].to_numpy())
-
-    return with_spans(texts, spans).select("doc_id", "data", "starts", "ns").mapInPandas(
-        finish, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
-    )
+    @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
+    def finish(texts: pd.Series, starts: pd.Series, ns: pd.Series) -> pd.DataFrame:
+        rows = []
+        for data, first, n in zip(texts, starts, ns):
+            if first is None:
+                rows.append((len(data), 0, 0, data))
+                continue
+            gone = covered(len(data), first, n, min_bytes)
+            edges = np.count_nonzero(gone[1:] & ~gone[:-1]) + int(gone[0])
+            rows.append((len(data), int(gone.sum()), edges, byte_codes(data)[~gone].tobytes()))
+        return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
+
+    return with_spans(texts, spans).select("doc_id", finish("data", "starts", "ns").alias("found")).select("doc_id", "found.*")
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -126,26 +126,23 @@ def remove_shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, max_shar
     texts = with_identity(docs)
     spans = earlier_windows(texts, kind, lambda b: _compare(b, min_words), max_shared)
 
-    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            rows = []
-            for data, starts, ns in zip(pdf["data"], pdf["starts"], pdf["ns"]):
-                words = data.split()
-                if starts is None:
-                    rows.append((len(words), 0, b" ".join(words)))
-                    continue
+    @F.pandas_udf("n_words long, n_removed long, kept string")
+    def finish(texts: pd.Series, starts: pd.Series, ns: pd.Series) -> pd.DataFrame:
+        rows = []
+        for data, first, n in zip(texts, starts, ns):
+            words = data.split()
+            gone = np.zeros(len(words), dtype=bool)
+            if first is not None:
                 # A window may come again in its document and is listed once.
                 windows = gram_hashes(word_codes(data), min_words)
-                listed = covered(len(windows), starts, ns, 1)
+                listed = covered(len(windows), first, n, 1)
                 again = np.flatnonzero(np.isin(windows, windows[listed]))
                 gone = covered(len(words), again, np.ones_like(again), min_words)
-                rows.append((len(words), int(gone.sum()), b" ".join(w for w, g in zip(words, gone.tolist()) if not g)))
-            yield pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"]).assign(doc_id=pdf["doc_id"].to_numpy())
+            kept = b" ".join(w for w, g in zip(words, gone.tolist()) if not g)
+            rows.append((len(words), int(gone.sum()), kept.decode("utf-8")))
+        return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"])
 
-    removed = with_spans(texts, spans).select("doc_id", "data", "starts", "ns")
-    return removed.mapInPandas(finish, "doc_id long, n_words long, n_removed long, kept binary").withColumn(
-        "kept", F.col("kept").cast("string")
-    )
+    return with_spans(texts, spans).select("doc_id", finish("data", "starts", "ns").alias("found")).select("doc_id", "found.*")
 
 
 def documents_without_shared_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,7 @@ import numpy as np
 import pandas as pd
 import xxhash
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewscope.llm.tables import read_documents
@@ -64,18 +64,17 @@ def text_fingerprint(text: str | None, shingle_words: int) -> int:
     return int(set_bits.view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """(doc_id, fingerprint) with the fingerprint as a long."""
+def fingerprint_column(text: Column, shingle_words: int = 3) -> Column:
+    """The fingerprint of each text as a long."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            prints = [text_fingerprint(t, shingle_words) for t in pdf["text"]]
-            yield pd.DataFrame({"doc_id": pdf["doc_id"], "fingerprint": np.array(prints, dtype=np.int64)})
+    @F.pandas_udf("long")
+    def compute(texts: pd.Series) -> pd.Series:
+        return pd.Series([text_fingerprint(t, shingle_words) for t in texts], dtype="int64")
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, fingerprint long")
+    return compute(text)
 
 
-def anchor_rows(prints: np.ndarray, nodes: np.ndarray) -> pd.DataFrame:
+def anchor_rows(prints: np.ndarray) -> pd.DataFrame:
     """A row for each anchor within two bits of each half of each fingerprint; `home`
     marks the half's nearest anchor."""
     flip = np.array([0, *(1 << p for p in range(_WORD_BITS))], dtype=np.int64)
@@ -83,7 +82,7 @@ def anchor_rows(prints: np.ndarray, nodes: np.ndarray) -> pd.DataFrame:
 
     def add(anchor: np.ndarray, rows: np.ndarray | slice, home: bool) -> None:
         parts.append(
-            pd.DataFrame({"anchor": anchor[rows], "fingerprint": prints[rows], "node": nodes[rows], "home": home})
+            pd.DataFrame({"anchor": anchor[rows], "fingerprint": prints[rows], "home": home})
         )
 
     everything = slice(None)
@@ -107,35 +106,44 @@ def anchor_rows(prints: np.ndarray, nodes: np.ndarray) -> pd.DataFrame:
 
 def _copy_to_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        yield anchor_rows(pdf["fingerprint"].to_numpy(np.int64), pdf["node"].to_numpy(np.int64))
+        yield anchor_rows(pdf["fingerprint"].to_numpy(np.int64))
 
 
-def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """(doc_id, fingerprint, component_id) for every row of `docs` (doc_id, text).
-
-    component_id is the smallest doc_id that links reach, the document's own included.
-    A null text counts as empty; texts without words have fingerprint 0 and are linked
-    like any other. Repeated rows come back repeated; other columns are ignored.
-    """
+def fingerprint_groups(prints: DataFrame, max_bits: int = 2) -> DataFrame:
+    """(fingerprint, grp) for every distinct fingerprint; equal grp means that links reach."""
     if not 0 <= max_bits <= 3:
         raise ValueError("the anchors find fingerprints that differ in at most 3 bits")
-    prints = materialise(fingerprints(docs, shingle_words))
-    # One node for each distinct fingerprint, named by its smallest doc_id.
-    nodes = materialise(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    copies = nodes.mapInPandas(_copy_to_anchors, "anchor long, fingerprint long, node long, home boolean")
-    home = copies.where("home").select("anchor", F.col("fingerprint").alias("home_print"), F.col("node").alias("a"))
+    distinct = materialise(prints.select("fingerprint").distinct())
+    copies = distinct.mapInPandas(_copy_to_anchors, "anchor long, fingerprint long, home boolean")
+    home = copies.where("home").select("anchor", F.col("fingerprint").alias("a"))
     links = (
-        copies.select("anchor", "fingerprint", F.col("node").alias("b"))
+        copies.select("anchor", F.col("fingerprint").alias("b"))
         .join(home, "anchor")
         .where(F.col("a") != F.col("b"))
-        .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("home_print"))) <= max_bits)
+        .where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
         .select("a", "b")
     )
-    groups = connected_components(materialise(links)).withColumnRenamed("id", "node")
-    named = nodes.join(groups, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id")
+    groups = connected_components(materialise(links)).withColumnRenamed("id", "fingerprint")
+    return distinct.join(groups, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("component", "fingerprint").alias("grp")
+    )
+
+
+def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+    """(doc_id, fingerprint, component_id) for every row of `docs` (doc_id, text).
+
+    component_id is the smallest doc_id that links reach, the document's own included;
+    it is null if no document of the group has an id. A null text counts as empty; texts
+    without words have fingerprint 0 and are linked like any other. Repeated rows come
+    back repeated; other columns are ignored.
+    """
+    prints = materialise(docs.select("doc_id", fingerprint_column(F.col("text"), shingle_words).alias("fingerprint")))
+    first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    groups = materialise(fingerprint_groups(prints, max_bits).join(first, "fingerprint"))
+    named = groups.join(groups.groupBy("grp").agg(F.min("first_id").alias("component_id")), "grp")
+    return prints.join(named.select("fingerprint", "component_id"), "fingerprint").select(
+        "doc_id", "fingerprint", "component_id"
     )
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,8 +155,22 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
-    """The rows of `docs` without near-duplicates: of each group only the document with
-    the smallest doc_id stays, all of its columns unchanged."""
-    groups = simhash_groups(docs)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """The rows of `docs` without near-duplicates: exactly one row of each group stays, all
+    of its columns unchanged.
+
+    It is the one with the smallest doc_id; rows without an id come last, and of rows with
+    one id any may stay.
+    """
+    rows = materialise(
+        docs.select(
+            F.struct("*").alias("doc"),
+            F.monotonically_increasing_id().alias("row"),
+            fingerprint_column(F.col("text")).alias("fingerprint"),
+        )
+    )
+    order = F.struct(F.col("doc.doc_id").isNull(), "doc.doc_id", "row")
+    first = rows.groupBy("fingerprint").agg(F.min(order).alias("first"))
+    kept = (
+        fingerprint_groups(rows).join(first, "fingerprint").groupBy("grp").agg(F.min("first")["row"].alias("row")).select("row")
+    )
+    return rows.join(kept, "row", "left_semi").select("doc.*")

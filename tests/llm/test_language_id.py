@@ -32,6 +32,7 @@ def test_held_out_texts(spark):
 
 
 def test_nothing_to_learn_from(spark):
-    docs = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
-    assert language_id.predict(docs, *language_id.learn(docs)).first().lang_pred == "und"
+    docs = spark.createDataFrame([(2**60 + 1, "some text", None), (None, "x", None)], "doc_id long, text string, lang string")
+    found = language_id.predict(docs, *language_id.learn(docs)).collect()
+    assert [(r.doc_id, r.lang_pred) for r in found] == [(2**60 + 1, "und"), (None, "und")]
     assert language_id.predict(docs.limit(0), *language_id.learn(docs)).count() == 0

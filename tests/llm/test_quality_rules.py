@@ -63,3 +63,14 @@ def test_without_labels_the_base_rule_decides(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     assert {r.doc_id: r.kept for r in quality_rules.judge_documents(docs, labels).collect()} == {1: True, 2: False}
     assert quality_rules.judge_documents(docs.limit(0), labels).count() == 0
+
+
+def test_verdicts_belong_to_rows(spark):
+    good, poor = " ".join(f"w{i}" for i in range(60)), "x " * 60
+    big = 2**60
+    rows = [(big + 1, good, "a"), (None, good, "b"), (big + 1, poor, "c"), (None, poor, "d"), (big + 3, good, "e"), (big + 3, good, "e")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, doc string")
+    labels = spark.createDataFrame([(big + 1, 1)], "doc_id long, quality int")
+    kept = quality_rules.keep_good(docs, labels)
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted((r for r in rows if r[1] == good), key=str)
+    assert [r.doc_id for r in quality_rules.judge_documents(docs, labels).collect()] == [r[0] for r in rows]

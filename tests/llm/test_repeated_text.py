@@ -24,6 +24,8 @@ def texts_with_repeats(seed: int, unit: str, length: int) -> list[tuple[int | No
         rows.append((doc_id, "".join(text)))
     period = "".join(letters[:3])
     rows += [(2000, period * length), (2001, period * length), (2002, None), (2003, ""), (2004, "é" * length)]
+    # Numbers of this size are exact as integers only.
+    rows = [(2**60 + i, text) for i, text in rows]
     return rows + [rows[0], (None, rows[1][1]), (None, None)]
 
 

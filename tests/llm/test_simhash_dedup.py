@@ -55,11 +55,9 @@ def test_anchors_meet_for_every_small_difference():
         for i in range(len(b)):
             for p in rng.choice(64, bits, replace=False):
                 b[i] ^= np.uint64(1 << int(p)).view(np.int64)
-        nodes = np.arange(len(a))
-        home = simhash_dedup.anchor_rows(a, nodes).query("home")
-        near = simhash_dedup.anchor_rows(b, nodes)
-        met = home.merge(near, on=["anchor", "node"])
-        assert set(met["node"]) == set(nodes)
+        home = simhash_dedup.anchor_rows(a).query("home")
+        met = home.merge(simhash_dedup.anchor_rows(b), on="anchor")
+        assert set(zip(a, b)) <= set(zip(met["fingerprint_x"], met["fingerprint_y"]))
 
 
 def test_empty_table(spark):
@@ -68,7 +66,17 @@ def test_empty_table(spark):
 
 
 def test_one_document_of_each_group_stays(spark):
-    rows = [(5, "a b c d", "x"), (2, "A b  c d", "y"), (9, "something else here now", None)]
-    kept = simhash_dedup.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string, source string"))
-    assert kept.columns == ["doc_id", "text", "source"]
-    assert sorted(r.doc_id for r in kept.collect()) == [2, 9]
+    big = 2**60
+    rows = [(big + 5, "a b c d", "x"), (big + 2, "A b  c d", "y"), (big + 9, "something else here now", None), (None, "a B c d", "x")]
+    rows += [(None, "no other text is like this one", "x"), rows[2], (big + 2, "the same id with its own text", "z")]
+    kept = simhash_dedup.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string, row string"))
+    assert kept.columns == ["doc_id", "text", "row"]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted((rows[i] for i in (1, 2, 4, 6)), key=str)
+
+
+def test_large_ids_beside_a_missing_one(spark):
+    rows = [(2**60 + 1, "a b c d"), (None, "a b c d"), (2**60 + 3, "other words than these"), (None, "alone with no id")]
+    got = simhash_dedup.simhash_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    pairs = {(r.doc_id, r.component_id) for r in got}
+    assert len(got) == 4
+    assert pairs == {(2**60 + 1, 2**60 + 1), (None, 2**60 + 1), (2**60 + 3, 2**60 + 3), (None, None)}
