@@ -41,12 +41,13 @@ _GROUPS = (
 _NATIONAL = r"(?<![A-Za-z0-9+.-])(?:\([0-9]{2,5}\)[\x20-]?|0[0-9]{1,4}[\x20/-]|[0-9]{3}[\x20.-](?=[0-9]{3}[\x20.-][0-9]{4}))[0-9]{3,8}(?:[\x20.-][0-9]{2,5}){0,3}(?![A-Za-z0-9])"
 _SAYS = r"(?i:password|passwd|pwd|passphrase|passcode|pin|secret|token|key)\x20(?i:is|was):?\x20"
 _SAID = rf"(?<={_SAYS})[\"']?[^\x20\x09-\x0D\"']{{3,}}[^\x20\x09-\x0D\"'.,;:!?)]"
-_PATTERNS = [(0, _EMAIL), (1, _IP), (2, _CARD), (3, _PHONE), (4, _TOKEN), (5, _ASSIGNED), (6, _GROUPS), (7, _NATIONAL), (8, _SAID)]
+_IP6 = r"(?<![A-Za-z0-9:.])(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}(?![A-Za-z0-9:])|(?<![A-Za-z0-9:.])(?=[0-9A-Fa-f:]*[0-9])(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6}(?![A-Za-z0-9:])"
+_PATTERNS = [(0, _EMAIL), (1, _IP), (2, _CARD), (3, _PHONE), (4, _TOKEN), (5, _ASSIGNED), (6, _GROUPS), (7, _NATIONAL), (8, _SAID), (9, _IP6)]
 # Generators whose hits may start with a blank or quote that is not part of the value.
 _QUOTED = (5, 8)
 _KEYWORD = r"(?i)(?:pass|pwd|token|secret|key|ssn|social|iban|account|passport|tax)[A-Za-z_ ]{0,12}[\"'\x20:=#]{1,5}$"
 _CONTEXT = 32
-FEATURES = ["f_length", "f_digits", "f_upper", "f_lower", "f_marks", "f_distinct", "f_switches", "f_keyword", "f_assigned", "f_blanks", "f_area"]
+FEATURES = ["f_length", "f_digits", "f_upper", "f_lower", "f_marks", "f_distinct", "f_switches", "f_keyword", "f_assigned", "f_blanks", "f_area", "f_beyond_hex", "f_colons"]
 MIN_PRECISION = 0.99
 
 
@@ -65,6 +66,8 @@ def with_features(candidates: DataFrame) -> DataFrame:
             "f_marks": _count("hit", "[^A-Za-z0-9]"),
             "f_distinct": F.size(F.array_distinct(F.split("hit", ""))).cast("double"),
             "f_switches": _count("hit", "[0-9][A-Za-z]|[A-Za-z](?=[0-9])"),
+            "f_beyond_hex": _count("hit", "[G-Zg-z]"),
+            "f_colons": _count("hit", ":"),
             "f_keyword": F.col("before").rlike(_KEYWORD).cast("double"),
             "f_blanks": _count("hit", "\\x20"),
             "f_area": F.col("hit").rlike(r"^(?:\([0-9]+\)|0[0-9]+[\x20/-]|[0-9]{3}[\x20.-][0-9]{3}[\x20.-][0-9]{4}$)").cast("double"),
@@ -98,8 +101,12 @@ def made_up_examples(rows: int = 4500, seed: int = 11) -> list[tuple[str, str, b
         lambda: (prose() + rng.choice(["", "call ", "phone: "]), f"({pick(digit, 3)}) {pick(digit, 3)}-{pick(digit, 4)}"),
         lambda: (prose() + rng.choice(["", "call ", "phone: "]), rng.choice(["-", ".", " "]).join([pick(digit, 3), pick(digit, 3), pick(digit, 4)])),
         lambda: (prose() + rng.choice(["", "call ", "phone: "]), f"0{pick(digit, rng.randint(2, 3))}{rng.choice(' /-')}{pick(digit, rng.randint(6, 8))}"),
+        lambda: (prose() + rng.choice(["", "from ", "address: "]), ":".join(pick(hexa, rng.randint(1, 4)) for _ in range(8))),
+        lambda: (prose() + rng.choice(["", "from ", "address: "]), f"{pick(hexa, 4)}:{pick(hexa, rng.randint(2, 4))}::{pick(hexa, rng.randint(1, 4))}"),
     ]
     harmless = [
+        lambda: (prose() + rng.choice(["", "commit ", "revision "]), pick(hexa, rng.choice([10, 12, 40, 64]))),
+        lambda: (prose() + rng.choice(["", "id ", "uuid: "]), "-".join(pick(hexa, n) for n in (8, 4, 4, 4, 12))),
         lambda: (prose(), f"20{pick(digit, 2)}-{rng.randint(10, 12)}-{rng.randint(10, 28)}"),
         lambda: (prose() + rng.choice(["", "number ", "order: ", "= "]), pick(digit, rng.randint(8, 19))),
         lambda: (prose(), word() + pick(digit, rng.randint(1, 4)) + word()),
@@ -178,7 +185,7 @@ def find_spans(docs: DataFrame) -> DataFrame:
     digit, at = F.col("body").rlike("[0-9]"), F.contains("body", F.lit("@"))
     assigned = F.col("body").rlike("[=:]")
     worth = {0: at, 1: digit, 2: digit, 3: digit & F.contains("body", F.lit("+")), 4: digit, 5: assigned, 6: digit, 7: digit}
-    worth[8] = F.col("body").rlike(_SAYS)
+    worth |= {8: F.col("body").rlike(_SAYS), 9: F.col("body").rlike("[0-9A-Fa-f]::?[0-9A-Fa-f]")}
     hits = F.concat(*(_hits(n, p, worth[n]) for n, p in _PATTERNS))
     rows = (
         body.select("row", "doc_id", F.xxhash64("body").alias("text_key"), F.explode_outer(hits).alias("h"))
@@ -255,10 +262,11 @@ def redact(docs: DataFrame) -> DataFrame:
     some = docs.where(likely)
     spans = find_spans(some).where(F.size("spans") > 0).dropDuplicates(["doc_id", "text_key"])
     spans = spans.select(F.col("doc_id").alias("span_doc"), "text_key", F.col("spans").alias("found_spans"))
-    joined = some.join(
-        spans, F.col("doc_id").eqNullSafe(F.col("span_doc")) & (F.xxhash64("text") == F.col("text_key")), "left"
+    # All columns travel as one, so that their names cannot clash with those of the spans.
+    joined = some.select(F.struct("*").alias("doc")).join(
+        spans, F.col("doc.doc_id").eqNullSafe(F.col("span_doc")) & (F.xxhash64("doc.text") == F.col("text_key")), "left"
     )
-    text, found = F.col("text"), F.col("found_spans")
+    text, found = F.col("doc.text"), F.col("found_spans")
     ends = F.transform(found, lambda s: s["end"])
 
     def marked(s: Column, i: Column) -> Column:
@@ -271,5 +279,7 @@ def redact(docs: DataFrame) -> DataFrame:
     clean = F.when(found.isNull(), text).otherwise(F.concat(F.array_join(F.transform(found, marked), ""), tail))
     changed = {"text": clean}
     if "n_chars" in docs.columns:
-        changed["n_chars"] = F.when(found.isNull(), F.col("n_chars")).otherwise(F.length(clean)).cast(docs.schema["n_chars"].dataType)
-    return joined.withColumns(changed).select(*docs.columns).unionByName(docs.where(~likely))
+        n_chars = F.when(found.isNull(), F.col("doc.n_chars")).otherwise(F.length(clean))
+        changed["n_chars"] = n_chars.cast(docs.schema["n_chars"].dataType)
+    columns = [changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns]
+    return joined.select(*columns).unionByName(docs.where(~likely))

@@ -87,3 +87,19 @@ def test_printed_numbers_and_told_passwords_are_redacted(spark):
     }
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {r.doc_id: r.text for r in p.redact(docs).collect()} == {i: new or old for i, (old, new) in enumerate(texts.items())}
+
+
+def test_hashes_stay_and_whole_addresses_go(spark):
+    # Made up for the test, like the column names that the spans use as well.
+    texts = {
+        "fixed in commit 3f786850e387550fdab836ed7e6dc881de23001b today": None,
+        "the row 123e4567-e89b-42d3-a456-556642440000 was read": None,
+        "came from 2001:db8:85a3:8d3:1319:8a2e:370:7348 at noon": "came from <SECRET> at noon",
+        "came from 2001:db8::7348 at noon": "came from <SECRET> at noon",
+        "at 12:30:45 it rained": None,
+    }
+    rows = [(t, "x", "y", 2**60 + i) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "text string, text_key string, found_spans string, doc_id long")
+    out = p.redact(docs)
+    assert out.columns == docs.columns
+    assert {r.doc_id: r.text for r in out.collect()} == {2**60 + i: new or old for i, (old, new) in enumerate(texts.items())}
