@@ -14,30 +14,36 @@ from __future__ import annotations
 import hashlib
 import re
 import sys
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewscope.llm.tables import read_pages
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Attributes up to the end of their tag; a tag that is never closed ends where the next
+# one starts, so that each character is looked at a bounded number of times.
+_REST = r"(?:[^<>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+(?:>|(?=<)|\Z)"
 # Comments, raw elements with their content, declarations and tags; an unclosed comment
 # or raw element reaches to the end of the page.
 _TOKEN = re.compile(
     r"<!--(?:.*?-->|.*)"
-    r"|<(?P<raw>script|style|noscript|template|svg|iframe|textarea|title)\b[^>]*+>(?:.*?</(?P=raw)\s*+>|.*)"
+    rf"|<(?P<raw>script|style|noscript|template|svg|iframe|textarea|title)\b{_REST}(?:.*?</(?P=raw)\s*+>|.*)"
     r"|<[!?][^>]*+>?"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)>",
+    rf"|<(?P<end>/?)(?P<tag>[a-z][^\s/<>]*+)(?P<attributes>{_REST})",
     re.IGNORECASE | re.DOTALL,
 )
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 # Tags that can hold an article.
 _CONTAINERS = frozenset("body main article section div td center nav aside footer header form dialog".split())
+# Lists are looked at only if their names say that they are not the article.
+_LISTS = frozenset("ul ol dl".split())
 _NOT_TEXT = frozenset("nav aside footer form dialog select button menu".split())
 # Tags that end a block of text.
 _BLOCKS = _CONTAINERS | _NOT_TEXT | frozenset(
@@ -47,7 +53,7 @@ _BLOCKS = _CONTAINERS | _NOT_TEXT | frozenset(
 _WORDS = (
     r"(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|sidebar|side|widget|footer|masthead"
     r"|cookies?|consent|notice|popup|modal|newsletter|subscribe|signup|login|search|share|sharing|social|related|recommend\w*"
-    r"|comments?|respond|replies|disqus|pagination|pager|toolbar)"
+    r"|more[_-](?:stories|articles|posts|news|reading)|teasers?|discussions?|reactions?|comments?|respond|replies|disqus|pagination|pager|toolbar)"
 )
 _BOILERPLATE = re.compile(
     rf"(?:^|[\s_-]){_WORDS}(?:$|[\s_-])|(?:^|\s)(?:navigation|complementary|contentinfo|search|dialog)(?:$|\s)", re.IGNORECASE
@@ -58,6 +64,7 @@ _PLACE = r"(?:main|left|right|top|bottom|site|page|area|section|wrapper|containe
 _ID_WORD = re.compile(rf"(?P<other>{_WORDS})|{_PLACE}", re.IGNORECASE)
 # Parts that are long running text and still not the article, wherever they are.
 _OTHER_TEXT = re.compile(rf"(?:^|\s)(?:comments?|respond|replies|disqus|sidebar)(?:[_-]{_PLACE})*(?:$|\s)", re.IGNORECASE)
+_DISCUSSION = re.compile(r"(?:^|[\s_-])(?:discussions?|reactions?)(?:$|[\s_-])", re.IGNORECASE)
 # So many characters outside links are running text.
 _RUNNING = 80
 _MAX_PATH = 400
@@ -95,14 +102,36 @@ def _by_name(tag: str, names: dict[str, str], in_article: bool) -> tuple[bool, b
         return False, False
     titled = tag == "section" or "section" in classes.split()
     certain = _OTHER_TEXT.search(classes) or not titled and _OTHER_TEXT.search(slug)
+    # Papers have a section of that name, too.
+    certain = certain or not in_article and _DISCUSSION.search(f"{classes} {slug}")
     doubtful = not certain and (in_article or titled)
     return not doubtful, doubtful
 
 
+def _choose_headline(found: list[_Container]) -> None:
+    """Of several headlines, keep those in the article, or else the last one before the running text."""
+    with_one = [c for c in found if c.headline]
+    kept = [c for c in with_one if c.in_article]
+    if not kept and with_one:
+        text = min((c.blocks[0][0] for c in found if c.longest >= _RUNNING), default=0)
+        kept = [c for c in with_one if c.blocks[0][0] <= text][-1:] or with_one[:1]
+    for c in with_one:
+        c.headline = c in kept
+
+
 def _settle(found: list[_Container]) -> None:
     """Skip doubtful parts that are short or mostly links; score and widen the others."""
     for c in reversed(found[1:]):
         c.above.balance += c.balance
+    # A header outside the article is the site's, unless it has the only headline.
+    header: dict[_Container, _Container] = {}
+    for c in found[1:]:
+        if not c.in_article and (c.tag == "header" or c.above in header):
+            header[c] = header.get(c.above, c)
+    only = not any(c.in_article or (c.headline and c not in header) for c in found)
+    titled = {header[c] for c in header if c.headline} if only else set()
+    for c in set(header.values()) - titled:
+        c.skipped = True
     for c in found:
         c.skipped = c.skipped or (c.doubtful and c.balance < _RUNNING) or (c.above is not None and c.above.skipped)
         if c.skipped:
@@ -110,6 +139,7 @@ def _settle(found: list[_Container]) -> None:
             c.worth, c.longest, c.headline = 0, 0, False
         elif c.above is not None and (c.above.worth or (c.above.in_article and c.tag != "article")):
             c.wide = c.above.wide
+    _choose_headline(found)
     for c in reversed(found):
         c.score += c.worth
         if c.above is not None:
@@ -137,6 +167,7 @@ def containers(html: str | None) -> list[_Container]:
     text: list[str] = []
     linked = at = number = 0
     in_link = in_headline = False
+    opened: Counter[str] = Counter()
 
     def close_block() -> None:
         nonlocal linked, number
@@ -170,22 +201,25 @@ def containers(html: str | None) -> list[_Container]:
         elif tag in _BLOCKS:
             close_block()
             in_link, in_headline = False, tag == "h1" and not m["end"]
-            if tag in _CONTAINERS or tag in _NOT_TEXT:
-                if m["end"]:
-                    depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
-                    if depth:
-                        del stack[depth:]
-                else:
-                    names = {k.lower(): a or b or c for k, a, b, c in _NAMES.findall(m["attributes"])} if m["attributes"] else {}
-                    above = stack[-1]
-                    skipped = above.skipped or tag in _NOT_TEXT or (tag == "header" and len(stack) < 3)
-                    in_article, doubtful = above.in_article, False
-                    if tag in ("main", "article") or names.get("role", "").lower() == "main":
-                        in_article = True
-                    elif tag != "body" and not skipped:
-                        skipped, doubtful = _by_name(tag, names, in_article)
+            if m["end"]:
+                while opened[tag]:
+                    top = stack.pop()
+                    opened[top.tag] -= 1
+                    if top.tag == tag:
+                        break
+            elif tag in _CONTAINERS or tag in _NOT_TEXT or tag in _LISTS:
+                names = {k.lower(): a or b or c for k, a, b, c in _NAMES.findall(m["attributes"])}
+                above = stack[-1]
+                skipped, in_article, doubtful = above.skipped or tag in _NOT_TEXT, above.in_article, False
+                if tag in ("main", "article") or names.get("role", "").lower() == "main":
+                    in_article = True
+                elif tag != "body" and not skipped:
+                    skipped, doubtful = _by_name(tag, names, in_article)
+                # A list within a listed one is followed as well, to find the end of the outer one.
+                if tag not in _LISTS or opened[tag] or (not above.skipped and (skipped or doubtful)):
                     stack.append(_Container(above, tag, _step(above.path, tag, names), skipped, in_article, doubtful))
                     found.append(stack[-1])
+                    opened[tag] += 1
     text.append(html[at:])
     close_block()
     _settle(found)
@@ -219,11 +253,12 @@ def _vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"host": pdf["host"], "path": [p for p, _ in found], "score": [s for _, s in found]})
 
 
-def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        paths = pdf["path"].astype(object).where(pdf["path"].notna(), None)
-        text = [main_text(h, p) for h, p in zip(pdf["html"], paths)]
-        yield pd.DataFrame({"page_id": pdf["page_id"], "url": pdf["url"], "text": text, "n_chars": [len(t) for t in text]})
+def _main_texts(html: Column, path: Column) -> Column:
+    @F.pandas_udf("string")
+    def extract(pages: pd.Series, paths: pd.Series) -> pd.Series:
+        return pd.Series([main_text(h, p) for h, p in zip(pages, paths.astype(object).where(paths.notna(), None))], dtype=object)
+
+    return extract(html, path)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -248,8 +283,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
     # A host may have a large share of all pages: its path is copied to several join keys.
     winners = winners.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(_HOST_PARTS - 1))))
     pages = pages.withColumn("part", F.pmod(F.xxhash64("page_id"), F.lit(_HOST_PARTS)).cast("int"))
-    return pages.join(winners, ["host", "part"], "left").select("page_id", "url", "html", "path").mapInPandas(
-        _extract, "page_id long, url string, text string, n_chars long"
+    return (
+        pages.join(winners, ["host", "part"], "left")
+        .select("page_id", "url", _main_texts(F.col("html"), F.col("path")).alias("text"))
+        .withColumn("n_chars", F.length("text").cast("long"))
     )
 
 

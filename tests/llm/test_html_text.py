@@ -1,5 +1,9 @@
 """Main texts of pages built here, whose article is known."""
 
+import time
+
+import pytest
+
 from brewscope.llm import html_text
 
 PAGE = """<!DOCTYPE html><HTML><head><title>T</title><script>var a="</p><p>no";</script><style>p{{}}</style></head><body class="b1">
@@ -69,5 +73,41 @@ def test_headline_lead_and_smaller_sections_stay():
             assert html_text.main_text(page, path) == f"Headline\nLead.\n{long.strip()}\n{short}"
 
 
+TOLD = "This article tells the whole story in long sentences, one after the other. " * 5
+
+
+@pytest.mark.parametrize("body", [
+    '<div class=wrap><header><h1>Site name</h1><p>All the news that we could find for you today, each day anew.</p></header>{article}</div>',
+    '<div class=wrap><header><div class=brand><h1>Site name</h1></div></header><div class=text><h1>Headline</h1><p>{told}</p></div></div>',
+    '<div class=logo><h1>Site name</h1></div>{article}',
+    '{article}<ol class="comment-list"><li>First, a long comment: {told}<ol><li>Reply {told}</ol><li>Another {told}</ol>',
+    '{article}<section class="discussion"><p>A reader says: {told}</p></section>',
+    '{article}<div class="more-stories"><p>Another story: {told}</p></div>',
+])
+def test_site_headers_and_comments_are_left_out(body):
+    article = f"<article><header><h1>Headline</h1></header><p>{TOLD}</p></article>"
+    page = f"<body>{body.format(article=article, told=TOLD)}</body>"
+    for path in (None, html_text.best_path(page)[0]):
+        assert html_text.main_text(page, path) == f"Headline\n{TOLD.strip()}"
+
+
+def test_lists_of_the_article_stay():
+    page = f"<body><article><p>{TOLD}</p><ul class=steps><li>One<ul><li>Two</ul></ul><p>End</p></article></body>"
+    assert html_text.main_text(page, None) == f"{TOLD.strip()}\nOne\nTwo\nEnd"
+
+
+@pytest.mark.parametrize("junk", ["<a ", "<a '", '<a b="', "<script ", "<div>", "</section><div>", "<!", "<", "<p", "<ul><li>"])
+def test_broken_pages_take_linear_time(junk):
+    start = time.monotonic()
+    html_text.main_text(f"<body><p>{TOLD}</p>" + junk * (1_000_000 // len(junk)), None)
+    assert time.monotonic() - start < 20
+
+
+def test_large_ids_beside_a_missing_one(spark):
+    rows = [(2**60 + 1, "https://h.example/a", "<p>é 𝒳"), (None, None, "<p>b")]
+    got = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {(r.page_id, r.text, r.n_chars) for r in got} == {(2**60 + 1, "é 𝒳", 3), (None, "b", 1)}
+
+
 def test_empty_table(spark):
     assert html_text.extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
