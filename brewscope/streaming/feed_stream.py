@@ -1,13 +1,12 @@
 """Continuous ingestion of purchase drops, and batch-wise refresh of the current
 purchase table.
 
-Both keep the current table under a `VersionedRoot`. Each batch merges its rows into
-the current version with the idempotent keyed merge of `brewscope.operators.merge`
-and commits a new version tagged with its progress (the stream's batch id, or the
-latest loaded_at consumed). A restart reads the tag of the newest committed version
-and carries on from there: a batch whose version was committed is skipped, one that
-was cut off is redone, and because the merge is idempotent a redone or repeated
-line changes nothing.
+Both add the keyed rows of each batch to a log under a `VersionedRoot`, from which the
+idempotent merge of `brewscope.operators.merge` reads the current table. A version is
+tagged with its progress (the stream's batch id, or the latest loaded_at consumed). A
+restart reads the tag of the newest committed version and carries on from there: a batch
+whose version was committed is skipped, one that was cut off is redone, and a redone or
+repeated line changes nothing.
 """
 
 from __future__ import annotations
@@ -31,47 +30,66 @@ from brewscope.sources.tables import SCHEMAS
 
 TABLE = "purchases"
 QUARANTINE = "quarantine"
+WHOLE = "whole"
 
 
-def _batch_tag(batch_id: int) -> str:
-    return f"batch={batch_id}"
+class PurchaseLog:
+    """The current purchase table under `root`, kept as the keyed rows of each batch.
 
+    A batch adds only its own rows, so its cost does not depend on the table's size. Reading
+    picks each purchase's latest row from the last whole version on; compact() writes such
+    a version. A version's tag records the progress that it brings, such as a batch number.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = VersionedRoot(spark, root)
+
+    def progress(self) -> str:
+        """What the latest version recorded; empty before the first one."""
+        return self.root.tag_of(self.root.current()).removesuffix(f",{WHOLE}")
+
+    def add(self, keyed: DataFrame, progress: str, **beside: DataFrame) -> None:
+        self.root.write({TABLE: keyed, **beside}, tag=progress)
+
+    def add_whole(self, keyed: DataFrame, progress: str) -> None:
+        self.root.write({TABLE: keyed}, tag=f"{progress},{WHOLE}")
 
-def _committed_batch(root: VersionedRoot) -> int:
-    tag = root.tag_of(root.current())
-    return int(tag.split("=", 1)[1]) if tag.startswith("batch=") else -1
+    def compact(self) -> None:
+        """Write the current rows as one version, which later reads start from."""
+        self.add_whole(self.keyed(), self.progress())
 
+    def keyed(self) -> DataFrame:
+        versions = self.root.committed()
+        whole = [i for i, v in enumerate(versions) if self.root.tag_of(v).endswith(WHOLE)]
+        live = versions[whole[-1] if whole else 0 :]
+        return merge_keyed(self.spark.read.parquet(*(self.root.path(v, TABLE) for v in live)))
 
-class PurchaseFeedStream:
+    def table(self) -> DataFrame:
+        return public_rows(self.keyed())
+
+
+class PurchaseFeedStream(PurchaseLog):
     """Structured Streaming ingestion of purchase drop files into `root`.
 
-    `purchases` is the starting table. Each micro-batch parses its lines, writes the
-    rejected ones to the quarantine table of its version and the merged purchase
-    table beside it, then commits. Progress of the file source is checkpointed under
-    `root/_stream`.
+    `purchases` is the starting table, stored before the first batch. Each micro-batch
+    parses its lines, writes the accepted ones and the quarantine as one version, and
+    commits it. Progress of the file source is checkpointed under `root/_stream`.
     """
 
     def __init__(self, spark: SparkSession, root: str, purchases: DataFrame):
-        self.spark = spark
-        self.root = VersionedRoot(spark, root)
+        super().__init__(spark, root)
         self.checkpoint = f"{root.rstrip('/')}/_stream"
         self.purchases = purchases
 
-    def _current_keyed(self) -> DataFrame:
-        if self.root.current() is None:
-            return merge_keyed(keyed_from_purchases(self.purchases))
-        return self.root.read(TABLE)
-
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= _committed_batch(self.root):
+        if batch_id <= int(self.progress()):
             return  # committed before a restart; the source replays it once
         # Parsed once and stored: the accepted and the rejected lines both read it.
         checkpoint_dir(self.spark)
         parsed = fd.parse_lines(batch).checkpoint()
-        accepted = fd.accepted_from_lines(parsed)
-        rejected = fd.quarantine_from_lines(parsed)
-        merged = merge_keyed(self._current_keyed(), keyed_from_feed(accepted))
-        self.root.write({TABLE: merged, QUARANTINE: rejected}, tag=_batch_tag(batch_id))
+        accepted = keyed_from_feed(fd.accepted_from_lines(parsed))
+        self.add(accepted, str(batch_id), **{QUARANTINE: fd.quarantine_from_lines(parsed)})
 
     def start(
         self,
@@ -80,11 +98,10 @@ class PurchaseFeedStream:
         files_per_batch: int | None = None,
         available_now: bool = True,
     ) -> StreamingQuery:
-        """Stream the drop files in `source_dir` whose names match `file_glob`.
-
-        Every batch writes the purchase table once, so by default a batch takes all
-        files that wait; `files_per_batch` bounds it where a backlog is too large.
-        """
+        """Stream the drop files in `source_dir` whose names match `file_glob`; a batch takes
+        at most `files_per_batch` of them."""
+        if self.root.current() is None:
+            self.add_whole(keyed_from_purchases(self.purchases), "-1")
         reader = self.spark.readStream.schema(SCHEMAS["purchase_feed"]).option("pathGlobFilter", file_glob)
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -94,82 +111,40 @@ class PurchaseFeedStream:
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
         return writer.start()
 
-    def table(self) -> DataFrame:
-        return public_rows(self._current_keyed())
-
     def quarantine(self) -> DataFrame:
         """Rejected lines of every committed batch, one row per distinct line."""
-        parts = [self.spark.read.parquet(self.root.path(v, QUARANTINE)) for v in self.root.committed()]
-        if not parts:
+        batches = [v for v in self.root.committed() if not self.root.tag_of(v).endswith(WHOLE)]
+        if not batches:
             schema = "feed_file string, line_no long, ingested_at timestamp, reason string, raw_line string"
             return self.spark.createDataFrame([], schema)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out.dropDuplicates(fd.LINE_KEY)
-
-
-_EPOCH = dt.datetime(1970, 1, 1)
-_MICRO = dt.timedelta(microseconds=1)
-
-
-def _hwm_tag(hwm: dt.datetime, rows: int) -> str:
-    # The session's wall-clock value, in whole microseconds, and the rows loaded at it.
-    return f"hwm={(hwm - _EPOCH) // _MICRO}_{rows}"
-
+        return self.spark.read.parquet(*(self.root.path(v, QUARANTINE) for v in batches)).dropDuplicates(fd.LINE_KEY)
 
-def _committed_hwm(root: VersionedRoot) -> tuple[dt.datetime | None, int]:
-    tag = root.tag_of(root.current())
-    if not tag.startswith("hwm="):
-        return None, 0
-    mark, _, rows = tag.split("=", 1)[1].partition("_")
-    return _EPOCH + int(mark) * _MICRO, int(rows or -1)
 
-
-class IncrementalPurchaseRefresh:
+class IncrementalPurchaseRefresh(PurchaseLog):
     """Keeps the current purchase table under `root` up to date from stored rows,
     consumed in windows of loaded_at.
 
-    The committed version's tag records the latest loaded_at merged and how many rows had
-    it. A rerun merges the rows loaded from that moment on; those of the moment itself are
-    read again if their number has changed, which the merge allows. Rows dated long before they were loaded are merged like
-    any other, since only loaded_at decides the batch.
+    A version records the latest loaded_at that it merged, in microseconds of UTC so that
+    clocks may be set back, and how many rows had it. A rerun takes the rows loaded from
+    that moment on; those of the moment itself are read again if their number has changed,
+    which the merge allows. Rows dated long before they were loaded are merged like any
+    other, since only loaded_at decides the batch.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = VersionedRoot(spark, root)
-
-    def progress(self) -> dt.datetime | None:
-        return _committed_hwm(self.root)[0]
-
     def run(self, purchases: DataFrame, window: dt.timedelta, max_batches: int | None = None) -> int:
         """Merge pending rows in loaded_at windows of `window`; returns batches run."""
+        loaded = F.unix_micros("loaded_at")
+        at = lambda micros: F.timestamp_micros(F.lit(micros))
         # One row of bounds; the loop below runs once per window, not per row.
-        hi = purchases.agg(F.max("loaded_at").alias("hi")).first()["hi"]
+        low, high = purchases.agg(F.min(loaded), F.max(loaded)).first()
         done = 0
-        while hi is not None and (max_batches is None or done < max_batches):
-            hwm, rows = _committed_hwm(self.root)
-            if hwm is not None and hwm >= hi and purchases.where(F.col("loaded_at") == F.lit(hwm)).count() == rows:
+        while high is not None and (max_batches is None or done < max_batches):
+            mark, rows = (int(x) for x in (self.progress() or f"{low}_-1").split("_"))
+            if mark >= high and purchases.where(F.col("loaded_at") == at(mark)).count() == rows:
                 break
-            if hwm is None:
-                lo_row = purchases.agg(F.min("loaded_at").alias("lo")).first()["lo"]
-                upper = lo_row + window
-                batch = purchases.where(F.col("loaded_at") <= F.lit(upper))
-                base = None
-            else:
-                upper = hwm + window
-                batch = purchases.where(
-                    (F.col("loaded_at") >= F.lit(hwm)) & (F.col("loaded_at") <= F.lit(upper))
-                )
-                base = self.root.read(TABLE)
-            upper = min(upper, hi)
-            keyed = keyed_from_purchases(batch)
-            merged = merge_keyed(keyed) if base is None else merge_keyed(base, keyed)
-            at_mark = purchases.where(F.col("loaded_at") == F.lit(upper)).count()
-            self.root.write({TABLE: merged}, tag=_hwm_tag(upper, at_mark))
+            upper = min(mark + window // dt.timedelta(microseconds=1), high)
+            batch = purchases.where(F.col("loaded_at").between(at(mark), at(upper)))
+            at_mark = purchases.where(F.col("loaded_at") == at(upper)).count()
+            self.add(keyed_from_purchases(batch), f"{upper}_{at_mark}")
             done += 1
         return done
-
-    def table(self) -> DataFrame:
-        return public_rows(self.root.read(TABLE))

@@ -46,6 +46,8 @@ def test_stream_restart_and_redelivery(spark, scratch):
     feed_df = read_table(spark, folder, "purchase_feed")
     expected = merge_purchase_feed(current_purchases(purchases), fd.accepted_purchases(feed_df))
     assert _rows(stream.table()) == _rows(expected)
+    stream.compact()
+    assert _rows(stream.table()) == _rows(expected)
     assert _rows(stream.quarantine().select(*fd.LINE_KEY)) == _rows(fd.feed_quarantine(feed_df).select(*fd.LINE_KEY))
 
 
@@ -79,3 +81,33 @@ def test_feed_may_be_a_file_or_a_folder(spark, scratch):
     expected = _rows(jobs.merge_purchase_feed(spark, folder))
     assert _rows(jobs.stream_purchase_feed(spark, folder)) == expected
     assert _rows(jobs.stream_purchase_feed(spark, scratch)) == expected
+
+
+def test_a_batch_writes_only_its_own_rows(spark, scratch):
+    folder = compare.data_dir("sf0.001")
+    feed = read_table(spark, folder, "purchase_feed")
+    purchases = read_table(spark, folder, "purchases")
+    stream = PurchaseFeedStream(spark, os.path.join(scratch, "table"), purchases)
+    feed.limit(5).write.parquet(os.path.join(scratch, "drops"))
+    stream.start(os.path.join(scratch, "drops")).awaitTermination()
+    newest = spark.read.parquet(stream.root.path(stream.root.current(), "purchases"))
+    assert newest.count() <= 5 < stream.table().count()
+
+
+def test_incremental_refresh_when_clocks_are_set_back(spark, scratch):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # The hour from 05:00 to 06:00 UTC has the same clock times as the one after it.
+        times = ["05:30", "05:50", "06:10", "06:40", "07:10"]
+        rows = ", ".join(f"({i}L, timestamp'2024-11-03T{t}:00Z')" for i, t in enumerate(times))
+        stored = spark.sql(
+            "SELECT id AS purchase_id, date'2024-11-03' AS purchase_date, 1L AS product_id, 1L AS shopper_id, "
+            f"1.00BD AS total, 5.00BD AS rating, at AS loaded_at FROM VALUES {rows} AS t(id, at)"
+        )
+        refresh = IncrementalPurchaseRefresh(spark, scratch)
+        for seen in range(1, len(times) + 1):
+            refresh.run(stored.where(F.col("purchase_id") < seen), dt.timedelta(minutes=15))
+            assert refresh.table().count() == seen
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
