@@ -502,6 +502,16 @@ def store_tables(spark: SparkSession, folder: str, out: str | None = None, datab
     return st.store_tables(spark, t, _out(spark, "store_tables", out), database)
 
 
+def store_purchases_by_shopper(
+    spark: SparkSession, folder: str, out: str | None = None, database: str = "brewscope"
+) -> DataFrame:
+    """Stores the current purchases by shopper as `<database>.purchases_by_shopper` and
+    returns each shopper's summary, read from that table."""
+    purchases = current_purchases(read_table(spark, folder, "purchases"))
+    stored = st.store_by_shopper(purchases, _out(spark, "store_purchases_by_shopper", out), database)
+    return sh.purchase_summary(stored, read_table(spark, folder, "shoppers"))
+
+
 def analysis_views(spark: SparkSession, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The ten analysis views over a set of stored tables."""
     enriched = model.sales_enriched(tables["purchases"], tables["shoppers"], tables["markets"], tables["product_catalog"])

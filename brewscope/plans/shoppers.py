@@ -238,6 +238,25 @@ def approx_cltv_decile_bounds(profile: DataFrame, accuracy: int = 10_000) -> Dat
     )
 
 
+def purchase_summary(purchases: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """Number, first and last date and total of the purchases of every shopper, also of
+    those without any. Over the table stored by shopper it doesn't shuffle purchases."""
+    bought = purchases.groupBy("shopper_id").agg(
+        F.count(F.lit(1)).alias("purchase_rows"),
+        F.min("purchase_date").alias("first_purchase_date"),
+        F.max("purchase_date").alias("last_purchase_date"),
+        F.sum("total").cast("decimal(20,2)").alias("spend"),
+    )
+    return shoppers.join(bought, "shopper_id", "left").select(
+        "shopper_id",
+        "shopper_name",
+        F.coalesce("purchase_rows", F.lit(0)).cast("long").alias("purchase_rows"),
+        "first_purchase_date",
+        "last_purchase_date",
+        "spend",
+    )
+
+
 # Reference SQL (DuckDB) for the queries of this module, with plain global windows.
 RFM_CTE = f"""{PROFILE_CTE},
 rfm AS (
@@ -350,3 +369,11 @@ TIME_TO_SECOND_PURCHASE_DAYS_SQL = _t2sp_sql("day_gaps")
 MEDIAN_TIME_TO_SECOND_PURCHASE_SQL = f"""WITH {_GAPS_CTE}
 SELECT count(*) AS repeat_shoppers, CAST(quantile_cont(gap, 0.5) AS DOUBLE) AS median_days FROM row_gaps
 """
+
+PURCHASE_SUMMARY_SQL = f"""WITH {CURRENT_PURCHASES_CTE}
+SELECT s.shopper_id, s.shopper_name, count(p.purchase_id) AS purchase_rows,
+       min(p.purchase_date) AS first_purchase_date, max(p.purchase_date) AS last_purchase_date,
+       CAST(sum(p.total) AS DECIMAL(20,2)) AS spend
+FROM shoppers s LEFT JOIN current_purchases p USING (shopper_id)
+GROUP BY s.shopper_id, s.shopper_name
+"""

@@ -142,6 +142,35 @@ def store_tables(
     return out
 
 
+def store_by_shopper(
+    purchases: DataFrame, location: str, database: str = "brewscope", table: str = "purchases_by_shopper", buckets: int = 64
+) -> DataFrame:
+    """Write `purchases` as the catalog table `<database>.<table>`, in `buckets` parts by
+    shopper, sorted by shopper and date; returns the stored table.
+
+    Joins and sums by shopper then work part by part and leave the purchases where they
+    are, and a filter on one shopper reads one part. The table is written under a name of
+    its own and then takes the place of an earlier one.
+    """
+    spark, version = purchases.sparkSession, new_version()
+    full, staged = f"{database}.{table}", f"{database}.{table}_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    # Rows of a part are brought together so that it gets few files; a part with a very
+    # active shopper is written by several tasks.
+    (
+        purchases.withColumn("_part", F.pmod(F.hash("shopper_id"), F.lit(buckets)))
+        .hint("rebalance", "_part")
+        .drop("_part")
+        .write.bucketBy(buckets, "shopper_id")
+        .sortBy("shopper_id", "purchase_date")
+        .option("path", f"{location.rstrip('/')}/{version}")
+        .saveAsTable(staged)
+    )
+    spark.sql(f"DROP TABLE IF EXISTS {full}")
+    spark.sql(f"ALTER TABLE {staged} RENAME TO {full}")
+    return spark.table(full)
+
+
 def read_stored(spark: SparkSession, database: str, name: str) -> DataFrame:
     df = spark.table(f"{database}.{name}")
     return df.drop("purchase_month") if name == "purchases" else df

@@ -51,3 +51,20 @@ def test_stored_tables_are_readable_by_name_in_few_files(spark, scratch):
     months = purchases.selectExpr("date_format(purchase_date, 'yyyy-MM')").distinct().count()
     assert len(purchases.inputFiles()) <= 2 * months
     assert rows(read_stored(spark, "stored_test", "markets")) == rows(read_table(spark, folder, "markets"))
+
+
+def test_purchases_by_shopper_are_not_shuffled(spark, scratch):
+    folder = compare.data_dir("sf0.001")
+    for _ in range(2):
+        jobs.store_purchases_by_shopper(spark, folder, scratch, "by_shopper_test").collect()
+    stored = spark.table("by_shopper_test.purchases_by_shopper")
+    assert rows(stored) == rows(jobs.curate_purchases(spark, folder))
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan(stored.groupBy("shopper_id").count())
+    shoppers = read_table(spark, folder, "shoppers")
+    joined = plan(stored.hint("merge").join(shoppers, "shopper_id"))
+    assert joined.count("Exchange hashpartitioning") == 1
+    assert "shopper_name" in joined[joined.index("Exchange hashpartitioning") :]
+    one = stored.where("shopper_id = 1")
+    assert "SelectedBucketsCount: 1 out of 64" in plan(one.groupBy("shopper_id").count())
+    assert one.count() == stored.where("shopper_id + 0 = 1").count() > 0
