@@ -4,14 +4,16 @@ while purchases still reference the shopper.
 Id changes are applied one at a time in order of (changed_at, old, new), and each
 one's outcome depends on which ids are live at that moment. Only changes that share
 an id can affect each other, so the changes are split into the connected components
-of the graph whose edges join old and new ids, and each component is replayed in order
-in its own task. Instants are compared as such, not as local clock times, which repeat
+of the graph whose edges join old and new ids, and each component is read in order by one
+task. That task remembers an id only from its first to its last change, so a component
+may be larger than memory. Instants are compared as such, not as local clock times, which repeat
 when clocks are set back.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 
 from brewscope.operators.components import connected_components
 from brewscope.operators.joins import bounded_broadcast
+from brewscope.session import materialise
 
 # The per-task functions of this module run in Python workers. Shipping them by value
 # lets executors run them without this package installed.
@@ -30,45 +33,49 @@ COLLISION = "collision"
 NO_SUCH_ID = "no_such_id"
 
 OUTCOME_COLUMNS = ["old_shopper_id", "new_shopper_id", "changed_at", "outcome", "final_shopper_id"]
-_REPLAY_SCHEMA = (
-    "old_shopper_id long, new_shopper_id long, changed_at long, outcome string, "
-    "final_shopper_id long, owner long"
-)
-
-
-def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Apply one component's changes in order; `live0` marks ids live at the start."""
-    pdf = pdf.sort_values(["changed_at", "old_shopper_id", "new_shopper_id"], kind="stable")
-    live: dict[int, int] = {}  # live id -> the stored shopper id it belongs to
-    for ids, is_live in ((pdf["old_shopper_id"], pdf["old_live0"]), (pdf["new_shopper_id"], pdf["new_live0"])):
-        for i, flag in zip(ids.tolist(), is_live.tolist()):
-            if flag:
-                live[i] = i
-    outcomes, owners = [], []
-    for old, new in zip(pdf["old_shopper_id"].tolist(), pdf["new_shopper_id"].tolist()):
-        if old not in live:
-            outcomes.append(NO_SUCH_ID)
-            owners.append(None)
-        elif new != old and new in live:
-            outcomes.append(COLLISION)
-            owners.append(None)
+_REPLAY_SCHEMA = "old_shopper_id long, new_shopper_id long, changed_at long, outcome string, owner long"
+_ORDER = ["changed_at", "old_shopper_id", "new_shopper_id"]
+
+
+class _Component:
+    """Which ids are live in one component, for as long as changes still name them."""
+
+    def __init__(self) -> None:
+        self.owner: dict[int, int | None] = {}  # the stored shopper that has the id, if any
+
+    def apply(self, old: int, new: int, live: tuple[bool, bool], last: tuple[bool, bool]) -> tuple[str, int | None]:
+        """One change: `live` tells whether its ids are stored, `last` whether no later change names them."""
+        for i, stored in ((old, live[0]), (new, live[1])):
+            self.owner.setdefault(i, i if stored else None)
+        owner = self.owner[old]
+        if owner is None:
+            outcome = NO_SUCH_ID
+        elif new != old and self.owner[new] is not None:
+            outcome, owner = COLLISION, None
         else:
-            owner = live.pop(old)
-            live[new] = owner
-            outcomes.append(APPLIED)
-            owners.append(owner)
-    final_of_owner = {owner: i for i, owner in live.items()}
-    finals = [None if o is None else final_of_owner.get(o) for o in owners]
-    return pd.DataFrame(
-        {
-            "old_shopper_id": pdf["old_shopper_id"].to_numpy(),
-            "new_shopper_id": pdf["new_shopper_id"].to_numpy(),
-            "changed_at": pdf["changed_at"].to_numpy(),
-            "outcome": outcomes,
-            "final_shopper_id": pd.array(finals, dtype="Int64"),
-            "owner": pd.array(owners, dtype="Int64"),
-        }
-    )
+            outcome = APPLIED
+            self.owner[old] = None
+            self.owner[new] = owner
+        for i, done in ((old, last[0]), (new, last[1])):
+            if done:
+                self.owner.pop(i, None)
+        return outcome, owner
+
+
+def _replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Apply changes that come ordered by component and then as they are applied."""
+    name, component = None, _Component()
+    for pdf in batches:
+        found = []
+        columns = ("component", "old_shopper_id", "new_shopper_id", "old_live", "new_live", "old_last", "new_last")
+        for c, old, new, old_live, new_live, old_last, new_last in zip(*(pdf[x].tolist() for x in columns)):
+            if c != name:
+                name, component = c, _Component()
+            found.append(component.apply(old, new, (old_live, new_live), (old_last, new_last)))
+        out = pdf[["old_shopper_id", "new_shopper_id", "changed_at"]].copy()
+        out["outcome"] = [outcome for outcome, _ in found]
+        out["owner"] = pd.array([owner for _, owner in found], dtype="Int64")
+        yield out
 
 
 def replay_rekeys(rekeys: DataFrame, shoppers: DataFrame) -> DataFrame:
@@ -78,21 +85,26 @@ def replay_rekeys(rekeys: DataFrame, shoppers: DataFrame) -> DataFrame:
     comps = connected_components(
         changes.select(F.col("old_shopper_id").alias("a"), F.col("new_shopper_id").alias("b"))
     )
-    ids = changes.select(F.col("old_shopper_id").alias("id")).unionByName(
-        changes.select(F.col("new_shopper_id").alias("id"))
-    ).distinct()
-    live0 = ids.join(shoppers.select(F.col("shopper_id").alias("id")), "id", "left_semi").withColumn(
-        "live0", F.lit(True)
+    order = F.struct(*_ORDER)
+    named = lambda c: changes.select(F.col(c).alias("id"), order.alias("at"))
+    ids = named("old_shopper_id").unionByName(named("new_shopper_id")).groupBy("id").agg(F.max("at").alias("last"))
+    stored = shoppers.select(F.col("shopper_id").alias("id"), F.lit(True).alias("live")).distinct()
+    ids = ids.join(stored, "id", "left").select("id", "last", F.coalesce("live", F.lit(False)).alias("live"))
+    about = lambda which: ids.select(
+        F.col("id").alias(f"{which}_shopper_id"), F.col("live").alias(f"{which}_live"), F.col("last").alias(f"{which}_at")
     )
-    flags = ids.join(live0, "id", "left").select("id", F.coalesce("live0", F.lit(False)).alias("live0"))
     staged = (
-        changes.join(comps.withColumnRenamed("id", "old_shopper_id"), "old_shopper_id", "left")
-        .withColumn("component", F.coalesce("component", "old_shopper_id"))
-        .join(flags.select(F.col("id").alias("old_shopper_id"), F.col("live0").alias("old_live0")), "old_shopper_id")
-        .join(flags.select(F.col("id").alias("new_shopper_id"), F.col("live0").alias("new_live0")), "new_shopper_id")
+        changes.join(comps.withColumnRenamed("id", "old_shopper_id"), "old_shopper_id")
+        .join(about("old"), "old_shopper_id")
+        .join(about("new"), "new_shopper_id")
+        .withColumns({"old_last": F.col("old_at") == order, "new_last": F.col("new_at") == order})
+        .drop("old_at", "new_at")
+    )
+    replayed = materialise(
+        staged.repartition("component").sortWithinPartitions("component", *_ORDER).mapInPandas(_replay, _REPLAY_SCHEMA)
     )
-    replayed = staged.groupBy("component").applyInPandas(_replay, _REPLAY_SCHEMA)
-    return replayed.withColumn("changed_at", F.timestamp_micros("changed_at"))
+    final = replayed.where("owner is not null").groupBy("owner").agg(F.max_by("new_shopper_id", order).alias("final_shopper_id"))
+    return replayed.join(final, "owner", "left").withColumn("changed_at", F.timestamp_micros("changed_at"))
 
 
 def rekey_outcomes(rekeys: DataFrame, shoppers: DataFrame) -> DataFrame:

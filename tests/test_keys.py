@@ -1,6 +1,7 @@
 """Id changes and deletions against a plain one-at-a-time replay (made-up rows)."""
 
 import datetime as dt
+import random
 
 from brewscope.operators import keys
 from brewscope.sources.tables import SCHEMAS
@@ -77,6 +78,24 @@ def test_long_chain_and_clock_change(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
 
 
+def test_random_changes_match_replay(spark):
+    rng = random.Random(8)
+    changes = [(rng.randint(1, 40), rng.randint(1, 60), t(rng.randint(0, 300))) for _ in range(600)]
+    rekeys = spark.createDataFrame(changes, SCHEMAS["shopper_rekeys"])
+    shoppers = spark.createDataFrame([(i, None, 1) for i in range(1, 25)], SCHEMAS["shoppers"])
+    expected, _ = replay(changes, range(1, 25))
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in keys.rekey_outcomes(rekeys, shoppers).collect()}
+    assert got == expected
+
+
+def test_only_ids_with_changes_to_come_are_remembered():
+    # One shopper whose id changes a hundred thousand times, as one component.
+    component = keys._Component()
+    for i in range(100_000):
+        assert component.apply(i, i + 1, (i == 0, False), (True, i == 99_999)) == ("applied", 0)
+        assert len(component.owner) <= 1
+
+
 def test_rekeyed_purchases_follow_their_shopper(spark):
     rekeys = spark.createDataFrame(CHANGES, SCHEMAS["shopper_rekeys"])
     shoppers = spark.createDataFrame(SHOPPERS, SCHEMAS["shoppers"])
