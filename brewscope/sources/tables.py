@@ -22,6 +22,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from brewscope.sources.csv_records import csv_records
+
 _TYPES: dict[str, DataType] = {
     "long": LongType(),
     "int": IntegerType(),
@@ -91,21 +93,19 @@ def read_tables(spark: SparkSession, folder: str, *tables: str) -> dict[str, Dat
 
 
 def load_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read headed CSV files into the table's fixed schema.
+    """Read headed CSV files into the table's fixed schema, a large file in many tasks.
 
     Any field may be quoted, with quotes inside doubled, and quoted text may hold line
-    breaks. An empty field is null and a quoted empty one is empty text. A value that does
-    not fit the declared type fails the read.
+    breaks. An empty field is null and a quoted empty one is empty text. A header that does
+    not name the table's columns, or a value that does not fit the declared type, fails
+    the read.
     """
-    reader = (
-        spark.read.schema(SCHEMAS[table])
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("mode", "FAILFAST")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", True)
-        # Any text that no field has: the default would turn quoted empty text into null.
-        .option("nullValue", "\u0000")
-    )
-    return reader.csv(path)
+    schema = SCHEMAS[table]
+    records = csv_records(spark, path)
+    headers = records.where("header").select(F.lower(F.regexp_replace("record", '["\ufeff]', "")).alias("h")).distinct()
+    wrong = [r["h"] for r in headers.collect() if [c.strip() for c in r["h"].split(",")] != schema.names]
+    if wrong:
+        raise ValueError(f"{path} has the columns {wrong[0]}, not those of {table}")
+    # Any text that no field has as nullValue: the default would turn quoted empty text into null.
+    options = {"mode": "FAILFAST", "quote": '"', "escape": '"', "multiLine": "true", "nullValue": "\u0000"}
+    return records.where("not header").select(F.from_csv("record", schema.toDDL(), options).alias("r")).select("r.*")

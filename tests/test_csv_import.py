@@ -1,13 +1,17 @@
 """CSV files round-trip into typed tables, and a bad value fails the import."""
 
+import csv
 import datetime as dt
 import os
+import random
 from decimal import Decimal
 
 import pytest
 
 from brewscope.sources.csv_import import import_csv_tables
+from brewscope.sources.csv_records import csv_records, ends_inside
 from brewscope.sources.store import VersionedRoot
+from brewscope.sources.tables import load_csv
 
 FILES = {
     "markets": 'market_id,market_name,population,estimated_rent,market_rank\n"1","Sao ""P"", A ","10",5.50,1\n',
@@ -42,3 +46,41 @@ def test_round_trip_and_bad_value(spark, scratch):
     with pytest.raises(Exception, match="(?i)malformed"):
         import_csv_tables(spark, scratch, out)
     assert tables.read("product_catalog").count() == 1
+
+
+def test_a_large_file_is_read_by_several_tasks(spark, scratch):
+    rng = random.Random(6)
+    names = ["plain", "two\nlines", 'a "quoted" word', "comma, and\n\n\"\"\nmore", 'inch 5"', "", "\r\nedge\r", "long\n" * 40]
+    rows = [(i, rng.choice(names), rng.randint(1, 9)) for i in range(150)]
+    with open(os.path.join(scratch, "shoppers.csv"), "w", encoding="utf-8", newline="") as file:
+        writer = csv.writer(file, lineterminator="\r\n")
+        writer.writerow(["shopper_id", "shopper_name", "market_id"])
+        for i, name, market in rows:
+            writer.writerow([i, name, market] if name else [i, None, market])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    expected = [(i, name or None, market) for i, name, market in rows]
+    for size in (150, 2_000, 10**8):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        spark.conf.set("spark.sql.files.openCostInBytes", size)
+        try:
+            read = load_csv(spark, os.path.join(scratch, "shoppers.csv"), "shoppers")
+            assert sorted(map(tuple, read.collect())) == expected
+            if size < 10**8:
+                assert csv_records(spark, scratch).rdd.getNumPartitions() > 1
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+            spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+def test_quotes_open_only_at_the_start_of_a_field():
+    assert not ends_inside('5" pipe,2', False)
+    assert ends_inside('x,"5"" pipe', False)
+    assert not ends_inside('"",""', False)
+    assert not ends_inside('end",x', True)
+    assert ends_inside('end","x', True)
+
+
+def test_a_wrong_header_fails(spark, scratch):
+    write_files(scratch, product_catalog="product_id,price,product_name\n1,9.90,Beans\n")
+    with pytest.raises(ValueError, match="product_catalog"):
+        load_csv(spark, os.path.join(scratch, "product_catalog.csv"), "product_catalog")
