@@ -8,9 +8,10 @@ aggregate pass over it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from brewscope.operators.joins import bounded_broadcast
@@ -71,15 +72,51 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def check_not_null(tables: dict[str, DataFrame]) -> DataFrame:
+def _not_null_rules(table: str) -> dict[str, Column]:
+    return {f"{c}_not_null": F.col(c).isNull() for c in NOT_NULL_COLUMNS.get(table, [])}
+
+
+def _range_rules(table: str) -> dict[str, Column]:
+    # A null value makes the predicate null, which count_if does not count.
+    return {rule: ~valid() for t, rule, valid in RANGE_RULES if t == table}
+
+
+def _name_length_rules(table: str) -> dict[str, Column]:
+    return {rule: F.char_length(F.col(c)) > width for t, rule, c, width in NAME_LENGTH_RULES if t == table}
+
+
+def row_rules(table: str) -> dict[str, Column]:
+    """Every rule that a single row can break, and the condition that it then meets."""
+    return _not_null_rules(table) | _range_rules(table) | _name_length_rules(table)
+
+
+def _count_broken(tables: dict[str, DataFrame], rules: Callable[[str], dict[str, Column]]) -> DataFrame:
+    """One pass over each table counts the rows that break its rules."""
     parts = []
-    for table, cols in NOT_NULL_COLUMNS.items():
-        rules = [f"{c}_not_null" for c in cols]
-        counts = tables[table].agg(*[F.count_if(F.col(c).isNull()).alias(r) for c, r in zip(cols, rules)])
-        parts.append(_report(table, counts, rules))
+    for table in NOT_NULL_COLUMNS:
+        if found := rules(table):
+            counts = tables[table].agg(*(F.count_if(broken).alias(rule) for rule, broken in found.items()))
+            parts.append(_report(table, counts, list(found)))
     return _union(parts)
 
 
+def check_rows(tables: dict[str, DataFrame]) -> DataFrame:
+    """The reports of check_not_null, check_ranges and check_name_lengths, from one pass."""
+    return _count_broken(tables, row_rules)
+
+
+def check_not_null(tables: dict[str, DataFrame]) -> DataFrame:
+    return _count_broken(tables, _not_null_rules)
+
+
+def watched(df: DataFrame, table: str) -> tuple[DataFrame, Observation]:
+    """`df`, and counts that are known as soon as it has been written: `row_count`, and the
+    rows that break each of the table's row_rules. They cost no other pass over the rows."""
+    seen = Observation()
+    counts = [F.count_if(broken).alias(rule) for rule, broken in row_rules(table).items()]
+    return df.observe(seen, F.count(F.lit(1)).alias("row_count"), *counts), seen
+
+
 def repeated_rows(df: DataFrame, key: Column) -> DataFrame:
     """Rows whose non-null key is shared with another row (all copies counted)."""
     per = df.where(key.isNotNull()).groupBy(key.alias("_k")).agg(F.count(F.lit(1)).alias("_c"))
@@ -107,23 +144,11 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def check_ranges(tables: dict[str, DataFrame]) -> DataFrame:
-    parts = []
-    by_table: dict[str, list[tuple[str, Column]]] = {}
-    for table, rule, pred in RANGE_RULES:
-        by_table.setdefault(table, []).append((rule, pred()))
-    for table, rules in by_table.items():
-        # A NULL value makes the predicate NULL, which count_if does not count.
-        counts = tables[table].agg(*[F.count_if(~pred).alias(rule) for rule, pred in rules])
-        parts.append(_report(table, counts, [r for r, _ in rules]))
-    return _union(parts)
+    return _count_broken(tables, _range_rules)
 
 
 def check_name_lengths(tables: dict[str, DataFrame]) -> DataFrame:
-    parts = []
-    for table, rule, col, width in NAME_LENGTH_RULES:
-        counts = tables[table].agg(F.count_if(F.char_length(F.col(col)) > width).alias(rule))
-        parts.append(_report(table, counts, [rule]))
-    return _union(parts)
+    return _count_broken(tables, _name_length_rules)
 
 
 def duplicate_purchases(purchases: DataFrame) -> DataFrame:

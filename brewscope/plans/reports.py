@@ -33,11 +33,9 @@ DROPOUT_REASONS = [
 def integrity_report(tables: dict[str, DataFrame], feed: DataFrame) -> DataFrame:
     """Every whole-table rule in one report, with `passed` when nothing breaks it."""
     parts = [
-        q.check_not_null(tables),
+        q.check_rows(tables),
         q.check_unique_keys(tables),
         q.check_foreign_keys(tables),
-        q.check_ranges(tables),
-        q.check_name_lengths(tables),
         feed_type_violations(feed),
     ]
     out = parts[0]

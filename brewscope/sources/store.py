@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brewscope.operators.quality import REPORT_SCHEMA, watched
+
 COMMITS = "_commits"
 
 
@@ -116,30 +118,34 @@ def store_tables(
 ) -> DataFrame:
     """Write the typed tables into a new version under `location` and point the
     catalog tables `<database>.<name>` at it. purchases is laid out in one folder
-    per purchase month. Returns (table_name, row_count) per written table."""
+    per purchase month. Returns (table_name, row_count) per written table.
+
+    Rows that break a rule of their table are written like others. They are counted on
+    the way, and `<database>.write_checks` lists the counts (table_name, rule_name,
+    violation_rows).
+    """
     frames = dict(tables)
     if "purchases" in frames:
         frames["purchases"] = by_month(frames["purchases"])
+    # Counted in the tasks that write, which report once even if others are repeated.
+    seen = {}
+    for name in frames:
+        frames[name], seen[name] = watched(frames[name], name)
     root = VersionedRoot(spark, location)
     version = root.write(frames, partition_by={"purchases": ["purchase_month"]})
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    counts = []
-    for name in tables:
+    counts = {name: dict(found.get) for name, found in seen.items()}
+    written = [(name, found.pop("row_count")) for name, found in counts.items()]
+    broken = [(name, rule, n) for name, found in counts.items() for rule, n in found.items()]
+    spark.createDataFrame(broken, REPORT_SCHEMA).coalesce(1).write.parquet(root.path(version, "write_checks"))
+    for name in [*tables, "write_checks"]:
         full = f"{database}.{name}"
         # Tables are external: dropping the entry leaves every version's files alone.
         spark.sql(f"DROP TABLE IF EXISTS {full}")
         spark.catalog.createTable(full, path=root.path(version, name), source="parquet")
         if name == "purchases":
             spark.sql(f"MSCK REPAIR TABLE {full}")
-        counts.append(
-            spark.table(full).agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(name).alias("table_name"), "row_count"
-            )
-        )
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return spark.createDataFrame(written, "table_name string, row_count long")
 
 
 def store_by_shopper(

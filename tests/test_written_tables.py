@@ -4,6 +4,7 @@ from collections import Counter
 
 import compare
 from brewscope import jobs
+from brewscope.operators import quality
 from brewscope.sources.store import VersionedRoot, read_stored
 from brewscope.sources.tables import read_table
 
@@ -50,6 +51,8 @@ def test_stored_tables_are_readable_by_name_in_few_files(spark, scratch):
     assert rows(purchases) == rows(jobs.curate_purchases(spark, folder))
     months = purchases.selectExpr("date_format(purchase_date, 'yyyy-MM')").distinct().count()
     assert len(purchases.inputFiles()) <= 2 * months
+    stored = {name: read_stored(spark, "stored_test", name) for name in ("markets", "shoppers", "product_catalog", "purchases")}
+    assert rows(spark.table("stored_test.write_checks")) == rows(quality.check_rows(stored))
     assert rows(read_stored(spark, "stored_test", "markets")) == rows(read_table(spark, folder, "markets"))
 
 
