@@ -4,8 +4,11 @@ import itertools
 import random
 from collections import Counter
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
+from brewscope.operators import cooccurrence
 from brewscope.operators.cooccurrence import basket_counts
 from brewscope.operators.cooccurrence import baskets as packed_baskets
 
@@ -31,3 +34,21 @@ def test_counts_equal_brute_force(spark):
     assert {(r[0], r[1]): r[2] for r in pairs.collect()} == dict(want_pairs)
     assert {r[0]: r[1] for r in singles.collect()} == dict(want_singles)
     assert total.first()[0] == len(baskets)
+
+
+def test_pairs_of_a_large_catalogue_in_bounded_parts(monkeypatch):
+    rng = np.random.default_rng(3)
+    sets = [np.unique(rng.integers(0, 100_000, n)) for n in [3] * 3000 + [900, 1, 0]]
+    frame = pd.DataFrame({"items": sets, "weight": rng.integers(1, 9, len(sets))})
+    expected = Counter()
+    for items, weight in zip(sets, frame["weight"].tolist()):
+        for pair in itertools.combinations_with_replacement(items.tolist(), 2):
+            expected[pair] += weight
+    monkeypatch.setattr(cooccurrence, "_PAIRS", 10_000)
+    got, parts = Counter(), 0
+    for part in cooccurrence._count_pairs(iter([frame])):
+        parts += 1
+        assert len(part) <= 10_000
+        for a, b, n in part.itertuples(index=False):
+            got[a, b] += n
+    assert got == expected and parts > 30
