@@ -35,6 +35,7 @@ from brewscope.sources import store as st
 from brewscope.sources.lasting_views import LastingViews
 from brewscope.sources.store import VersionedRoot
 from brewscope.sources.tables import read_table, read_tables
+from brewscope.streaming.daily_sales import DailySales
 from brewscope.streaming.feed_stream import IncrementalPurchaseRefresh, PurchaseFeedStream
 
 
@@ -467,19 +468,34 @@ def merge_purchase_feed(spark: SparkSession, folder: str, out: str | None = None
     return root.read("purchases")
 
 
+def _feed_source(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Where a stream finds the feed: the table is one file or a folder of files, and a
+    stream reads folders only."""
+    table = f"{folder.rstrip('/')}/purchase_feed.parquet"
+    if st.is_folder(spark, table):
+        return {"source_dir": table, "file_glob": "*"}
+    return {"source_dir": folder, "file_glob": "purchase_feed.parquet"}
+
+
 def stream_purchase_feed(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Streams the feed into the purchase table under `out` until every delivered file
     is processed, then returns the table."""
     stream = PurchaseFeedStream(
         spark, _out(spark, "stream_purchase_feed", out), read_table(spark, folder, "purchases")
     )
-    # The table is one file or a folder of files; a stream reads folders only.
-    table = f"{folder.rstrip('/')}/purchase_feed.parquet"
-    query = stream.start(table, "*") if st.is_folder(spark, table) else stream.start(folder, "purchase_feed.parquet")
-    query.awaitTermination()
+    stream.start(**_feed_source(spark, folder)).awaitTermination()
     return stream.table()
 
 
+def stream_daily_sales(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Streams the feed into the daily sales under `out` until every delivered file is
+    processed, then returns them."""
+    t = _tables(spark, folder)
+    sales = DailySales(spark, _out(spark, "stream_daily_sales", out), t["shoppers"], t["markets"], t["product_catalog"])
+    sales.start(t["purchases"], **_feed_source(spark, folder)).awaitTermination()
+    return sales.table()
+
+
 INCREMENTAL_WINDOW = dt.timedelta(days=90)
 
 

@@ -12,6 +12,7 @@ repeated line changes nothing.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,6 +70,28 @@ class PurchaseLog:
         return public_rows(self.keyed())
 
 
+def stream_drops(
+    spark: SparkSession,
+    source_dir: str,
+    process: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    file_glob: str = "*.parquet",
+    files_per_batch: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Give `process` the lines of new drop files in `source_dir`, batch by batch.
+
+    Only files whose names match `file_glob` are read, at most `files_per_batch` at once.
+    Progress is kept under `checkpoint`; after a stop the last batch may come again.
+    """
+    reader = spark.readStream.schema(SCHEMAS["purchase_feed"]).option("pathGlobFilter", file_glob)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    writer = reader.parquet(source_dir).writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
 class PurchaseFeedStream(PurchaseLog):
     """Structured Streaming ingestion of purchase drop files into `root`.
 
@@ -91,25 +114,11 @@ class PurchaseFeedStream(PurchaseLog):
         accepted = keyed_from_feed(fd.accepted_from_lines(parsed))
         self.add(accepted, str(batch_id), **{QUARANTINE: fd.quarantine_from_lines(parsed)})
 
-    def start(
-        self,
-        source_dir: str,
-        file_glob: str = "*.parquet",
-        files_per_batch: int | None = None,
-        available_now: bool = True,
-    ) -> StreamingQuery:
-        """Stream the drop files in `source_dir` whose names match `file_glob`; a batch takes
-        at most `files_per_batch` of them."""
+    def start(self, source_dir: str, **options) -> StreamingQuery:
+        """Stream the drop files in `source_dir`; the options are those of stream_drops()."""
         if self.root.current() is None:
             self.add_whole(keyed_from_purchases(self.purchases), "-1")
-        reader = self.spark.readStream.schema(SCHEMAS["purchase_feed"]).option("pathGlobFilter", file_glob)
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        writer = reader.parquet(source_dir).writeStream.foreachBatch(self.process_batch).option(
-            "checkpointLocation", self.checkpoint
-        )
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-        return writer.start()
+        return stream_drops(self.spark, source_dir, self.process_batch, self.checkpoint, **options)
 
     def quarantine(self) -> DataFrame:
         """Rejected lines of every committed batch, one row per distinct line."""
