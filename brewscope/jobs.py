@@ -31,8 +31,8 @@ from brewscope.plans import seasonality as ss
 from brewscope.plans import shoppers as sh
 from brewscope.session import checkpoint_dir
 from brewscope.sources import feed as fd
+from brewscope.sources import lasting_views as lv
 from brewscope.sources import store as st
-from brewscope.sources.lasting_views import LastingViews
 from brewscope.sources.store import VersionedRoot
 from brewscope.sources.tables import read_table, read_tables
 from brewscope.streaming.daily_sales import DailySales
@@ -563,14 +563,10 @@ VIEW_TOTALS = {
 }
 
 
-def _store_with_views(views: LastingViews, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Stores the tables and the measures of the analysis views as the current version."""
-    version = st.new_version()
-    stored = views.write(version, tables)
-    measures = {k: v for k, v in analysis_views(views.spark, stored).items() if k != "sales_enriched"}
-    written = {**stored, **views.write(version, measures)}
-    views.make_current(version)
-    return written
+def _view_rows(spark: SparkSession, database: str) -> dict[str, DataFrame]:
+    """The rows of the views that need whole jobs, computed from the stored tables."""
+    tables = {name: st.read_stored(spark, database, name) for name in ("markets", "shoppers", "product_catalog", "purchases")}
+    return {f"{name}_rows": df for name, df in analysis_views(spark, tables).items() if name != "sales_enriched"}
 
 
 def lasting_views(
@@ -578,16 +574,19 @@ def lasting_views(
 ) -> DataFrame:
     """Publishes the ten analysis views for all sessions, merges the waiting feed lines into
     the stored purchases, and returns one total per view from before and after that."""
-    tables = _tables(spark, folder)
-    merged = mg.merge_purchase_feed(tables["purchases"], fd.accepted_from_lines(_parsed_feed_lines(spark, folder)))
-    views = LastingViews(spark, _out(spark, "lasting_views", out), database)
-    stored = _store_with_views(views, {**tables, "purchases": current_purchases(tables["purchases"])})
-    views.create(stored, {"sales_enriched": model.sales_enriched_view(database)})
+    tables, location = _tables(spark, folder), _out(spark, "lasting_views", out)
+    lv.create_tables({**tables, "purchases": current_purchases(tables["purchases"])}, location, database)
+    rows = _view_rows(spark, database)
+    lv.create_tables(rows, location, database)
+    queries = {name.removesuffix("_rows"): f"SELECT * FROM {database}.{name}" for name in rows}
+    lv.create_views(spark, {"sales_enriched": model.sales_enriched_view(database), **queries}, database)
     before = _view_totals(spark.newSession(), database)
-    _store_with_views(views, {**tables, "purchases": merged})
+    merged = mg.merge_purchase_feed(tables["purchases"], fd.accepted_from_lines(_parsed_feed_lines(spark, folder)))
+    lv.replace_rows({"purchases": merged}, database)
+    lv.replace_rows(_view_rows(spark, database), database)
     after = _view_totals(spark.newSession(), database)
-    rows = [(name, before[name], after[name]) for name in VIEW_TOTALS]
-    return spark.createDataFrame(rows, "view_name string, total_before double, total_after double")
+    totals = [(name, before[name], after[name]) for name in VIEW_TOTALS]
+    return spark.createDataFrame(totals, "view_name string, total_before double, total_after double")
 
 
 def _view_totals(session: SparkSession, database: str) -> dict[str, float]:

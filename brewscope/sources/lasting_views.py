@@ -1,10 +1,8 @@
-"""Views that every session can query by name and that follow the stored tables.
+"""Catalog tables and views that every session can query by name.
 
-A change of the tables writes them, and the measures computed from them, as a new version
-of each: `<root>/<name>/version=<v>/`. One row added to `<root>/published` then makes the
-version current. The views are catalog views over those folders that read the current
-version, so they switch together, in every session, and are never created again. A
-reader still at work on an earlier version keeps it, since nothing is deleted.
+The tables are ordinary Spark tables, and a view is SQL over them, so it follows when their
+rows are replaced. Measures that take whole jobs to compute are tables as well, named
+`<view>_rows`, and are replaced together with the tables that they come from.
 """
 
 from __future__ import annotations
@@ -13,37 +11,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brewscope.sources.store import by_month
 
+_PARTITIONS = {"purchases": ["purchase_month"]}
 
-class LastingViews:
-    """The stored tables and measures under `root`, published as views of `database`."""
-
-    def __init__(self, spark: SparkSession, root: str, database: str):
-        self.spark, self.root, self.database = spark, root.rstrip("/"), database
-
-    def write(self, version: str, frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        """Write `frames` as parts of a version that is not current yet; returns them read back."""
-        stored = {}
-        for name, df in frames.items():
-            path = f"{self.root}/{name}/version={version}"
-            if name == "purchases":
-                by_month(df).write.partitionBy("purchase_month").parquet(path)
-            else:
-                df.write.parquet(path)
-            stored[name] = self.spark.read.parquet(path).select(*df.columns)
-        return stored
-
-    def make_current(self, version: str) -> None:
-        row = self.spark.createDataFrame([(version,)], "version string")
-        row.coalesce(1).write.mode("append").parquet(f"{self.root}/published")
-
-    def create(self, stored: dict[str, DataFrame], queries: dict[str, str]) -> None:
-        """Publish a view for each stored frame, then one for each SQL text of `queries`,
-        which may name the others. Needs a current version."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
-        current = f"SELECT max(version) FROM parquet.`{self.root}/published`"
-        texts = {
-            name: f"SELECT {', '.join(df.columns)} FROM parquet.`{self.root}/{name}` WHERE version = ({current})"
-            for name, df in stored.items()
-        }
-        for name, text in {**texts, **queries}.items():
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{name} AS {text}")
+
+def _laid_out(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    return {name: by_month(df) if name == "purchases" else df for name, df in frames.items()}
+
+
+def create_tables(frames: dict[str, DataFrame], location: str, database: str) -> None:
+    """Store each frame as the table `<database>.<name>` in `location`, in place of an earlier one."""
+    for name, df in _laid_out(frames).items():
+        df.sparkSession.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        writer = df.write.mode("overwrite").option("path", f"{location.rstrip('/')}/{name}")
+        writer.partitionBy(*_PARTITIONS.get(name, [])).saveAsTable(f"{database}.{name}")
+
+
+def replace_rows(frames: dict[str, DataFrame], database: str) -> None:
+    """Replace all rows of existing tables; views over them stay as they are."""
+    for name, df in _laid_out(frames).items():
+        df.write.insertInto(f"{database}.{name}", overwrite=True)
+
+
+def create_views(spark: SparkSession, queries: dict[str, str], database: str) -> None:
+    for name, query in queries.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query}")
