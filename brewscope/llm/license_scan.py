@@ -56,6 +56,26 @@ NOTICES = [
     ("public-domain", "Released into the public domain under CC0 1.0"),
     ("all-rights-reserved", "All rights reserved"),
 ]
+# Titles and short marks, which stand on one line, and notices of further families.
+MARKS = [
+    ("apache-2.0", "Apache License Version 2.0"),
+    ("apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
+    ("mit", "MIT License"),
+    ("mit", "SPDX-License-Identifier: MIT"),
+    ("bsd", "SPDX-License-Identifier: BSD-3-Clause"),
+    ("bsd", "SPDX-License-Identifier: BSD-2-Clause"),
+    ("gpl", "GNU General Public License"),
+    ("gpl", "SPDX-License-Identifier: GPL-3.0"),
+    ("gpl", "SPDX-License-Identifier: GPL-2.0"),
+    ("mpl-2.0", "SPDX-License-Identifier: MPL-2.0"),
+    ("isc", "ISC License"),
+    ("isc", "SPDX-License-Identifier: ISC"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("boost", "Boost Software License"),
+    ("boost", "SPDX-License-Identifier: BSL-1.0"),
+    ("eclipse", "Eclipse Public License"),
+    ("eclipse", "SPDX-License-Identifier: EPL-2.0"),
+]
 NONE, UNKNOWN = "none", "unknown"
 MIN_SHARE = 0.8
 MIN_PRECISION = 0.99
@@ -111,7 +131,7 @@ def made_up_paragraphs(seed: int = 3, copies: int = 40) -> list[tuple[str, str]]
     filler = "lorem ipsum dolor sit amet note file project 2019 2024 see text page".split()
     some = lambda n: [rng.choice(filler) for _ in range(rng.randint(0, n))]
     out = []
-    for family, notice in NOTICES:
+    for family, notice in NOTICES + MARKS:
         words = notice.split()
         for _ in range(copies):
             kept = [w for w in words if len(words) < 8 or rng.random() > 0.05]
@@ -147,11 +167,11 @@ def _model(spark: SparkSession) -> tuple[list[int], list[str], np.ndarray, float
     """Known word pairs, classes, weights, least probability, and the pairs of each notice."""
     pairs = lambda rows: [r["pairs"] for r in spark.createDataFrame(rows, "family string, text string").coalesce(1).select(word_pairs(F.col("text")).alias("pairs")).collect()]
     # Where a notice starts and ends in its paragraph says nothing about it.
-    marks = {h for p in pairs([("", w) for _, n in NOTICES for w in (n.split()[0], n.split()[-1])]) for h in p}
-    notices = [[h for h in p if h not in marks] for p in pairs(NOTICES)]
+    marks = {h for p in pairs([("", w) for _, n in NOTICES + MARKS for w in (n.split()[0], n.split()[-1])]) for h in p}
+    notices = [[h for h in p if h not in marks] for p in pairs(NOTICES + MARKS)]
     known = sorted({h for p in notices for h in p})
     place = {h: i for i, h in enumerate(known)}
-    classes = [NONE, *sorted({f for f, _ in NOTICES})]
+    classes = [NONE, *sorted({f for f, _ in NOTICES + MARKS})]
     examples = made_up_paragraphs()
     x = np.zeros((len(examples), len(known)))
     for row, p in enumerate(pairs(examples)):
@@ -193,7 +213,7 @@ def find_notices(docs: DataFrame) -> DataFrame:
     scored = scored.withColumn("class_no", F.array_position("logits", F.col("top")).cast("int")).where(F.col("class_no") > 1)
     chance = 1 / F.aggregate("logits", F.lit(0.0), lambda a, z: a + F.exp(z - F.col("top")))
     named = F.element_at(_constant(classes, "array<string>"), F.col("class_no"))
-    templates = _constant([{"family": f, "pairs": p} for (f, _), p in zip(NOTICES, notices)], "array<struct<family:string,pairs:array<bigint>>>")
+    templates = _constant([{"family": f, "pairs": p} for (f, _), p in zip(NOTICES + MARKS, notices)], "array<struct<family:string,pairs:array<bigint>>>")
     confirmed = F.exists(
         templates,
         lambda t: (t["family"] == F.col("named")) & (F.size(F.array_intersect(t["pairs"], F.col("pairs"))) >= MIN_SHARE * F.size(t["pairs"])),

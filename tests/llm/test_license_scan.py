@@ -43,3 +43,24 @@ of this software and associated documentation files (the "Software"), to deal"""
         x for i, kind in enumerate(kinds) for x in [(i, 3, kind), (i, texts[i].count("\n") + 1, "mit")]
     )
     assert {r.notice for r in found if r.doc_id == 0} == {mit, "Released under the MIT License"}
+
+
+def test_titles_and_identifiers(spark):
+    marks = {
+        "SPDX-License-Identifier: MIT": "mit",
+        "// SPDX-License-Identifier: Apache-2.0": "apache-2.0",
+        "# SPDX-License-Identifier: BSD-3-Clause": "bsd",
+        "MIT License": "mit",
+        "Apache License\tVersion 2.0, January 2004": "apache-2.0",
+        "ISC License": "isc",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose": None,
+        "Distributed under the Boost Software License, Version 1.0.": "boost",
+        "Eclipse Public License - v 2.0": "eclipse",
+        "Distributed under the MIT license": "mit",
+        "The driver had no license, and the public was in the garden of the foundation.": None,
+        "He lost his identifier and the version of the software that he had.": None,
+    }
+    docs = spark.createDataFrame(list(enumerate(marks)), "doc_id long, text string")
+    found = {r.doc_id: r.license for r in license_scan.find_notices(docs).collect()}
+    assert found.pop(6, "unknown") == "unknown"
+    assert found == {i: family for i, family in enumerate(marks.values()) if family}
