@@ -12,12 +12,14 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brewscope.operators import keys
 from brewscope.operators import merge as mg
 from brewscope.operators import quality as q
 from brewscope.operators.cooccurrence import baskets
 from brewscope.operators.curate import CURATE_PURCHASES_SQL, current_purchases
+from brewscope.plans import assortment
 from brewscope.plans import backtest as bt
 from brewscope.plans import baskets as bk
 from brewscope.plans import cohorts as ch
@@ -29,6 +31,7 @@ from brewscope.plans import reports as rp
 from brewscope.plans import scorecard as sc
 from brewscope.plans import seasonality as ss
 from brewscope.plans import shoppers as sh
+from brewscope.plans import stores
 from brewscope.session import checkpoint_dir
 from brewscope.sources import feed as fd
 from brewscope.sources import lasting_views as lv
@@ -182,12 +185,44 @@ def rescore(spark: SparkSession, folder: str) -> DataFrame:
     return sc.rescore(market_percentiles(spark, folder), read_table(spark, folder, "weight_sets"))
 
 
+def _scorecard_of_days(days: DataFrame, markets: DataFrame) -> DataFrame:
+    profile = model.profile_from_days(days.checkpoint()).checkpoint()
+    metrics = mk.market_metrics(**_metric_tables(profile, markets))
+    return sc.expansion_scorecard(sc.market_percentiles(metrics))
+
+
 def _scorecard_of(tables: dict[str, DataFrame]) -> DataFrame:
     sold = model.sold_items(tables["purchases"], tables["product_catalog"])
     buyers = model.known_shoppers(tables["shoppers"], tables["markets"])
-    profile = model.profile_from_days(model.shopper_days(sold, buyers).checkpoint()).checkpoint()
-    metrics = mk.market_metrics(**_metric_tables(profile, tables["markets"]))
-    return sc.expansion_scorecard(sc.market_percentiles(metrics))
+    return _scorecard_of_days(model.shopper_days(sold, buyers), tables["markets"])
+
+
+def dated_market_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """The scorecard with each purchase in the market where its shopper lived at the time,
+    beside today's."""
+    checkpoint_dir(spark)
+    t, history = _tables(spark, folder), read_table(spark, folder, "shopper_market_history")
+    sold = model.sold_items(t["purchases"], t["product_catalog"])
+    dated = _scorecard_of_days(model.dated_shopper_days(sold, t["shoppers"], t["markets"], history), t["markets"])
+    return sc.scorecard_change(_scorecard_of(t), dated, ("current", "dated")).drop("decision_changed")
+
+
+def unserved_expansion_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """The scorecard's markets where no store of the retailer is open."""
+    days = _days(spark, folder, reused=True)
+    card = _scorecard_of_days(days, read_table(spark, folder, "markets"))
+    anchor = days.agg(F.max("purchase_date")).scalar()
+    return stores.unserved_markets(card, read_table(spark, folder, "store_locations"), anchor)
+
+
+def launch_assortment(spark: SparkSession, folder: str) -> DataFrame:
+    """The products that a new store in each market should carry, in order."""
+    return assortment.launch_assortment(*_sold_and_buyers(spark, folder), read_table(spark, folder, "product_catalog"))
+
+
+def store_opening_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Growth around each market's first store opening against markets without a store."""
+    return stores.opening_effect(_days(spark, folder, reused=True), read_table(spark, folder, "store_locations"))
 
 
 def scorecard_feed_impact(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -97,8 +97,14 @@ def shopper_days(
 ) -> DataFrame:
     """One row per (shopper, purchase day) with the day's sums and counts, from
     sold_items() and known_shoppers()."""
+    per_day = sold_days(sold, patterns)
+    return _sum_days(per_day.join(buyers.select("shopper_id", "market_id"), "shopper_id"), per_day)
+
+
+def sold_days(sold: DataFrame, patterns: Sequence[str] = DEFAULT_PREMIUM_PATTERNS) -> DataFrame:
+    """The sums and counts of shopper_days() before the shoppers are looked up."""
     premium = is_premium(F.col("product_name"), patterns)
-    per_day = sold.groupBy("shopper_id", "purchase_date").agg(
+    return sold.groupBy("shopper_id", "purchase_date").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum("total").alias("spend"),
         F.count("total").alias("n_total"),
@@ -106,13 +112,40 @@ def shopper_days(
         F.count("rating").alias("n_rating"),
         F.sum(F.when(premium, F.col("total"))).alias("premium_spend"),
     )
+
+
+def _sum_days(joined: DataFrame, per_day: DataFrame) -> DataFrame:
     # A shopper stored twice counts twice, as in the enriched view.
     sums = {f.name: f.dataType for f in per_day.schema.fields[2:]}
-    return (
-        per_day.join(buyers.select("shopper_id", "market_id"), "shopper_id")
-        .groupBy("shopper_id", "market_id", "purchase_date")
-        .agg(*(F.sum(c).cast(kind).alias(c) for c, kind in sums.items()))
+    return joined.groupBy("shopper_id", "market_id", "purchase_date").agg(
+        *(F.sum(c).cast(kind).alias(c) for c, kind in sums.items())
+    )
+
+
+def dated_shopper_days(sold: DataFrame, shoppers: DataFrame, markets: DataFrame, history: DataFrame) -> DataFrame:
+    """shopper_days() with each day in the market where the shopper lived then.
+
+    `history` (shopper_id, market_id, valid_from, recorded_at) dates the moves; of records
+    for one day the latest counts. Days before a shopper's first record are in today's
+    market. A shopper is another buyer in each market, so shopper_id holds both ids.
+    """
+    homes = history.groupBy("shopper_id", F.col("valid_from").alias("since")).agg(
+        F.max(F.struct("recorded_at", "market_id"))["market_id"].alias("lived_in")
+    )
+    moves = Window.partitionBy("shopper_id").orderBy("since")
+    homes = homes.withColumn("until", F.lead("since").over(moves))
+    per_day = sold_days(sold)
+    known = per_day.join(shoppers.select("shopper_id", F.col("market_id").alias("lives_in")), "shopper_id").alias("d")
+    then = (
+        (F.col("d.shopper_id") == F.col("h.shopper_id"))
+        & (F.col("purchase_date") >= F.col("since"))
+        & (F.col("until").isNull() | (F.col("purchase_date") < F.col("until")))
+    )
+    placed = known.join(homes.alias("h"), then, "left").select(
+        F.when(F.col("since").isNull(), F.col("lives_in")).otherwise(F.col("lived_in")).alias("market_id"), "d.*"
     )
+    there = placed.join(bounded_broadcast(markets.select("market_id")), "market_id", "left_semi")
+    return _sum_days(there.withColumn("shopper_id", F.struct("shopper_id", "market_id")), per_day)
 
 
 def shopper_profile_full(

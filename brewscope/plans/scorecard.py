@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewscope.functions.numeric import percentile_score
+from brewscope.functions.sqltext import CURRENT_PURCHASES_CTE
 from brewscope.functions.sqltext import round_ratio as round_sql
 from brewscope.operators.joins import bounded_broadcast
 from brewscope.operators.merge import MERGE_PURCHASE_FEED_SQL
@@ -186,8 +187,10 @@ def scorecard_position(period: Sequence[str] = ()) -> Column:
     return F.row_number().over(order)
 
 
-def scorecard_change(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Two scorecards side by side: one row for each market in either, with nulls where it
+def scorecard_change(
+    before: DataFrame, after: DataFrame, names: tuple[str, str] = ("before", "after")
+) -> DataFrame:
+    """Two scorecards side by side, their columns ending in `names`: one row for each market in either, with nulls where it
     is missing. Markets are few, so positions come from one small window."""
 
     def side(card: DataFrame, when: str) -> DataFrame:
@@ -200,12 +203,13 @@ def scorecard_change(before: DataFrame, after: DataFrame) -> DataFrame:
             F.col("expansion_decision").alias(f"decision_{when}"),
         )
 
-    values = [f"{c}_{when}" for c in ("revenue", "weighted_score", "position", "decision") for when in ("before", "after")]
-    return side(before, "before").join(side(after, "after"), "market_id", "full").select(
+    first, second = names
+    values = [f"{c}_{when}" for c in ("revenue", "weighted_score", "position", "decision") for when in names]
+    return side(before, first).join(side(after, second), "market_id", "full").select(
         "market_id",
-        F.coalesce("name_before", "name_after").alias("market_name"),
+        F.coalesce(f"name_{first}", f"name_{second}").alias("market_name"),
         *values,
-        (~F.col("decision_before").eqNullSafe(F.col("decision_after"))).alias("decision_changed"),
+        (~F.col(f"decision_{first}").eqNullSafe(F.col(f"decision_{second}"))).alias("decision_changed"),
     )
 
 
@@ -410,3 +414,30 @@ SELECT market_id, coalesce(b.market_name, a.market_name) AS market_name,
        b.expansion_decision IS DISTINCT FROM a.expansion_decision AS decision_changed
 FROM b FULL JOIN a USING (market_id)
 """
+
+# The scorecard with each purchase in its shopper's market at the time. A shopper gets a
+# number of its own in each market, in the order of both ids.
+DATED_MARKET_SCORECARD_SQL = f"""WITH {CURRENT_PURCHASES_CTE},
+placed AS MATERIALIZED (
+    SELECT p.*, CASE WHEN h.known THEN h.market_id ELSE s.market_id END AS lived_in, s.shopper_name
+    FROM current_purchases p JOIN shoppers s USING (shopper_id)
+    LEFT JOIN LATERAL (
+        SELECT true AS known, r.market_id FROM shopper_market_history r
+        WHERE r.shopper_id = p.shopper_id AND r.valid_from <= p.purchase_date
+        ORDER BY r.valid_from DESC, r.recorded_at DESC NULLS LAST, r.market_id DESC NULLS LAST LIMIT 1) h ON true
+),
+numbered AS MATERIALIZED (
+    SELECT *, dense_rank() OVER (ORDER BY shopper_id, lived_in) AS buyer FROM placed WHERE lived_in IS NOT NULL
+),
+b AS ({_PLACED} FROM ({EXPANSION_SCORECARD_SQL})),
+a AS ({_PLACED} FROM (
+    WITH purchases AS (SELECT * REPLACE (buyer AS shopper_id) FROM numbered),
+         shoppers AS (SELECT DISTINCT buyer AS shopper_id, shopper_name, lived_in AS market_id FROM numbered)
+    SELECT * FROM ({EXPANSION_SCORECARD_SQL})))
+SELECT market_id, coalesce(b.market_name, a.market_name) AS market_name,
+       b.total_revenue AS revenue_current, a.total_revenue AS revenue_dated,
+       b.weighted_expansion_score AS weighted_score_current, a.weighted_expansion_score AS weighted_score_dated,
+       b.position AS position_current, a.position AS position_dated,
+       b.expansion_decision AS decision_current, a.expansion_decision AS decision_dated
+FROM b FULL JOIN a USING (market_id)
+"""

@@ -70,6 +70,12 @@ SCHEMAS: dict[str, StructType] = {
     "shopper_rekeys": _schema(
         "old_shopper_id long, new_shopper_id long, changed_at timestamp"
     ),
+    "shopper_market_history": _schema(
+        "shopper_id long, market_id long, valid_from date, recorded_at timestamp"
+    ),
+    "store_locations": _schema(
+        "store_id long, market_id long, opened_on date, closed_on date"
+    ),
     "deletion_requests": _schema(
         "request_id long, shopper_id long, requested_at timestamp"
     ),

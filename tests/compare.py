@@ -18,6 +18,8 @@ TABLES = [
     "purchase_feed",
     "shopper_rekeys",
     "deletion_requests",
+    "shopper_market_history",
+    "store_locations",
 ]
 
 

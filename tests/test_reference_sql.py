@@ -43,6 +43,9 @@ CASES = [
     ("hero_basket_ranks", "brewscope.plans.baskets", "HERO_BASKET_RANKS_SQL", False),
     ("attachment_rate", "brewscope.plans.baskets", "ATTACHMENT_RATE_SQL", True),
     ("attachment_rate_all", "brewscope.plans.baskets", "ATTACHMENT_RATE_ALL_SQL", False),
+    ("dated_market_scorecard", "brewscope.plans.scorecard", "DATED_MARKET_SCORECARD_SQL", False),
+    ("unserved_expansion_ranking", "brewscope.plans.stores", "UNSERVED_EXPANSION_RANKING_SQL", False),
+    ("store_opening_effect", "brewscope.plans.stores", "STORE_OPENING_EFFECT_SQL", False),
     ("stream_daily_sales", "brewscope.streaming.daily_sales", "DAILY_SALES_SQL", False),
     ("store_purchases_by_shopper", "brewscope.plans.shoppers", "PURCHASE_SUMMARY_SQL", False),
     ("duplicate_purchases", "brewscope.operators.quality", "DUPLICATE_PURCHASES_SQL", False),
