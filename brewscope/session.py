@@ -41,9 +41,12 @@ def materialise(df: DataFrame) -> DataFrame:
     """Write `df` once as Parquet under the checkpoint folder and return it read back.
 
     Cuts the lineage like a checkpoint, but columnar and compressed, so later stages
-    read only the columns they need, and a lost executor loses nothing.
+    read only the columns they need, and a lost executor loses nothing. What it wrote is
+    removed when the session's process ends.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark)}/tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
+    written = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    written.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(written)
     return spark.read.schema(df.schema).parquet(path)

@@ -11,6 +11,7 @@ from brewscope.operators.cooccurrence import baskets
 from brewscope.plans import baskets as bk
 from brewscope.plans import markets as mk
 from brewscope.plans import model
+from brewscope.plans import repeat_buyers as rb
 from brewscope.plans import scorecard as sc
 from brewscope.plans import shoppers as sh
 
@@ -22,7 +23,8 @@ def t(spark):
     sold = model.sold_items(tables["purchases"], tables["product_catalog"])
     buyers = model.known_shoppers(tables["shoppers"], tables["markets"])
     profile = model.shopper_profile_full(sold, buyers)
-    return {**tables, "enriched": enriched, "baskets": baskets(sold, buyers), "profile": profile}
+    days = model.shopper_days(sold, buyers)
+    return {**tables, "days": days, "enriched": enriched, "baskets": baskets(sold, buyers), "profile": profile}
 
 
 def by_market(df, *cols):
@@ -128,3 +130,55 @@ def test_purchase_checks(t):
     assert q.duplicate_purchases(p).count() == 0
     assert q.null_revenue(p).first()[0] == 0 and q.null_ratings(p).first()[0] == 0
     assert q.price_mismatch(p, t["product_catalog"]).first()[0] == 1
+
+
+def test_repeat_intervals(t):
+    # Market 1 has intervals of 1, 30, 31 and 183 days.
+    assert by_market(rb.repeat_interval_by_market(t["days"]), "repeat_intervals", "median_days") == {
+        1: (4, 30.5), 2: (1, 14.0), 3: (0, None),
+    }
+
+
+def test_momentum_drivers(t):
+    columns = ("shoppers", "prior_revenue", "recent_revenue", "revenue_change", "growth_points")
+    got = {(r["market_id"], r["driver"]): tuple(r[c] for c in columns) for r in rb.momentum_drivers(t["days"]).collect()}
+    none = (0, D(0), D(0), D(0))
+    # One purchase of shopper 1 is a day too early for the prior window.
+    assert got == {
+        (1, "kept"): (2, D("60.02"), D("170.00"), D("109.98"), 122.16),
+        (1, "lost"): (1, D("30.01"), D(0), D("-30.01"), -33.33),
+        (1, "new"): (*none, 0.0),
+        (1, "returned"): (*none, 0.0),
+        (2, "lost"): (1, D("250.00"), D(0), D("-250.00"), -100.0),
+        (2, "new"): (1, D(0), D("20.00"), D("20.00"), 8.0),
+        (2, "kept"): (*none, 0.0),
+        (2, "returned"): (*none, 0.0),
+        (3, "new"): (1, D(0), D("120.00"), D("120.00"), None),
+        (3, "kept"): (*none, None),
+        (3, "lost"): (*none, None),
+        (3, "returned"): (*none, None),
+    }
+
+
+def test_second_purchase_offers(t):
+    got = rb.second_purchase_offers(t["days"], t["baskets"], t["product_catalog"]).drop("first_purchase_date").collect()
+    # Product 1 is in 4 baskets, twice with product 2 and once with product 3.
+    assert sorted(map(tuple, got)) == [
+        (4, 2, 182, False, 1, 3, "Bean Jar", 25.0),
+        (6, 3, 51, False, 1, 2, "house beans", 50.0),
+    ]
+
+
+def test_scorecard_change(spark):
+    schema = (
+        "market_id long, market_name string, total_revenue decimal(20,2), weighted_expansion_score double, "
+        "unweighted_baseline_score double, expansion_decision string"
+    )
+    before = [(1, "Alpha", D(10), 80.0, 70.0, "Scale Now"), (2, "Beta", D(9), 60.0, 50.0, "Fix Before Investing")]
+    after = [(1, "Alpha", D(11), 60.0, 40.0, "Fix Before Investing"), (2, "Beta", D(9), 60.0, 50.0, "Fix Before Investing"), (3, "Gamma", D(1), 5.0, 5.0, "Fix Before Investing")]
+    change = sc.scorecard_change(spark.createDataFrame(before, schema), spark.createDataFrame(after, schema))
+    columns = ("market_name", "revenue_before", "revenue_after", "position_before", "position_after", "decision_changed")
+    # Markets 1 and 2 end with equal weighted scores, so the unweighted ones place them.
+    assert by_market(change, *columns) == {
+        1: ("Alpha", D(10), D(11), 1, 2, True), 2: ("Beta", D(9), D(9), 2, 1, False), 3: ("Gamma", None, D(1), None, 3, True),
+    }
