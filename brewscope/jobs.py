@@ -23,6 +23,7 @@ from brewscope.plans import assortment
 from brewscope.plans import backtest as bt
 from brewscope.plans import baskets as bk
 from brewscope.plans import cohorts as ch
+from brewscope.plans import forecast as fc
 from brewscope.plans import markets as mk
 from brewscope.plans import model
 from brewscope.plans import pricing as pr
@@ -31,6 +32,7 @@ from brewscope.plans import reports as rp
 from brewscope.plans import scorecard as sc
 from brewscope.plans import seasonality as ss
 from brewscope.plans import shoppers as sh
+from brewscope.plans import stability as sb
 from brewscope.plans import stores
 from brewscope.session import checkpoint_dir
 from brewscope.sources import feed as fd
@@ -150,11 +152,14 @@ def approx_market_buyers(spark: SparkSession, folder: str) -> DataFrame:
     return mk.approx_market_buyers(_enriched(spark, folder))
 
 
-def _metric_tables(profile: DataFrame, markets: DataFrame, period: Sequence[str] = ()) -> dict[str, DataFrame]:
-    """Each market measure, all from one shared profile; apart for each `period`."""
+def _metric_tables(
+    profile: DataFrame, markets: DataFrame, period: Sequence[str] = (), spend: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """Each market measure, all from one shared profile; apart for each `period`. `spend`
+    has the spend around the analysis date if the profile lacks it."""
     return {
         "market_baseline": mk.market_baseline(profile, markets, period),
-        "market_momentum": mk.market_momentum(profile, period),
+        "market_momentum": mk.market_momentum(profile if spend is None else spend, period),
         "market_retention": mk.market_retention(profile, period),
         "market_rfm_mix": mk.market_rfm_mix(sh.shopper_rfm(profile, period), period),
         "market_concentration": mk.market_concentration(sh.shopper_concentration_ranks(profile, period=period), period),
@@ -185,6 +190,12 @@ def rescore(spark: SparkSession, folder: str) -> DataFrame:
     return sc.rescore(market_percentiles(spark, folder), read_table(spark, folder, "weight_sets"))
 
 
+def _scorecards(profile: DataFrame, spend: DataFrame, markets: DataFrame, period: Sequence[str]) -> DataFrame:
+    """One scorecard for each `period`, all in one pass."""
+    metrics = mk.market_metrics(**_metric_tables(profile, markets, period, spend), period=period)
+    return sc.expansion_scorecard(sc.market_percentiles(metrics, period), period=period)
+
+
 def _scorecard_of_days(days: DataFrame, markets: DataFrame) -> DataFrame:
     profile = model.profile_from_days(days.checkpoint()).checkpoint()
     metrics = mk.market_metrics(**_metric_tables(profile, markets))
@@ -242,11 +253,24 @@ def scorecard_backtest(spark: SparkSession, folder: str) -> DataFrame:
     days = _days(spark, folder, reused=True)
     dates, period = bt.month_ends(days).checkpoint(), ["month_end"]
     profile = model.profile_at(days, dates).checkpoint()
-    metrics = mk.market_metrics(**_metric_tables(profile, read_table(spark, folder, "markets"), period), period=period)
-    scorecards = sc.expansion_scorecard(sc.market_percentiles(metrics, period), period=period)
+    scorecards = _scorecards(profile, model.market_spend_at(days, dates), read_table(spark, folder, "markets"), period)
     return bt.scorecard_backtest(scorecards, bt.revenue_around(days))
 
 
+def scorecard_stability(spark: SparkSession, folder: str) -> DataFrame:
+    """How each market's position and action hold when part of the buyers is left out."""
+    days = sb.with_part(_days(spark, folder, reused=True))
+    runs = sb.runs(days).checkpoint()
+    profile = sb.profile_of_runs(model.profile_from_days(days), runs).checkpoint()
+    spend = model.market_spend_at(days, runs, left_out=sb.LEFT_OUT)
+    return sb.stability(_scorecards(profile, spend, read_table(spark, folder, "markets"), [sb.LEFT_OUT]))
+
+
+def buyer_return_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each buyer's chance of another purchase within three months."""
+    return fc.return_forecast(_days(spark, folder, reused=True))
+
+
 def weight_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     return sc.weight_sensitivity(rescore(spark, folder))
 

@@ -1,8 +1,8 @@
 """The expansion scorecard as it stood at past month ends, beside the revenue that followed.
 
 All month ends are scored in one pass: the shopper profile gets one row per month end
-and buyer, and every measure treats each month end apart. Apart from those profiles,
-everything here has at most one row per market and month.
+and buyer, from running totals, and every measure treats each month end apart. Apart from
+those profiles, everything here has at most one row per market and day.
 """
 
 from __future__ import annotations

@@ -168,7 +168,9 @@ def profile_from_days(
     does not use it (buyers and revenue, say) does not compute it at all.
     """
     anchor = days.agg(F.max("purchase_date").alias("anchor_date")).scalar()
-    return _profile(number_days(days), anchor, months, retention_days)
+    sums = {**_profile_sums(), **_spend_around(anchor, months)}
+    profile = number_days(days).groupBy("shopper_id", "market_id").agg(*(c.alias(n) for n, c in sums.items()))
+    return _finished_profile(profile, anchor, retention_days)
 
 
 def number_days(days: DataFrame) -> DataFrame:
@@ -177,46 +179,83 @@ def number_days(days: DataFrame) -> DataFrame:
     return days.withColumn("_day_no", F.row_number().over(seq))
 
 
-def profile_at(days: DataFrame, dates: DataFrame, months: int = 3, retention_days: int = RETENTION_DAYS) -> DataFrame:
-    """The shopper profile as it stood at several month ends: one row per month end and
-    shopper who had bought by then.
+def profile_at(days: DataFrame, dates: DataFrame, retention_days: int = RETENTION_DAYS) -> DataFrame:
+    """The shopper profile as it stood at several month ends, without the spend around the
+    analysis date: one row per month end and shopper who had bought by then.
 
-    `dates` has (month_end, anchor_date), one row per month without gaps. Each day counts for every month
-    end from its own month on. A shopper's days already lie together, so the copies
-    are summed in place, without a shuffle.
+    `dates` has (month_end, anchor_date), one row per month without gaps. Days are summed
+    per shopper and month, then added up over the months; a month's totals hold until the
+    shopper's next month with purchases. A shopper's days already lie together, so all of
+    this happens in place, and the rows grow with the months, not with their square.
     """
-    last = dates.agg(F.max("month_end").alias("month_end")).scalar()
-    copies = (
-        number_days(days)
-        .where(F.col("purchase_date") <= last)
-        .withColumn("_month", F.explode(F.sequence(F.trunc("purchase_date", "month"), last, F.expr("interval 1 month"))))
-        .withColumn("month_end", F.last_day("_month"))
-        .join(F.broadcast(dates), "month_end")
+    last, sums = dates.agg(F.max("month_end").alias("month_end")).scalar(), _profile_sums()
+    bought = number_days(days).where(F.col("purchase_date") <= last)
+    monthly = bought.groupBy("shopper_id", "market_id", F.trunc("purchase_date", "month").alias("_month")).agg(
+        *(c.alias(n) for n, c in sums.items())
     )
-    return _profile(copies, F.col("anchor_date"), months, retention_days, ["month_end", "anchor_date"])
+    months = Window.partitionBy("shopper_id", "market_id").orderBy("_month")
+    so_far = months.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    merge = {"first_purchase_date": F.min, "last_purchase_date": F.max, "second_day": F.max}
+    until = F.coalesce(F.add_months(F.lead("_month").over(months), -1), F.trunc(last, "month"))
+    totals = monthly.select(
+        "shopper_id",
+        "market_id",
+        "_month",
+        until.alias("_until"),
+        *(merge.get(n, F.sum)(n).over(so_far).cast(monthly.schema[n].dataType).alias(n) for n in sums),
+    )
+    held = totals.withColumn("_month", F.explode(F.sequence("_month", "_until", F.expr("interval 1 month"))))
+    dated = held.withColumn("month_end", F.last_day("_month")).join(F.broadcast(dates), "month_end")
+    return _finished_profile(dated.drop("_month", "_until"), F.col("anchor_date"), retention_days)
 
 
-def _profile(
-    numbered: DataFrame, anchor: Column, months: int, retention_days: int, period: Sequence[str] = ()
-) -> DataFrame:
+def market_spend_at(days: DataFrame, dates: DataFrame, left_out: str | None = None, months: int = 3) -> DataFrame:
+    """Each market's spend in the `months` up to each `anchor_date` and in those before.
+
+    `dates` is a small table of anchor dates, told apart by its other columns. If
+    `left_out` names a column of both, days with the value of a date's row don't count
+    for it. Spend is summed per market and day first, which the calendar bounds.
+    """
+    apart = [left_out] if left_out else []
+    daily = days.groupBy(*apart, "market_id", "purchase_date").agg(F.sum("spend").alias("spend")).alias("d")
+    counts = F.col("purchase_date").between(F.add_months("anchor_date", -2 * months), F.col("anchor_date"))
+    for c in apart:
+        counts = counts & (F.col(f"d.{c}") != F.col(f"a.{c}"))
+    return (
+        daily.join(F.broadcast(dates.alias("a")), counts)
+        .groupBy(*(F.col(f"a.{c}") for c in dates.columns), "market_id")
+        .agg(*(c.alias(n) for n, c in _spend_around(F.col("anchor_date"), months).items()))
+    )
+
+
+def _spend_around(anchor: Column, months: int) -> dict[str, Column]:
     d = F.col("purchase_date")
     recent = d.between(F.add_months(anchor, -months), anchor)
     prior = (d >= F.add_months(anchor, -2 * months)) & (d < F.add_months(anchor, -months))
-    prof = numbered.groupBy(*period, "shopper_id", "market_id").agg(
-        F.min("purchase_date").alias("first_purchase_date"),
-        F.max("purchase_date").alias("last_purchase_date"),
-        F.sum("rows").alias("purchase_rows"),
-        F.count(F.lit(1)).alias("purchase_days"),
-        F.sum("spend").alias("spend"),
-        F.sum("n_total").alias("n_total"),
-        F.sum("rating_sum").alias("rating_sum"),
-        F.sum("n_rating").alias("n_rating"),
-        F.sum("premium_spend").alias("premium_spend"),
-        F.sum(F.when(recent, F.col("spend"))).alias("recent_spend"),
-        F.sum(F.when(prior, F.col("spend"))).alias("prior_spend"),
-        F.max(F.when(F.col("_day_no") == 2, F.col("purchase_date"))).alias("second_day"),
-    )
-    return prof.withColumns(
+    return {
+        "recent_spend": F.sum(F.when(recent, F.col("spend"))),
+        "prior_spend": F.sum(F.when(prior, F.col("spend"))),
+    }
+
+
+def _profile_sums() -> dict[str, Column]:
+    """What the profile adds up over a shopper's numbered days."""
+    return {
+        "first_purchase_date": F.min("purchase_date"),
+        "last_purchase_date": F.max("purchase_date"),
+        "purchase_rows": F.sum("rows"),
+        "purchase_days": F.count(F.lit(1)),
+        "spend": F.sum("spend"),
+        "n_total": F.sum("n_total"),
+        "rating_sum": F.sum("rating_sum"),
+        "n_rating": F.sum("n_rating"),
+        "premium_spend": F.sum("premium_spend"),
+        "second_day": F.max(F.when(F.col("_day_no") == 2, F.col("purchase_date"))),
+    }
+
+
+def _finished_profile(sums: DataFrame, anchor: Column, retention_days: int) -> DataFrame:
+    return sums.withColumns(
         {
             "retained_30d": F.coalesce(
                 F.datediff("second_day", "first_purchase_date") <= retention_days, F.lit(False)
