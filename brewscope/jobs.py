@@ -42,6 +42,7 @@ from brewscope.sources.store import VersionedRoot
 from brewscope.sources.tables import read_table, read_tables
 from brewscope.streaming.daily_sales import DailySales
 from brewscope.streaming.feed_stream import IncrementalPurchaseRefresh, PurchaseFeedStream
+from brewscope.streaming.shopper_days import ShopperDays
 
 
 def _enriched(spark: SparkSession, folder: str) -> DataFrame:
@@ -555,6 +556,17 @@ def stream_daily_sales(spark: SparkSession, folder: str, out: str | None = None)
     return sales.table()
 
 
+def stream_market_metrics(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Streams the feed into sums per shopper and day under `out` until every delivered file
+    is processed, then returns every market's measures from these sums."""
+    t = _tables(spark, folder)
+    kept = ShopperDays(spark, _out(spark, "stream_market_metrics", out), t["product_catalog"])
+    kept.start(t["purchases"], **_feed_source(spark, folder)).awaitTermination()
+    days = kept.of_buyers(t["shoppers"], t["markets"]).checkpoint()
+    profile = model.profile_from_days(days).checkpoint()
+    return mk.market_metrics(**_metric_tables(profile, t["markets"]))
+
+
 INCREMENTAL_WINDOW = dt.timedelta(days=90)
 
 

@@ -43,8 +43,13 @@ RETENTION_DAYS = 30
 
 def sold_items(purchases: DataFrame, product_catalog: DataFrame) -> DataFrame:
     """Current purchases of known products, with the product's name and list price."""
+    return with_products(current_purchases(purchases), product_catalog)
+
+
+def with_products(current: DataFrame, product_catalog: DataFrame) -> DataFrame:
+    """sold_items() of purchases that hold each id once."""
     products = bounded_broadcast(product_catalog.select("product_id", "product_name", "price"))
-    return current_purchases(purchases).join(products, "product_id")
+    return current.join(products, "product_id")
 
 
 def known_shoppers(shoppers: DataFrame, markets: DataFrame) -> DataFrame:
@@ -97,7 +102,11 @@ def shopper_days(
 ) -> DataFrame:
     """One row per (shopper, purchase day) with the day's sums and counts, from
     sold_items() and known_shoppers()."""
-    per_day = sold_days(sold, patterns)
+    return days_of_buyers(sold_days(sold, patterns), buyers)
+
+
+def days_of_buyers(per_day: DataFrame, buyers: DataFrame) -> DataFrame:
+    """shopper_days() from the sums of sold_days()."""
     return _sum_days(per_day.join(buyers.select("shopper_id", "market_id"), "shopper_id"), per_day)
 
 

@@ -1,45 +1,27 @@
-"""Daily sales per market and product that follow the purchase drops.
-
-The current purchases and the sales lie in one folder per purchase date. A drop changes the
-dates of its own lines and those that the purchases which it restates had before. Only these
-are read in full and written again, as a new version; of all others, no more than the
-purchase ids are looked through. A day is read from the latest version that has it.
-
-A version becomes visible as a whole and is tagged with its batch, so a batch that was cut
-off is redone, and one that comes again after a stop is skipped.
-"""
+"""Daily sales per market and product that follow the purchase drops."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from brewscope.operators.merge import MERGE_PURCHASE_FEED_SQL, keyed_from_feed, keyed_from_purchases, merge_keyed
+from brewscope.operators.merge import MERGE_PURCHASE_FEED_SQL
 from brewscope.plans.model import known_shoppers
-from brewscope.session import materialise
-from brewscope.sources import feed as fd
-from brewscope.sources.store import VersionedRoot
-from brewscope.streaming.feed_stream import stream_drops
+from brewscope.streaming.day_tables import DayTable
 
-PURCHASES, SALES, DAYS = "purchases", "sales", "days"
-# A column that every row of the table has.
-_PRESENT = {PURCHASES: "_source", SALES: "purchase_rows"}
-_DAY = "purchase_date"
+SALES = "sales"
 
 
 def daily_sales(purchases: DataFrame, shoppers: DataFrame, markets: DataFrame, catalog: DataFrame) -> DataFrame:
     """Purchases, buyers and revenue per day, market and product, from current purchases."""
     buyers = known_shoppers(shoppers, markets).select("shopper_id", "market_id")
-    per_buyer = purchases.groupBy(_DAY, "product_id", "shopper_id").agg(
+    per_buyer = purchases.groupBy("purchase_date", "product_id", "shopper_id").agg(
         F.count(F.lit(1)).alias("purchase_rows"), F.sum("total").alias("revenue")
     )
     return (
         per_buyer.join(catalog.select("product_id"), "product_id", "left_semi")
         .join(buyers, "shopper_id")
-        .groupBy(_DAY, "market_id", "product_id")
+        .groupBy("purchase_date", "market_id", "product_id")
         .agg(
             F.sum("purchase_rows").alias("purchase_rows"),
             F.count(F.lit(1)).alias("shoppers"),
@@ -48,66 +30,14 @@ def daily_sales(purchases: DataFrame, shoppers: DataFrame, markets: DataFrame, c
     )
 
 
-class DailySales:
+class DailySales(DayTable):
     """The purchases and daily sales under `root`."""
 
     def __init__(self, spark: SparkSession, root: str, shoppers: DataFrame, markets: DataFrame, catalog: DataFrame):
-        self.spark, self.root = spark, VersionedRoot(spark, root)
-        self.checkpoint = f"{root.rstrip('/')}/_stream"
-        self.dimensions = (shoppers, markets, catalog)
-
-    def _write(self, purchases: DataFrame, days: DataFrame, batch_id: int) -> None:
-        """Write all rows of `days` as a new version."""
-        frames = {PURCHASES: purchases, SALES: daily_sales(purchases, *self.dimensions)}
-        for name, rows in frames.items():
-            # A row with nothing but its day gives a day without rows a folder, too.
-            rows = rows.unionByName(days, allowMissingColumns=True)
-            frames[name] = rows.withColumn("day", F.col(_DAY)).hint("rebalance", "day")
-        self.root.write({**frames, DAYS: days}, tag=str(batch_id), partition_by={PURCHASES: ["day"], SALES: ["day"]})
-
-    def _latest(self) -> dict[dt.date, str]:
-        """The version that each day is read from; at most one entry per calendar day."""
-        found = {}
-        for version in self.root.committed():
-            for row in self.spark.read.parquet(self.root.path(version, DAYS)).collect():
-                found[row[_DAY]] = version
-        return found
-
-    def _read(self, name: str, versions: dict[dt.date, str]) -> DataFrame:
-        paths = [f"{self.root.path(version, name)}/day={day}" for day, version in versions.items()]
-        schema = self.spark.read.parquet(self.root.path(self.root.committed()[0], name)).drop("day").schema
-        rows = self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
-        return rows.where(f"{_PRESENT[name]} is not null")
-
-    def fill(self, purchases: DataFrame) -> None:
-        """Start from the current rows of `purchases`."""
-        current = materialise(merge_keyed(keyed_from_purchases(purchases)))
-        self._write(current, current.select(_DAY).distinct(), -1)
-
-    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge the accepted lines and write the days that change."""
-        if batch_id <= int(self.root.tag_of(self.root.current())):
-            return  # committed before a restart; the source replays it once
-        incoming = materialise(keyed_from_feed(fd.accepted_purchases(batch)))
-        ids, versions = incoming.select("purchase_id").distinct(), self._latest()
-        before = materialise(self._read(PURCHASES, versions).join(ids, "purchase_id", "left_semi"))
-        after = materialise(merge_keyed(before, incoming))
-        days = before.select(_DAY).union(after.select(_DAY)).distinct()
-        changed = {r[_DAY] for r in days.collect()}
-        others = self._read(PURCHASES, {d: v for d, v in versions.items() if d in changed})
-        self._write(others.join(ids, "purchase_id", "left_anti").unionByName(after), days, batch_id)
-
-    def start(self, purchases: DataFrame, source_dir: str, **options) -> StreamingQuery:
-        """Stream the drop files in `source_dir`, beginning with `purchases`; the options are
-        those of stream_drops()."""
-        if self.root.current() is None:
-            self.fill(purchases)
-        return stream_drops(self.spark, source_dir, self.process_batch, self.checkpoint, **options)
+        super().__init__(spark, root, SALES, lambda purchases: daily_sales(purchases, shoppers, markets, catalog))
 
     def table(self) -> DataFrame:
-        return self._read(SALES, self._latest()).select(
-            _DAY, "market_id", "product_id", "purchase_rows", "shoppers", "revenue"
-        )
+        return super().table().select("purchase_date", "market_id", "product_id", "purchase_rows", "shoppers", "revenue")
 
 
 # Reference SQL (DuckDB): the sales of the merged purchases.

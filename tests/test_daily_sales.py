@@ -5,6 +5,7 @@ import os
 from decimal import Decimal
 
 from brewscope.sources.tables import SCHEMAS
+from brewscope.streaming.day_tables import DAYS
 from brewscope.streaming.daily_sales import SALES, DailySales
 
 DAY = [dt.date(2024, 5, d) for d in range(1, 8)]
@@ -41,8 +42,8 @@ def test_only_changed_days_are_written(spark, scratch):
         (DAY[5], 10, 1): (1, 1, Decimal("0.00")),
     }
     assert sales(kept.table()) == expected
-    written = os.listdir(kept.root.path(kept.root.current(), SALES))
-    assert sorted(d for d in written if d.startswith("day=")) == [f"day={DAY[i]}" for i in (0, 1, 5)]
+    written = lambda name: {r.purchase_date for r in spark.read.parquet(kept.root.path(kept.root.current(), name)).collect()}
+    assert written(DAYS) == {DAY[0], DAY[1], DAY[5]} and written(SALES) == {DAY[1], DAY[5]}
 
     # A batch that comes again after a stop is skipped; a new start takes new drops only.
     versions = kept.root.committed()

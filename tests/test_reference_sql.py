@@ -47,6 +47,7 @@ CASES = [
     ("unserved_expansion_ranking", "brewscope.plans.stores", "UNSERVED_EXPANSION_RANKING_SQL", False),
     ("store_opening_effect", "brewscope.plans.stores", "STORE_OPENING_EFFECT_SQL", False),
     ("stream_daily_sales", "brewscope.streaming.daily_sales", "DAILY_SALES_SQL", False),
+    ("stream_market_metrics", "brewscope.streaming.shopper_days", "MERGED_MARKET_METRICS_SQL", False),
     ("store_purchases_by_shopper", "brewscope.plans.shoppers", "PURCHASE_SUMMARY_SQL", False),
     ("duplicate_purchases", "brewscope.operators.quality", "DUPLICATE_PURCHASES_SQL", False),
     ("null_revenue", "brewscope.operators.quality", "NULL_REVENUE_SQL", False),
