@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType, StringType, StructField, TimestampType
+from pyspark.sql.types import DateType, LongType, NumericType, StringType, StructField, TimestampType
 
 from brewscope.sources.store import VersionedRoot
 from brewscope.sources.tables import SCHEMAS, load_csv
@@ -17,7 +17,9 @@ IMPORTED = ["markets", "shoppers", "product_catalog", "purchases"]
 def _totals(field: StructField) -> Column:
     """The control totals of one column, as a struct of aggregates."""
     c, kind = F.col(field.name), field.dataType
-    number = F.coalesce(F.sum(c), F.lit(0)) if isinstance(kind, NumericType) else F.lit(None)
+    # The sum of a few large 64-bit keys does not fit 64 bits.
+    addend = c.cast("decimal(19,0)") if isinstance(kind, LongType) else c
+    number = F.coalesce(F.sum(addend), F.lit(0)) if isinstance(kind, NumericType) else F.lit(None)
     letters = F.coalesce(F.sum(F.length(c)), F.lit(0)) if isinstance(kind, StringType) else F.lit(None)
     latest = F.max(c) if isinstance(kind, (DateType, TimestampType)) else F.lit(None)
     return F.struct(

@@ -103,7 +103,7 @@ def _join(batches: Iterator[pd.DataFrame], starts: dict[tuple[str, int], _Start]
                 out += rest()
                 block, held = (file, start), []
                 if block not in starts:
-                    raise RuntimeError(f"the blocks of {file} changed while it was read, as when executors join; read it again")
+                    raise RuntimeError(f"{file} changed while it was read; read it again")
                 inside, origin = starts[block].inside, starts[block].origin
                 pieces, header = inside, start == 0
             held.append(line)
@@ -115,10 +115,23 @@ def _join(batches: Iterator[pd.DataFrame], starts: dict[tuple[str, int], _Start]
     yield pd.DataFrame(rest(), columns=columns).astype({"place": "Int64"})
 
 
+def _even_blocks(spark: SparkSession) -> SparkSession:
+    """A session with the settings of `spark` that splits files alike in every pass. By
+    default the size of a block follows the number of cores, which changes when executors
+    join or are lost."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            session.conf.set(name, value)
+    if not session.conf.get("spark.sql.files.minPartitionNum", None):
+        session.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
+    return session
+
+
 def csv_records(spark: SparkSession, path: str) -> DataFrame:
     """(file, header, record): every record of the CSV files at `path` as text; `header`
     marks the first one of each file. Empty lines between records are left out."""
-    lines = spark.read.option("lineSep", "\n").text(path).select(
+    lines = _even_blocks(spark).read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"), "value"
     )
     # One row for each block of a file, as many as the tasks that read them.

@@ -72,6 +72,28 @@ def test_a_large_file_is_read_by_several_tasks(spark, scratch):
             spark.conf.unset("spark.sql.files.openCostInBytes")
 
 
+def test_blocks_stay_when_the_number_of_cores_changes(spark, scratch):
+    rows = [(i, "two\nlines" if i % 3 else "plain", 1) for i in range(400)]
+    with open(os.path.join(scratch, "shoppers.csv"), "w", encoding="utf-8", newline="") as file:
+        csv.writer(file, lineterminator="\n").writerows([("shopper_id", "shopper_name", "market_id"), *rows])
+    spark.conf.set("spark.sql.files.openCostInBytes", 100)
+    try:
+        spark.conf.set("spark.sql.leafNodeDefaultParallelism", 3)
+        read = load_csv(spark, os.path.join(scratch, "shoppers.csv"), "shoppers")
+        spark.conf.set("spark.sql.leafNodeDefaultParallelism", 7)
+        assert sorted(map(tuple, read.collect())) == rows
+    finally:
+        spark.conf.unset("spark.sql.leafNodeDefaultParallelism")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+def test_totals_of_large_keys(spark, scratch):
+    key = 2**62
+    write_files(scratch, shoppers="shopper_id,shopper_name,market_id\n" + f"{key},A,1\n" * 3)
+    totals = import_csv_tables(spark, scratch, os.path.join(scratch, "tables")).where("column_name = 'shopper_id'")
+    assert {r["table_name"]: r["numeric_sum"] for r in totals.collect()} == {"shoppers": 3 * key, "purchases": 1}
+
+
 def test_quotes_open_only_at_the_start_of_a_field():
     assert not ends_inside('5" pipe,2', False)
     assert ends_inside('x,"5"" pipe', False)
