@@ -106,8 +106,18 @@ def shopper_days(
 
 
 def days_of_buyers(per_day: DataFrame, buyers: DataFrame) -> DataFrame:
-    """shopper_days() from the sums of sold_days()."""
-    return _sum_days(per_day.join(buyers.select("shopper_id", "market_id"), "shopper_id"), per_day)
+    """shopper_days() from the sums of sold_days().
+
+    A shopper stored twice counts twice, as in the enriched view. Shoppers are counted, so
+    that the many days, which are summed already, need not be grouped again.
+    """
+    homes = buyers.groupBy("shopper_id", "market_id").agg(F.count(F.lit(1)).alias("_copies"))
+    times = lambda f: F.when(F.col("_copies") == 1, F.col(f.name)).otherwise(
+        (F.col(f.name) * F.col("_copies")).cast(f.dataType)
+    )
+    return per_day.join(homes, "shopper_id").select(
+        "shopper_id", "market_id", "purchase_date", *(times(f).alias(f.name) for f in per_day.schema.fields[2:])
+    )
 
 
 def sold_days(sold: DataFrame, patterns: Sequence[str] = DEFAULT_PREMIUM_PATTERNS) -> DataFrame:

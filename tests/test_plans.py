@@ -1,13 +1,16 @@
 """Plans and roundings that the row-by-row comparisons do not show."""
 
 import csv
+import datetime as dt
 import os
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 import compare
 from brewscope import jobs
 from brewscope.functions.numeric import ratio_of_products
+from brewscope.plans import model
 
 
 def test_days_are_summed_before_shoppers_are_joined(spark):
@@ -26,6 +29,31 @@ def test_days_are_summed_before_shoppers_are_joined(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+
+
+def test_days_are_not_summed_again_after_the_join(spark):
+    tables = jobs._tables(spark, compare.data_dir("sf0.001"))
+    sold = model.sold_items(tables["purchases"], tables["product_catalog"])
+    plan = _plan(model.shopper_days(sold, model.known_shoppers(tables["shoppers"], tables["markets"])))
+    assert sum("Aggregate" in line and "purchase_date" in line.split("]")[0] for line in plan) == 1
+
+
+def test_shoppers_stored_twice_count_twice(spark):
+    day, money = dt.date(2024, 5, 6), Decimal("7.25")
+    schema = "shopper_id long, purchase_date date, rows long, spend decimal(20,2), n_total long"
+    days = spark.createDataFrame([(1, day, 2, money, 1), (2, day, 1, None, 0), (3, day, 1, money, 1)], schema)
+    buyers = spark.createDataFrame([(1, 5), (1, 5), (1, 6), (2, 5), (2, 5)], "shopper_id long, market_id long")
+    found = model.days_of_buyers(days, buyers)
+    assert found.schema["spend"].dataType == days.schema["spend"].dataType
+    assert sorted(map(tuple, found.collect())) == [
+        (1, 5, day, 4, 2 * money, 2),
+        (1, 6, day, 2, money, 1),
+        (2, 5, day, 2, None, 0),
+    ]
+
+
 def test_ratio_is_rounded_once(spark):
     row = spark.range(1).select(
         ratio_of_products((F.lit(5787), F.lit(3605431)), (F.lit(643866), F.lit(617831)), 4).alias("below"),
