@@ -41,11 +41,11 @@ def cohort_revenue_retention(days: DataFrame) -> DataFrame:
             F.sum("revenue").cast("decimal(20,2)").alias("revenue"),
         )
     )
-    # Every buyer is active in the month of their first purchase.
-    sizes = cells.where(F.col("months_since_first") == 0).select(
-        "cohort_month", F.col("active_buyers").alias("cohort_buyers")
-    )
-    return cells.join(sizes, "cohort_month").select(
+    # Every buyer is active in the month of their first purchase. The calendar bounds the
+    # cells, so a window finds the sizes without a second pass over the days.
+    buyers = F.max(F.when(F.col("months_since_first") == 0, F.col("active_buyers")))
+    sized = cells.withColumn("cohort_buyers", buyers.over(Window.partitionBy("cohort_month")))
+    return sized.where("cohort_buyers is not null").select(
         "cohort_month",
         "months_since_first",
         F.col("cohort_buyers").cast("long"),

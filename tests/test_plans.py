@@ -54,6 +54,11 @@ def test_shoppers_stored_twice_count_twice(spark):
     ]
 
 
+def test_cohorts_read_the_purchases_once(spark):
+    plan = _plan(jobs.cohort_revenue_retention(spark, compare.data_dir("sf0.001")))
+    assert sum("Relation" in line and "loaded_at" in line for line in plan) == 1
+
+
 def test_ratio_is_rounded_once(spark):
     row = spark.range(1).select(
         ratio_of_products((F.lit(5787), F.lit(3605431)), (F.lit(643866), F.lit(617831)), 4).alias("below"),
