@@ -28,8 +28,10 @@ PURCHASE_COLUMNS = [
 VERSION_ORDER = ["loaded_at", "total", "rating", "product_id", "shopper_id", "purchase_date"]
 
 
-def current_purchases(purchases: DataFrame) -> DataFrame:
-    latest = purchases.repartition("purchase_id").groupBy("purchase_id").agg(
+def current_purchases(purchases: DataFrame, partitions: int | None = None) -> DataFrame:
+    """The current row of each purchase id, in exactly `partitions` parts if given."""
+    by_id = purchases.repartition(*([partitions] if partitions else []), "purchase_id")
+    latest = by_id.groupBy("purchase_id").agg(
         F.max(F.struct(*VERSION_ORDER)).alias("_v")
     )
     return latest.select("purchase_id", *[F.col(f"_v.{c}").alias(c) for c in VERSION_ORDER]).select(

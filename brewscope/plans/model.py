@@ -42,8 +42,14 @@ RETENTION_DAYS = 30
 
 
 def sold_items(purchases: DataFrame, product_catalog: DataFrame) -> DataFrame:
-    """Current purchases of known products, with the product's name and list price."""
-    return with_products(current_purchases(purchases), product_catalog)
+    """Current purchases of known products, with the product's name and list price.
+
+    These rows are summed or joined next, in the tasks that sort them by id. Adaptive
+    execution would join small partitions until one task holds several hundred MB of sorted
+    rows and sums, so the number of partitions is fixed.
+    """
+    partitions = int(purchases.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return with_products(current_purchases(purchases, partitions), product_catalog)
 
 
 def with_products(current: DataFrame, product_catalog: DataFrame) -> DataFrame:

@@ -40,6 +40,12 @@ def test_days_are_not_summed_again_after_the_join(spark):
     assert sum("Aggregate" in line and "purchase_date" in line.split("]")[0] for line in plan) == 1
 
 
+def test_sold_items_stay_in_many_partitions(spark):
+    tables = jobs._tables(spark, compare.data_dir("sf0.001"))
+    sold = model.sold_items(tables["purchases"], tables["product_catalog"])
+    assert sold.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_shoppers_stored_twice_count_twice(spark):
     day, money = dt.date(2024, 5, 6), Decimal("7.25")
     schema = "shopper_id long, purchase_date date, rows long, spend decimal(20,2), n_total long"
