@@ -599,17 +599,17 @@ def store_purchases_by_shopper(
     return sh.purchase_summary(stored, read_table(spark, folder, "shoppers"))
 
 
-def analysis_views(spark: SparkSession, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The ten analysis views over a set of stored tables."""
+def analysis_views(spark: SparkSession, tables: dict[str, DataFrame], current: bool = False) -> dict[str, DataFrame]:
+    """The ten analysis views over a set of stored tables; `current` purchases hold each id once."""
     enriched = model.sales_enriched(tables["purchases"], tables["shoppers"], tables["markets"], tables["product_catalog"])
     checkpoint_dir(spark)
-    sold = model.sold_items(tables["purchases"], tables["product_catalog"])
+    sold = (model.current_items if current else model.sold_items)(tables["purchases"], tables["product_catalog"])
     buyers = model.known_shoppers(tables["shoppers"], tables["markets"])
     profile = model.profile_from_days(model.shopper_days(sold, buyers).checkpoint()).checkpoint()
     return {
         "sales_enriched": enriched,
         **_metric_tables(profile, tables["markets"]),
-        "time_to_second_purchase": sh.time_to_second_purchase(tables["purchases"]),
+        "time_to_second_purchase": sh.time_to_second_purchase(tables["purchases"], current=current),
         "attachment_rate": bk.attachment_rate(baskets(sold, buyers), tables["product_catalog"]),
         "cltv_deciles": sh.cltv_deciles(profile),
     }
@@ -635,9 +635,10 @@ VIEW_TOTALS = {
 
 
 def _view_rows(spark: SparkSession, database: str) -> dict[str, DataFrame]:
-    """The rows of the views that need whole jobs, computed from the stored tables."""
+    """The rows of the views that need whole jobs, computed from the stored tables, whose
+    purchases are current already."""
     tables = {name: st.read_stored(spark, database, name) for name in ("markets", "shoppers", "product_catalog", "purchases")}
-    return {f"{name}_rows": df for name, df in analysis_views(spark, tables).items() if name != "sales_enriched"}
+    return {f"{name}_rows": df for name, df in analysis_views(spark, tables, current=True).items() if name != "sales_enriched"}
 
 
 def lasting_views(

@@ -52,8 +52,22 @@ def sold_items(purchases: DataFrame, product_catalog: DataFrame) -> DataFrame:
     return with_products(current_purchases(purchases, partitions), product_catalog)
 
 
+def current_items(current: DataFrame, product_catalog: DataFrame) -> DataFrame:
+    """sold_items() of purchases that hold each id once, such as stored current ones."""
+    return with_products(dealt_by(current, "shopper_id", "purchase_date"), product_catalog)
+
+
+def dealt_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """`rows` in many partitions by the `keys` that they are summed by next.
+
+    Summed where they are read, rows that hardly share their keys would fill the memory of a
+    task with sums of a whole file, and would then move all the same.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def with_products(current: DataFrame, product_catalog: DataFrame) -> DataFrame:
-    """sold_items() of purchases that hold each id once."""
+    """`current` purchases of known products, with the product's name and list price."""
     products = bounded_broadcast(product_catalog.select("product_id", "product_name", "price"))
     return current.join(products, "product_id")
 

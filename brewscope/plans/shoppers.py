@@ -17,6 +17,7 @@ from brewscope.functions.sqltext import CURRENT_PURCHASES_CTE, PROFILE_CTE, cent
 from brewscope.functions.sqltext import round_ratio as round_sql
 from brewscope.operators.curate import current_purchases
 from brewscope.operators.ranking import global_tiles, global_tiles_many, rank_within_groups
+from brewscope.plans.model import dealt_by
 
 RFM_TILES = 5
 CLTV_TILES = 10
@@ -156,16 +157,18 @@ T2SP_LABELS = (
 T2SP_LAST = "4. 30+ Days"
 
 
-def second_purchase_gaps(purchases: DataFrame, distinct_days: bool = False) -> DataFrame:
+def second_purchase_gaps(purchases: DataFrame, distinct_days: bool = False, current: bool = False) -> DataFrame:
     """Per repeat shopper, days from the first to the second purchase.
 
     Reads current purchases directly, not the enriched view, so unknown shoppers and
     -1 count. By rows, two rows on the first day give a gap of 0; by distinct days the
     second day is the next day with any purchase. Pre-aggregating to one row per
-    (shopper, day) keeps the per-shopper window as small as the calendar.
+    (shopper, day) keeps the per-shopper window as small as the calendar. `current`
+    purchases hold each id once.
     """
-    current = current_purchases(purchases).where(F.col("shopper_id").isNotNull())
-    days = current.groupBy("shopper_id", "purchase_date").agg(F.count(F.lit(1)).alias("rows"))
+    keys = ["shopper_id", "purchase_date"]
+    rows = dealt_by(purchases.select(*keys), *keys) if current else current_purchases(purchases)
+    days = rows.where(F.col("shopper_id").isNotNull()).groupBy("shopper_id", "purchase_date").agg(F.count(F.lit(1)).alias("rows"))
     seq = Window.partitionBy("shopper_id").orderBy("purchase_date")
     firsts = days.withColumn("_day_no", F.row_number().over(seq)).where(F.col("_day_no") <= 2)
     per = firsts.groupBy("shopper_id").agg(
@@ -181,8 +184,8 @@ def second_purchase_gaps(purchases: DataFrame, distinct_days: bool = False) -> D
     return per.select("shopper_id", gap.alias("gap")).where(F.col("gap").isNotNull())
 
 
-def time_to_second_purchase(purchases: DataFrame, distinct_days: bool = False) -> DataFrame:
-    gaps = second_purchase_gaps(purchases, distinct_days)
+def time_to_second_purchase(purchases: DataFrame, distinct_days: bool = False, current: bool = False) -> DataFrame:
+    gaps = second_purchase_gaps(purchases, distinct_days, current)
     bucket = F.lit(T2SP_LAST)
     for limit, label in reversed(T2SP_LABELS):
         bucket = F.when(F.col("gap") <= limit, label).otherwise(bucket)

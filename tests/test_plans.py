@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 import compare
 from brewscope import jobs
 from brewscope.functions.numeric import ratio_of_products
-from brewscope.plans import model
+from brewscope.operators.curate import current_purchases
+from brewscope.plans import model, shoppers
 
 
 def test_days_are_summed_before_shoppers_are_joined(spark):
@@ -81,3 +82,15 @@ def test_export_is_one_headed_file(spark, scratch):
         rows = list(csv.DictReader(file))
     assert list(rows[0]) == expected.columns
     assert [int(r["market_id"]) for r in rows] == [r["market_id"] for r in expected.collect()]
+
+
+def test_stored_current_purchases_are_not_picked_again(spark):
+    tables = jobs._tables(spark, compare.data_dir("sf0.001"))
+    purchases, catalog = tables["purchases"], tables["product_catalog"]
+    current = current_purchases(purchases).checkpoint()
+    days = [model.sold_days(items(p, catalog)) for items, p in ((model.sold_items, purchases), (model.current_items, current))]
+    gaps = [shoppers.time_to_second_purchase(purchases), shoppers.time_to_second_purchase(current, current=True)]
+    picks = lambda df: any("max(struct" in line for line in _plan(df))
+    for picked, stored in (days, gaps):
+        assert picks(picked) and not picks(stored)
+        assert sorted(map(repr, picked.collect())) == sorted(map(repr, stored.collect()))
