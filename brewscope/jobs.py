@@ -203,8 +203,10 @@ def _scorecard_of_days(days: DataFrame, markets: DataFrame) -> DataFrame:
     return sc.expansion_scorecard(sc.market_percentiles(metrics))
 
 
-def _scorecard_of(tables: dict[str, DataFrame]) -> DataFrame:
-    sold = model.sold_items(tables["purchases"], tables["product_catalog"])
+def _scorecard_of(tables: dict[str, DataFrame], current: bool = False) -> DataFrame:
+    """The scorecard; `current` purchases hold each id once."""
+    items = model.current_items if current else model.sold_items
+    sold = items(tables["purchases"], tables["product_catalog"])
     buyers = model.known_shoppers(tables["shoppers"], tables["markets"])
     return _scorecard_of_days(model.shopper_days(sold, buyers), tables["markets"])
 
@@ -245,7 +247,8 @@ def scorecard_feed_impact(spark: SparkSession, folder: str, out: str | None = No
     merged = mg.merge_purchase_feed(tables["purchases"], fd.accepted_from_lines(lines))
     purchases, scorecard = VersionedRoot(spark, out), VersionedRoot(spark, f"{out}/scorecard")
     purchases.write({"purchases": merged, "quarantine": fd.quarantine_from_lines(lines)})
-    scorecard.write({"expansion_scorecard": _scorecard_of({**tables, "purchases": purchases.read("purchases")})})
+    after = _scorecard_of({**tables, "purchases": purchases.read("purchases")}, current=True)
+    scorecard.write({"expansion_scorecard": after})
     return sc.scorecard_change(_scorecard_of(tables), scorecard.read("expansion_scorecard"))
 
 
