@@ -25,7 +25,7 @@ class ShopperDays(DayTable):
     """
 
     def __init__(self, spark: SparkSession, root: str, catalog: DataFrame):
-        super().__init__(spark, root, SUMS, lambda purchases: model.sold_days(model.with_products(purchases, catalog)))
+        super().__init__(spark, root, SUMS, lambda purchases: model.sold_days(model.current_items(purchases, catalog)))
 
     def of_buyers(self, shoppers: DataFrame, markets: DataFrame) -> DataFrame:
         """The days of known shoppers with their market, as model.shopper_days() gives them."""

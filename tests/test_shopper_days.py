@@ -37,3 +37,12 @@ def test_only_changed_days_are_summed_again(spark, scratch):
         assert as_rows(kept.of_buyers(people, markets)) == as_rows(anew)
     written = lambda name: {r.purchase_date for r in spark.read.parquet(kept.root.path(kept.root.current(), name)).collect()}
     assert written(DAYS) == {day[1], day[5]} and written(SUMS) == {day[1], day[5]}
+
+
+def test_purchases_are_dealt_by_day_before_they_are_summed(spark, scratch):
+    """A task that reads a large file must not hold the sums of all its shoppers and days."""
+    catalog = spark.createDataFrame([(1, "beans", Decimal(5))], SCHEMAS["product_catalog"])
+    purchases = spark.createDataFrame([(1, LOADED.date(), 1, 1, Decimal(5), None, LOADED)], SCHEMAS["purchases"])
+    plan = ShopperDays(spark, scratch, catalog).derive(purchases)._jdf.queryExecution().executedPlan().toString()
+    moves = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(moves) == 1 and "REPARTITION_BY_NUM" in moves[0]
