@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewscope.operators.merge import MERGE_PURCHASE_FEED_SQL
-from brewscope.plans.model import known_shoppers
+from brewscope.plans.model import dealt_by, known_shoppers
 from brewscope.streaming.day_tables import DayTable
 
 SALES = "sales"
@@ -15,7 +15,8 @@ SALES = "sales"
 def daily_sales(purchases: DataFrame, shoppers: DataFrame, markets: DataFrame, catalog: DataFrame) -> DataFrame:
     """Purchases, buyers and revenue per day, market and product, from current purchases."""
     buyers = known_shoppers(shoppers, markets).select("shopper_id", "market_id")
-    per_buyer = purchases.groupBy("purchase_date", "product_id", "shopper_id").agg(
+    keys = ["purchase_date", "product_id", "shopper_id"]
+    per_buyer = dealt_by(purchases.select(*keys, "total"), *keys).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("purchase_rows"), F.sum("total").alias("revenue")
     )
     return (

@@ -5,7 +5,7 @@ import os
 from decimal import Decimal
 
 from brewscope.sources.tables import SCHEMAS
-from brewscope.streaming.day_tables import DAYS
+from brewscope.streaming.day_tables import DAYS, PURCHASES
 from brewscope.streaming.daily_sales import SALES, DailySales
 
 DAY = [dt.date(2024, 5, d) for d in range(1, 8)]
@@ -44,6 +44,8 @@ def test_only_changed_days_are_written(spark, scratch):
     assert sales(kept.table()) == expected
     written = lambda name: {r.purchase_date for r in spark.read.parquet(kept.root.path(kept.root.current(), name)).collect()}
     assert written(DAYS) == {DAY[0], DAY[1], DAY[5]} and written(SALES) == {DAY[1], DAY[5]}
+    # Of the purchases only the drop's own lines are added; others of these days stay where they are.
+    assert sorted(r.purchase_id for r in spark.read.parquet(kept.root.path(kept.root.current(), PURCHASES)).collect()) == [0, 9]
 
     # A batch that comes again after a stop is skipped; a new start takes new drops only.
     versions = kept.root.committed()
