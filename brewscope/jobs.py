@@ -608,7 +608,9 @@ def analysis_views(spark: SparkSession, tables: dict[str, DataFrame], current: b
     checkpoint_dir(spark)
     sold = (model.current_items if current else model.sold_items)(tables["purchases"], tables["product_catalog"])
     buyers = model.known_shoppers(tables["shoppers"], tables["markets"])
-    profile = model.profile_from_days(model.shopper_days(sold, buyers).checkpoint()).checkpoint()
+    # A checkpoint hides that a shopper's days lie together, so they are numbered before it.
+    days = model.number_days(model.shopper_days(sold, buyers)).checkpoint()
+    profile = model.profile_from_days(days).checkpoint()
     return {
         "sales_enriched": enriched,
         **_metric_tables(profile, tables["markets"]),

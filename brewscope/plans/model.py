@@ -204,11 +204,14 @@ def profile_from_days(
     """The shopper profile from the per-(shopper, day) table.
 
     The analysis date is a scalar subquery over the same day table, so a result that
-    does not use it (buyers and revenue, say) does not compute it at all.
+    does not use it (buyers and revenue, say) does not compute it at all. Days that
+    number_days() numbered before a checkpoint are summed where they lie, and only the sums
+    move.
     """
     anchor = days.agg(F.max("purchase_date").alias("anchor_date")).scalar()
     sums = {**_profile_sums(), **_spend_around(anchor, months)}
-    profile = number_days(days).groupBy("shopper_id", "market_id").agg(*(c.alias(n) for n, c in sums.items()))
+    numbered = days if "_day_no" in days.columns else number_days(days)
+    profile = numbered.groupBy("shopper_id", "market_id").agg(*(c.alias(n) for n, c in sums.items()))
     return _finished_profile(profile, anchor, retention_days)
 
 

@@ -94,3 +94,18 @@ def test_stored_current_purchases_are_not_picked_again(spark):
     for picked, stored in (days, gaps):
         assert picks(picked) and not picks(stored)
         assert sorted(map(repr, picked.collect())) == sorted(map(repr, stored.collect()))
+
+
+def test_numbered_days_are_summed_before_they_move(spark):
+    day, rows = dt.date(2024, 1, 30), []
+    for shopper in (1, 2, None, -3):
+        rows += [(shopper, 1, day + dt.timedelta(n), 1, spend, 1, None, 0, None) for n, spend in ((40, None), (0, Decimal(5)), (9, Decimal(7)))]
+    schema = (
+        "shopper_id long, market_id long, purchase_date date, rows long, spend decimal(20,2), n_total long, "
+        "rating_sum decimal(13,2), n_rating long, premium_spend decimal(20,2)"
+    )
+    for some in (rows, rows[:0]):
+        days = spark.createDataFrame(some, schema)
+        numbered = model.profile_from_days(model.number_days(days).checkpoint())
+        assert not any("Window" in line for line in _plan(numbered))
+        assert sorted(map(repr, numbered.collect())) == sorted(map(repr, model.profile_from_days(days).collect()))
