@@ -263,7 +263,9 @@ def scorecard_backtest(spark: SparkSession, folder: str) -> DataFrame:
 
 def scorecard_stability(spark: SparkSession, folder: str) -> DataFrame:
     """How each market's position and action hold when part of the buyers is left out."""
-    days = sb.with_part(_days(spark, folder, reused=True))
+    checkpoint_dir(spark)
+    # A checkpoint hides that a shopper's days lie together, so they are numbered before it.
+    days = sb.with_part(model.number_days(_days(spark, folder)).checkpoint())
     runs = sb.runs(days).checkpoint()
     profile = sb.profile_of_runs(model.profile_from_days(days), runs).checkpoint()
     spend = model.market_spend_at(days, runs, left_out=sb.LEFT_OUT)

@@ -53,3 +53,12 @@ def test_market_of_one_buyer_is_missing_without_them(spark, scratch):
     spend = model.market_spend_at(days, stability.runs(days), left_out="left_out").collect()
     assert {r.market_id for r in spend if r.left_out == 1} == {2}
     assert {(r.market_id, r.recent_spend) for r in spend if r.left_out == 20} == {(1, 10), (2, 7)}
+
+
+def test_days_do_not_move_again_for_the_profile(spark, monkeypatch):
+    from brewscope.plans import model
+
+    profiles, profile_from_days = [], model.profile_from_days
+    monkeypatch.setattr(model, "profile_from_days", lambda days: profiles.append(profile_from_days(days)) or profiles[-1])
+    jobs.scorecard_stability(spark, compare.data_dir("sf0.001"))
+    assert ["Window" in p._jdf.queryExecution().optimizedPlan().toString() for p in profiles] == [False]
