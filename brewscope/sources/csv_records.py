import_csv_tables: read CSV files twice instead of six times

Symptom: every CSV file was read and parsed six times for one import.
Evidence: sorting the list of file blocks, looking for headers, and looking for records that lie in several blocks each read all files again; over 0.01 GB the query read 4,399,096 rows.
Fix: the first pass also reports the headers and whether a record goes on in another block; the files are read again only for such records, or for a header with line breaks.
Effect: at 1 GB of input CPU 1880 -> 1028 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 27.46 -> 10.40 GB, longest task 19 -> 25 s, peak JVM execution memory of a task 34 -> 0 MB; at 6 GB of input CPU 10902 -> 5221 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 169.88 -> 64.10 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 34 -> 0 MB; with hot keys, at 1 GB of input CPU 2044 -> 1018 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 27.11 -> 10.26 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 34 -> 0 MB.

@@ -5,13 +5,15 @@ quotes. A first pass finds for every block of a file how it ends if it starts ou
 and if it starts inside quotes; chained from the start of the file, that tells how each
 block starts. The second pass then joins lines to records. What a block has of a record
 that goes on in another one is put together at the end; that is at most two pieces a block.
+The first pass also tells the headers, and whether there are such pieces at all: if there
+are none, the files are not read again for them.
 """
 
 from __future__ import annotations
 
 import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
@@ -51,26 +53,33 @@ def ends_inside(line: str, inside: bool) -> bool:
 
 @dataclass(frozen=True)
 class _Start:
-    """How a block of a file starts, and the block where the record that it starts in began."""
+    """How a block of a file starts, the block where the record that it starts in began, and
+    whether its last record goes on after it."""
 
     inside: bool
     origin: int
+    goes_on: bool
+
+
+_BLOCK_COLUMNS = ["file", "start", "outside", "inside", "closes", "header"]
 
 
 def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For each block: how it ends by how it starts, and whether a record ends in it that began before."""
+    """For each block: how it ends by how it starts, whether a record ends in it that began
+    before, and the header if the block starts with one that fits in a line."""
     block, state = None, []
     for pdf in batches:
         for file, start, line in pdf.itertuples(index=False, name=None):
             if (file, start) != block:
                 if block:
-                    yield pd.DataFrame([(*block, *state)], columns=["file", "start", "outside", "inside", "closes"])
-                block, state = (file, start), [False, True, False]
+                    yield pd.DataFrame([(*block, *state)], columns=_BLOCK_COLUMNS)
+                header = line.removesuffix("\r") if start == 0 and not ends_inside(line, False) else None
+                block, state = (file, start), [False, True, False, header]
             if '"' in line:
                 state[0], state[1] = (ends_inside(line, s) for s in state[:2])
             state[2] = state[2] or not state[1]
     if block:
-        yield pd.DataFrame([(*block, *state)], columns=["file", "start", "outside", "inside", "closes"])
+        yield pd.DataFrame([(*block, *state)], columns=_BLOCK_COLUMNS)
 
 
 def _chain(blocks: list) -> dict[tuple[str, int], _Start]:
@@ -80,10 +89,11 @@ def _chain(blocks: list) -> dict[tuple[str, int], _Start]:
             file, inside, origin = b["file"], False, b["start"]
         if not inside:
             origin = b["start"]
-        found[b["file"], b["start"]] = _Start(inside, origin)
+        ends = b["inside"] if inside else b["outside"]
+        found[b["file"], b["start"]] = _Start(inside, origin, ends)
         if b["closes"]:
             origin = b["start"]
-        inside = b["inside"] if inside else b["outside"]
+        inside = ends
     return found
 
 
@@ -128,24 +138,38 @@ def _even_blocks(spark: SparkSession) -> SparkSession:
     return session
 
 
-def csv_records(spark: SparkSession, path: str) -> DataFrame:
+def csv_records(spark: SparkSession, path: str, check_header: Callable[[str], None] | None = None) -> DataFrame:
     """(file, header, record): every record of the CSV files at `path` as text; `header`
-    marks the first one of each file. Empty lines between records are left out."""
+    marks the first one of each file. Empty lines between records are left out.
+    `check_header` is called with every different header."""
     lines = _even_blocks(spark).read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"), "value"
     )
     # One row for each block of a file, as many as the tasks that read them.
-    blocks = lines.mapInPandas(_scan, "file string, start long, outside boolean, inside boolean, closes boolean")
-    starts = _chain(blocks.orderBy("file", "start").collect())
+    scanned = lines.mapInPandas(
+        _scan, "file string, start long, outside boolean, inside boolean, closes boolean, header string"
+    )
+    # Sorted here, as Spark would read the files twice to sort them.
+    blocks = sorted(scanned.collect(), key=lambda b: (b["file"], b["start"]))
+    starts = _chain(blocks)
     found = lines.mapInPandas(
         lambda b: _join(b, starts), "file string, origin long, place long, header boolean, text string"
     )
-    joined = (
-        found.where("place is not null")
-        .groupBy("file", "origin")
-        .agg(F.max("header").alias("header"), F.sort_array(F.collect_list(F.struct("place", "text"))).alias("pieces"))
-        .select("file", "header", F.array_join("pieces.text", "\n").alias("text"))
-    )
-    whole = found.where("place is null").select("file", "header", "text")
+    texts = found.where("place is null").select("file", "header", "text")
+    if any(s.goes_on for s in starts.values()):
+        joined = (
+            found.where("place is not null")
+            .groupBy("file", "origin")
+            .agg(F.max("header").alias("header"), F.sort_array(F.collect_list(F.struct("place", "text"))).alias("pieces"))
+            .select("file", "header", F.array_join("pieces.text", "\n").alias("text"))
+        )
+        texts = texts.unionByName(joined)
     record = F.regexp_replace("text", "\r$", "")
-    return whole.unionByName(joined).select("file", "header", record.alias("record")).where("record != ''")
+    records = texts.select("file", "header", record.alias("record")).where("record != ''")
+    if check_header:
+        headers = {b["header"] for b in blocks if b["start"] == 0}
+        if None in headers:  # One has line breaks.
+            headers = {r["record"] for r in records.where("header").select("record").distinct().collect()}
+        for header in sorted(headers - {""}):
+            check_header(header)
+    return records

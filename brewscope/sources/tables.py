@@ -107,11 +107,13 @@ def load_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     the read.
     """
     schema = SCHEMAS[table]
-    records = csv_records(spark, path)
-    headers = records.where("header").select(F.lower(F.regexp_replace("record", '["\ufeff]', "")).alias("h")).distinct()
-    wrong = [r["h"] for r in headers.collect() if [c.strip() for c in r["h"].split(",")] != schema.names]
-    if wrong:
-        raise ValueError(f"{path} has the columns {wrong[0]}, not those of {table}")
+
+    def check_header(header: str) -> None:
+        columns = re.sub('["\ufeff]', "", header).lower()
+        if [c.strip() for c in columns.split(",")] != schema.names:
+            raise ValueError(f"{path} has the columns {columns}, not those of {table}")
+
+    records = csv_records(spark, path, check_header)
     # Any text that no field has as nullValue: the default would turn quoted empty text into null.
     options = {"mode": "FAILFAST", "quote": '"', "escape": '"', "multiLine": "true", "nullValue": "\u0000"}
     return records.where("not header").select(F.from_csv("record", schema.toDDL(), options).alias("r")).select("r.*")

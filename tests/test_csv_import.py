@@ -106,3 +106,38 @@ def test_a_wrong_header_fails(spark, scratch):
     write_files(scratch, product_catalog="product_id,price,product_name\n1,9.90,Beans\n")
     with pytest.raises(ValueError, match="product_catalog"):
         load_csv(spark, os.path.join(scratch, "product_catalog.csv"), "product_catalog")
+
+
+def scans(df):
+    return df._jdf.queryExecution().optimizedPlan().toString().count("Relation [")
+
+
+def test_files_are_read_again_only_for_records_that_lie_in_several_blocks(spark, scratch):
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, 100)
+    spark.conf.set("spark.sql.files.openCostInBytes", 100)
+    try:
+        for name, times in (("plain", 1), ("two\nlines" * 20, 2)):
+            rows = [(i, name, 1) for i in range(40)]
+            path = os.path.join(scratch, f"{times}.csv")
+            with open(path, "w", encoding="utf-8", newline="") as file:
+                csv.writer(file, lineterminator="\n").writerows([("shopper_id", "shopper_name", "market_id"), *rows])
+            read = load_csv(spark, path, "shoppers")
+            assert scans(read) == times
+            assert sorted(map(tuple, read.collect())) == rows
+    finally:
+        spark.conf.set(size, before)
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+def test_headers_of_several_files(spark, scratch):
+    # Made up for the test: a byte order mark, quoted names, a line break in a name, an empty file.
+    right = ["\ufeffshopper_id,shopper_name,market_id\r\n1,A,1\r\n", '"Shopper_ID","shopper_name\n",market_id\n2,"",\n', ""]
+    for i, text in enumerate(right):
+        write_files(scratch, **{f"part{i}": text})
+    read = load_csv(spark, os.path.join(scratch, "part*.csv"), "shoppers")
+    assert sorted(map(tuple, read.collect())) == [(1, "A", 1), (2, "", None)]
+    write_files(scratch, part3='shopper_id,"shopper\nname",market_id\n3,B,1\n')
+    with pytest.raises(ValueError, match="not those of shoppers"):
+        load_csv(spark, os.path.join(scratch, "part*.csv"), "shoppers")
